@@ -1,0 +1,30 @@
+"""A lasting table that takes rows in loads, each exactly once."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from jobtrail.operators.joins import lookup
+from jobtrail.sources.stored import StoredTable
+
+
+class LoadTable:
+    """A Parquet table with declared ``columns``, created if need be. A load is all rows of a ``load_id``."""
+
+    def __init__(self, spark: SparkSession, path: str, columns: str):
+        self.schema = StructType.fromDDL(columns)
+        self._table = StoredTable(spark, path, columns)
+        if not self._table.exists():
+            self._table.replace(self.read())
+
+    def append(self, rows: DataFrame) -> None:
+        """Add whole loads by column position, all or none, skipping those that are already stored.
+
+        Input with another number of columns, or with values that do not fit their types, is refused.
+        """
+        if len(rows.columns) != len(self.schema):
+            raise ValueError(f"the table has the columns {self.schema.names}, but got {rows.columns}")
+        offered = rows.toDF(*self.schema.names).to(self.schema)
+        self._table.append(lookup(offered, self.read().select("load_id").distinct(), "load_id", "left_anti"))
+
+    def read(self) -> DataFrame:
+        return self._table.read()
