@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 CAUSE_PREFIX = "Caused by: "
 
 _HEADER = r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d (?:DEBUG|INFO|WARN|ERROR) [A-Za-z]+: "
-_TIME_WIDTH = len("2025-03-04 10:22:31 ")
 
 
 def has_level(line: Column, level: str) -> Column:
@@ -22,16 +21,11 @@ def is_header(line: Column) -> Column:
     return line.rlike(_HEADER)
 
 
-def without_time(header: Column) -> Column:
-    """A header line from its level on."""
-    return F.substr(header, F.lit(_TIME_WIDTH + 1))
-
-
 def header_fields(header: Column) -> dict[str, Column]:
     """The level, logger and message of a line for which `is_header` holds."""
     lead = F.substring_index(header, ": ", 1)
     return {
-        "level": F.substring_index(without_time(lead), " ", 1),
+        "level": F.substring_index(F.substring_index(lead, " ", -2), " ", 1),
         "logger": F.substring_index(lead, " ", -1),
         "message": F.substr(header, F.length(lead) + len(": ") + 1),
     }

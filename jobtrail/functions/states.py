@@ -7,6 +7,7 @@ from jobtrail.functions.text import first_non_empty
 
 # States and HTTP status codes of the gateway protocol.
 SESSION_IDLE = "idle"
+SESSION_HEALTHY = ("idle", "busy", "shutting_down")
 SESSION_FAILED = ("dead", "error", "killed")
 SESSION_TERMINAL = ("dead", "error", "killed", "shutting_down")
 STATEMENT_AVAILABLE = "available"
@@ -33,6 +34,11 @@ def is_terminal(state: Column) -> Column:
     return F.lower(state).isin(*SESSION_TERMINAL)
 
 
+def is_healthy(state: Column) -> Column:
+    """Whether a session has started and has not failed, in any case. Never null."""
+    return F.lower(state).isin(*SESSION_HEALTHY).eqNullSafe(True)
+
+
 def has_failed(state: Column) -> Column:
     """Whether a session ended other than by an orderly shutdown, in any case."""
     return F.lower(state).isin(*SESSION_FAILED)

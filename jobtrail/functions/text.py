@@ -33,9 +33,9 @@ def parse_id(text: Column | str) -> Column:
     return F.when(digits.rlike(_INTEGER), digits.try_cast("bigint"))
 
 
-def mask_digits(text: Column | str) -> Column:
-    """The text with each run of ASCII digits replaced by one '#'."""
-    return F.regexp_replace(text, "[0-9]+", "#")
+def mask_digits(text: Column | str, mask: str = "#") -> Column:
+    """The text with each run of ASCII digits replaced by one ``mask``."""
+    return F.regexp_replace(text, "[0-9]+", mask)
 
 
 def display_cell(value: Column, width: int) -> Column:

@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobtrail.functions import states
 from jobtrail.operators.joins import lookup
 from jobtrail.operators.ordered import sort_and_number
 from jobtrail.sources.scratch import materialize
 
-HEALTHY_STATES = ("idle", "busy", "shutting_down")
-
 
 def anomaly_scores(sessions: DataFrame, bags: DataFrame) -> DataFrame:
     """Every session, known or only logged, ranked by how surprising its `session_templates` are.
@@ -18,7 +17,7 @@ def anomaly_scores(sessions: DataFrame, bags: DataFrame) -> DataFrame:
     root mean square surprise of a log's templates, which a few rare messages raise and sheer length does
     not; ``rarest_template`` says where to look. A session without a log scores 0.
     """
-    is_healthy = F.lower("state").isin(*HEALTHY_STATES).eqNullSafe(True)
+    is_healthy = states.is_healthy(F.col("state"))
     sizes = bags.groupBy("session_id").agg(F.sum("n_lines").alias("n_lines"))
     subjects = materialize(sessions.select("session_id", "state").join(sizes, "session_id", "full").fillna(0, ["n_lines"]))
     n_healthy = subjects.where(is_healthy & (F.col("n_lines") > 0)).count()

@@ -14,28 +14,35 @@ MAX_CLUSTERS = 24
 NO_LOG = "(no log)"
 NO_EVIDENCE = "(nothing unusual)"
 
-# A template is a symptom if failed sessions log it at least this many times as often as the others.
-_MIN_LIFT = 3.0
-_SAME_KIND_COSINE = 0.5
-_HASHED_FEATURES = 1 << 12
+_MIN_LIFT = 2.0
+_SAME_KIND_OVERLAP = 0.6
+_HASHED_FEATURES = 1 << 14
 _SEED = 7
+_KIND_NO_EVIDENCE = -1
+_KIND_NO_LOG = -2
 
 
-def symptoms(bags: DataFrame, failed: DataFrame) -> DataFrame:
-    """The rows of the failed sessions' ``bags`` whose template is far more usual among them than elsewhere."""
-    marked = lookup(bags, failed.select("session_id", F.lit(1).alias("failed")), "session_id")
-    n_logged, n_failed = marked.select("session_id", "failed").distinct().agg(F.count("*"), F.count("failed")).first()
-    rate_if_failed = F.count("failed") / max(n_failed, 1)
-    rate_otherwise = (F.count("*") - F.count("failed") + 0.5) / (n_logged - n_failed + 1)
-    is_telling = rate_if_failed >= _MIN_LIFT * rate_otherwise if n_logged > n_failed else F.lit(True)
+def symptoms(sessions: DataFrame, bags: DataFrame) -> DataFrame:
+    """The templates of each failed session that are typical of failure.
+
+    Those are the ones that failed sessions log twice as often as the healthy ones lead to expect, and
+    more often than chance allows, which rules out what a single session happened to say.
+    """
+    state = F.col("state")
+    classes = sessions.select("session_id", states.has_failed(state).alias("failed"), states.is_healthy(state).alias("healthy"))
+    marked = lookup(bags, classes, "session_id", "inner")
+    tallies = F.count_if("failed"), F.count_if("healthy")
+    n_failed, n_healthy = marked.select(classes.columns).distinct().agg(*tallies).first()
+    observed, expected = tallies[0], tallies[1] / max(n_healthy, 1) * n_failed
+    is_telling = (observed >= _MIN_LIFT * expected) & (observed > expected + 2 * F.sqrt(expected) + 1)
     telling = marked.groupBy("template").agg(is_telling.alias("is_telling")).where("is_telling")
-    return lookup(marked.dropna(subset="failed"), telling, "template", "left_semi").select("session_id", "template")
+    return lookup(marked.where("failed"), telling, "template", "left_semi").select("session_id", "template")
 
 
 def _kinds(pictures: DataFrame, max_clusters: int) -> DataFrame:
     """The ``kind`` of each distinct ``picture``, a set of symptoms, by k-means over their unit vectors.
 
-    More centres than kinds are fitted and those that point the same way are then united, so the number of
+    More centres than kinds are fitted and those with the same symptoms are then united, so the number of
     kinds need not be known.
     """
     distinct = materialize(pictures.groupBy("picture").count())
@@ -45,40 +52,48 @@ def _kinds(pictures: DataFrame, max_clusters: int) -> DataFrame:
     hashed = HashingTF(inputCol="picture", outputCol="present", numFeatures=_HASHED_FEATURES, binary=True)
     vectors = Normalizer(inputCol="present", outputCol="features").transform(hashed.transform(distinct))
     model = KMeans(k=n_centres, weightCol="count", seed=_SEED).fit(vectors)
-    kind_of_centre = F.lit(_unite(np.array(model.clusterCenters())))
-    return model.transform(vectors).select("picture", kind_of_centre[F.col("prediction")].alias("kind"))
+    placed = model.transform(vectors)
+    sizes = dict(placed.groupBy("prediction").sum("count").collect())
+    kind_of_centre = F.lit(_unite(np.array(model.clusterCenters()), sizes))
+    return placed.select("picture", kind_of_centre[F.col("prediction")].alias("kind"))
+
+
+def _unite(centres: np.ndarray, sizes: dict[int, int]) -> list[int]:
+    """For each centre, the one larger centre that shows most of its symptoms too, or else itself.
+
+    A log with holes shows part of a picture. A part that fits several pictures, such as a bare stack trace,
+    is evidence for none of them, and all such parts stay together.
+    """
+    profiles = centres / centres.max(axis=1, keepdims=True)
+    leaders: list[int] = []
 
+    def fitting_leaders(centre: int) -> list[int]:
+        enough = _SAME_KIND_OVERLAP * profiles[centre].sum()
+        return [leader for leader in leaders if np.minimum(profiles[centre], profiles[leader]).sum() >= enough]
 
-def _unite(centres: np.ndarray) -> list[int]:
-    """Label the centres by average-linkage merging, for as long as two groups point the same way."""
-    units = centres / np.linalg.norm(centres, axis=1, keepdims=True)
-    labels = np.arange(len(units))
-    while len(names := np.unique(labels)) > 1:
-        means = np.array([units[labels == name].mean(axis=0) for name in names])
-        likeness = np.triu(means @ means.T, k=1)
-        first, second = np.unravel_index(likeness.argmax(), likeness.shape)
-        if likeness[first, second] < _SAME_KIND_COSINE:
-            break
-        labels[labels == names[second]] = names[first]
-    return labels.tolist()
+    for centre in sorted(range(len(centres)), key=lambda centre: -sizes.get(centre, 0)):
+        if not fitting_leaders(centre):
+            leaders.append(centre)
+    choices = [[centre] if centre in leaders else fitting_leaders(centre) for centre in range(len(centres))]
+    return [fitting[0] if len(fitting) == 1 else len(centres) for fitting in choices]
 
 
 def failure_clusters(sessions: DataFrame, bags: DataFrame, max_clusters: int = MAX_CLUSTERS) -> DataFrame:
     """Each failed session with its cluster, numbered from the largest, given its `session_templates`.
 
-    ``label`` is the cluster's most common symptom. ``is_example`` marks one session per cluster, with the
-    cluster's most common picture. Sessions without symptoms and those without a log form a cluster each.
+    ``label`` is the symptom that best sets the cluster apart. ``is_example`` marks one session per cluster, with
+    its most common picture. Sessions without symptoms and those without a log form a cluster each.
     """
     failed = sessions.where(states.has_failed(F.col("state"))).select("session_id", "state")
-    shown = materialize(symptoms(bags, failed))
+    shown = materialize(symptoms(sessions, bags))
     # Hashing first bounds the size of a picture, however many different messages a session logs.
-    bucket = F.pmod(F.xxhash64("template"), F.lit(1 << 16))
+    bucket = F.pmod(F.xxhash64("template"), F.lit(_HASHED_FEATURES))
     pictures = shown.groupBy("session_id").agg(F.sort_array(F.collect_set(bucket)).alias("picture"))
-    logged = bags.select("session_id", F.lit(-1).alias("quiet_kind")).distinct()
+    logged = bags.select("session_id", F.lit(_KIND_NO_EVIDENCE).alias("quiet_kind")).distinct()
     members = materialize(
         failed.join(lookup(pictures, _kinds(pictures, max_clusters), "picture"), "session_id", "left")
         .join(logged, "session_id", "left")
-        .select("session_id", "state", "picture", F.coalesce("kind", "quiet_kind", F.lit(-2)).alias("kind"))
+        .select("session_id", "state", "picture", F.coalesce("kind", "quiet_kind", F.lit(_KIND_NO_LOG)).alias("kind"))
     )
     return lookup(members, _describe(members, shown), "kind").select(
         "session_id",
@@ -96,8 +111,9 @@ def _describe(members: DataFrame, shown: DataFrame) -> DataFrame:
         lookup(shown, members.select("session_id", "kind"), "session_id")
         .groupBy("kind", "template")
         .count()
+        .withColumn("exclusivity", F.col("count") / F.sum("count").over(Window.partitionBy("template")))
         .groupBy("kind")
-        .agg(F.max_by("template", F.struct("count", "template")).alias("symptom"))
+        .agg(F.max_by("template", F.struct(F.col("count") * F.col("exclusivity"), "template")).alias("symptom"))
     )
     clusters = (
         members.groupBy("kind", "picture")
@@ -105,6 +121,6 @@ def _describe(members: DataFrame, shown: DataFrame) -> DataFrame:
         .groupBy("kind")
         .agg(F.sum("n").alias("cluster_size"), F.max_by("newest", F.struct("n", "newest")).alias("example_id"))
     )
-    label = F.coalesce("symptom", F.when(F.col("kind") == -1, NO_EVIDENCE).otherwise(NO_LOG))
+    label = F.coalesce("symptom", F.when(F.col("kind") == _KIND_NO_EVIDENCE, NO_EVIDENCE).otherwise(NO_LOG))
     cluster_id = F.row_number().over(Window.orderBy(F.desc("cluster_size"), "example_id"))
     return clusters.join(labels, "kind", "left").withColumns({"label": label, "cluster_id": cluster_id})

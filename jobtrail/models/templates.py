@@ -1,6 +1,6 @@
 """Learn the message templates behind log lines.
 
-Numbers, paths and quoted values are plainly variable and are masked by rule, which leaves a line's
+Numbers, paths, lists and quoted values are plainly variable and are masked by rule, which leaves a line's
 *shape*. Names are not, and are learned from the distinct shapes: a word is variable where it is much
 rarer than the words around it. Counting shapes instead of lines means that a message logged a billion times
 weighs no more than one logged once. The idea goes back to Vaarandi, "A Data Clustering Algorithm for Mining
@@ -10,26 +10,32 @@ Patterns From Event Logs" (2003).
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobtrail.functions.log_lines import is_header, without_time
-from jobtrail.functions.text import or_empty
+from jobtrail.functions.text import mask_digits, or_empty
+from jobtrail.operators import number_sets
 from jobtrail.operators.joins import lookup
 from jobtrail.sources.scratch import materialize
 
 WILDCARD = "<*>"
 MIN_VARIANTS = 3
 
+_OUTLINED_TIME = r"\A0-0-0 0:0:0 "
 _VALUE_CHARACTER = r"[\w./\-]"
-_VARIABLE = (
-    rf"(?U)(?<!{_VALUE_CHARACTER})"
-    rf"""(?:'[^']*+'|"[^"]*+"|(?={_VALUE_CHARACTER}*?[0-9/]){_VALUE_CHARACTER}++)"""
-)
+_QUOTED = "'[^']*+'|\"[^\"]*+\""
+_LIST = rf"{_VALUE_CHARACTER}++(?:(?:, | -?> | \| ){_VALUE_CHARACTER}++){{3,}}+"
+_NUMBER_OR_PATH = rf"(?={_VALUE_CHARACTER}*?[0/]){_VALUE_CHARACTER}++"
+_VARIABLE = rf"(?U)(?<!{_VALUE_CHARACTER})(?:{_QUOTED}|{_LIST}|{_NUMBER_OR_PATH})"
 _LEVEL_AND_LOGGER = r"\A(?:DEBUG|INFO|WARN|ERROR) [A-Za-z]+:(?= |\z)"
 
 
-def shape_of(line: Column) -> Column:
-    """A line without its time and its plainly variable parts, with single spaces between its words."""
-    text = or_empty(F.when(is_header(line), without_time(line)).otherwise(line))
-    return F.trim(F.regexp_replace(F.regexp_replace(text, _VARIABLE, WILDCARD), r"\s{2,}|[^\S ]", " "))
+def _outline() -> Column:
+    """A line with every number written as 0: one cheap pass that leaves few distinct texts to study."""
+    return mask_digits(or_empty("line"), "0").alias("outline")
+
+
+def _shape(outline: Column) -> Column:
+    """An outline without its time and its plainly variable parts, with single spaces between its words."""
+    masked = F.regexp_replace(F.regexp_replace(outline, _OUTLINED_TIME, ""), _VARIABLE, WILDCARD)
+    return F.trim(F.regexp_replace(masked, r"\s+", " "))
 
 
 def learn_templates(shapes: DataFrame, min_variants: int = MIN_VARIANTS) -> DataFrame:
@@ -65,11 +71,18 @@ def learn_templates(shapes: DataFrame, min_variants: int = MIN_VARIANTS) -> Data
     return lookup(drafts, drafts.groupBy("draft").count(), "draft").select("shape", template.alias("template"))
 
 
+def _with_templates(outlined: DataFrame, min_variants: int) -> DataFrame:
+    """Learn from the rows' outlines, and give each row its ``template`` in their place."""
+    outlined = materialize(outlined)
+    shapes = materialize(outlined.select("outline").distinct().withColumn("shape", _shape(F.col("outline"))))
+    learned = learn_templates(shapes.select("shape").distinct(), min_variants)
+    templates = materialize(lookup(shapes, learned, "shape").drop("shape"))
+    return lookup(outlined, templates, "outline").drop("outline")
+
+
 def tag_lines(logs: DataFrame, min_variants: int = MIN_VARIANTS) -> DataFrame:
     """Every distinct log line with its ``template`` and a ``template_id`` that depends on nothing else."""
-    shaped = materialize(logs.select("session_id", "line_no", shape_of(F.col("line")).alias("shape")).distinct())
-    templates = materialize(learn_templates(shaped.select("shape").distinct(), min_variants))
-    tagged = lookup(shaped, templates, "shape")
+    tagged = _with_templates(logs.select("session_id", "line_no", _outline()).distinct(), min_variants)
     return tagged.select("session_id", "line_no", F.xxhash64("template").alias("template_id"), "template")
 
 
@@ -80,6 +93,10 @@ def template_catalog(tagged: DataFrame) -> DataFrame:
     )
 
 
-def session_templates(logs: DataFrame) -> DataFrame:
+def session_templates(logs: DataFrame, min_variants: int = MIN_VARIANTS) -> DataFrame:
     """Per session and template its ``n_lines``: a log as a bag of messages."""
-    return materialize(tag_lines(logs).groupBy("session_id", "template").agg(F.count("*").alias("n_lines")))
+    outlined = number_sets.pack(logs, ["session_id", _outline()], "line_no").select(
+        "session_id", "outline", F.bit_count("mask").alias("n_lines")
+    )
+    tagged = _with_templates(outlined, min_variants)
+    return materialize(tagged.groupBy("session_id", "template").agg(F.sum("n_lines").alias("n_lines")))

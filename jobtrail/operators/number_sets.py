@@ -56,7 +56,9 @@ def ranges(packed: DataFrame) -> DataFrame:
 
 
 def _set_bits(mask: Column) -> Column:
-    return F.filter(F.sequence(F.lit(0), F.lit(WORD_SIZE - 1)), lambda place: F.getbit(mask, place) == 1)
+    """The places of a mask's set bits. A word without holes has one start and one end, found without a search."""
+    searched = F.filter(F.lit(list(range(WORD_SIZE))), lambda place: F.getbit(mask, place) == 1)
+    return F.when(F.bit_count(mask) == 1, F.array(F.length(F.bin(mask)) - 1)).otherwise(searched)
 
 
 def _bit_of(number: str) -> Column:

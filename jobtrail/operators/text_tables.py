@@ -37,17 +37,18 @@ def column_widths(rows: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     return rows.agg(F.array(*widths).alias("widths")).select(F.inline("widths"))
 
 
-def aligned_table(rows: DataFrame, widths: DataFrame, order: Sequence[str], if_empty: str) -> DataFrame:
-    """All rows as one table of ``line_no`` and ``line``, laid out by `column_widths`.
+def aligned_table(
+    rows: DataFrame, headers: Mapping[str, str], widths: Mapping[str, int], order: Sequence[str], if_empty: str
+) -> DataFrame:
+    """All rows as one table of ``line_no`` and ``line``, with the `column_widths` given by column name.
 
     The partitions are in line order, so writing them needs no further sort.
     """
-    names, headers, sizes = zip(*widths.collect())
-    sizes = [F.lit(size) for size in sizes]
-    opening = F.array(F.lit(if_empty)) if rows.isEmpty() else _heading(headers, sizes)
+    sizes = [F.lit(widths[name]) for name in headers]
+    opening = F.array(F.lit(if_empty)) if rows.isEmpty() else _heading(list(headers.values()), sizes)
     heading = rows.sparkSession.range(1, numPartitions=1).select(F.posexplode(opening).alias("line_no", "line"))
-    numbered = sort_and_number(rows.select(*dict.fromkeys([*order, *names])), order, "line_no", start=2)
-    return heading.unionByName(numbered.select("line_no", _line(list(map(_as_text, names)), sizes).alias("line")))
+    numbered = sort_and_number(rows, order, "line_no", start=2)
+    return heading.unionByName(numbered.select("line_no", _line(list(map(_as_text, headers)), sizes).alias("line")))
 
 
 def aligned_table_per_row(rows: DataFrame, entries: str, headers: Mapping[str, str], if_empty: str) -> DataFrame:

@@ -25,8 +25,9 @@ def session_list_job(spark: SparkSession, input_dir: str, output_dir: str | None
 def fixed_width_export(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Print the whole inventory as one aligned table: ``inventory_text``, with its ``inventory_widths``."""
     cells, outputs = listings.session_listing(Records(spark, input_dir).sessions), Outputs(spark, output_dir)
-    widths = outputs.write("inventory_widths", text_tables.column_widths(cells, listings.HEADERS))
-    lines = text_tables.aligned_table(cells, widths, ["session_id"], listings.NO_SESSIONS)
+    measured = outputs.write("inventory_widths", text_tables.column_widths(cells, listings.HEADERS))
+    widths = dict(measured.select("column_name", "width").collect())
+    lines = text_tables.aligned_table(cells, listings.HEADERS, widths, ["session_id"], listings.NO_SESSIONS)
     outputs.write_text("inventory_text", lines.select("line"))
     return lines
 

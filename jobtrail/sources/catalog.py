@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -129,7 +130,7 @@ def run_steps(spark: SparkSession, statements: Sequence[str], arguments: Mapping
             continue
         try:
             result = _executed(spark.sql(statement, dict(arguments or {})))
-        except PySparkException as error:
+        except (PySparkException, Py4JJavaError) as error:
             stopped = True
             yield Step(number, "failed", result, str(error))
         else:

@@ -1,9 +1,11 @@
 """A lasting table that takes rows in loads, each exactly once."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from jobtrail.operators.joins import lookup
+from jobtrail.sources.scratch import materialize
 from jobtrail.sources.stored import StoredTable
 
 
@@ -24,7 +26,13 @@ class LoadTable:
         if len(rows.columns) != len(self.schema):
             raise ValueError(f"the table has the columns {self.schema.names}, but got {rows.columns}")
         offered = rows.toDF(*self.schema.names).to(self.schema)
-        self._table.append(lookup(offered, self.read().select("load_id").distinct(), "load_id", "left_anti"))
+        stored_loads = self.read().select("load_id").distinct()
+        new_loads = materialize(offered.select("load_id").distinct().join(stored_loads, "load_id", "left_anti"))
+        n_new, n_named = new_loads.agg(F.count("*"), F.count("load_id")).first()
+        if n_named < n_new:
+            raise ValueError("every row needs a load_id")
+        if n_new:
+            self._table.append(lookup(offered, new_loads, "load_id", "left_semi"))
 
     def read(self) -> DataFrame:
         return self._table.read()

@@ -2,11 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from jobtrail.sources.files import child, locate
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without the setting."""
@@ -26,15 +31,26 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once into the shared folder and read them from there.
+    """Compute the rows once into a new scratch folder and read them from there.
 
     This cuts the lineage and survives the loss of any executor. Unlike ``checkpoint()`` it also gives the
-    optimizer the true size, so that the result is broadcast only if it is known to be small. The files,
-    which are this call's own, are removed when the application ends.
+    optimizer the true size, so that the result is broadcast only if it is known to be small. The folder
+    lasts to the end of the enclosing `scratch_scope`, or else of the application.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "scratch")
     rows.write.parquet(path)
     file_system, location = locate(spark, path)
-    file_system.deleteOnExit(location)
+    if (scope := _scope.get()) is None:
+        file_system.deleteOnExit(location)
+    else:
+        scope.callback(file_system.delete, location, True)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, when the block ends, the scratch folders that `materialize` made inside it."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from jobtrail.functions.times import slot_of
 from jobtrail.sources.outputs import Outputs
+from jobtrail.sources.scratch import scratch_scope
 
 
 class LiveTable(ABC):
@@ -43,10 +44,14 @@ class LiveTable(ABC):
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", self._checkpoint)
             .trigger(**trigger)
-            .foreachBatch(self.apply)
+            .foreachBatch(self._apply_and_tidy)
             .start()
         )
 
+    def _apply_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            self.apply(batch, batch_id)
+
 
 def second_of(moment: str) -> Column:
     """A timestamp as a count of seconds. Parquet statistics prune on integers, but not on zone-less times."""
