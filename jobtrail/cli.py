@@ -37,8 +37,9 @@ def build_parser() -> argparse.ArgumentParser:
             "--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
         )
         for option in _options(job):
-            flag = "--" + option.name.replace("_", "-")
-            command.add_argument(flag, type=type(option.default), default=option.default, help="(default: %(default)s)")
+            flag, default = "--" + option.name.replace("_", "-"), option.default
+            parsing = {"nargs": "+"} if isinstance(default, tuple) else {"type": type(default)}
+            command.add_argument(flag, default=default, help="(default: %(default)s)", **parsing)
     return parser
 
 

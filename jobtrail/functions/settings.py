@@ -80,7 +80,7 @@ def effective_queue() -> Column:
 
 
 def gibibytes(size: Column) -> Column:
-    """A memory size such as '512m' or '8GB' in GiB. Null for anything that Spark would refuse."""
+    """A memory size such as '512m' or '8GB' in GiB. Null unless it is a whole number with a unit."""
     amount = non_empty(F.regexp_extract(size, _MEMORY_SIZE, 1)).cast("double")
     power_of_1024 = F.position(F.lower(F.regexp_extract(size, _MEMORY_SIZE, 2)), F.lit("kmgt"))
     return amount * F.pow(F.lit(1024), power_of_1024 - 3)

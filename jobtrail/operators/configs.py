@@ -37,6 +37,26 @@ def with_config(rows: DataFrame, configs: DataFrame, how: str = "left", **values
     return lookup(rows, wanted, "config_id", how)
 
 
+def config_warnings(configs: DataFrame) -> DataFrame:
+    """One row per valid configuration and ``warning``, with the ``value`` that earns it.
+
+    - credentials_not_sent: the method passes validation in any case, but only 'basic' sends them;
+    - deploy_mode_ignored: it is accepted, but no part of the session request;
+    - queue_overridden: an extra setting names another queue than the one given;
+    - executor_memory_unreadable, driver_memory_unreadable: not a whole number with a unit.
+    """
+    warnings = {
+        "credentials_not_sent": ("auth_method", F.col("auth_method") != "basic"),
+        "deploy_mode_ignored": ("deploy_mode", F.lit(True)),
+        "queue_overridden": ("queue", F.col("queue") != settings.effective_queue()),
+        "executor_memory_unreadable": ("executor_memory", settings.gibibytes(F.col("executor_memory")).isNull()),
+        "driver_memory_unreadable": ("driver_memory", settings.gibibytes(F.col("driver_memory")).isNull()),
+    }
+    values = [F.when(applies, F.col(name)).alias(warning) for warning, (name, applies) in warnings.items()]
+    valid = configs.where(settings.verdict() == settings.VALID)
+    return valid.unpivot("config_id", values, "warning", "value").dropna(subset="value")
+
+
 def effective_conf(configs: DataFrame) -> DataFrame:
     """One row per configuration and Spark setting, with its ``origin``: base, override or extra."""
     extra, key = F.col("extra"), F.col("conf_key")

@@ -31,5 +31,5 @@ def all_jobs() -> dict[str, Job]:
 
 def sql_statement(job: Job) -> str | None:
     """The SQL that states a job's result with its default parameters, if there is any."""
-    statement = resources.files(job.__module__) / f"{job.__name__}.sql"
+    statement = resources.files(inspect.getmodule(job).__package__) / f"{job.__name__}.sql"
     return statement.read_text(encoding="utf-8") if statement.is_file() else None

@@ -1,5 +1,7 @@
 """Jobs that put staged rows through tables, views and SQL scripts."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,13 +67,19 @@ def table_insert(spark: SparkSession, input_dir: str, output_dir: str | None = N
     return tables.load_summary(loaded.read())
 
 
-def sql_steps(spark: SparkSession, input_dir: str, *, table: str = "rehearsal") -> DataFrame:
-    """Rehearse a SQL script on the staged rows: each step's status and the table's size after it."""
+def sql_steps(
+    spark: SparkSession, input_dir: str, *, table: str = "rehearsal", statements: Sequence[str] = REHEARSAL_SCRIPT
+) -> DataFrame:
+    """Rehearse a SQL script on the staged rows: each step's status and the table's size after it.
+
+    Statements name the table as ``IDENTIFIER(:table)`` and the staged rows as ``IDENTIFIER(:source)``. The
+    first error stops the script, and the table is dropped when the job ends.
+    """
     name = catalog.qualified(spark, table)
     report = []
     with catalog.temporary_view(Records(spark, input_dir).staged_rows, "rehearsal_source") as source:
         try:
-            for step in catalog.run_steps(spark, REHEARSAL_SCRIPT, {"table": name, "source": source}):
+            for step in catalog.run_steps(spark, statements, {"table": name, "source": source}):
                 is_countable = step.status != "skipped" and spark.catalog.tableExists(name)
                 size = catalog.scan(spark, name).count() if is_countable else None
                 report.append((step.number, step.status, size, step.error))
@@ -103,7 +111,7 @@ def temp_view_register(spark: SparkSession, input_dir: str, *, view: str = "stag
         return tables.load_summary(catalog.scan(spark, view))
 
 
-def temp_view_drop(spark: SparkSession, input_dir: str, *, view: str = "staged_loads") -> DataFrame:
+def temp_view_drop(spark: SparkSession, input_dir: str, *, view: str = "view_to_drop") -> DataFrame:
     """Drop a view of the staged rows and show that only the name goes, while the rows stay."""
     staged = Records(spark, input_dir).staged_rows
     catalog.register_view(staged, view)
@@ -125,7 +133,7 @@ def table_scan(spark: SparkSession, input_dir: str, *, table: str = "staged_file
         return catalog.scan(spark, name)
 
 
-def table_drop(spark: SparkSession, input_dir: str, *, table: str = "staged_copy") -> DataFrame:
+def table_drop(spark: SparkSession, input_dir: str, *, table: str = "table_to_drop") -> DataFrame:
     """Fill a managed table with the staged rows and drop it: how many rows went, and whether anything is left."""
     with catalog.temporary_table(spark, table, schemas.TABLES["staged_rows"]) as name:
         catalog.insert_into(spark, name, Records(spark, input_dir).staged_rows)
