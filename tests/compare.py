@@ -1,5 +1,7 @@
 """Comparing a DataFrame with rows from DuckDB."""
 
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -41,3 +43,10 @@ def assert_same(actual: DataFrame, expected: pa.Table) -> None:
         if got != wanted:
             assert got == tuple(pytest.approx(v, rel=1e-9, abs=1e-9) if isinstance(v, float) else v for v in wanted)
     assert table.num_rows == expected.num_rows
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text; the final one if the DataFrame has been collected."""
+    with redirect_stdout(StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()

@@ -1,0 +1,192 @@
+"""The forecasts against their baselines on the held-out week, and the log models against planted truth."""
+
+import math
+import random
+from collections import defaultdict
+from statistics import fmean
+
+import pytest
+from pyspark.sql import functions as F
+
+from jobtrail.models import forecasts, templates
+from jobtrail.models.anomalies import anomaly_scores
+from jobtrail.models.failure_clusters import NO_EVIDENCE, NO_LOG, failure_clusters
+from jobtrail.plans import learning
+from jobtrail.sources.records import Records
+from tests.awkward import arrow_table
+from tests.compare import run_sql, tuples
+
+STARTUPS = """
+    SELECT session_id, failed, executor_memory, created_at > max(created_at) OVER () - INTERVAL 7 DAYS
+    FROM sessions JOIN job_configs USING (config_id) JOIN (
+        SELECT session_id, arg_min(lower(state), seq) <> 'idle' AS failed FROM session_polls
+        WHERE phase = 'wait' AND lower(state) IN ('idle', 'dead', 'error', 'killed', 'shutting_down') GROUP BY 1
+    ) USING (session_id)
+    WHERE created_at IS NOT NULL"""
+
+RUNTIMES = """
+    SELECT run_id, epoch_us(ts) - epoch_us(submitted_at), script_name,
+           submitted_at > max(submitted_at) OVER () - INTERVAL 7 DAYS
+    FROM statements JOIN (
+        SELECT session_id, statement_id, arg_min(ts, seq) AS ts FROM statement_polls
+        WHERE ((CASE WHEN json_valid(payload) THEN payload END) ->> 'state') = 'available' GROUP BY ALL
+    ) USING (session_id, statement_id)
+    WHERE ts > submitted_at"""
+
+
+def split(folder: str, statement: str) -> tuple[dict, list[tuple]]:
+    """The training outcomes by their baseline's group, and the scored examples as (id, outcome, group)."""
+    training, scored = defaultdict(list), []
+    for key, outcome, group, is_scored in tuples(run_sql(folder, statement)):
+        if is_scored:
+            scored.append((key, outcome, group))
+        else:
+            training[group].append(outcome)
+    return training, scored
+
+
+def log_loss(outcomes_and_risks) -> float:
+    return fmean(-math.log(risk if failed else 1 - risk) for failed, risk in outcomes_and_risks)
+
+
+def test_startup_risk_beats_the_failure_rate_per_memory_size(spark, data_dir):
+    folder = str(data_dir / "sf0.1")
+    training, scored = split(folder, STARTUPS)
+    baseline = [(failed, (sum(training[size]) + 1) / (len(training[size]) + 2)) for _, failed, size in scored]
+    risks = tuples(learning.startup_failure_model(spark, folder))
+    assert log_loss(row[1:] for row in risks) < log_loss(baseline)
+
+
+def test_runtime_forecast_beats_the_mean_per_script(spark, data_dir):
+    folder = str(data_dir / "sf0.1")
+    training, scored = split(folder, RUNTIMES)
+    overall = fmean(math.log(runtime) for runtimes in training.values() for runtime in runtimes)
+    usual = {script: fmean(map(math.log, runtimes)) for script, runtimes in training.items()}
+    baseline = fmean((math.log(runtime) - usual.get(script, overall)) ** 2 for _, runtime, script in scored)
+    predictions = tuples(learning.statement_runtime_model(spark, folder))
+    assert fmean(math.log(runtime / predicted) ** 2 for _, runtime, predicted in predictions) < baseline
+
+
+@pytest.mark.parametrize("records", ["awkward_dir", "empty_dir"])
+@pytest.mark.parametrize(
+    ("job", "statement", "limit"),
+    [(learning.startup_failure_model, STARTUPS, 1), (learning.statement_runtime_model, RUNTIMES, math.inf)],
+    ids=["startup", "runtime"],
+)
+def test_exactly_the_latest_week_gets_a_forecast(spark, request, records, job, statement, limit):
+    folder = request.getfixturevalue(records)
+    forecast = tuples(job(spark, folder))
+    assert [row[:2] for row in forecast] == [row[:2] for row in split(folder, statement)[1]]
+    assert all(0 < value < limit for _, _, value in forecast)
+
+
+def test_the_scored_week_does_not_leak_into_the_risk(spark, sample_dir):
+    records = Records(spark, sample_dir)
+    honest = tuples(forecasts.startup_risks(records.sessions, records.job_configs, records.session_polls))
+    state = F.when(F.col("session_id").isin([row[0] for row in honest]), "dead").otherwise(F.col("state"))
+    doomed = forecasts.startup_risks(records.sessions, records.job_configs, records.session_polls.withColumn("state", state))
+    assert tuples(doomed) == [(session_id, True, pytest.approx(risk, abs=1e-6)) for session_id, _, risk in honest]
+
+
+def test_training_without_variety_still_gives_forecasts(spark):
+    constant = {"size": F.lit(1.0), "failed": F.lit(False), "script": F.lit("a"), "log_runtime": F.lit(2.0)}
+    rows = spark.range(8).withColumns(constant)
+    assert forecasts.fit_startup_risk(rows, ["size"])(rows).first()["risk"] == 0.1
+    assert forecasts.fit_log_runtime(rows, ["size"])(rows).first()["predicted_log"] == pytest.approx(2.0)
+
+
+ROUTINE = [
+    "INFO Runner: step {number} done in {number} ms",
+    "INFO Runner: user {name} opened table {name} today",
+    "INFO Runner: wrote {path}",
+    "INFO Runner: all is well",
+    "INFO Runner: queue is empty",
+    "DEBUG Planner: plan {list}",
+]
+FAILURES = {
+    "heap": ["WARN Memory: heap at {number} percent", "ERROR Memory: out of heap", "Caused by: HeapError: {number}"],
+    "access": ["WARN Auth: pass for {name} expires", "ERROR Auth: {path} is closed", "Caused by: DeniedError"],
+    "network": ["WARN Net: {number} beats missed", "ERROR Net: gave up on the peer", "Caused by: TimeoutError"],
+}
+FAILED_SESSIONS = {100 + n: kind for n, kind in enumerate(["heap"] * 12 + ["access"] * 8 + ["network"] * 6)}
+SILENT_FAILURE, UNLOGGED_FAILURE, ODD_ONE_OUT = 200, 201, 0
+
+
+def template_of(message: str) -> str:
+    return message.format(**dict.fromkeys(["number", "name", "path", "list"], templates.WILDCARD))
+
+
+@pytest.fixture(scope="module")
+def planted(spark):
+    """Sessions and logs written from known messages, with the true template of each line. All made up."""
+    lot = random.Random(4)
+
+    def name() -> str:
+        return "".join(lot.choices("abcdefgh", k=7))
+
+    def filled(message: str) -> str:
+        values = {"number": lot.randrange(999), "path": f"/data/{name()}", "list": " > ".join(["x"] * lot.randint(4, 9000))}
+        text = message.replace("{name}", name(), 1).format(name=name(), **values)
+        return text if text.startswith("Caused") else f"2025-03-04 10:22:31 {text}"
+
+    states = {**dict.fromkeys(range(40), "idle"), **dict.fromkeys([*FAILED_SESSIONS, SILENT_FAILURE], "dead")}
+    messages = {session_id: ROUTINE + FAILURES.get(FAILED_SESSIONS.get(session_id), []) for session_id in states}
+    messages[100] = messages[100][:-1]
+    messages[1] = ROUTINE[:-1] * 200
+    messages[ODD_ONE_OUT] = [*ROUTINE, "WARN Disk: strange noise"]
+    lines = [(session_id, *numbered) for session_id, said in messages.items() for numbered in enumerate(said)]
+    logs = [{"session_id": session_id, "line_no": line_no, "line": filled(message)} for session_id, line_no, message in lines]
+    sessions = [{"session_id": key, "state": state} for key, state in {**states, UNLOGGED_FAILURE: "KILLED"}.items()]
+    return (
+        spark.createDataFrame(arrow_table("sessions", sessions)),
+        spark.createDataFrame(arrow_table("session_logs", logs + logs[:50])),
+        [(session_id, line_no, template_of(message)) for session_id, line_no, message in lines],
+    )
+
+
+@pytest.fixture(scope="module")
+def bags(planted):
+    return templates.session_templates(planted[1])
+
+
+def test_the_planted_templates_are_recovered_exactly(planted):
+    _, logs, truth = planted
+    assert tuples(templates.tag_lines(logs).drop("template_id")) == truth
+
+
+def test_the_planted_kinds_of_failure_are_recovered_exactly(planted, bags):
+    members, labels, examples = defaultdict(set), {}, []
+    for session_id, _, cluster_id, _, label, is_example in tuples(failure_clusters(planted[0], bags)):
+        members[cluster_id].add(session_id)
+        labels[session_id] = label
+        examples += [cluster_id] * is_example
+    for cluster_id, kind in enumerate(FAILURES, start=1):
+        assert members[cluster_id] == {session_id for session_id in FAILED_SESSIONS if FAILED_SESSIONS[session_id] == kind}
+        assert labels[min(members[cluster_id])] in map(template_of, FAILURES[kind])
+    assert (labels[SILENT_FAILURE], labels[UNLOGGED_FAILURE]) == (NO_EVIDENCE, NO_LOG)
+    assert sorted(examples) == [1, 2, 3, 4, 5]
+
+
+def test_failures_and_a_strange_healthy_log_outrank_a_merely_long_one(planted, bags):
+    ranked = anomaly_scores(planted[0], bags).collect()
+    assert [row.rank_no for row in ranked] == list(range(1, planted[0].count() + 1))
+    assert {row.session_id for row in ranked[: len(FAILED_SESSIONS)]} == FAILED_SESSIONS.keys()
+    strange = ranked[len(FAILED_SESSIONS)]
+    assert (strange.session_id, strange.rarest_template) == (ODD_ONE_OUT, "WARN Disk: strange noise")
+    assert (ranked[-1].session_id, ranked[-1].score) == (UNLOGGED_FAILURE, 0)
+
+
+@pytest.mark.parametrize("records", ["awkward_dir", "empty_dir"])
+@pytest.mark.parametrize(
+    ("job", "subjects"),
+    [
+        (learning.log_template_mining, "SELECT DISTINCT session_id, line_no FROM session_logs"),
+        (learning.failure_log_clusters, "SELECT session_id FROM sessions WHERE lower(state) IN ('dead', 'error', 'killed')"),
+        (learning.log_anomaly_scores, "SELECT session_id FROM sessions UNION SELECT session_id FROM session_logs"),
+    ],
+    ids=["templates", "clusters", "anomalies"],
+)
+def test_the_log_models_give_one_row_per_subject(spark, request, records, job, subjects):
+    folder = request.getfixturevalue(records)
+    expected = run_sql(folder, subjects)
+    assert tuples(job(spark, folder).select(expected.column_names)) == tuples(expected)
