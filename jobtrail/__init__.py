@@ -1,8 +1,8 @@
 """Spark jobs over the records that clients of Spark REST gateways leave behind.
 
 ``functions`` holds column expressions, ``operators`` and ``models`` turn DataFrames into DataFrames,
-``sources`` reads and writes, ``streaming`` keeps results up to date, and ``plans`` wires all of them
-into jobs that take a folder of recorded tables.
+``sources`` reads and writes, ``stores`` and ``streaming`` keep tables up to date, and ``plans`` wires all
+of them into jobs that take a folder of recorded tables.
 """
 
 __version__ = "0.1.0"

@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,6 +54,8 @@ def run(spark: SparkSession, job: Job, input_dir: str, output_dir: str | None =
 
 def main(arguments: Sequence[str] | None = None) -> None:
     given = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("jobtrail").setLevel(logging.INFO)
     spark = build_session(f"jobtrail {given.job.__name__}", dict(given.conf))
     options = {option.name: getattr(given, option.name) for option in _options(given.job)}
     result = run(spark, given.job, given.input, given.output, **options)

@@ -19,7 +19,8 @@ def anomaly_scores(sessions: DataFrame, bags: DataFrame) -> DataFrame:
     """
     is_healthy = states.is_healthy(F.col("state"))
     sizes = bags.groupBy("session_id").agg(F.sum("n_lines").alias("n_lines"))
-    subjects = materialize(sessions.select("session_id", "state").join(sizes, "session_id", "full").fillna(0, ["n_lines"]))
+    known = sessions.select("session_id", "state")
+    subjects = materialize(known.join(sizes, "session_id", "full").fillna(0, ["n_lines"]))
     n_healthy = subjects.where(is_healthy & (F.col("n_lines") > 0)).count()
     own_vote = F.col("own_vote")
     votes = subjects.select("session_id", is_healthy.cast("int").alias("own_vote"))

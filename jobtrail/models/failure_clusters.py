@@ -29,7 +29,9 @@ def symptoms(sessions: DataFrame, bags: DataFrame) -> DataFrame:
     more often than chance allows, which rules out what a single session happened to say.
     """
     state = F.col("state")
-    classes = sessions.select("session_id", states.has_failed(state).alias("failed"), states.is_healthy(state).alias("healthy"))
+    classes = sessions.select(
+        "session_id", states.has_failed(state).alias("failed"), states.is_healthy(state).alias("healthy")
+    )
     marked = lookup(bags, classes, "session_id", "inner")
     tallies = F.count_if("failed"), F.count_if("healthy")
     n_failed, n_healthy = marked.select(classes.columns).distinct().agg(*tallies).first()

@@ -1,6 +1,6 @@
 """What sessions hold and for how long: states over time, peaks, charges and idle time."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobtrail.functions import states
@@ -54,9 +54,8 @@ def queue_peak_load(sessions: DataFrame, configs: DataFrame) -> DataFrame:
     A session opens afresh at each midnight that it spans, so every day is swept on its own.
     """
     instances, cores_each = (F.greatest(setting(name), F.lit(0)) for name in ("executor_instances", "executor_cores"))
-    held = with_config(
-        _with_known_life(sessions), configs, "inner", queue=effective_queue(), cores=instances.cast("bigint") * cores_each
-    )
+    cores = instances.cast("bigint") * cores_each
+    held = with_config(_with_known_life(sessions), configs, "inner", queue=effective_queue(), cores=cores)
     last_day, midnight = F.col("seen_at").cast("date"), F.col("utc_day").cast("timestamp_ntz")
     opening = F.struct(F.greatest("created_at", midnight).alias("at"), F.lit(1).alias("step"))
     closing = F.struct(F.col("seen_at").alias("at"), F.lit(-1).alias("step"))
@@ -67,7 +66,11 @@ def queue_peak_load(sessions: DataFrame, configs: DataFrame) -> DataFrame:
         .select("queue", "utc_day", "cores", F.inline(F.array(opening, closing)))
         .where(F.col("at").cast("date") == F.col("utc_day"))
         .groupBy("queue", "utc_day", "at")
-        .agg(F.count_if(step > 0).alias("opened"), F.sum(step).alias("sessions"), F.sum(step * F.col("cores")).alias("cores"))
+        .agg(
+            F.count_if(step > 0).alias("opened"),
+            F.sum(step).alias("sessions"),
+            F.sum(step * F.col("cores")).alias("cores"),
+        )
     )
     swept = scan(
         changes,

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+SALTS = 1024
+
 
 def lookup(rows: DataFrame, table: DataFrame, key: str | Sequence[str], how: str = "left") -> DataFrame:
     """``rows.join(table, key, how)`` for a key that may be hot in ``rows``. ``how`` is no right or full join.
@@ -20,6 +22,17 @@ def lookup(rows: DataFrame, table: DataFrame, key: str | Sequence[str], how: str
     return rows.join(entries, matches, how).drop(*aliases.values())
 
 
+def salted_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """A left join to a ``table`` whose rows are far wider than those of ``rows``.
+
+    Adaptive execution sizes partitions by their input, so it would not notice that a hot key's output is
+    huge. Here the key's rows are dealt out by ``spread_by``, and its entry is sent wherever they went.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
+    copies = salted.select(key, "_salt").distinct().join(table, key)
+    return salted.join(copies, [key, "_salt"], "left").select(*rows.columns, *table.drop(key).columns)
+
+
 def stack(first: DataFrame, *others: DataFrame) -> DataFrame:
     """The rows of all inputs, matched by column name, with null for the columns that an input lacks."""
     for other in others:

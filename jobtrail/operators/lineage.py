@@ -34,7 +34,9 @@ def table_links(statements: DataFrame) -> DataFrame:
         .select(tables_with_action(words, "read").alias("source"), tables_with_action(words, "write").alias("target"))
         .distinct()
     )
-    return flows.withColumn("source", F.explode_outer("source")).withColumn("target", F.explode_outer("target")).dropna()
+    # An inner explode would have the optimizer scan each script once more, to filter out empty lists.
+    links = flows.withColumn("source", F.explode_outer("source")).withColumn("target", F.explode_outer("target"))
+    return links.dropna()
 
 
 def lineage_reach(statements: DataFrame) -> DataFrame:

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from jobtrail.functions import states
 from jobtrail.operators import number_sets
-from jobtrail.operators.joins import lookup
+from jobtrail.operators.joins import salted_lookup
 from jobtrail.operators.ordered import NUMBER_BLOCK_SIZE, number_block
 from jobtrail.sources.scratch import materialize
 
 LOG_PAGE_LINES = 2000
 
-_NO_LOG = {"n_lines": 0, "log_text": ""}
+_IF_MISSING = {"found": False, "n_lines": 0, "log_text": ""}
 
 
 def _without_middles(logs: DataFrame, n_head: int, n_tail: int) -> DataFrame:
@@ -29,9 +29,8 @@ def _without_middles(logs: DataFrame, n_head: int, n_tail: int) -> DataFrame:
     session = Window.partitionBy("session_id")
     n_through = F.sum("size").over(session.orderBy("block"))
     is_outer = (n_through - F.col("size") < n_head) | (F.sum("size").over(session) - n_through < n_tail)
-    outer_blocks = materialize(
-        sizes.withColumn("is_outer", is_outer).where(F.col("is_outer") & (F.col("block") > 0)).select("session_id", "block")
-    )
+    flagged = sizes.withColumn("is_wanted", is_outer & (F.col("block") > 0))
+    outer_blocks = materialize(flagged.where("is_wanted").select("session_id", "block"))
     lines = logs.select("session_id", "line_no", "line")
     in_first_block = F.col("line_no") < NUMBER_BLOCK_SIZE
     further = lines.where(~in_first_block).select("*", block).join(outer_blocks, ["session_id", "block"], "left_semi")
@@ -68,18 +67,19 @@ def failure_report(sessions: DataFrame, logs: DataFrame, n_lines: int = LOG_PAGE
         sessions.withColumn("found", F.lit(True))
         .join(log_heads(logs, n_lines), "session_id", "full")
         .where(~states.is_idle(F.col("state")))
-        .fillna({"found": False, **_NO_LOG})
+        .fillna(_IF_MISSING)
     )
 
 
 def session_reports(
     requests: DataFrame, sessions: DataFrame, logs: DataFrame, n_lines: int = LOG_PAGE_LINES
 ) -> DataFrame:
-    """Add the record and the head of the log to each request for a ``session_id``. Either may be missing.
+    """Add the record and the head of the log to each ``run_id`` and ``session_id``. Either may be missing.
 
     A report is built once per session, however many requests ask for it.
     """
     wanted = requests.select("session_id").dropna().distinct()
     heads = log_heads(logs, n_lines).join(wanted, "session_id", "left_semi")
-    reports = wanted.join(sessions.withColumn("found", F.lit(True)), "session_id", "left").join(heads, "session_id", "left")
-    return lookup(requests, reports, "session_id").fillna({"found": False, **_NO_LOG})
+    records = sessions.withColumn("found", F.lit(True))
+    reports = wanted.join(records, "session_id", "left").join(heads, "session_id", "left")
+    return salted_lookup(requests, reports, "session_id", spread_by="run_id").fillna(_IF_MISSING)

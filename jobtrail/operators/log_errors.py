@@ -95,8 +95,7 @@ def alerts(errors: DataFrame, span_s: int = ALERT_SPAN_S) -> DataFrame:
     first_slot = slot_of(opened_at, span_s)
     openings = _alert_openings(errors, span_s).withColumn("slot", F.explode(F.array(first_slot, first_slot + 1)))
     return (
-        errors.withColumn("slot", slot_of(logged_at, span_s))
-        .join(openings, ["session_id", "slot"])
+        lookup(errors.withColumn("slot", slot_of(logged_at, span_s)), openings, ["session_id", "slot"], "inner")
         .where((logged_at >= opened_at) & (logged_at < opened_at + seconds(span_s)))
         .groupBy("session_id", "opened_at")
         .agg(F.min(F.struct("logged_at", "line_no", "line")).alias("first"), F.count("*").alias("n_errors"))

@@ -17,7 +17,7 @@ from jobtrail.sources.scratch import shared_folder
 
 NUMBER_BLOCK_BITS = 13
 NUMBER_BLOCK_SIZE = 1 << NUMBER_BLOCK_BITS
-TIME_BLOCK_S = 600
+TIME_BLOCK_S = 60
 
 _BLOCK = "_block"
 _IS_ROW = "_is_row"

@@ -11,7 +11,7 @@ sizes AS (
     WHERE regexp_full_match(size, '[0-9]+[kmgtKMGT][bB]?')
 ),
 held AS (
-    SELECT real_queue, coalesce(coalesce(nullif(owner_name, ''), nullif(proxy_user, ''), nullif(proxy_user_name, '')), '') AS holder,
+    SELECT real_queue, coalesce(nullif(owner_name, ''), nullif(proxy_user, ''), proxy_user_name, '') AS holder,
            (epoch_us(seen_at) - epoch_us(created_at)) / 3.6e9 AS hours,
            CAST(coalesce(executor_instances, 2) AS BIGINT) * coalesce(executor_cores, 2) AS cores,
            coalesce(executor_instances, 2) * e.gib + d.gib AS gib

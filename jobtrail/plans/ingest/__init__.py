@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtrail.operators import ingest
-from jobtrail.operators.log_archive import lines_to_add
-from jobtrail.operators.sessions import inventory_changes
 from jobtrail.sources import schemas
 from jobtrail.sources.outputs import Outputs
 from jobtrail.sources.records import Records
+from jobtrail.stores.inventory import SessionInventory
+from jobtrail.stores.log_archive import LogArchive
 
 
 def sessions_from_json(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -37,29 +37,17 @@ def logs_from_json(spark: SparkSession, input_dir: str, output_dir: str | None =
 
 
 def session_inventory_upsert(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the listings into the stored ``session_inventory``, in one write of only the changed rows.
-
-    ``merge_action`` is the last thing that a merge did to the row, so merging again changes nothing.
-    """
-    records, outputs = Records(spark, input_dir), Outputs(spark, output_dir)
-    pages = records.session_pages
-    columns = f"{schemas.TABLES['sessions']}, merge_action string"
-    inventory = outputs.keyed_table("session_inventory", columns, ["session_id"])
-    if not inventory.exists():
-        inventory.replace(records.sessions.withColumn("merge_action", F.lit("kept")))
-    outputs.write("unreadable_session_pages", ingest.unreadable_pages(pages, schemas.SESSION_PAGE_FIELDS))
-    inventory.upsert(inventory_changes(inventory.read(), ingest.listed_sessions(pages)))
+    """Merge the listings into the stored ``session_inventory``. Stale sightings change nothing."""
+    records, inventory = Records(spark, input_dir), SessionInventory(Outputs(spark, output_dir))
+    inventory.start_from(records.sessions)
+    inventory.merge(records.session_pages)
     shown = ["state", "kind", "app_id", "owner_name", "proxy_user", "proxy_user_name"]
     return inventory.read().select("session_id", "merge_action", *shown, "created_at", "seen_at")
 
 
 def log_archive_merge(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fill the holes of the stored ``log_archive`` from fetched pages. No stored line is ever changed."""
-    records, outputs = Records(spark, input_dir), Outputs(spark, output_dir)
-    pages = records.log_pages
-    archive = outputs.table("log_archive", f"{schemas.TABLES['session_logs']}, origin string")
-    if not archive.exists():
-        archive.replace(records.session_logs.distinct().withColumn("origin", F.lit("archive")))
-    outputs.write("unreadable_log_pages", ingest.unreadable_pages(pages, schemas.LOG_PAGE_FIELDS))
-    archive.append(lines_to_add(archive.read(), pages).withColumn("origin", F.lit("page")))
+    """Fill the holes of the stored ``log_archive`` from fetched pages, without doubling or changing a line."""
+    records, archive = Records(spark, input_dir), LogArchive(Outputs(spark, output_dir))
+    archive.start_from(records.session_logs)
+    archive.merge(records.log_pages)
     return archive.read().drop("logged_at")

@@ -9,7 +9,9 @@ from jobtrail.sources.outputs import Outputs
 from jobtrail.sources.records import Records
 
 
-def startup_failure_model(spark: SparkSession, input_dir: str, *, scored_days: int = forecasts.SCORED_DAYS) -> DataFrame:
+def startup_failure_model(
+    spark: SparkSession, input_dir: str, *, scored_days: int = forecasts.SCORED_DAYS
+) -> DataFrame:
     """Learn from configurations which new sessions die during start-up, and score the latest days."""
     records = Records(spark, input_dir)
     return forecasts.startup_risks(records.sessions, records.job_configs, records.session_polls, scored_days)

@@ -24,8 +24,8 @@ def session_log_job(
     sessions = records.sessions
     requests = materialize(resolve_sessions(of_command(records.client_runs, "logs"), records.job_configs, sessions))
     outputs.write("unresolved_requests", requests.where(F.col("session_id").isNull()).select("run_id"))
-    reports = outputs.write("session_reports", log_ends.session_reports(requests, sessions, records.session_logs, n_lines))
-    return reports.select(*requests.columns, "found", "state", "n_lines", "log_text")
+    reports = log_ends.session_reports(requests, sessions, records.session_logs, n_lines)
+    return outputs.write("session_reports", reports).select(*requests.columns, "found", "state", "n_lines", "log_text")
 
 
 def failure_report(

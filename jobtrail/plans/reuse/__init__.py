@@ -1,13 +1,13 @@
 """Jobs about saving sessions and attaching to them again."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from jobtrail.operators import reuse
 from jobtrail.operators.tables import instalments
 from jobtrail.sources.outputs import Outputs
 from jobtrail.sources.records import Records
 from jobtrail.sources.scratch import materialize
+from jobtrail.stores.saved_sessions import SavedSessions
 
 
 def saved_ids(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -26,20 +26,13 @@ def saved_session_store(
 ) -> DataFrame:
     """Keep ``saved_sessions``, the table of the session that each workspace would resume.
 
-    The latest run decides, and a cleared entry is remembered as such. So runs may be applied in any order,
-    over several calls or twice. They are applied in instalments, so that a stop costs one at most.
+    The runs are applied in instalments, so that a stop costs one at most.
     """
-    records = Records(spark, input_dir)
-    store = Outputs(spark, output_dir).keyed_table(
-        "saved_sessions",
-        "workspace string, session_id bigint, run_id bigint, saved_at timestamp_ntz, started_at timestamp_ntz",
-        key=["workspace"],
-        precedence=[F.desc("started_at"), F.desc("run_id")],
-    )
+    records, store = Records(spark, input_dir), SavedSessions(Outputs(spark, output_dir))
     saves = materialize(reuse.session_saves(records.client_runs, records.job_configs, records.session_polls))
     for instalment in instalments(saves, "run_id", upserts):
-        store.upsert(reuse.latest_saves(instalment))
-    return store.read().dropna(subset="session_id").drop("started_at")
+        store.apply(instalment)
+    return store.read()
 
 
 def abandoned_sessions(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -15,13 +15,11 @@ from jobtrail.streaming.runs import RunBursts
 from jobtrail.streaming.sessions import LiveSessions, StartupVerdicts
 from jobtrail.streaming.statements import PollErrorWindows, StatementDeadlines, StatementVerdicts
 
-FOLLOW_FILES_PER_BATCH = 1000
-
 
 def _run(kind: type[LiveTable], records: Records, output_dir: str | None, follow_s: int) -> DataFrame:
     outputs = Outputs(records.spark, output_dir)
     table = kind(outputs)
-    streams = [feed(records, name, outputs, FOLLOW_FILES_PER_BATCH if follow_s else None) for name in kind.inputs]
+    streams = [feed(records, name, outputs, is_endless=follow_s > 0) for name in kind.inputs]
     query = table.start(*streams, interval_s=follow_s)
     try:
         query.awaitTermination()

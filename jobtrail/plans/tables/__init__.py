@@ -9,10 +9,10 @@ from jobtrail.operators import tables
 from jobtrail.operators.sessions import count_in_states
 from jobtrail.sources import catalog, schemas
 from jobtrail.sources.files import names_in
-from jobtrail.sources.loads import LoadTable
 from jobtrail.sources.outputs import Outputs
 from jobtrail.sources.records import Records
 from jobtrail.sources.scratch import materialize
+from jobtrail.stores.loads import LoadTable
 
 # The session states that end a wait, numbered.
 DECISIVE_STATES = [(1, "idle"), (2, "dead"), (3, "error"), (4, "killed"), (5, "shutting_down")]

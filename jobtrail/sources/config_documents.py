@@ -4,7 +4,7 @@ A document has up to three sections::
 
     gateway:
       endpoint: https://gateway.example/api/
-      auth: {method: basic, username: …, password: …}
+      auth: {method: basic, username: NAME, password: PASSWORD}
     spark:
       queue: etl
       extra_conf: {spark.sql.shuffle.partitions: 400}

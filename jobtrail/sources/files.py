@@ -21,6 +21,11 @@ def full_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = locate(spark, path)
+    return file_system.exists(location)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     file_system, location = locate(spark, path)
     return file_system.isFile(location)

@@ -5,7 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from jobtrail.sources import schemas
-from jobtrail.sources.files import child
+from jobtrail.sources.files import child, exists
+from jobtrail.sources.stored import StoredTable
 
 
 def _table(name: str) -> property:
@@ -14,7 +15,10 @@ def _table(name: str) -> property:
 
 @dataclass(frozen=True)
 class Records:
-    """Reads ``<folder>/<table>.parquet``, a file or a folder of files, with the table's declared schema."""
+    """Reads ``<folder>/<table>.parquet``, a file or a folder of files, with the table's declared schema.
+
+    Where a job has stored a table of that name in the folder instead, that one is read.
+    """
 
     spark: SparkSession
     folder: str
@@ -35,4 +39,7 @@ class Records:
         return child(self.folder, f"{name}.parquet")
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(schemas.TABLES[name]).parquet(self.path(name))
+        paths = [self.path(name)]
+        if not exists(self.spark, self.path(name)):
+            paths = StoredTable(self.spark, child(self.folder, name)).folders() or paths
+        return self.spark.read.schema(schemas.TABLES[name]).parquet(*paths)

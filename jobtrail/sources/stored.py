@@ -1,12 +1,13 @@
 """Lasting tables that a stopped job never leaves half changed.
 
 Every write goes to a new subfolder, which counts only once Spark has put its ``_SUCCESS`` marker there.
-Writes are numbered, and a subfolder's name says which of them it holds: ``00000003-00000003-…`` is the
-fourth write alone and ``00000000-00000004-…`` stands for all of the first five. Nothing is renamed,
+Writes are numbered, and a subfolder's name says which of them it holds: ``00000003-00000003-*`` is the
+fourth write alone and ``00000000-00000004-*`` stands for all of the first five. Nothing is renamed,
 overwritten or deleted, so this works on object stores and under running readers. A table has one writer
 at a time.
 """
 
+import logging
 import re
 import uuid
 from collections.abc import Sequence
@@ -20,6 +21,7 @@ from jobtrail.sources.files import child, is_file, names_in
 
 COMPACTION_FAN_IN = 16
 
+_log = logging.getLogger(__name__)
 _PART_NAME = re.compile(r"(\d+)-(\d+)-[0-9a-f]+")
 _WRITE_NO = "_write_no"
 _DELETED = "_deleted"
@@ -108,6 +110,7 @@ class StoredTable:
         if rows_per_file:
             writer = writer.option("maxRecordsPerFile", rows_per_file)
         writer.save(part.path, self._format)
+        _log.info("wrote %s", part.path)
         if not self._is_declared:
             self._schema = stored_rows.schema
         return part

@@ -10,13 +10,14 @@ from jobtrail.sources.outputs import Outputs
 from jobtrail.sources.records import Records
 
 BACKLOG_BATCHES = 3
+MAX_FILES_PER_BATCH = 10_000
 
 
-def feed(records: Records, name: str, outputs: Outputs, files_per_batch: int | None = None) -> DataFrame:
-    """A table as a stream, by default at a pace that takes the files now present in three batches.
+def feed(records: Records, name: str, outputs: Outputs, is_endless: bool = False) -> DataFrame:
+    """A table as a stream. Unless it is endless, the files now present take at least three batches.
 
-    A folder is followed where it lies, and files added later are picked up. A single file cannot be
-    followed or paced, so it is cut into pieces under ``outputs`` first, once.
+    A folder is followed where it lies, and files added later are picked up. A single file is taken as
+    finished; since it cannot be paced, it is cut into pieces under ``outputs`` first, once.
     """
     path, rows = records.path(name), records.read(name)
     if is_file(records.spark, path):
@@ -24,5 +25,7 @@ def feed(records: Records, name: str, outputs: Outputs, files_per_batch: int | N
         if not pieces.exists():
             pieces.replace(rows, rows_per_file=math.ceil(rows.count() / BACKLOG_BATCHES))
         (path,), rows = pieces.folders(), pieces.read()
-    pace = files_per_batch or max(1, math.ceil(len(rows.inputFiles()) / BACKLOG_BATCHES))
+    pace = MAX_FILES_PER_BATCH
+    if not is_endless:
+        pace = min(pace, max(1, len(rows.inputFiles()) // BACKLOG_BATCHES))
     return records.spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", pace).parquet(path)

@@ -71,9 +71,8 @@ class LogAlerts(LiveTable):
         stale = lookup(self._alerts.read().where(is_recent), earliest, "session_id", "inner").where(
             F.col("opened_at") + seconds(self._span_s) > F.col("since")
         )
-        restarts = (
-            earliest.union(stale.select("session_id", "opened_at")).groupBy("session_id").agg(F.min("since").alias("since"))
-        )
+        starts = earliest.union(stale.select("session_id", "opened_at"))
+        restarts = starts.groupBy("session_id").agg(F.min("since").alias("since"))
         errors = lookup(self._errors.read().where(is_recent), restarts, "session_id", "inner")
         fresh = alerts(materialize(errors.where(F.col("logged_at") >= F.col("since"))), self._span_s)
         self._alerts.exchange(stale, fresh.withColumn("second", second_of("opened_at")), batch_id)

@@ -26,15 +26,19 @@ SESSION_STATES = [
     *["IDLE", "idle ", "dead", "Dead", "error", "killed", "shutting_down", "gone", "", None],
 ]
 STATEMENT_STATES = ["running"] * 3 + ["available"] * 6 + ["AVAILABLE", "error", "dead", "cancelling", "cancelled", None]
-NAMES = ["ana", "Ana", "ana ", "bo", "cy", "di", "ed", "svc", "z￮", "z\U00010428", *["", None] * 6]
+NAMES = ["ana", "Ana", "ana ", "bo", "cy", "di", "ed", "svc", "z\uffee", "z\U00010428", *["", None] * 6]
 STATUSES = [200] * 9 + [203, 400, 404, 500, None]
 WORKSPACES = ["ws", "ws", "WS", "ws ", "other"]
 MEMORY_SIZES = ["4g", "4G", "8gb", "512m", "1T", "2048kB", "0g", "1.5g", "4096", " 4g", "4g\n", "lots", "", None]
-CONF_KEYS = ["spark.yarn.queue", "Spark.Yarn.Queue", "spark.master", "spark.x", "", "é", "￮", "\U0001f600", None]
+CONF_KEYS = [
+    *["spark.yarn.queue", "Spark.Yarn.Queue", "spark.master", "spark.x"],
+    *["", "\u00e9", "\uffee", "\U0001f600", None],
+]
 CONF_VALUES = ["etl", "ETL", "", 'say "hi"\\', "two\nlines\t/", "\U0001f600\x01\x7f", None]
 SAVED_TEXTS = [
     *["3", "4", "5", " 7\n", "\x0b+008\x0c", "-5", "0", "-0", "9223372036854775807", "-9223372036854775808"],
-    *["9223372036854775808", "0" * 30 + "9", "1.0", "1e3", "1 2", "1_0", "﻿1", "٣", "1\x00", "+", "", " \t", None],
+    *["9223372036854775808", "0" * 30 + "9", "1.0", "1e3", "1 2", "1_0"],
+    *["\ufeff1", "\u0663", "1\x00", "+", "", " \t", None],
 ]
 DAMAGED_PAYLOADS = [None, "", " ", "null", " null\n", "{}", "<html>error: dead</html>", "{'state':'available'}"]
 HEADER = "2025-03-09 01:02:03"
@@ -49,17 +53,20 @@ OUTPUTS = [
     "+--+---+\n|id|txt|\n+--+---+\n| 1|NULL|\n|2|a|b|\n|  | x |\n+--+---+\nonly showing top 3 rows\n",
     "+-+\n\nnote\n|a|\n|\n||\n|\tb |\n|c\n\n+\n|h|h|\n|1| NULL |",
     "|a|\r\n|1|\r\n",
-    "|x|\n|1 |\nplain | text\n|y|\n|\U0001f600|\n",
+    "|x|\n|1\u2028|\nplain | text\n|y|\n|\U0001f600|\n",
     "done",
     "",
     None,
 ]
-MESSAGES = ["no table 'a.b1' at 12", " no  table 'c' at 7 \nmore", "it's 3", "''x'1'", "\nsecond", "٣\t4", "", None, None]
+MESSAGES = [
+    *["no table 'a.b1' at 12", " no  table 'c' at 7 \nmore", "it's 3", "''x'1'"],
+    *["\nsecond", "\u0663\t4", "", None, None],
+]
 SCRIPT_PARTS = [
     *["select * from", "JOIN", "insert into", "INSERT\r\nOVERWRITE TABLE", "insert table", "create table", "from_"],
     *["create table if not exists", "drop table if exists", "drop table", "\n \t# from", "x # join", "\rfrom"],
 ]
-TABLE_NAMES = [*(f"db.t{n}" for n in range(14)), "DB.T1", "`db.t2`", "a.b.c", "db.", ".t", "plain", "db.K"]
+TABLE_NAMES = [*(f"db.t{n}" for n in range(14)), "DB.T1", "`db.t2`", "a.b.c", "db.", ".t", "plain", "db.\u212a"]
 
 
 def arrow_table(name: str, rows: list[dict]) -> pa.Table:
@@ -98,16 +105,19 @@ class AwkwardRecords(random.Random):
         return {name: value for name, value in fields.items() if self.random() < 0.9}
 
     def payload(self, **fields) -> str | None:
-        text = json.dumps(self.sparse(**fields, extra=[{}]), indent=self.choice([None, 1]), ensure_ascii=self.random() < 0.5)
+        given = self.sparse(**fields, extra=[{}])
+        text = json.dumps(given, indent=self.choice([None, 1]), ensure_ascii=self.random() < 0.5)
         variants = [text[: self.randrange(len(text))], text + "}", text + " x", text + "," + text, text + "]}"]
         escaped = text.replace('"available"', '"\\u0061vailable"')
         return self.choice([text] * 10 + [escaped + "\n", self.choice(variants), self.choice(DAMAGED_PAYLOADS)])
 
     def job_configs(self) -> list[dict]:
         def entry() -> dict | None:
-            return self.choice([{"conf_key": self.choice(CONF_KEYS), "conf_value": self.choice(CONF_VALUES)}] * 9 + [None])
+            setting = {"conf_key": self.choice(CONF_KEYS), "conf_value": self.choice(CONF_VALUES)}
+            return self.choice([setting] * 9 + [None])
 
-        other_keys = [None, [], [None, "top"], ["gateway.x", "Spark.x", "sparkle"]] * 3 + [[None, "runner.x"], ["gateway.ssl."]]
+        other_keys = [None, [], [None, "top"], ["gateway.x", "Spark.x", "sparkle"]] * 3
+        other_keys += [[None, "runner.x"], ["gateway.ssl."]]
         return [
             {
                 "config_id": config_id,
@@ -153,7 +163,7 @@ class AwkwardRecords(random.Random):
             {
                 "session_id": session_id,
                 "state": self.choice(SESSION_STATES),
-                "kind": self.choice(["pyspark", "é\U0001f600", "", None]),
+                "kind": self.choice(["pyspark", "e\u0301\U0001f600", "", None]),
                 "app_id": self.choice(["app_1", "", None]),
                 "app_info": self.choice([{"application_id": self.choice(["app_long_2", "", None])}, None]),
                 **{field: self.choice(NAMES) for field in ("owner_name", "proxy_user", "proxy_user_name")},
@@ -179,7 +189,9 @@ class AwkwardRecords(random.Random):
                 "gateway": self.choice(["a.invalid", "a.invalid", "b.invalid"]),
                 "fetched_at": self.moment(),
                 "http_status": self.choice(STATUSES),
-                "payload": self.payload(sessions=self.choice([None, *[[entry() for _ in range(n)] for n in (0, 1, 9, 14)]])),
+                "payload": self.payload(
+                    sessions=self.choice([None, *[[entry() for _ in range(n)] for n in (0, 1, 9, 14)]])
+                ),
             }
             for page_id in range(90)
         ]
@@ -285,7 +297,7 @@ class AwkwardRecords(random.Random):
                 "session_id": self.choice([*SESSION_IDS[-12:], 1, None]),
                 "ts": self.choice([START, self.moment()]),
                 "http_status": self.choice([203, 403, 500, None] * 9 + [200, 201, 202, 204, 404]),
-                "body": self.choice(["busy", "￮", "\U0001f600", "", None]),
+                "body": self.choice(["busy", "\uffee", "\U0001f600", "", None]),
             }
             for _ in range(350)
         ]
@@ -293,6 +305,9 @@ class AwkwardRecords(random.Random):
 
     def staged_rows(self) -> list[dict]:
         ids = [0, 7, 2**31 - 1, 2**31, -(2**31), -(2**31) - 1, -(2**63), None]
-        texts = ["", " a ", "NULL", "x" * 20, "x" * 21, "\U0001f600" * 21, "é\n", "￮", None]
-        rows = [{"load_id": self.choice([0, 1, 1, 1, 5]), "id": self.choice(ids), "txt": self.choice(texts)} for _ in range(60)]
+        texts = ["", " a ", "NULL", "x" * 20, "x" * 21, "\U0001f600" * 21, "e\u0301\n", "\uffee", None]
+        rows = [
+            {"load_id": self.choice([0, 1, 1, 1, 5]), "id": self.choice(ids), "txt": self.choice(texts)}
+            for _ in range(60)
+        ]
         return self.with_copies([*rows, {"load_id": 9}])

@@ -51,7 +51,8 @@ def by_workspace(rows) -> dict:
 
 def test_documents_become_configurations(imported):
     rows = by_workspace(configs.with_verdict(imported[0]))
-    assert {name: row.verdict for name, row in rows.items()} == {"full": "valid", "empty": "bad_endpoint", "typo": "unknown_key"}
+    verdicts = {name: row.verdict for name, row in rows.items()}
+    assert verdicts == {"full": "valid", "empty": "bad_endpoint", "typo": "unknown_key"}
     assert {name: row.has_password for name, row in rows.items()} == {"full": True, "empty": None, "typo": False}
     full = rows["full"]
     assert (full.master, full.dynamic_allocation, full.executor_instances, full.reuse_session) == (None, True, 0, False)

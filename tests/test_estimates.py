@@ -24,7 +24,8 @@ def test_active_sessions(spark, folder):
         SELECT utc_day, count(*),
                (SELECT count(DISTINCT session_id) FROM active w WHERE w.utc_day BETWEEN d.utc_day - 6 AND d.utc_day)
         FROM active d GROUP BY utc_day"""
-    expected = [(day, *[pytest.approx(n, rel=0.05, abs=2) for n in counts]) for day, *counts in tuples(run_sql(folder, exact))]
+    days = tuples(run_sql(folder, exact))
+    expected = [(day, *[pytest.approx(n, rel=0.05, abs=2) for n in counts]) for day, *counts in days]
     assert tuples(logs.approx_active_sessions(spark, folder)) == expected
 
 
@@ -61,8 +62,10 @@ def assert_frequent(estimates: dict[str, int], counts: dict[str, int]) -> None:
 
 
 def test_frequent_messages(spark, folder):
-    exact = "SELECT regexp_replace(line, '[0-9]+', '#', 'g'), count(*) FROM session_logs WHERE line IS NOT NULL GROUP BY 1"
-    assert_frequent(dict(tuples(logs.approx_frequent_log_messages(spark, folder))), dict(tuples(run_sql(folder, exact))))
+    exact = """SELECT regexp_replace(line, '[0-9]+', '#', 'g'), count(*)
+        FROM session_logs WHERE line IS NOT NULL GROUP BY 1"""
+    estimates = logs.approx_frequent_log_messages(spark, folder)
+    assert_frequent(dict(tuples(estimates)), dict(tuples(run_sql(folder, exact))))
 
 
 def test_frequent_messages_among_far_more_patterns_than_a_sketch_holds(table):

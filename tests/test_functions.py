@@ -22,7 +22,7 @@ def check(spark):
 
 def test_ids_are_signed_ascii_digits_within_64_bits(check):
     readable = {"7": 7, " \t7\r\n": 7, "+007": 7, "-3": -3, "0": 0, str(2**63 - 1): 2**63 - 1, str(-(2**63)): -(2**63)}
-    unreadable = [str(2**63), "1.0", "1e3", "1 2", "1_000", "0x10", "﻿1", " 1", "٣", "-", "", None]
+    unreadable = [str(2**63), "1.0", "1e3", "1 2", "1_000", "0x10", "\ufeff1", "\u00a01", "\u0663", "-", "", None]
     check(text.parse_id, {**readable, **dict.fromkeys(unreadable)})
 
 

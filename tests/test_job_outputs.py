@@ -39,9 +39,11 @@ def test_the_run_report_is_replaced_and_comes_with_its_work_lists(spark, sample_
     runs.job_run_report(spark, awkward_dir, tmp_path)
     report = f"({sql_statement(runs.job_run_report)})"
     assert_same(output("run_report").drop("reuse_session"), run_sql(awkward_dir, report))
-    to_diagnose = f"SELECT session_id, run_id, result FROM {report} WHERE result IN ('failed', 'aborted', 'startup_failed')"
+    to_diagnose = f"""SELECT session_id, run_id, result FROM {report}
+        WHERE result IN ('failed', 'aborted', 'startup_failed')"""
     assert_same(output("sessions_to_diagnose"), run_sql(awkward_dir, to_diagnose))
-    to_close = f"""SELECT session_id, run_id FROM {report} JOIN client_runs USING (run_id) JOIN job_configs USING (config_id)
+    to_close = f"""SELECT session_id, run_id FROM {report}
+        JOIN client_runs USING (run_id) JOIN job_configs USING (config_id)
         WHERE NOT reuse_session AND session_id IS NOT NULL"""
     assert_same(output("sessions_to_close"), run_sql(awkward_dir, to_close))
 
@@ -54,9 +56,9 @@ def test_invalid_configurations_are_kept_apart(spark, sample_dir, tmp_path, outp
 
 
 def test_requests_are_exported_as_json_lines(spark, awkward_dir, tmp_path, output_text):
-    requests = tuples(configs.session_requests(spark, awkward_dir, tmp_path))
+    requests = {key: json.loads(text) for key, text in tuples(configs.session_requests(spark, awkward_dir, tmp_path))}
     exported = [json.loads(line) for line in output_text("session_requests").split("\n")[:-1]]
-    assert {line["config_id"]: line["request"] for line in exported} == {key: json.loads(text) for key, text in requests}
+    assert {line["config_id"]: line["request"] for line in exported} == requests
 
 
 @pytest.mark.parametrize(

@@ -84,7 +84,8 @@ def test_the_scored_week_does_not_leak_into_the_risk(spark, sample_dir):
     records = Records(spark, sample_dir)
     honest = tuples(forecasts.startup_risks(records.sessions, records.job_configs, records.session_polls))
     state = F.when(F.col("session_id").isin([row[0] for row in honest]), "dead").otherwise(F.col("state"))
-    doomed = forecasts.startup_risks(records.sessions, records.job_configs, records.session_polls.withColumn("state", state))
+    polls = records.session_polls.withColumn("state", state)
+    doomed = forecasts.startup_risks(records.sessions, records.job_configs, polls)
     assert tuples(doomed) == [(session_id, True, pytest.approx(risk, abs=1e-6)) for session_id, _, risk in honest]
 
 
@@ -125,7 +126,11 @@ def planted(spark):
         return "".join(lot.choices("abcdefgh", k=7))
 
     def filled(message: str) -> str:
-        values = {"number": lot.randrange(999), "path": f"/data/{name()}", "list": " > ".join(["x"] * lot.randint(4, 9000))}
+        values = {
+            "number": lot.randrange(999),
+            "path": f"/data/{name()}",
+            "list": " > ".join(["x"] * lot.randint(4, 9000)),
+        }
         text = message.replace("{name}", name(), 1).format(name=name(), **values)
         return text if text.startswith("Caused") else f"2025-03-04 10:22:31 {text}"
 
@@ -135,7 +140,7 @@ def planted(spark):
     messages[1] = ROUTINE[:-1] * 200
     messages[ODD_ONE_OUT] = [*ROUTINE, "WARN Disk: strange noise"]
     lines = [(session_id, *numbered) for session_id, said in messages.items() for numbered in enumerate(said)]
-    logs = [{"session_id": session_id, "line_no": line_no, "line": filled(message)} for session_id, line_no, message in lines]
+    logs = [{"session_id": key, "line_no": line_no, "line": filled(message)} for key, line_no, message in lines]
     sessions = [{"session_id": key, "state": state} for key, state in {**states, UNLOGGED_FAILURE: "KILLED"}.items()]
     return (
         spark.createDataFrame(arrow_table("sessions", sessions)),
@@ -161,7 +166,7 @@ def test_the_planted_kinds_of_failure_are_recovered_exactly(planted, bags):
         labels[session_id] = label
         examples += [cluster_id] * is_example
     for cluster_id, kind in enumerate(FAILURES, start=1):
-        assert members[cluster_id] == {session_id for session_id in FAILED_SESSIONS if FAILED_SESSIONS[session_id] == kind}
+        assert members[cluster_id] == {session_id for session_id, truth in FAILED_SESSIONS.items() if truth == kind}
         assert labels[min(members[cluster_id])] in map(template_of, FAILURES[kind])
     assert (labels[SILENT_FAILURE], labels[UNLOGGED_FAILURE]) == (NO_EVIDENCE, NO_LOG)
     assert sorted(examples) == [1, 2, 3, 4, 5]
@@ -181,7 +186,10 @@ def test_failures_and_a_strange_healthy_log_outrank_a_merely_long_one(planted, b
     ("job", "subjects"),
     [
         (learning.log_template_mining, "SELECT DISTINCT session_id, line_no FROM session_logs"),
-        (learning.failure_log_clusters, "SELECT session_id FROM sessions WHERE lower(state) IN ('dead', 'error', 'killed')"),
+        (
+            learning.failure_log_clusters,
+            "SELECT session_id FROM sessions WHERE lower(state) IN ('dead', 'error', 'killed')",
+        ),
         (learning.log_anomaly_scores, "SELECT session_id FROM sessions UNION SELECT session_id FROM session_logs"),
     ],
     ids=["templates", "clusters", "anomalies"],

@@ -68,12 +68,13 @@ def test_the_first_decisive_poll_settles_a_statement(table):
 
 
 def test_a_run_ends_at_its_first_obstacle(table):
+    done = answer("available")
     results = runs.run_results(
         table("client_runs", "run_id config_id command", (0, 9, "run"), *[(n, 1, "run") for n in range(1, 5)]),
         table("job_configs", "config_id endpoint username has_password", (1, *VALID_CONNECTION)),
         table("session_polls", "run_id session_id seq phase ts state", (3, 30, 0, "wait", at(0), "dead")),
         table("statements", "run_id session_id statement_id", (0, 7, 0), (1, 7, 1), (2, 7, 2)),
-        table("statement_polls", "session_id statement_id seq payload", *[(7, n, 0, answer("available")) for n in (0, 1)]),
+        table("statement_polls", "session_id statement_id seq payload", (7, 0, 0, done), (7, 1, 0, done)),
     )
     assert tuples(results.drop("reuse_session")) == [
         (0, "bad_config", 7, None),
@@ -101,7 +102,8 @@ def test_the_first_broken_rule_is_reported(table):
 def test_extra_settings_win_in_the_request(table):
     extra = [("spark.yarn.queue", "a"), ("z", None), (None, "skipped"), ("spark.yarn.queue", 'é"')]
     columns = "config_id endpoint username has_password executor_instances dynamic_allocation extra_conf"
-    ((_, request),) = tuples(configs.session_requests(table("job_configs", columns, (1, *VALID_CONNECTION, 0, True, extra))))
+    given = table("job_configs", columns, (1, *VALID_CONNECTION, 0, True, extra))
+    ((_, request),) = tuples(configs.session_requests(given))
     assert request == (
         '{"kind":"pyspark","driverMemory":"2g","executorMemory":"4g","executorCores":2,"numExecutors":0,"conf":'
         '{"spark.dynamicAllocation.enabled":"true","spark.master":"yarn","spark.yarn.queue":"é\\"","z":null}}'
@@ -127,7 +129,8 @@ def test_a_request_for_logs_is_resolved_by_priority(table):
         (5, 2, None, None, None, None),
     )
     users = table("job_configs", "config_id username", (1, "ana"), (2, ""))
-    inventory = table("sessions", "session_id owner_name proxy_user", (9, "ana", None), (10, "", "ana"), (11, "bo", "ana"))
+    owners = [(9, "ana", None), (10, "", "ana"), (11, "bo", "ana")]
+    inventory = table("sessions", "session_id owner_name proxy_user", *owners)
     assert tuples(sessions.resolve_sessions(requests, users, inventory)) == [
         (1, 10, "explicit"),
         (2, 20, "forced"),
@@ -138,8 +141,9 @@ def test_a_request_for_logs_is_resolved_by_priority(table):
 
 
 def test_a_listing_is_printed_aligned(table):
-    entries = [{"id": 120, "state": "idle", "appId": "", "appInfo": {"applicationId": "app_77"}}, None, {"proxyUser": "bo"}]
-    pages = table("session_pages", "page_id http_status payload", (1, 200, json.dumps({"sessions": entries})), (2, 200, "null"))
+    entry = {"id": 120, "state": "idle", "appId": "", "appInfo": {"applicationId": "app_77"}}
+    listing = json.dumps({"sessions": [entry, None, {"proxyUser": "bo"}]})
+    pages = table("session_pages", "page_id http_status payload", (1, 200, listing), (2, 200, "null"))
     assert [line for _, _, line in tuples(listings.printed_listings(pages))] == [
         "ID    STATE  KIND  APPID   USER",
         "----  -----  ----  ------  ----",
@@ -152,10 +156,11 @@ def test_a_listing_is_printed_aligned(table):
 def test_a_cleanup_goes_on_after_a_refusal(table):
     listing = json.dumps({"sessions": [{"id": n} for n in (1, 2, 3, 4, None)]})
     answers = [(1, 0, 203, "first"), (1, 1, None, "last"), (2, 2, 500, "retry"), (2, 3, 204, ""), (3, 4, 404, "")]
+    responses = [(7, session_id, at(seconds), *rest) for session_id, seconds, *rest in answers]
     ledger = cleanup.cleanup_ledger(
         table("client_runs", "run_id command", (7, "clean")),
         table("session_pages", "page_id run_id http_status payload", (1, 7, 200, listing)),
-        table("delete_responses", "run_id session_id ts http_status body", *[(7, n, at(s), *rest) for n, s, *rest in answers]),
+        table("delete_responses", "run_id session_id ts http_status body", *responses),
     )
     assert tuples(ledger.drop("run_id")) == [
         (1, "failed", 2, "last"),
@@ -196,4 +201,7 @@ def test_a_session_that_ends_as_another_starts_does_not_overlap_it(table):
     lives = [(1, 1, noon - timedelta(hours=1), noon), (2, 1, noon, midnight)]
     inventory = table("sessions", "session_id config_id created_at seen_at", *lives)
     peaks = capacity.queue_peak_load(inventory, table("job_configs", "config_id", (1,)))
-    assert tuples(peaks.drop("queue", "utc_day")) == [(1, 1, 4, datetime(2025, 3, 9)), (2, 1, 4, datetime(2025, 3, 8, 11))]
+    assert tuples(peaks.drop("queue", "utc_day")) == [
+        (1, 1, 4, datetime(2025, 3, 9)),
+        (2, 1, 4, datetime(2025, 3, 8, 11)),
+    ]

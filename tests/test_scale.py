@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobtrail.operators.joins import lookup
+from jobtrail.operators.joins import lookup, salted_lookup
 from jobtrail.operators.log_records import gather_records
 from jobtrail.operators.ordered import Ordering, scan, total, with_first, with_run_start, with_trailing
 from jobtrail.plans import logs, monitoring, startup, statements
@@ -63,6 +63,13 @@ def test_a_lookup_in_an_aggregate_is_split_where_a_plain_join_is_not(skewed, set
     assert largest_share(lookup(skewed, counts, "key")) < 0.1
 
 
+def test_a_salted_lookup_spreads_a_hot_key_below_any_size_threshold(skewed):
+    joined = salted_lookup(skewed, skewed.groupBy("key").count().where("key != 5"), "key", spread_by="number")
+    assert largest_share(joined) < 0.1
+    assert joined.count() == N_ROWS
+    assert joined.where("count IS NULL").select("key").distinct().collect() == [(5,)]
+
+
 def scans(rows: DataFrame, detail: str) -> list[str]:
     return re.findall(rf"^{detail}: (.*)", plan_of(rows), re.MULTILINE)
 

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from jobtrail.operators.tables import instalments
 from jobtrail.sources import stored
 from jobtrail.sources.catalog import from_rows
-from jobtrail.sources.loads import LoadTable
 from jobtrail.sources.scratch import materialize, scratch_scope, shared_folder
 from jobtrail.sources.stored import KeyedTable, StoredTable
+from jobtrail.stores.loads import LoadTable
 from tests.compare import plan_of, tuples
 
 PAIRS = "key bigint, value string"
@@ -42,8 +42,9 @@ def test_an_unfinished_write_does_not_count(spark, tmp_path):
 def test_a_failed_replacement_keeps_the_old_table(spark, tmp_path):
     table = StoredTable(spark, tmp_path)
     table.replace(spark.range(1))
+    fails_at_the_end = F.when(F.col("id") < 8, F.col("id")).otherwise(F.raise_error("made to fail"))
     with pytest.raises(PySparkException, match="made to fail"):
-        table.replace(spark.range(9).select(F.when(F.col("id") < 8, F.col("id")).otherwise(F.raise_error("made to fail"))))
+        table.replace(spark.range(9).select(fails_at_the_end))
     assert tuples(table.read()) == [(0,)]
 
 
@@ -99,7 +100,12 @@ def test_loads_go_in_by_position_and_once(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("rows", "columns"),
-    [([(1,)], "a int"), ([(1, "7")], "a int, b string"), ([(1, 2**40)], "a int, b bigint"), ([(None, 1)], "a int, b int")],
+    [
+        ([(1,)], "a int"),
+        ([(1, "7")], "a int, b string"),
+        ([(1, 2**40)], "a int, b bigint"),
+        ([(None, 1)], "a int, b int"),
+    ],
     ids=["too few columns", "text for a number", "overflow", "no load id"],
 )
 def test_a_load_that_does_not_fit_is_refused(spark, tmp_path, rows, columns):

@@ -40,7 +40,7 @@ def deliver(folder: Path, name: str, rows: list[dict]) -> None:
 
 
 @pytest.mark.parametrize("kind", JOBS)
-def test_a_stream_resumes_after_dying_between_its_writes_and_its_commit(spark, awkward_rows, tmp_path, monkeypatch, kind):
+def test_a_stream_resumes_after_dying_between_writes_and_commit(spark, awkward_rows, tmp_path, monkeypatch, kind):
     job, folder, apply = JOBS[kind], tmp_path / "input", kind.apply
 
     def run_with_delivery(number: int):
@@ -75,7 +75,8 @@ def after_each(live, *batches) -> list[list[tuple]]:
 
 def test_a_late_first_poll_withdraws_a_timeout(table, outputs):
     def polls(*rows):
-        return (table("session_polls", "session_id phase state seq ts", *[(1, "wait", "starting", *row) for row in rows]),)
+        waits = [(1, "wait", "starting", *row) for row in rows]
+        return (table("session_polls", "session_id phase state seq ts", *waits),)
 
     states = after_each(StartupVerdicts(outputs), polls((1, at(0)), (2, at(901))), polls((0, at(100))), polls())
     assert states == [[(1, "timeout", 2, 901_000_000)], [], []]
@@ -92,7 +93,8 @@ def test_a_late_run_joins_two_bursts(table, outputs):
 
 def test_a_late_error_shifts_only_the_alerts_from_its_own_on(table, outputs):
     def errors(*seconds):
-        return (table("session_logs", "session_id line_no logged_at line", *[(1, s, at(s), "d t ERROR") for s in seconds]),)
+        lines = [(1, s, at(s), "d t ERROR") for s in seconds]
+        return (table("session_logs", "session_id line_no logged_at line", *lines),)
 
     states = after_each(LogAlerts(outputs), errors(0, 1400, 1700, 2100), errors(1000), errors(2299), errors(2300))
     assert [[(line_no, n_errors) for _, line_no, _, _, n_errors in state] for state in states] == [
