@@ -1,15 +1,20 @@
-"""Graph algorithms as loops of joins, each needing only logarithmically many passes in the path length.
+"""Graph algorithms as loops of joins that cover a long chain in logarithmically many passes.
 
 Every pass is written to the shared folder, which keeps plans short and lets a lost executor cost one pass
 at most.
 """
 
+from bisect import bisect_right
+from itertools import accumulate
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobtrail.operators.joins import lookup
 from jobtrail.sources.scratch import materialize
 
+_JOIN_GROWTH = 4
+
 
 def forest_roots(links: DataFrame) -> DataFrame:
     """For each ``node`` that has a ``parent``, its ``root`` and its ``depth`` below it. There are no cycles.
@@ -77,22 +82,43 @@ def shortest_paths(links: DataFrame) -> DataFrame:
     """The fewest ``hops`` from each ``source`` to each other ``target`` that it reaches by directed links.
 
     When all distances up to d are known, a longer shortest path begins with one of exactly d hops.
-    Extending just those by every known path therefore gives all distances up to 2d.
+    Extending just those by the known paths of up to k hops therefore gives all distances up to d + k.
     """
     differs = F.col("source") != F.col("target")
-    found = links.where(differs).select("source", "target").distinct().withColumn("hops", F.lit(1))
-    known, reach = None, 1
+    newest = known = materialize(links.where(differs).select("source", "target", F.lit(1).alias("hops")).distinct())
+    reach = 1
     while True:
-        found = materialize(found)
-        known = found if known is None else known.unionByName(found)
-        beginnings = found.where(F.col("hops") == reach).select("source", F.col("target").alias("via"))
-        if beginnings.isEmpty():
+        beginnings = newest.where(F.col("hops") == reach).select("source", F.col("target").alias("via"))
+        endings = known.withColumnRenamed("source", "via")
+        stride = _affordable_stride(beginnings, endings)
+        if not stride:
             return known
-        found = (
-            beginnings.join(known.withColumnRenamed("source", "via"), "via")
+        newest = materialize(
+            beginnings.join(endings.where(F.col("hops") <= stride), "via")
             .where(differs)
             .groupBy("source", "target")
             .agg((F.min("hops") + reach).alias("hops"))
             .join(known, ["source", "target"], "left_anti")
         )
-        reach *= 2
+        known = known.unionByName(newest)
+        reach += stride
+
+
+def _affordable_stride(beginnings: DataFrame, endings: DataFrame) -> int:
+    """How many hops the next pass should add; 0 if no path goes on.
+
+    Along chains the reach doubles. In a densely linked graph that would find each pair in countless ways,
+    so the stride is what keeps the join within a few times the size of what is known, and at least one.
+    """
+    arrivals = beginnings.groupBy("via").agg(F.count("*").cast("double").alias("n_arriving"))
+    by_hops = (
+        endings.groupBy("via", "hops")
+        .count()
+        .join(arrivals, "via", "left")
+        .groupBy("hops")
+        .agg(F.sum("count").alias("n_known"), F.sum(F.col("count") * F.col("n_arriving")).alias("n_joined"))
+        .collect()
+    )
+    budget = _JOIN_GROWTH * sum(row.n_known for row in by_hops)
+    costs = list(accumulate(row.n_joined for row in sorted(by_hops) if row.n_joined))
+    return max(1, bisect_right(costs, budget)) if costs else 0

@@ -49,3 +49,9 @@ def test_shortest_paths(spark):
     links = tangled_links()
     expected = [(start, end, hops) for start, seen in distances(links).items() for end, hops in seen.items() if hops]
     assert tuples(shortest_paths(from_rows(spark, links, ["source", "target"]))) == sorted(expected)
+
+
+def test_shortest_paths_in_a_ring_with_shortcuts_where_all_reach_all(spark):
+    links = [(node, other % 300) for node in range(300) for other in (node + 1, 7 * node, 31 * node)]
+    expected = [(start, end, hops) for start, seen in distances(links).items() for end, hops in seen.items() if hops]
+    assert tuples(shortest_paths(from_rows(spark, links, ["source", "target"]))) == sorted(expected)
