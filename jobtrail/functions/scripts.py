@@ -3,25 +3,33 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The SQL words that directly precede a table's name, by what they do to the table.
-ACTION_PHRASES = {
-    "read": "from|join",
-    "write": "insert (?:into|overwrite)(?: table)?",
-    "create": "create table(?: if not exists)?",
-    "drop": "drop table(?: if exists)?",
-}
+# The SQL words that directly precede a table's name, and what each opening word does to the table.
+_PHRASES = "from|join|insert (?:into|overwrite)(?: table)?|create table(?: if not exists)?|drop table(?: if exists)?"
+_ACTIONS = {"from": "read", "join": "read", "insert": "write", "create": "create", "drop": "drop"}
 
 _COMMENT_LINE = r"(?md)^[ \t]*#.*"
-_BETWEEN_WORDS = r"[^A-Za-z0-9_.]+"
+# A word is made of letters, digits, underscores and dots. Anything else, quotes included, only separates words.
+_REFERENCE = rf"(?i)(?<![\w.])(?:{_PHRASES}) \w++\.\w++(?!\.)".replace(" ", r"[^\w.]++")
+_LAST_WORD = r"(?s).*[^\w.]([\w.]+)"
 
 
-def script_words(code: Column) -> Column:
-    """The words of a script outside comment lines: lower-cased, with one space around each."""
+def table_references(code: Column) -> Column:
+    """The distinct pairs of ``table_name`` and ``action`` in a script, found in one pass over its text.
+
+    Only names of the form ``database.table`` count, and nothing in a comment line does. The action is read,
+    write, create or drop.
+    """
+    actions = F.map_from_arrays(F.lit(list(_ACTIONS)), F.lit(list(_ACTIONS.values())))
+
+    def parsed(reference: Column) -> Column:
+        text = F.lower(reference)
+        action = actions[F.regexp_extract(text, r"\w+", 0)]
+        return F.struct(F.regexp_extract(text, _LAST_WORD, 1).alias("table_name"), action.alias("action"))
+
     live_code = F.regexp_replace(code, _COMMENT_LINE, "")
-    return F.lower(F.regexp_replace(F.concat(F.lit(" "), live_code, F.lit(" ")), _BETWEEN_WORDS, " "))
+    return F.array_distinct(F.transform(F.regexp_extract_all(live_code, F.lit(_REFERENCE), 0), parsed))
 
 
-def tables_with_action(words: Column, action: str) -> Column:
-    """The distinct ``database.table`` names in `script_words` to which ``action`` is applied."""
-    pattern = rf" (?:{ACTION_PHRASES[action]}) (\w+\.\w+)(?= )"
-    return F.array_distinct(F.regexp_extract_all(words, F.lit(pattern), 1))
+def tables_with_action(references: Column, action: str) -> Column:
+    """The names of those `table_references` that apply ``action``."""
+    return F.filter(references, lambda reference: reference["action"] == action)["table_name"]

@@ -75,6 +75,11 @@ def delete_outcome(http_status: Column) -> Column:
     )
 
 
+def is_unanswered(http_status: Column) -> Column:
+    """Whether a call got no answer or an error of any kind, which makes a client give up. Never null."""
+    return http_status.isNull() | (http_status >= HTTP_FIRST_ERROR)
+
+
 def is_call_error(http_status: Column) -> Column:
-    """Whether a call got no answer or an error other than 'not found'. Never null."""
-    return http_status.isNull() | ((http_status >= HTTP_FIRST_ERROR) & (http_status != HTTP_NOT_FOUND))
+    """Whether a call went wrong at the gateway, which 'not found' does not mean. Never null."""
+    return is_unanswered(http_status) & ~http_status.eqNullSafe(HTTP_NOT_FOUND)

@@ -35,7 +35,7 @@ def parse_id(text: Column | str) -> Column:
 
 def mask_digits(text: Column | str, mask: str = "#") -> Column:
     """The text with each run of ASCII digits replaced by one ``mask``."""
-    return F.regexp_replace(text, "[0-9]+", mask)
+    return F.regexp_replace(text, r"\d+", mask)
 
 
 def display_cell(value: Column, width: int) -> Column:

@@ -4,14 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobtrail.functions import states
+from jobtrail.functions.settings import setting
 from jobtrail.functions.times import micros_between
-from jobtrail.operators.ingest import listed_sessions, unreadable_pages
+from jobtrail.operators.configs import with_config
+from jobtrail.operators.ingest import listed_sessions, readable_pages, unreadable_pages
 from jobtrail.operators.joins import lookup
 from jobtrail.operators.runs import of_command
-from jobtrail.operators.statements import STATEMENT_KEY, with_last_poll
-from jobtrail.sources.schemas import SESSION_PAGE_FIELDS
+from jobtrail.operators.statements import with_last_poll
+from jobtrail.sources.schemas import SESSION_PAGE_FIELDS, STATEMENT_KEY
 
 OUTCOMES_TO_RESUME = ("failed", "not_attempted")
+LEDGER_OUTCOMES = ("deleted", "not_found", *OUTCOMES_TO_RESUME)
 
 
 def delete_outcomes(deletes: DataFrame) -> DataFrame:
@@ -56,6 +59,34 @@ def cleanup_ledger(runs: DataFrame, session_pages: DataFrame, deletes: DataFrame
     return targets.join(answers, target, "left").fillna({"outcome": "not_attempted", "attempts": 0})
 
 
+def cleanup_summary(runs: DataFrame, session_pages: DataFrame, deletes: DataFrame) -> DataFrame:
+    """Per cleanup, how many of its targets met each outcome, and its ``status``.
+
+    That is blind (no listing could be read), nothing_listed, incomplete (targets are left) or complete.
+    """
+    outcome = F.col("outcome")
+    counts = {"n_listed": F.count("*"), **{f"n_{name}": F.count_if(outcome == name) for name in LEDGER_OUTCOMES}}
+    tallies = (
+        cleanup_ledger(runs, session_pages, deletes)
+        .groupBy("run_id")
+        .agg(*[count.alias(name) for name, count in counts.items()])
+    )
+    sighted = readable_pages(session_pages, SESSION_PAGE_FIELDS).select("run_id", F.lit(True).alias("saw")).distinct()
+    status = (
+        F.when(F.col("saw").isNull(), "blind")
+        .when(F.col("n_listed") == 0, "nothing_listed")
+        .when(F.col("n_failed") + F.col("n_not_attempted") > 0, "incomplete")
+        .otherwise("complete")
+    )
+    return (
+        of_command(runs, "clean")
+        .join(sighted, "run_id", "left")
+        .join(tallies, "run_id", "left")
+        .fillna(0, list(counts))
+        .select("run_id", "workspace", "started_at", status.alias("status"), *counts)
+    )
+
+
 def blind_cleanups(runs: DataFrame, session_pages: DataFrame) -> DataFrame:
     """The unreadable listings of cleanups, which therefore did not know what to delete."""
     pages = lookup(session_pages, of_command(runs, "clean").select("run_id", "workspace"), "run_id", "inner")
@@ -87,3 +118,36 @@ def cleanup_casualties(
             F.col("workspace").eqNullSafe(F.col("removal.workspace")).alias("same_workspace"),
         )
     )
+
+
+def orphaned_sessions(runs: DataFrame, configs: DataFrame, session_polls: DataFrame, deletes: DataFrame) -> DataFrame:
+    """Sessions that the run which opened them neither saved nor closed, and that nothing shows to have ended.
+
+    The ``reason`` is never_saved (the run reuses sessions but did not see this one become ready), or, for a run
+    that does not reuse them, close_failed (every delete failed) or never_closed (none was sent).
+    """
+    state, status, is_wait = F.col("state"), F.col("http_status"), F.col("phase") == "wait"
+    wait_seq = F.when(is_wait, F.col("seq"))
+    unended = (
+        session_polls.groupBy("session_id")
+        .agg(
+            F.min_by("run_id", wait_seq).alias("run_id"),
+            F.min_by("ts", wait_seq).alias("opened_at"),
+            F.count_if(is_wait & states.is_ready(state)).alias("n_ready"),
+            F.count_if(states.is_terminal(state) | (status == states.HTTP_NOT_FOUND)).alias("n_ended"),
+        )
+        .where(F.col("n_ended") == 0)
+    )
+    removals = deletes.groupBy("session_id").agg(F.count_if(states.is_gone(status)).alias("n_removals"))
+    openers = with_config(runs.select("run_id", "workspace", "config_id"), configs, reuse_session=F.col("reuse_session"))
+    reason = (
+        F.when(F.col("n_removals") > 0, None)
+        .when(setting("reuse_session"), F.when(F.col("n_ready") == 0, "never_saved"))
+        .when(F.col("n_removals") == 0, "close_failed")
+        .otherwise("never_closed")
+    )
+    return (
+        lookup(unended.join(removals, "session_id", "left"), openers, "run_id", "inner")
+        .select("session_id", "run_id", "workspace", "opened_at", reason.alias("reason"))
+        .dropna(subset="reason")
+    )

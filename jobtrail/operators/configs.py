@@ -1,5 +1,7 @@
 """Job configurations: defaults, validation, the settings they ask for and how they change."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,17 +10,9 @@ from jobtrail.functions.settings import setting
 from jobtrail.operators.joins import lookup
 from jobtrail.operators.ordered import Ordering, nearest, scan
 
-# The settings whose changes matter to a job, as opposed to those of the connection.
-TRACKED_SETTINGS = (
-    "master",
-    "queue",
-    "dynamic_allocation",
-    "executor_instances",
-    "executor_cores",
-    "executor_memory",
-    "driver_memory",
-    "reuse_session",
-)
+# The settings that size a session, and all whose changes matter to a job as opposed to its connection.
+RESOURCE_SETTINGS = ("executor_instances", "executor_cores", "executor_memory", "driver_memory")
+TRACKED_SETTINGS = ("master", "queue", "dynamic_allocation", *RESOURCE_SETTINGS, "reuse_session")
 
 
 def with_defaults(configs: DataFrame) -> DataFrame:
@@ -86,22 +80,45 @@ def session_requests(configs: DataFrame, kind: str = "pyspark") -> DataFrame:
 
 def config_drift(configs: DataFrame) -> DataFrame:
     """One row per setting whose value differs from that in the workspace's previous configuration."""
-    values = [setting(name).cast("string") for name in TRACKED_SETTINGS]
-    tracked = F.map_from_arrays(F.lit(list(TRACKED_SETTINGS)), F.array(*values))
-    extra = F.transform_keys(settings.extra_conf(), lambda key, _: F.concat(F.lit("extra_conf."), key))
-    versions = configs.select("config_id", "workspace", "saved_at", F.map_concat(tracked, extra).alias("settings"))
+    tracked = _as_text_map(TRACKED_SETTINGS, settings.extra_conf(), conf_prefix="extra_conf.")
     paired = scan(
-        versions,
+        configs.select("config_id", "workspace", "saved_at", tracked.alias("settings")),
         Ordering.by_time(["workspace"], "saved_at", "config_id"),
         before={"previous": nearest(F.struct("config_id", "settings"))},
     )
-    both = F.map_zip_with(
-        "previous.settings", "settings", lambda _, old, new: F.struct(old.alias("old_value"), new.alias("new_value"))
-    )
-    changes = F.map_filter(both, lambda _, pair: ~pair["old_value"].eqNullSafe(pair["new_value"]))
+    changes = _differences(old_value=F.col("previous.settings"), new_value=F.col("settings"))
     return paired.select(
         "config_id",
         "workspace",
         F.col("previous.config_id").alias("previous_config_id"),
         F.explode(changes).alias("setting", "change"),
     ).select("config_id", "setting", "workspace", "previous_config_id", "change.*")
+
+
+def stale_settings(runs: DataFrame, statements: DataFrame, sessions: DataFrame, configs: DataFrame) -> DataFrame:
+    """One row per statement and requested setting in which its run's configuration differs from its session's."""
+    configs = configs.withColumn("extra", settings.extra_conf())
+    requested = _as_text_map(RESOURCE_SETTINGS, settings.requested_conf(F.col("extra")), conf_prefix="conf.")
+    opened_with = sessions.select("session_id", F.col("config_id").alias("session_config_id"))
+    submitted = statements.select("run_id", "session_id").join(runs.select("run_id", "config_id"), "run_id")
+    inherited = lookup(submitted, opened_with, "session_id", "inner").where("config_id != session_config_id")
+    in_force = configs.select(F.col("config_id").alias("session_config_id"), requested.alias("actual"))
+    mismatches = _differences(wanted_value=F.col("wanted"), actual_value=F.col("actual"))
+    return (
+        lookup(with_config(inherited, configs, "inner", wanted=requested), in_force, "session_config_id", "inner")
+        .select("run_id", "session_id", F.explode(mismatches).alias("setting", "mismatch"))
+        .select("run_id", "setting", "session_id", "mismatch.*")
+    )
+
+
+def _as_text_map(names: Sequence[str], conf: Column, conf_prefix: str) -> Column:
+    """The named settings and the Spark settings in ``conf``, whose keys get a prefix, as one map of text."""
+    named = F.map_from_arrays(F.lit(list(names)), F.array(*[setting(name).cast("string") for name in names]))
+    return F.map_concat(named, F.transform_keys(conf, lambda key, _: F.concat(F.lit(conf_prefix), key)))
+
+
+def _differences(**two_maps: Column) -> Column:
+    """The keys whose values differ, each with a struct of both values under the names of their maps."""
+    (one_name, one), (other_name, other) = two_maps.items()
+    both = F.map_zip_with(one, other, lambda _, a, b: F.struct(a.alias(one_name), b.alias(other_name)))
+    return F.map_filter(both, lambda _, pair: ~pair[one_name].eqNullSafe(pair[other_name]))

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobtrail.functions import states
 from jobtrail.functions.text import error_signature, or_empty
 from jobtrail.functions.times import micros_between
 from jobtrail.operators.joins import lookup
 from jobtrail.operators.ordered import Ordering, nearest, scan
-from jobtrail.operators.statements import STATEMENT_KEY, decisive_polls, first_verdicts
+from jobtrail.operators.statements import decisive_polls, first_verdicts
+from jobtrail.sources.schemas import STATEMENT_KEY
 from jobtrail.sources.scratch import materialize
 
 
@@ -85,3 +87,21 @@ def error_signatures(statement_polls: DataFrame) -> DataFrame:
     n_larger = F.sum("count").over(Window.orderBy(F.desc("n_statements"))) - F.col("count")
     ranks = groups.groupBy("n_statements").count().select("n_statements", (n_larger + 1).alias("rank_no"))
     return lookup(groups, ranks, "n_statements")
+
+
+def interrupted_statements(statement_polls: DataFrame) -> DataFrame:
+    """The statements of which a poll went unanswered before any gave a verdict, with that poll.
+
+    ``later_outcome`` is the verdict that polls gave from then on, or 'unknown'.
+    """
+    first_unanswered = F.min(F.struct("seq", F.col("ts").alias("interrupted_at"), "http_status"))
+    interruptions = (
+        statement_polls.where(states.is_unanswered(F.col("http_status")))
+        .groupBy(*STATEMENT_KEY)
+        .agg(first_unanswered.alias("poll"))
+    )
+    return (
+        interruptions.join(first_verdicts(decisive_polls(statement_polls), "outcome"), STATEMENT_KEY, "left")
+        .where(F.col("seq").isNull() | (F.col("seq") >= F.col("poll.seq")))
+        .select(*STATEMENT_KEY, "poll.*", F.coalesce("outcome", F.lit("unknown")).alias("later_outcome"))
+    )

@@ -10,7 +10,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobtrail.operators.joins import lookup
+from jobtrail.operators.joins import lookup, tiled_join
 from jobtrail.sources.scratch import materialize
 
 _JOIN_GROWTH = 4
@@ -90,11 +90,11 @@ def shortest_paths(links: DataFrame) -> DataFrame:
     while True:
         beginnings = newest.where(F.col("hops") == reach).select("source", F.col("target").alias("via"))
         endings = known.withColumnRenamed("source", "via")
-        stride = _affordable_stride(beginnings, endings)
+        stride, n_pairs = _affordable_stride(beginnings, endings)
         if not stride:
             return known
         newest = materialize(
-            beginnings.join(endings.where(F.col("hops") <= stride), "via")
+            tiled_join(beginnings, endings.where(F.col("hops") <= stride), "via", n_pairs)
             .where(differs)
             .groupBy("source", "target")
             .agg((F.min("hops") + reach).alias("hops"))
@@ -104,11 +104,12 @@ def shortest_paths(links: DataFrame) -> DataFrame:
         reach += stride
 
 
-def _affordable_stride(beginnings: DataFrame, endings: DataFrame) -> int:
-    """How many hops the next pass should add; 0 if no path goes on.
+def _affordable_stride(beginnings: DataFrame, endings: DataFrame) -> tuple[int, float]:
+    """How many hops the next pass should add, 0 if no path goes on, and how many rows its join then gives.
 
     Along chains the reach doubles. In a densely linked graph that would find each pair in countless ways,
     so the stride is what keeps the join within a few times the size of what is known, and at least one.
+    Only one row per path length is collected.
     """
     arrivals = beginnings.groupBy("via").agg(F.count("*").cast("double").alias("n_arriving"))
     by_hops = (
@@ -121,4 +122,7 @@ def _affordable_stride(beginnings: DataFrame, endings: DataFrame) -> int:
     )
     budget = _JOIN_GROWTH * sum(row.n_known for row in by_hops)
     costs = list(accumulate(row.n_joined for row in sorted(by_hops) if row.n_joined))
-    return max(1, bisect_right(costs, budget)) if costs else 0
+    if not costs:
+        return 0, 0
+    stride = max(1, bisect_right(costs, budget))
+    return stride, costs[stride - 1]

@@ -1,11 +1,14 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SALTS = 1024
+TILE_SIDE = 500
+PAIRS_PER_TASK = 2_000_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str | Sequence[str], how: str = "left") -> DataFrame:
@@ -33,6 +36,37 @@ def salted_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -
     return salted.join(copies, [key, "_salt"], "left").select(*rows.columns, *table.drop(key).columns)
 
 
+def tiled_join(left: DataFrame, right: DataFrame, key: str, n_pairs: float) -> DataFrame:
+    """An inner join for a key that may be hot on both sides, whose result has about ``n_pairs`` rows.
+
+    Think of a key's result as a grid with its left rows down the side and its right rows along the top. The
+    grid is cut into tiles of bounded size, each row is sent to the tiles of its band, and the tiles are dealt
+    out to as many tasks as the result calls for. A result that one task can take needs none of that.
+    """
+    if n_pairs <= PAIRS_PER_TASK:
+        return left.join(right, key)
+
+    def band_counts(side: DataFrame, band: str) -> DataFrame:
+        return side.groupBy(key).agg(F.ceil(F.count("*") / TILE_SIDE).alias(f"{band}s"))
+
+    grid = band_counts(left, "_left_band").join(band_counts(right, "_right_band"), key)
+    tile = [key, "_left_band", "_right_band"]
+
+    def dealt(side: DataFrame, own_band: str, other_band: str) -> DataFrame:
+        return (
+            lookup(side, grid, key, "inner")
+            .select(
+                *side.columns,
+                F.pmod(F.xxhash64(*side.columns), f"{own_band}s").alias(own_band),
+                F.explode(F.sequence(F.lit(0), F.col(f"{other_band}s") - 1)).alias(other_band),
+            )
+            .repartition(math.ceil(n_pairs / PAIRS_PER_TASK), *tile)
+        )
+
+    joined = dealt(left, "_left_band", "_right_band").join(dealt(right, "_right_band", "_left_band"), tile)
+    return joined.drop("_left_band", "_right_band")
+
+
 def stack(first: DataFrame, *others: DataFrame) -> DataFrame:
     """The rows of all inputs, matched by column name, with null for the columns that an input lacks."""
     for other in others:

@@ -3,19 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobtrail.functions.scripts import ACTION_PHRASES, script_words, tables_with_action
+from jobtrail.functions.scripts import table_references, tables_with_action
 from jobtrail.operators.graphs import shortest_paths
 
 
 def table_usage(statements: DataFrame) -> DataFrame:
     """Per table and action (read, write, create, drop): by how many statements and sessions, and when last."""
-    names = F.array(*[tables_with_action(F.col("words"), action) for action in ACTION_PHRASES])
-    by_action = F.map_from_arrays(F.lit(list(ACTION_PHRASES)), names)
-    uses = (
-        statements.select("session_id", "submitted_at", script_words(F.col("code")).alias("words"))
-        .select("session_id", "submitted_at", F.explode(by_action).alias("action", "names"))
-        .withColumn("table_name", F.explode("names"))
-    )
+    uses = statements.select("session_id", "submitted_at", F.inline(table_references(F.col("code"))))
     return uses.groupBy("table_name", "action").agg(
         F.count("*").alias("n_statements"),
         F.count_distinct("session_id").alias("n_sessions"),
@@ -28,10 +22,13 @@ def table_links(statements: DataFrame) -> DataFrame:
 
     Scripts that read and write the same tables are folded into one before the links are spelled out.
     """
-    words = F.col("words")
+    references = F.col("references")
     flows = (
-        statements.select(script_words(F.col("code")).alias("words"))
-        .select(tables_with_action(words, "read").alias("source"), tables_with_action(words, "write").alias("target"))
+        statements.select(table_references(F.col("code")).alias("references"))
+        .select(
+            tables_with_action(references, "read").alias("source"),
+            tables_with_action(references, "write").alias("target"),
+        )
         .distinct()
     )
     # An inner explode would have the optimizer scan each script once more, to filter out empty lists.

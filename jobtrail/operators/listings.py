@@ -39,7 +39,7 @@ def session_listing(sessions: DataFrame) -> DataFrame:
 
 
 def printed_listings(session_pages: DataFrame) -> DataFrame:
-    """Each readable page as the lines of its own aligned table."""
+    """One row per readable page, with the ``lines`` of its own aligned table."""
 
     def cells(entry: Column) -> Column:
         app_ids = [entry["appId"], entry["appInfo"]["applicationId"]]
@@ -53,9 +53,13 @@ def printed_listings(session_pages: DataFrame) -> DataFrame:
 
 def as_document(printed: DataFrame) -> DataFrame:
     """`printed_listings` as running text, each page's lines together under a title."""
-    title = F.when(F.col("line_no") == 0, F.concat(F.lit("# page "), "page_id", F.lit("\n")))
-    together = printed.repartition("page_id").sortWithinPartitions("page_id", "line_no")
-    return together.select(F.concat(or_empty(title), "line").alias("text"))
+    title = F.concat(F.lit("# page "), "page_id")
+    return printed.select(F.concat_ws("\n", title, "lines").alias("text"))
+
+
+def as_numbered_lines(printed: DataFrame) -> DataFrame:
+    """`printed_listings` as one row per line, numbered from 0 on each page."""
+    return printed.select("page_id", F.posexplode("lines").alias("line_no", "line"))
 
 
 def listing_changes(session_pages: DataFrame) -> DataFrame:

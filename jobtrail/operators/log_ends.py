@@ -37,27 +37,31 @@ def _without_middles(logs: DataFrame, n_head: int, n_tail: int) -> DataFrame:
     return lines.where(in_first_block).unionByName(further.drop("block"))
 
 
+def _ends_in_order(logs: DataFrame, n_head: int, n_tail: int) -> DataFrame:
+    """Per session the distinct ``lines`` that `_without_middles` leaves, as one ordered array."""
+    lines = F.sort_array(F.collect_set(F.struct("line_no", "line")))
+    return _without_middles(logs, n_head, n_tail).groupBy("session_id").agg(lines.alias("lines"))
+
+
 def log_slice(logs: DataFrame, n_head: int = LOG_PAGE_LINES, n_tail: int = LOG_PAGE_LINES) -> DataFrame:
     """Each session's first ``n_head`` and last ``n_tail`` existing lines, flagged as which they are."""
-    in_order = Window.partitionBy("session_id").orderBy("line_no")
-    place = F.row_number().over(in_order)
-    n_lines = F.count("*").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    in_head, in_tail = F.col("place") < n_head, F.col("place") >= F.col("n_lines") - n_tail
     return (
-        _without_middles(logs, n_head, n_tail)
-        .distinct()
-        .withColumns({"in_head": place <= n_head, "in_tail": n_lines - place < n_tail})
-        .where(F.col("in_head") | F.col("in_tail"))
+        _ends_in_order(logs, n_head, n_tail)
+        .withColumn("n_lines", F.size("lines"))
+        .select("session_id", "n_lines", F.posexplode("lines").alias("place", "entry"))
+        .where(in_head | in_tail)
+        .select("session_id", "entry.*", in_head.alias("in_head"), in_tail.alias("in_tail"))
     )
 
 
 def log_heads(logs: DataFrame, n_lines: int = LOG_PAGE_LINES) -> DataFrame:
     """Per session its first ``n_lines`` existing lines as one ``log_text``, and how many they are."""
-    lines = F.sort_array(F.collect_set(F.struct("line_no", "line")))
-    heads = _without_middles(logs, n_lines, 0).groupBy("session_id").agg(F.slice(lines, 1, n_lines).alias("head"))
-    return heads.select(
+    head = F.slice("lines", 1, n_lines)
+    return _ends_in_order(logs, n_lines, 0).select(
         "session_id",
-        F.size("head").cast("bigint").alias("n_lines"),
-        F.array_join("head.line", "\n", null_replacement="").alias("log_text"),
+        F.size(head).cast("bigint").alias("n_lines"),
+        F.array_join(head["line"], "\n", null_replacement="").alias("log_text"),
     )
 
 

@@ -1,19 +1,17 @@
-"""Errors in session logs: their context, their causes, whose they are, and the alerts they raise."""
+"""Errors in session logs: their context, their causes and whose they are."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobtrail.functions import states
 from jobtrail.functions.log_lines import CAUSE_PREFIX, cause_name, has_level
-from jobtrail.functions.times import seconds, slot_of
 from jobtrail.operators import number_sets
-from jobtrail.operators.joins import lookup, stack
-from jobtrail.operators.ordered import Ordering, nearest, scan, with_run_start
-from jobtrail.operators.statements import STATEMENT_KEY
+from jobtrail.operators.ingest import fetched_lines
+from jobtrail.operators.joins import stack
+from jobtrail.operators.ordered import Ordering, highest, scan, with_run_start
+from jobtrail.sources.schemas import LINE_KEY, STATEMENT_KEY
 from jobtrail.sources.scratch import materialize
 
-ALERT_SPAN_S = 600
-
 
 def error_lines(logs: DataFrame) -> DataFrame:
     """The log rows of level ERROR."""
@@ -31,6 +29,25 @@ def error_context(logs: DataFrame, distance: int = 3) -> DataFrame:
     return with_run_start(flagged, ["session_id"], "line_no", "block_start")
 
 
+def unfetched_errors(logs: DataFrame, log_pages: DataFrame) -> DataFrame:
+    """The sessions whose log was asked for, yet has error lines that no readable page showed as such."""
+    errors = error_lines(logs).select(*LINE_KEY).distinct()
+    shown = error_lines(fetched_lines(log_pages)).select(*LINE_KEY).distinct().withColumn("shown", F.lit(True))
+    unfetched_line_no = F.when(F.col("shown").isNull(), F.col("line_no"))
+    requests = log_pages.groupBy("session_id").agg(F.max("fetched_at").alias("last_fetched_at"))
+    return (
+        errors.join(shown, LINE_KEY, "left")
+        .groupBy("session_id")
+        .agg(
+            F.count("*").alias("n_errors"),
+            F.count(unfetched_line_no).alias("n_unfetched"),
+            F.min(unfetched_line_no).alias("first_unfetched_line_no"),
+        )
+        .where(F.col("n_unfetched") > 0)
+        .join(requests, "session_id")
+    )
+
+
 def root_causes(sessions: DataFrame, logs: DataFrame) -> DataFrame:
     """Failed sessions counted by the last, and so deepest, 'Caused by' line of their log."""
     state = F.lower("state")
@@ -56,95 +73,38 @@ def root_causes(sessions: DataFrame, logs: DataFrame) -> DataFrame:
 
 
 def statement_log_attribution(statements: DataFrame, logs: DataFrame) -> DataFrame:
-    """Per statement the lines, warnings and errors that its session logged before the next submission."""
-    line = F.col("line")
+    """Per statement the lines, warnings and errors that its session logged before the next submission.
+
+    Of statements submitted at the same instant, the one with the highest id gets the lines.
+    """
+    line, at, is_line = F.col("line"), F.col("at"), F.col("is_line")
     lines = logs.select(
-        "session_id",
-        "line_no",
+        *LINE_KEY,
         F.col("logged_at").alias("at"),
         has_level(line, "WARN").alias("is_warn"),
         has_level(line, "ERROR").alias("is_error"),
-    ).distinct()
-    submissions = statements.select(*STATEMENT_KEY, F.col("submitted_at").alias("at"))
+    )
+    submissions = statements.select("session_id", F.col("submitted_at").alias("at"))
     timeline = scan(
-        stack(submissions, lines).withColumn("is_line", F.col("line_no").isNotNull()),
-        Ordering.by_time(["session_id"], "at", "is_line", "statement_id"),
-        before={"running": nearest(F.col("statement_id"))},
+        stack(submissions, lines).distinct().withColumn("is_line", F.col("line_no").isNotNull()),
+        Ordering.by_time(["session_id"], "at", "is_line"),
+        before={"submitted_at": highest(F.when(~is_line, at))},
     )
-    return (
-        timeline.withColumn("statement_id", F.coalesce("statement_id", "running"))
-        .dropna(subset="statement_id")
-        .groupBy(*STATEMENT_KEY)
+    submission = ["session_id", "submitted_at"]
+    counts = (
+        timeline.where(is_line)
+        .groupBy(*submission)
         .agg(
-            F.count("line_no").alias("n_lines"),
+            F.count("*").alias("n_lines"),
             F.count_if("is_warn").alias("n_warn"),
             F.count_if("is_error").alias("n_error"),
             F.min("line_no").alias("first_line_no"),
             F.max("line_no").alias("last_line_no"),
         )
     )
-
-
-def alerts(errors: DataFrame, span_s: int = ALERT_SPAN_S) -> DataFrame:
-    """Fold `error_lines` into alerts: one opens at an error and takes those of the next ``span_s`` seconds.
-
-    An alert overlaps two clock intervals of its own length, so errors find theirs by an equi-join.
-    """
-    errors = errors.select("session_id", "line_no", "logged_at", "line").distinct()
-    opened_at, logged_at = F.col("opened_at"), F.col("logged_at")
-    first_slot = slot_of(opened_at, span_s)
-    openings = _alert_openings(errors, span_s).withColumn("slot", F.explode(F.array(first_slot, first_slot + 1)))
+    owners = statements.groupBy(*submission).agg(F.max("statement_id").alias("statement_id"))
     return (
-        lookup(errors.withColumn("slot", slot_of(logged_at, span_s)), openings, ["session_id", "slot"], "inner")
-        .where((logged_at >= opened_at) & (logged_at < opened_at + seconds(span_s)))
-        .groupBy("session_id", "opened_at")
-        .agg(F.min(F.struct("logged_at", "line_no", "line")).alias("first"), F.count("*").alias("n_errors"))
-        .select("session_id", "first.line_no", "opened_at", "first.line", "n_errors")
-    )
-
-
-def _alert_openings(errors: DataFrame, span_s: int) -> DataFrame:
-    """The instants at which alerts open.
-
-    Each opening determines the next, which makes a chain. An error after ``span_s`` seconds of quiet is an
-    opening for sure, and from those the chains are followed by pointer doubling, not by walking a session.
-    """
-    opens, following = F.col("opens"), F.col("following")
-    candidates = _opening_candidates(errors, span_s)
-    while True:
-        merged = candidates.groupBy("session_id", "at").agg(
-            F.bool_or(opens).alias("opens"), F.max(following).alias("following")
-        )
-        instants = materialize(merged.where(opens | following.isNotNull()))
-        reached = instants.where(opens & following.isNotNull()).select("session_id", following.alias("at"), opens)
-        if reached.isEmpty():
-            return instants.where(opens).select("session_id", F.col("at").alias("opened_at"))
-        onward = instants.select("session_id", F.col("at").alias("following"), following.alias("further"))
-        doubled = lookup(instants, onward, ["session_id", "following"])
-        candidates = stack(doubled.select("session_id", "at", opens, F.col("further").alias("following")), reached)
-
-
-def _opening_candidates(errors: DataFrame, span_s: int) -> DataFrame:
-    """For each instant of an error: if it ``opens`` an alert for sure, and the ``following`` opening if it did.
-
-    That is the first error at or after the alert's expiry; it is left out where it is a sure opening anyway.
-    """
-    at, span, is_error = F.col("at"), seconds(span_s), F.col("is_error")
-    instants = errors.select("session_id", F.col("logged_at").alias("at")).distinct()
-    marks = instants.withColumn("is_error", F.explode(F.lit([True, False]))).withColumn(
-        "marked_at", F.when(is_error, at).otherwise(at + span)
-    )
-    error_at = nearest(F.when(is_error, at))
-    timeline = scan(
-        marks,
-        Ordering.by_time(["session_id"], "marked_at", "is_error"),
-        before={"previous": error_at},
-        after={"next": error_at},
-    )
-    quiet_until = F.col("previous") + span
-    return timeline.select(
-        "session_id",
-        at,
-        (is_error & ~(at < quiet_until).eqNullSafe(True)).alias("opens"),
-        F.when(~is_error & (F.col("next") < quiet_until), F.col("next")).alias("following"),
+        statements.select(*STATEMENT_KEY)
+        .join(owners.join(counts, submission).drop("submitted_at"), STATEMENT_KEY, "left")
+        .fillna(0, ["n_lines", "n_warn", "n_error"])
     )

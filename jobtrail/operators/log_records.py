@@ -14,12 +14,11 @@ def gather_records(logs: DataFrame) -> DataFrame:
     The text is shuffled once, into blocks of line numbers, and cut into pieces there. Only the pieces that
     touch the edge of a block, at most two of each, travel on to be joined with their neighbours.
     """
-    blocks = _blocks(logs)
-    lines = F.col("lines")
-    touches_edge = _touches_edge(F.col("line_no"), F.col("line_no") + F.col("n_lines") - 1)
-    has_edge_piece = _touches_edge(lines[0]["line_no"], F.element_at(lines, -1)["line_no"])
-    inner = _pieces(blocks).where(~touches_edge)
-    outer = _joined(_pieces(blocks.where(has_edge_piece)).where(touches_edge))
+    blocks, numbers = _blocks(logs), F.col("lines.line_no")
+    is_edge_piece = _touches_edge(F.col("line_no"), F.col("line_no") + F.col("n_lines") - 1)
+    has_edge_piece = _touches_edge(F.array_min(numbers), F.array_max(numbers))
+    inner = _pieces(blocks).where(~is_edge_piece)
+    outer = _joined(_pieces(blocks.where(has_edge_piece)).where(is_edge_piece))
 
     line, headed = F.col("line"), F.col("is_header")
     fields = header_fields(line)
@@ -40,28 +39,27 @@ def _touches_edge(first_line_no: Column, last_line_no: Column) -> Column:
 
 
 def _blocks(logs: DataFrame) -> DataFrame:
-    """Per session and block its distinct ``lines`` in order. Copies are dropped before the shuffle."""
+    """Per session and block its distinct ``lines``. Copies are dropped before the shuffle."""
     text = or_empty("line")
     entry = F.struct("line_no", "logged_at", text.alias("line"), is_header(text).alias("is_header"))
-    return logs.groupBy("session_id", number_block("line_no")).agg(F.sort_array(F.collect_set(entry)).alias("lines"))
+    return logs.groupBy("session_id", number_block("line_no")).agg(F.collect_set(entry).alias("lines"))
 
 
 def _pieces(blocks: DataFrame) -> DataFrame:
     """The records of each block as if it stood alone: the first line's fields, ``n_lines`` and ``detail``."""
-    lines, starts = F.col("lines"), F.col("starts")
+    lines, start = F.col("lines"), F.col("start")
 
     def start_place(entry: Column, place: Column) -> Column:
         follows_on = F.get(lines, place - 1)["line_no"].eqNullSafe(entry["line_no"] - 1)
         return F.when(entry["is_header"] | ~follows_on, place)
 
-    def piece(start: Column, index: Column) -> Column:
-        size = F.coalesce(F.get(starts, index + 1), F.size(lines)) - start
-        detail = F.when(size > 1, F.array_join(F.slice(lines, start + 2, size - 1)["line"], "\n"))
-        return F.struct(lines[start].alias("first"), size.cast("bigint").alias("n_lines"), detail.alias("detail"))
-
+    size = F.coalesce(F.get("starts", F.col("piece_no") + 1), F.size(lines)) - start
+    detail = F.when(size > 1, F.array_join(F.slice(lines, start + 2, size - 1)["line"], "\n"))
     return (
-        blocks.withColumn("starts", F.array_compact(F.transform(lines, start_place)))
-        .select("session_id", F.inline(F.transform(starts, piece)))
+        blocks.withColumn("lines", F.sort_array(lines))
+        .withColumn("starts", F.array_compact(F.transform(lines, start_place)))
+        .select("*", F.posexplode_outer("starts").alias("piece_no", "start"))
+        .select("session_id", lines[start].alias("first"), size.cast("bigint").alias("n_lines"), detail.alias("detail"))
         .select("session_id", "first.*", "n_lines", "detail")
     )
 

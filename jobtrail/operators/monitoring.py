@@ -9,7 +9,7 @@ from jobtrail.operators import number_sets
 from jobtrail.operators.joins import lookup, stack
 from jobtrail.operators.number_sets import cardinality
 from jobtrail.operators.ordered import Ordering, nearest, scan
-from jobtrail.operators.statements import STATEMENT_KEY
+from jobtrail.sources.schemas import STATEMENT_KEY
 
 LATE_AFTER_S = 600
 WINDOW_S = 900
@@ -69,15 +69,24 @@ def gateway_error_rates(
     )
 
 
-def poll_error_windows(statement_polls: DataFrame) -> DataFrame:
-    """Distinct polls and errors in windows of 15 minutes that start every 5, and whether to raise an alarm."""
-    slide = slot_start(slot_of(F.col("ts"), SLIDE_S), SLIDE_S).alias("slide")
+def poll_sets(statement_polls: DataFrame) -> DataFrame:
+    """Which polls each statement got in each ``slide`` of five minutes, and which ``failed``, as bit masks."""
+    slide = slot_of(F.col("ts"), SLIDE_S).alias("slide")
     failed = states.is_call_error(F.col("http_status"))
+    return number_sets.pack(statement_polls, [*STATEMENT_KEY, slide], "seq", failed=failed).drop("n_rows")
+
+
+def poll_error_windows(sets: DataFrame) -> DataFrame:
+    """Distinct polls and errors in windows of 15 minutes that start every 5, and whether to raise an alarm.
+
+    ``sets`` may hold the `poll_sets` of several deliveries. A poll that is in more than one counts once.
+    """
     n_polls, n_errors = F.col("n_polls"), F.col("n_errors")
     alarm = (n_errors >= ALARM_MIN_ERRORS) & (n_errors * ALARM_ONE_IN >= n_polls)
     return (
-        number_sets.pack(statement_polls, [*STATEMENT_KEY, slide], "seq", failed=failed)
-        .groupBy(F.window("slide", f"{WINDOW_S} seconds", f"{SLIDE_S} seconds"))
+        sets.groupBy(*STATEMENT_KEY, "slide", "word")
+        .agg(F.bit_or("mask").alias("mask"), F.bit_or("failed").alias("failed"))
+        .groupBy(F.window(slot_start(F.col("slide"), SLIDE_S), f"{WINDOW_S} seconds", f"{SLIDE_S} seconds"))
         .agg(cardinality().alias("n_polls"), cardinality("failed").alias("n_errors"))
         .select(F.col("window.start").alias("window_start"), n_polls, n_errors, alarm.alias("alarm"))
     )

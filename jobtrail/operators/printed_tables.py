@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobtrail.operators.statements import STATEMENT_KEY, completions
+from jobtrail.operators.statements import completions
+from jobtrail.sources.schemas import STATEMENT_KEY
 
 _LINE_OUTSIDE_GRID = r"(?md)^(?![+|]).*\n?"
 

@@ -7,7 +7,8 @@ from jobtrail.functions import settings
 from jobtrail.functions.times import seconds, slot_of
 from jobtrail.operators.configs import with_config
 from jobtrail.operators.startup import STARTUP_TIMEOUT_S, startup_outcomes_by_run
-from jobtrail.operators.statements import STATEMENT_KEY, decisive_polls, first_verdicts
+from jobtrail.operators.statements import decisive_polls, first_verdicts
+from jobtrail.sources.schemas import STATEMENT_KEY
 
 RESULTS_TO_DIAGNOSE = ("failed", "aborted", "startup_failed")
 BURST_GAP_S = 600

@@ -10,10 +10,9 @@ from jobtrail.functions.times import micros_between, seconds
 from jobtrail.operators.ingest import statement_responses
 from jobtrail.operators.joins import lookup, stack
 from jobtrail.operators.ordered import Ordering, highest, scan, total, with_trailing
+from jobtrail.sources.schemas import STATEMENT_KEY
 from jobtrail.sources.scratch import materialize
 
-STATEMENT_KEY = ["session_id", "statement_id"]
-
 
 def _outcome() -> Column:
     return states.statement_outcome(F.col("state"), F.col("ename"), F.col("evalue"))

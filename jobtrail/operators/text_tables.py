@@ -52,7 +52,7 @@ def aligned_table(
 
 
 def aligned_table_per_row(rows: DataFrame, entries: str, headers: Mapping[str, str], if_empty: str) -> DataFrame:
-    """Expand each row's array of ``entries``, structs of text cells, into ``line_no`` and ``line``."""
+    """Replace each row's array of ``entries``, structs of text cells, by the array of its table's ``lines``."""
     widths = {
         f"_width_{name}": F.greatest(F.lit(len(header)), F.array_max(F.transform(F.col(entries)[name], F.length)))
         for name, header in headers.items()
@@ -61,5 +61,4 @@ def aligned_table_per_row(rows: DataFrame, entries: str, headers: Mapping[str, s
     body = F.transform(entries, lambda entry: _line([entry[name] for name in headers], sizes))
     table = F.concat(_heading(list(headers.values()), sizes), body)
     lines = F.when(F.size(entries) > 0, table).otherwise(F.array(F.lit(if_empty)))
-    others = [name for name in rows.columns if name != entries]
-    return rows.withColumns(widths).select(*others, F.posexplode(lines).alias("line_no", "line"))
+    return rows.withColumns(widths).withColumn("lines", lines).drop(entries, *widths)

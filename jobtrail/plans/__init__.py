@@ -19,8 +19,8 @@ Job = Callable[..., DataFrame]
 
 
 def all_jobs() -> dict[str, Job]:
-    """Every job by its name: the public functions of this package's subpackages."""
-    modules = [importlib.import_module(f"{__name__}.{found.name}") for found in pkgutil.iter_modules(__path__)]
+    """Every job by its name: the public functions of each subpackage's ``jobs`` module."""
+    modules = [importlib.import_module(f"{__name__}.{area.name}.jobs") for area in pkgutil.iter_modules(__path__)]
     return {
         name: function
         for module in modules

@@ -1,31 +0,0 @@
-"""Jobs about the resources that sessions hold."""
-
-from pyspark.sql import DataFrame, SparkSession
-
-from jobtrail.operators import capacity
-from jobtrail.sources.outputs import Outputs
-from jobtrail.sources.records import Records
-
-
-def session_state_history(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Turn session polls into ``state_history``, a table of periods with start and end times."""
-    history = capacity.state_history(Records(spark, input_dir).session_polls)
-    return Outputs(spark, output_dir).write("state_history", history)
-
-
-def queue_peak_load(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Daily peaks of the sessions open and the cores requested at the same time in each queue."""
-    records = Records(spark, input_dir)
-    return capacity.queue_peak_load(records.sessions, records.job_configs)
-
-
-def resource_usage_rollup(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Charge requested core-hours and memory-hours to accounts and queues, with subtotals."""
-    records = Records(spark, input_dir)
-    return capacity.resource_usage(records.sessions, records.job_configs)
-
-
-def session_idle_time(spark: SparkSession, input_dir: str) -> DataFrame:
-    """How much of each session's life it held resources without running a statement."""
-    records = Records(spark, input_dir)
-    return capacity.idle_time(records.sessions, records.statements, records.statement_polls)

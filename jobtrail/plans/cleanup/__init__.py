@@ -1,42 +0,0 @@
-"""Jobs about deleting sessions. They read recorded answers and send no delete."""
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from jobtrail.operators import cleanup
-from jobtrail.sources.outputs import Outputs
-from jobtrail.sources.records import Records
-
-
-def session_cleanup_job(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """For every session that a cleanup listed: deleted, already gone, refused or never reached.
-
-    Writes ``cleanup_ledger``, the ``targets_to_resume``, and the ``blind_cleanups`` that got no listing.
-    """
-    records, outputs = Records(spark, input_dir), Outputs(spark, output_dir)
-    runs, pages = records.client_runs, records.session_pages
-    ledger = outputs.write("cleanup_ledger", cleanup.cleanup_ledger(runs, pages, records.delete_responses))
-    outputs.write("targets_to_resume", ledger.where(F.col("outcome").isin(*cleanup.OUTCOMES_TO_RESUME)))
-    outputs.write("blind_cleanups", cleanup.blind_cleanups(runs, pages))
-    return ledger
-
-
-def delete_outcomes(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Every recorded delete as deleted, not found or failed."""
-    return cleanup.delete_outcomes(Records(spark, input_dir).delete_responses)
-
-
-def sessions_remaining(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The inventory after the recorded deletes, written with whole records as ``remaining_sessions``."""
-    records = Records(spark, input_dir)
-    remaining = cleanup.sessions_remaining(records.sessions, records.delete_responses)
-    stored = Outputs(spark, output_dir).write("remaining_sessions", remaining)
-    return stored.select("session_id", "state", "n_failed_deletes")
-
-
-def cleanup_casualties(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Statements that were still being waited for when a cleanup deleted their session."""
-    records = Records(spark, input_dir)
-    return cleanup.cleanup_casualties(
-        records.client_runs, records.delete_responses, records.statements, records.statement_polls
-    )

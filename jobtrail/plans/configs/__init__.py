@@ -1,69 +0,0 @@
-"""Jobs over the saved configurations."""
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from jobtrail.functions.settings import DEFAULTS, VALID
-from jobtrail.operators import configs
-from jobtrail.sources.config_documents import parse_documents, read_documents
-from jobtrail.sources.outputs import Outputs
-from jobtrail.sources.records import Records
-from jobtrail.sources.scratch import materialize
-
-
-def config_import(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, gateway_section: str = "gateway"
-) -> DataFrame:
-    """Read the YAML configurations in a tree of workspace folders, which is the input here, into a table.
-
-    Writes ``job_configs`` and lists the documents that could not be read in ``unreadable_documents``.
-    """
-    outputs = Outputs(spark, output_dir)
-    parsed = materialize(parse_documents(read_documents(spark, input_dir), gateway_section))
-    unreadable = parsed.where(F.col("problem").isNotNull())
-    outputs.write("unreadable_documents", unreadable.select("config_id", "workspace", "saved_at", "problem"))
-    return outputs.write("job_configs", parsed.where(F.col("problem").isNull()).drop("problem"))
-
-
-def config_load_job(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fill in defaults and validate: writes ``valid_configs`` and, with the rule broken, ``invalid_configs``."""
-    outputs = Outputs(spark, output_dir)
-    loaded = configs.with_verdict(configs.with_defaults(Records(spark, input_dir).job_configs))
-    valid = outputs.write("valid_configs", loaded.where(F.col("verdict") == VALID))
-    invalid = outputs.write("invalid_configs", loaded.where(F.col("verdict") != VALID))
-    return valid.unionByName(invalid).select("config_id", "verdict", *DEFAULTS)
-
-
-def config_defaults(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Every configuration with its absent settings filled in."""
-    return configs.with_defaults(Records(spark, input_dir).job_configs).select("config_id", *DEFAULTS)
-
-
-def config_validate(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The first rule that each configuration breaks, without storing anything."""
-    return configs.with_verdict(Records(spark, input_dir).job_configs).select("config_id", "verdict")
-
-
-def config_warnings(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The settings of valid configurations that will not do what they seem to say."""
-    return configs.config_warnings(Records(spark, input_dir).job_configs)
-
-
-def effective_conf(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The Spark settings that each configuration really asks for, and where each comes from."""
-    return configs.effective_conf(Records(spark, input_dir).job_configs)
-
-
-def session_requests(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, kind: str = "pyspark"
-) -> DataFrame:
-    """The request that opens each valid configuration's session, also as JSON lines in ``session_requests``."""
-    requests = configs.session_requests(Records(spark, input_dir).job_configs, kind)
-    line = F.concat(F.lit('{"config_id":'), "config_id", F.lit(',"request":'), "request_json", F.lit("}"))
-    Outputs(spark, output_dir).write_text("session_requests", requests.select(line.alias("line")))
-    return requests
-
-
-def config_drift(spark: SparkSession, input_dir: str) -> DataFrame:
-    """What changed between the successive configurations of each workspace."""
-    return configs.config_drift(Records(spark, input_dir).job_configs)

@@ -1,53 +0,0 @@
-"""Jobs that turn recorded JSON answers into typed tables and set unreadable ones aside."""
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from jobtrail.operators import ingest
-from jobtrail.sources import schemas
-from jobtrail.sources.outputs import Outputs
-from jobtrail.sources.records import Records
-from jobtrail.stores.inventory import SessionInventory
-from jobtrail.stores.log_archive import LogArchive
-
-
-def sessions_from_json(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Ingest session listings into ``listed_sessions``; unreadable ones go to ``unreadable_session_pages``."""
-    pages, outputs = Records(spark, input_dir).session_pages, Outputs(spark, output_dir)
-    outputs.write("unreadable_session_pages", ingest.unreadable_pages(pages, schemas.SESSION_PAGE_FIELDS))
-    return outputs.write("listed_sessions", ingest.listed_sessions(pages.distinct())).drop("run_id")
-
-
-def statements_from_json(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Ingest statement polls into ``statement_responses``; unreadable ones also go to ``unreadable_polls``."""
-    polls, outputs = Records(spark, input_dir).statement_polls, Outputs(spark, output_dir)
-    unread_payload = F.when(~F.col("readable"), F.col("payload"))
-    responses = outputs.write(
-        "statement_responses", ingest.statement_responses(polls.distinct()).withColumn("payload", unread_payload)
-    )
-    outputs.write("unreadable_polls", responses.where(~F.col("readable")).select(polls.columns))
-    return responses.drop("received_at", "http_status", "payload")
-
-
-def logs_from_json(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Ingest fetched log pages into ``fetched_lines``; unreadable ones go to ``unreadable_log_pages``."""
-    pages, outputs = Records(spark, input_dir).log_pages, Outputs(spark, output_dir)
-    outputs.write("unreadable_log_pages", ingest.unreadable_pages(pages, schemas.LOG_PAGE_FIELDS))
-    return outputs.write("fetched_lines", ingest.fetched_lines(pages.distinct())).drop("fetched_at")
-
-
-def session_inventory_upsert(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the listings into the stored ``session_inventory``. Stale sightings change nothing."""
-    records, inventory = Records(spark, input_dir), SessionInventory(Outputs(spark, output_dir))
-    inventory.start_from(records.sessions)
-    inventory.merge(records.session_pages)
-    shown = ["state", "kind", "app_id", "owner_name", "proxy_user", "proxy_user_name"]
-    return inventory.read().select("session_id", "merge_action", *shown, "created_at", "seen_at")
-
-
-def log_archive_merge(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fill the holes of the stored ``log_archive`` from fetched pages, without doubling or changing a line."""
-    records, archive = Records(spark, input_dir), LogArchive(Outputs(spark, output_dir))
-    archive.start_from(records.session_logs)
-    archive.merge(records.log_pages)
-    return archive.read().drop("logged_at")

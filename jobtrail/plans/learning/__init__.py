@@ -1,48 +0,0 @@
-"""Jobs that learn from the records."""
-
-from pyspark.sql import DataFrame, SparkSession
-
-from jobtrail.models import forecasts, templates
-from jobtrail.models.anomalies import anomaly_scores
-from jobtrail.models.failure_clusters import MAX_CLUSTERS, failure_clusters
-from jobtrail.sources.outputs import Outputs
-from jobtrail.sources.records import Records
-
-
-def startup_failure_model(
-    spark: SparkSession, input_dir: str, *, scored_days: int = forecasts.SCORED_DAYS
-) -> DataFrame:
-    """Learn from configurations which new sessions die during start-up, and score the latest days."""
-    records = Records(spark, input_dir)
-    return forecasts.startup_risks(records.sessions, records.job_configs, records.session_polls, scored_days)
-
-
-def statement_runtime_model(
-    spark: SparkSession, input_dir: str, *, scored_days: int = forecasts.SCORED_DAYS
-) -> DataFrame:
-    """Predict at submission how long a statement will run, to set poll intervals and deadlines."""
-    records = Records(spark, input_dir)
-    return forecasts.runtime_forecasts(
-        records.statements, records.statement_polls, records.client_runs, records.job_configs, scored_days
-    )
-
-
-def log_template_mining(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, min_variants: int = templates.MIN_VARIANTS
-) -> DataFrame:
-    """Tag every log line with its learned message template, and list those in ``log_templates``."""
-    tagged = templates.tag_lines(Records(spark, input_dir).session_logs, min_variants)
-    Outputs(spark, output_dir).write("log_templates", templates.template_catalog(tagged))
-    return tagged
-
-
-def failure_log_clusters(spark: SparkSession, input_dir: str, *, max_clusters: int = MAX_CLUSTERS) -> DataFrame:
-    """Cluster failed sessions by what their logs say, and mark one example of each kind to read."""
-    records = Records(spark, input_dir)
-    return failure_clusters(records.sessions, templates.session_templates(records.session_logs), max_clusters)
-
-
-def log_anomaly_scores(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Rank all sessions by how unlike those of healthy sessions their logs are."""
-    records = Records(spark, input_dir)
-    return anomaly_scores(records.sessions, templates.session_templates(records.session_logs))

@@ -1,94 +0,0 @@
-"""Jobs over the log archive."""
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from jobtrail.operators import log_archive, log_ends, log_errors
-from jobtrail.operators.log_ends import LOG_PAGE_LINES
-from jobtrail.operators.log_records import gather_records
-from jobtrail.operators.runs import of_command
-from jobtrail.operators.sessions import resolve_sessions
-from jobtrail.sources.outputs import Outputs
-from jobtrail.sources.records import Records
-from jobtrail.sources.scratch import materialize
-
-
-def session_log_job(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, n_lines: int = LOG_PAGE_LINES
-) -> DataFrame:
-    """Answer every request for logs with its session's record and the head of its log.
-
-    Writes ``session_reports``, and lists the requests that mean no session in ``unresolved_requests``.
-    """
-    records, outputs = Records(spark, input_dir), Outputs(spark, output_dir)
-    sessions = records.sessions
-    requests = materialize(resolve_sessions(of_command(records.client_runs, "logs"), records.job_configs, sessions))
-    outputs.write("unresolved_requests", requests.where(F.col("session_id").isNull()).select("run_id"))
-    reports = log_ends.session_reports(requests, sessions, records.session_logs, n_lines)
-    return outputs.write("session_reports", reports).select(*requests.columns, "found", "state", "n_lines", "log_text")
-
-
-def failure_report(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, n_lines: int = LOG_PAGE_LINES
-) -> DataFrame:
-    """Write ``failure_reports``: the record and the head of the log of every session that is not idle."""
-    records = Records(spark, input_dir)
-    reports = log_ends.failure_report(records.sessions, records.session_logs, n_lines)
-    stored = Outputs(spark, output_dir).write("failure_reports", reports)
-    return stored.select("session_id", "found", "state", "kind", "app_id", "owner_name", "n_lines", "log_text")
-
-
-def log_slice(
-    spark: SparkSession, input_dir: str, *, n_head: int = LOG_PAGE_LINES, n_tail: int = LOG_PAGE_LINES
-) -> DataFrame:
-    """The head and the tail of every session's log."""
-    return log_ends.log_slice(Records(spark, input_dir).session_logs, n_head, n_tail)
-
-
-def log_records(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Log lines as records with level, logger and message, each stack trace kept with its first line."""
-    return gather_records(Records(spark, input_dir).session_logs)
-
-
-def log_error_context(spark: SparkSession, input_dir: str, *, distance: int = 3) -> DataFrame:
-    """Every error line with the lines before and after it, overlaps merged."""
-    return log_errors.error_context(Records(spark, input_dir).session_logs, distance)
-
-
-def log_gaps(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The ranges of lines that the archive lacks, and the fetches needed to get them."""
-    records = Records(spark, input_dir)
-    return log_archive.log_gaps(records.session_logs, records.log_pages)
-
-
-def failure_root_causes(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Dead, failed and killed sessions counted by the deepest cause in their logs."""
-    records = Records(spark, input_dir)
-    return log_errors.root_causes(records.sessions, records.session_logs)
-
-
-def statement_log_attribution(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Split the log of a reused session among its statements, with line and error counts for each."""
-    records = Records(spark, input_dir)
-    return log_errors.statement_log_attribution(records.statements, records.session_logs)
-
-
-def log_retention_sample(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, one_in: int = 10
-) -> DataFrame:
-    """Thin the archive into ``retained_logs``: all sessions with an error and a stable share of the others."""
-    logs = Records(spark, input_dir).session_logs
-    retained = materialize(log_archive.sessions_to_retain(logs, one_in))
-    stored = Outputs(spark, output_dir).write("retained_logs", log_archive.retained_lines(logs, retained))
-    return stored.groupBy(*retained.columns).agg(F.count("*").alias("n_lines"))
-
-
-def approx_active_sessions(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Estimate the sessions that logged each day and in its trailing week, from ``daily_session_sketches``."""
-    sketches = log_archive.daily_session_sketches(Records(spark, input_dir).session_logs)
-    return log_archive.active_sessions(Outputs(spark, output_dir).write("daily_session_sketches", sketches))
-
-
-def approx_frequent_log_messages(spark: SparkSession, input_dir: str, *, share: float = 0.002) -> DataFrame:
-    """The messages that flood the logs, with approximate counts."""
-    return log_archive.frequent_messages(Records(spark, input_dir).session_logs, share)

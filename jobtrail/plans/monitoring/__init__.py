@@ -1,32 +0,0 @@
-"""Jobs that watch the gateways and the records."""
-
-from pyspark.sql import DataFrame, SparkSession
-
-from jobtrail.operators import monitoring
-from jobtrail.sources.records import Records
-
-
-def gateway_error_rates(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Hourly error rates of every kind of gateway call, against the 24 hours before."""
-    records = Records(spark, input_dir)
-    return monitoring.gateway_error_rates(
-        records.session_pages,
-        records.log_pages,
-        records.session_polls,
-        records.statement_polls,
-        records.delete_responses,
-    )
-
-
-def record_integrity_audit(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Check the records for repeats, late rows, clock jumps and broken references."""
-    records = Records(spark, input_dir)
-    return monitoring.integrity_audit(
-        records.client_runs,
-        records.job_configs,
-        records.sessions,
-        records.session_polls,
-        records.statements,
-        records.statement_polls,
-        records.session_logs,
-    )

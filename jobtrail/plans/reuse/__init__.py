@@ -1,58 +0,0 @@
-"""Jobs about saving sessions and attaching to them again."""
-
-from pyspark.sql import DataFrame, SparkSession
-
-from jobtrail.operators import reuse
-from jobtrail.operators.tables import instalments
-from jobtrail.sources.outputs import Outputs
-from jobtrail.sources.records import Records
-from jobtrail.sources.scratch import materialize
-from jobtrail.stores.saved_sessions import SavedSessions
-
-
-def saved_ids(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The session ids that clients saved as text, and which of the files are damaged."""
-    return reuse.saved_ids(Records(spark, input_dir).client_runs)
-
-
-def reuse_decisions(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Whether each job run can attach to its saved session or must create a new one, and why."""
-    records = Records(spark, input_dir)
-    return reuse.reuse_decisions(records.client_runs, records.job_configs, records.sessions)
-
-
-def saved_session_store(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, upserts: int = 2
-) -> DataFrame:
-    """Keep ``saved_sessions``, the table of the session that each workspace would resume.
-
-    The runs are applied in instalments, so that a stop costs one at most.
-    """
-    records, store = Records(spark, input_dir), SavedSessions(Outputs(spark, output_dir))
-    saves = materialize(reuse.session_saves(records.client_runs, records.job_configs, records.session_polls))
-    for instalment in instalments(saves, "run_id", upserts):
-        store.apply(instalment)
-    return store.read()
-
-
-def abandoned_sessions(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Live sessions that a run walked away from, and which of them nobody used or deleted afterwards."""
-    records = Records(spark, input_dir)
-    return reuse.abandoned_sessions(records.session_polls, records.statements, records.delete_responses)
-
-
-def reuse_hit_rate(spark: SparkSession, input_dir: str) -> DataFrame:
-    """How long a saved session stays reusable: attach results by hours since its last statement."""
-    records = Records(spark, input_dir)
-    return reuse.reuse_hit_rate(records.session_polls, records.statements)
-
-
-def reuse_savings(spark: SparkSession, input_dir: str) -> DataFrame:
-    """How much waiting was saved each day by reusing sessions instead of opening new ones."""
-    records = Records(spark, input_dir)
-    return reuse.reuse_savings(records.client_runs, records.statements, records.session_polls)
-
-
-def session_replacement_chains(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Trace every session back through the saved sessions it replaced."""
-    return reuse.replacement_chains(Records(spark, input_dir).session_polls)

@@ -1,30 +0,0 @@
-"""The report on job runs."""
-
-from pyspark.sql import DataFrame, SparkSession
-
-from jobtrail.operators import runs
-from jobtrail.operators.startup import STARTUP_TIMEOUT_S
-from jobtrail.sources.outputs import Outputs
-from jobtrail.sources.records import Records
-
-
-def job_run_report(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, timeout_s: int = STARTUP_TIMEOUT_S
-) -> DataFrame:
-    """How every job run ended and what it printed.
-
-    Writes ``run_report`` and two work lists drawn from it, ``sessions_to_diagnose`` and ``sessions_to_close``.
-    """
-    records, outputs = Records(spark, input_dir), Outputs(spark, output_dir)
-    results = runs.run_results(
-        records.client_runs,
-        records.job_configs,
-        records.session_polls,
-        records.statements,
-        records.statement_polls,
-        timeout_s,
-    )
-    report = outputs.write("run_report", results)
-    outputs.write("sessions_to_diagnose", runs.sessions_to_diagnose(report))
-    outputs.write("sessions_to_close", runs.sessions_to_close(report))
-    return report.drop("reuse_session")

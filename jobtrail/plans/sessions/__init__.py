@@ -1,75 +0,0 @@
-"""Jobs over the session inventory and the recorded listings."""
-
-from pyspark.sql import DataFrame, SparkSession
-
-from jobtrail.operators import listings, sessions, text_tables
-from jobtrail.operators.ingest import unreadable_pages
-from jobtrail.operators.runs import of_command
-from jobtrail.sources.outputs import Outputs
-from jobtrail.sources.records import Records
-from jobtrail.sources.schemas import SESSION_PAGE_FIELDS
-
-
-def session_list_job(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Print every recorded listing as an aligned table, into the text files ``printed_listings``.
-
-    Pages that failed or are malformed go to ``unreadable_session_pages``, each with its problem.
-    """
-    pages, outputs = Records(spark, input_dir).session_pages, Outputs(spark, output_dir)
-    printed = listings.printed_listings(pages)
-    outputs.write("unreadable_session_pages", unreadable_pages(pages, SESSION_PAGE_FIELDS))
-    outputs.write_text("printed_listings", listings.as_document(printed))
-    return printed
-
-
-def fixed_width_export(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Print the whole inventory as one aligned table: ``inventory_text``, with its ``inventory_widths``."""
-    cells, outputs = listings.session_listing(Records(spark, input_dir).sessions), Outputs(spark, output_dir)
-    measured = outputs.write("inventory_widths", text_tables.column_widths(cells, listings.HEADERS))
-    widths = dict(measured.select("column_name", "width").collect())
-    lines = text_tables.aligned_table(cells, listings.HEADERS, widths, ["session_id"], listings.NO_SESSIONS)
-    outputs.write_text("inventory_text", lines.select("line"))
-    return lines
-
-
-def session_listing(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The five text cells that a listing shows for each session of the inventory."""
-    return listings.session_listing(Records(spark, input_dir).sessions).select(*listings.HEADERS)
-
-
-def column_widths(spark: SparkSession, input_dir: str) -> DataFrame:
-    """How wide each column must be to print the whole inventory."""
-    return text_tables.column_widths(session_listing(spark, input_dir), listings.HEADERS)
-
-
-def listing_changes(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The sessions that appeared, vanished or changed state between a gateway's successive listings."""
-    return listings.listing_changes(Records(spark, input_dir).session_pages)
-
-
-def session_health(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Every session as ready, terminal or pending, and whether it passes the strict idle check."""
-    return sessions.session_health(Records(spark, input_dir).sessions)
-
-
-def sessions_owned_by(spark: SparkSession, input_dir: str, *, command: str = "logs") -> DataFrame:
-    """All sessions of the users who ran a command, by default of those who asked for logs."""
-    records = Records(spark, input_dir)
-    users = sessions.users_of(of_command(records.client_runs, command), records.job_configs)
-    return sessions.sessions_owned_by(records.sessions, users)
-
-
-def latest_session_per_owner(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Each account's latest session, which a request for logs falls back to."""
-    return sessions.latest_session_per_owner(Records(spark, input_dir).sessions)
-
-
-def resolve_sessions(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The session that each request for logs means, and the rule that found it."""
-    records = Records(spark, input_dir)
-    return sessions.resolve_sessions(of_command(records.client_runs, "logs"), records.job_configs, records.sessions)
-
-
-def account_groups(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Group the accounts that act for one another as owner and proxy user, for an access review."""
-    return sessions.account_groups(Records(spark, input_dir).sessions)

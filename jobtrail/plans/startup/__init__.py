@@ -1,22 +0,0 @@
-"""Jobs about the wait for new sessions."""
-
-from pyspark.sql import DataFrame, SparkSession
-
-from jobtrail.operators import startup
-from jobtrail.sources.records import Records
-
-
-def startup_outcomes(spark: SparkSession, input_dir: str, *, timeout_s: int = startup.STARTUP_TIMEOUT_S) -> DataFrame:
-    """Whether each new session became ready, died or ran into the timeout."""
-    return startup.startup_outcomes(Records(spark, input_dir).session_polls, timeout_s)
-
-
-def startup_latency_by_queue(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Exact percentiles of the time that new sessions take to become idle, per queue."""
-    records = Records(spark, input_dir)
-    return startup.latency_by_queue(records.session_polls, records.sessions, records.job_configs)
-
-
-def startup_timeout_curve(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The share of sessions ready after each waiting time, to help choose the timeout."""
-    return startup.timeout_curve(Records(spark, input_dir).session_polls)

@@ -1,62 +0,0 @@
-"""Jobs about submitted scripts and how they fared."""
-
-from pyspark.sql import DataFrame, SparkSession
-
-from jobtrail.operators import failures, lineage, statements
-from jobtrail.operators.printed_tables import printed_cells
-from jobtrail.sources.records import Records
-
-
-def statement_outcomes(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The verdict of every polled statement, with its printed output or its error."""
-    return statements.statement_outcomes(Records(spark, input_dir).statement_polls)
-
-
-def script_failure_rates(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Daily counts and a trailing seven-day failure rate for every script."""
-    records = Records(spark, input_dir)
-    return failures.script_failure_rates(records.statements, records.statement_polls)
-
-
-def error_signatures(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Failed statements grouped by error, ignoring numbers and quoted values, and ranked."""
-    return failures.error_signatures(Records(spark, input_dir).statement_polls)
-
-
-def failure_streaks(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Series of failures of a script in a workspace, and the time until it worked again."""
-    records = Records(spark, input_dir)
-    return failures.failure_streaks(records.client_runs, records.statements, records.statement_polls)
-
-
-def slow_statements(spark: SparkSession, input_dir: str, *, factor: int = 3, history: int = 20) -> DataFrame:
-    """Statements that ran several times as long as their script's recent median."""
-    records = Records(spark, input_dir)
-    return statements.slow_statements(records.statements, records.statement_polls, factor, history)
-
-
-def approx_runtime_quantiles(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Estimates of the median and tail run times of every script."""
-    records = Records(spark, input_dir)
-    return statements.runtime_quantiles(records.statements, records.statement_polls)
-
-
-def statement_contention(spark: SparkSession, input_dir: str) -> DataFrame:
-    """How many earlier statements of a shared session were still running at each submission."""
-    records = Records(spark, input_dir)
-    return statements.statement_contention(records.statements, records.statement_polls)
-
-
-def printed_tables_parse(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The cells of every table that a statement showed, since results come back only as text."""
-    return printed_cells(Records(spark, input_dir).statement_polls)
-
-
-def script_table_usage(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Which tables the submitted scripts read, write, create and drop."""
-    return lineage.table_usage(Records(spark, input_dir).statements)
-
-
-def table_lineage_reach(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Every table fed from each table through scripts: what a drop or a reload would affect."""
-    return lineage.lineage_reach(Records(spark, input_dir).statements)

@@ -1,84 +0,0 @@
-"""Jobs that read the records as streams.
-
-Each works off the files that have arrived and returns its table. Called again with the same ``output_dir``
-it goes on where it stopped. With ``follow_s`` it keeps running and looks for new files at that interval.
-"""
-
-from pyspark.sql import DataFrame, SparkSession
-
-from jobtrail.sources.outputs import Outputs
-from jobtrail.sources.records import Records
-from jobtrail.streaming.feeds import feed
-from jobtrail.streaming.live_table import LiveTable
-from jobtrail.streaming.logs import FollowedLog, LogAlerts
-from jobtrail.streaming.runs import RunBursts
-from jobtrail.streaming.sessions import LiveSessions, StartupVerdicts
-from jobtrail.streaming.statements import PollErrorWindows, StatementDeadlines, StatementVerdicts
-
-
-def _run(kind: type[LiveTable], records: Records, output_dir: str | None, follow_s: int) -> DataFrame:
-    outputs = Outputs(records.spark, output_dir)
-    table = kind(outputs)
-    streams = [feed(records, name, outputs, is_endless=follow_s > 0) for name in kind.inputs]
-    query = table.start(*streams, interval_s=follow_s)
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-    return table.read()
-
-
-def statement_outcomes_stream(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, follow_s: int = 0
-) -> DataFrame:
-    """Keep ``statement_verdicts``, one verdict per statement, from the stream of statement polls."""
-    return _run(StatementVerdicts, Records(spark, input_dir), output_dir, follow_s)
-
-
-def startup_outcomes_stream(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, follow_s: int = 0
-) -> DataFrame:
-    """Keep ``startup_verdicts``: each new session as ready, terminal or timed out."""
-    return _run(StartupVerdicts, Records(spark, input_dir), output_dir, follow_s)
-
-
-def live_sessions_stream(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, follow_s: int = 0
-) -> DataFrame:
-    """Keep ``live_sessions`` up to date from the streams of polls and deletes."""
-    return _run(LiveSessions, Records(spark, input_dir), output_dir, follow_s)
-
-
-def log_follow_stream(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, follow_s: int = 0
-) -> DataFrame:
-    """Keep ``followed_log``: every fetched line once, mended where it was caught half written."""
-    return _run(FollowedLog, Records(spark, input_dir), output_dir, follow_s)
-
-
-def statement_deadline_stream(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, follow_s: int = 0
-) -> DataFrame:
-    """Keep ``statement_deadlines``, which flags statements without a verdict after 15 minutes."""
-    return _run(StatementDeadlines, Records(spark, input_dir), output_dir, follow_s)
-
-
-def poll_error_windows_stream(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, follow_s: int = 0
-) -> DataFrame:
-    """Keep ``poll_error_windows``, the error rate of statement polls in sliding windows, and ``late_polls``."""
-    return _run(PollErrorWindows, Records(spark, input_dir), output_dir, follow_s)
-
-
-def log_alerts_stream(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, follow_s: int = 0
-) -> DataFrame:
-    """Keep ``log_alerts``: an alert per error, with the errors of the next ten minutes folded into it."""
-    return _run(LogAlerts, Records(spark, input_dir), output_dir, follow_s)
-
-
-def run_bursts_stream(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, follow_s: int = 0
-) -> DataFrame:
-    """Keep ``run_bursts``, each workspace's bursts of client commands, to spot retry storms."""
-    return _run(RunBursts, Records(spark, input_dir), output_dir, follow_s)

@@ -1,143 +0,0 @@
-"""Jobs that put staged rows through tables, views and SQL scripts."""
-
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from jobtrail.operators import tables
-from jobtrail.operators.sessions import count_in_states
-from jobtrail.sources import catalog, schemas
-from jobtrail.sources.files import names_in
-from jobtrail.sources.outputs import Outputs
-from jobtrail.sources.records import Records
-from jobtrail.sources.scratch import materialize
-from jobtrail.stores.loads import LoadTable
-
-# The session states that end a wait, numbered.
-DECISIVE_STATES = [(1, "idle"), (2, "dead"), (3, "error"), (4, "killed"), (5, "shutting_down")]
-
-# A rehearsal of a load script. Its second CREATE must fail, which proves that the DROP after it is not run.
-REHEARSAL_SCRIPT = (
-    "DROP TABLE IF EXISTS IDENTIFIER(:table)",
-    "CREATE TABLE IDENTIFIER(:table) (id BIGINT, txt STRING) USING PARQUET",
-    "INSERT INTO IDENTIFIER(:table) SELECT id, txt FROM IDENTIFIER(:source)",
-    "INSERT INTO IDENTIFIER(:table) SELECT id, txt FROM IDENTIFIER(:source) WHERE txt IS NOT NULL",
-    "SELECT * FROM IDENTIFIER(:table)",
-    "CREATE TABLE IDENTIFIER(:table) (id BIGINT, txt STRING) USING PARQUET",
-    "DROP TABLE IDENTIFIER(:table)",
-)
-
-
-def parquet_table_job(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, table: str = "round_trip"
-) -> DataFrame:
-    """Replace a managed Parquet table, load the staged rows, read them back and drop the table.
-
-    The table's ids have 32 bits. Rows whose id does not fit are written to ``rejected_rows``.
-    """
-    staged = Records(spark, input_dir).staged_rows
-    outputs = Outputs(spark, output_dir)
-    id_fits = tables.fits(F.col("id"), "int")
-    outputs.write("rejected_rows", staged.where(~id_fits))
-    with catalog.temporary_table(spark, table, "id int, txt string") as name:
-        catalog.insert_into(spark, name, staged.where(id_fits).select("id", "txt"))
-        return outputs.write("rows_read_back", catalog.scan(spark, name))
-
-
-def temp_view_count_job(spark: SparkSession, input_dir: str, *, view: str = "staged_values") -> DataFrame:
-    """Count the staged rows through a temporary view, then drop it twice to show that it is gone."""
-    values = Records(spark, input_dir).staged_rows.select("id", F.col("txt").alias("value"))
-    with catalog.temporary_view(values, view):
-        counted = spark.sql("SELECT count(*) AS c FROM IDENTIFIER(:view)", {"view": view})
-        dropped, dropped_again = catalog.drop_view(spark, view), catalog.drop_view(spark, view)
-    return counted.withColumns({"dropped": F.lit(dropped), "dropped_again": F.lit(dropped_again)})
-
-
-def table_insert(spark: SparkSession, input_dir: str, output_dir: str | None = None, *, appends: int = 2) -> DataFrame:
-    """Append the staged loads to the lasting table ``loaded_rows`` and give its control totals per load.
-
-    The loads go in over several appends, so that a stop costs one at most. A closing sweep offers all of
-    them again and stores whatever is still missing.
-    """
-    staged = Records(spark, input_dir).staged_rows
-    loaded = LoadTable(spark, Outputs(spark, output_dir).path("loaded_rows"), schemas.TABLES["staged_rows"])
-    for delivery in [*tables.instalments(staged, "load_id", appends), staged]:
-        loaded.append(delivery)
-    return tables.load_summary(loaded.read())
-
-
-def sql_steps(
-    spark: SparkSession, input_dir: str, *, table: str = "rehearsal", statements: Sequence[str] = REHEARSAL_SCRIPT
-) -> DataFrame:
-    """Rehearse a SQL script on the staged rows: each step's status and the table's size after it.
-
-    Statements name the table as ``IDENTIFIER(:table)`` and the staged rows as ``IDENTIFIER(:source)``. The
-    first error stops the script, and the table is dropped when the job ends.
-    """
-    name = catalog.qualified(spark, table)
-    report = []
-    with catalog.temporary_view(Records(spark, input_dir).staged_rows, "rehearsal_source") as source:
-        try:
-            for step in catalog.run_steps(spark, statements, {"table": name, "source": source}):
-                is_countable = step.status != "skipped" and spark.catalog.tableExists(name)
-                size = catalog.scan(spark, name).count() if is_countable else None
-                report.append((step.number, step.status, size, step.error))
-        finally:
-            catalog.drop_table(spark, name, if_exists=True)
-    return catalog.from_rows(spark, report, "step_no int, status string, table_rows bigint, error_text string")
-
-
-def table_from_rows(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Build the table of states that end a wait from literal rows, and count the sessions in each."""
-    wanted = catalog.from_rows(spark, DECISIVE_STATES, ["id", "value"])
-    return count_in_states(wanted, Records(spark, input_dir).sessions)
-
-
-def table_preview(spark: SparkSession, input_dir: str, *, n_rows: int = 20, width: int = 20) -> DataFrame:
-    """Show the first staged rows as short text cells, the same ones every time."""
-    staged = Records(spark, input_dir).staged_rows
-    return tables.preview(staged, staged.columns, n_rows, width)
-
-
-def count_rows(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Count the staged rows."""
-    return tables.count_rows(Records(spark, input_dir).staged_rows)
-
-
-def temp_view_register(spark: SparkSession, input_dir: str, *, view: str = "staged_loads") -> DataFrame:
-    """Name the staged rows as a view and take their control totals per load through that name."""
-    with catalog.temporary_view(Records(spark, input_dir).staged_rows, view):
-        return tables.load_summary(catalog.scan(spark, view))
-
-
-def temp_view_drop(spark: SparkSession, input_dir: str, *, view: str = "view_to_drop") -> DataFrame:
-    """Drop a view of the staged rows and show that only the name goes, while the rows stay."""
-    staged = Records(spark, input_dir).staged_rows
-    catalog.register_view(staged, view)
-    observed = {"dropped": catalog.drop_view(spark, view), "exists_after": spark.catalog.tableExists(view)}
-    return tables.count_rows(staged, "source_rows").withColumns({name: F.lit(seen) for name, seen in observed.items()})
-
-
-def table_create_parquet(spark: SparkSession, input_dir: str, *, table: str = "staged_copy") -> DataFrame:
-    """Create and fill a managed table for the staged rows: each column's type and its number of values."""
-    with catalog.temporary_table(spark, table, schemas.TABLES["staged_rows"]) as name:
-        catalog.insert_into(spark, name, Records(spark, input_dir).staged_rows)
-        return materialize(tables.column_profile(catalog.scan(spark, name)))
-
-
-def table_scan(spark: SparkSession, input_dir: str, *, table: str = "staged_files") -> DataFrame:
-    """Declare an external table over the staged rows' files and read all of it by its name."""
-    path = Records(spark, input_dir).path("staged_rows")
-    with catalog.temporary_table(spark, table, schemas.TABLES["staged_rows"], path) as name:
-        return catalog.scan(spark, name)
-
-
-def table_drop(spark: SparkSession, input_dir: str, *, table: str = "table_to_drop") -> DataFrame:
-    """Fill a managed table with the staged rows and drop it: how many rows went, and whether anything is left."""
-    with catalog.temporary_table(spark, table, schemas.TABLES["staged_rows"]) as name:
-        catalog.insert_into(spark, name, Records(spark, input_dir).staged_rows)
-        rows_dropped, folder = catalog.scan(spark, name).count(), catalog.location(spark, name)
-        catalog.drop_table(spark, name)
-        observed = (rows_dropped, spark.catalog.tableExists(name), bool(names_in(spark, folder)))
-    return catalog.from_rows(spark, [observed], "rows_dropped bigint, exists_after boolean, files_left boolean")

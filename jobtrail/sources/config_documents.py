@@ -40,6 +40,8 @@ SECTIONS = {
     "runner": {"reuse_session": "reuse_session", "session_file": None},
 }
 
+_TEXT_MAP = "map<string, string>"
+
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every ``config.yaml`` or ``config.yml`` under a folder. The folder that holds one is its workspace."""
@@ -59,37 +61,41 @@ def parse_documents(documents: DataFrame, gateway_section: str = "gateway") -> D
     ``gateway_section`` is the name under which the documents keep their connection. Neither the text nor
     the password is part of the result.
     """
-    tree = F.col("tree")
     schema = StructType.fromDDL(schemas.TABLES["job_configs"])
-
-    def text_at(path: str) -> Column:
-        return F.get_json_object(tree, f"$.{path}")
-
-    given = {
-        column: text_at(f"{section}.{key}")
-        for section, keys in SECTIONS.items()
-        for key, column in keys.items()
-        if column
-    }
+    given = {column: _section(path)[key] for path, keys in SECTIONS.items() for key, column in keys.items() if column}
     typed = {column: text.try_cast(schema[column].dataType) for column, text in given.items()}
     is_mistyped = F.greatest(*[given[column].isNotNull() & typed[column].isNull() for column in given])
-    extra_conf = F.map_entries(F.from_json(text_at("spark.extra_conf"), "map<string, string>"))
-    other_keys = [_unknown_keys(text_at(section), f"{section}.", list(keys)) for section, keys in SECTIONS.items()]
+    extra_conf = F.map_entries(F.from_json(_section("spark")["extra_conf"], _TEXT_MAP))
+    other_keys = [_unknown_keys(_section(path), f"{path}.", list(keys)) for path, keys in SECTIONS.items()]
     derived = {
-        "has_password": text_at("gateway.auth.password") != "",
+        "has_password": _section("gateway.auth")["password"] != "",
         "extra_conf": extra_conf.cast(schema["extra_conf"].dataType),
-        "other_keys": F.concat(_unknown_keys(tree, "", list(SECTIONS)), *other_keys),
-        "problem": F.when(tree.isNull(), "malformed").when(is_mistyped, "bad_value"),
+        "other_keys": F.concat(_unknown_keys(_section(""), "", list(SECTIONS)), *other_keys),
+        "problem": F.when(_section("").isNull(), "malformed").when(is_mistyped, "bad_value"),
     }
-    return (
-        documents.withColumn("tree", _yaml_as_json(F.col("document"), gateway_section))
-        .withColumns({**typed, **derived})
-        .select(*schema.names, "problem")
-    )
+    return _with_sections(documents, gateway_section).withColumns({**typed, **derived}).select(*schema.names, "problem")
+
+
+def _with_sections(documents: DataFrame, gateway_section: str) -> DataFrame:
+    """Add the top level and each section as a map of text. A nested value stays JSON until its own turn."""
+    top_level = F.from_json(_yaml_as_json(F.col("document"), gateway_section), _TEXT_MAP)
+    parsed = documents.withColumn(_section_name(""), top_level)
+    for path in SECTIONS:
+        parent, _, name = path.rpartition(".")
+        parsed = parsed.withColumn(_section_name(path), F.from_json(_section(parent)[name], _TEXT_MAP))
+    return parsed
+
+
+def _section_name(path: str) -> str:
+    return "_section_" + path.replace(".", "_")
+
+
+def _section(path: str) -> Column:
+    return F.col(_section_name(path))
 
 
 def _unknown_keys(section: Column, prefix: str, known: list[str]) -> Column:
-    unknown = F.array_except(F.coalesce(F.json_object_keys(section), F.array()), F.lit(known))
+    unknown = F.array_except(F.coalesce(F.map_keys(section), F.array()), F.lit(known))
     return F.transform(unknown, lambda key: F.concat(F.lit(prefix), key))
 
 

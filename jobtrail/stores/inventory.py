@@ -3,17 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobtrail.operators.ingest import listed_sessions, unreadable_pages
+from jobtrail.operators.ingest import listed_sessions
 from jobtrail.operators.sessions import inventory_changes
 from jobtrail.sources import schemas
 from jobtrail.sources.outputs import Outputs
+from jobtrail.stores.quarantine import PageQuarantine
 
 
 class SessionInventory:
     """The latest record of every session. ``merge_action`` is the last thing that a merge did to a row."""
 
     def __init__(self, outputs: Outputs):
-        self.quarantine = outputs.table("unreadable_session_pages")
+        self.quarantine = PageQuarantine(outputs, "session_inventory_quarantine", "session_pages")
         columns = f"{schemas.TABLES['sessions']}, merge_action string"
         self._sessions = outputs.keyed_table("session_inventory", columns, ["session_id"])
 
@@ -24,7 +25,7 @@ class SessionInventory:
 
     def merge(self, session_pages: DataFrame) -> None:
         """Insert new sessions and update those seen later, in one write of only the changed rows."""
-        self.quarantine.replace(unreadable_pages(session_pages, schemas.SESSION_PAGE_FIELDS))
+        self.quarantine.take_from(session_pages)
         self._sessions.upsert(inventory_changes(self.read(), listed_sessions(session_pages)))
 
     def read(self) -> DataFrame:

@@ -3,17 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobtrail.operators.ingest import unreadable_pages
 from jobtrail.operators.log_archive import lines_to_add
 from jobtrail.sources import schemas
 from jobtrail.sources.outputs import Outputs
+from jobtrail.stores.quarantine import PageQuarantine
 
 
 class LogArchive:
     """Every log line once, with its ``origin``: archive or page. A stored line is never changed."""
 
     def __init__(self, outputs: Outputs):
-        self.quarantine = outputs.table("unreadable_log_pages")
+        self.quarantine = PageQuarantine(outputs, "log_archive_quarantine", "log_pages")
         self._lines = outputs.table("log_archive", f"{schemas.TABLES['session_logs']}, origin string")
 
     def start_from(self, logs: DataFrame) -> None:
@@ -23,7 +23,7 @@ class LogArchive:
 
     def merge(self, log_pages: DataFrame) -> None:
         """Append the fetched lines that the archive lacks."""
-        self.quarantine.replace(unreadable_pages(log_pages, schemas.LOG_PAGE_FIELDS))
+        self.quarantine.take_from(log_pages)
         self._lines.append(lines_to_add(self.read(), log_pages).withColumn("origin", F.lit("page")))
 
     def read(self) -> DataFrame:

@@ -8,13 +8,14 @@ from jobtrail.sources import schemas
 from jobtrail.sources.files import is_file
 from jobtrail.sources.outputs import Outputs
 from jobtrail.sources.records import Records
+from jobtrail.sources.stored import StoredTable
 
 BACKLOG_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
 
 
 def feed(records: Records, name: str, outputs: Outputs, is_endless: bool = False) -> DataFrame:
-    """A table as a stream. Unless it is endless, the files now present take at least three batches.
+    """A table as a stream. A backlog is worked off in several batches, so that a stop loses only part of it.
 
     A folder is followed where it lies, and files added later are picked up. A single file is taken as
     finished; since it cannot be paced, it is cut into pieces under ``outputs`` first, once.
@@ -22,10 +23,17 @@ def feed(records: Records, name: str, outputs: Outputs, is_endless: bool = False
     path, rows = records.path(name), records.read(name)
     if is_file(records.spark, path):
         pieces = outputs.table(f"_feeds/{name}", schemas.TABLES[name])
-        if not pieces.exists():
-            pieces.replace(rows, rows_per_file=math.ceil(rows.count() / BACKLOG_BATCHES))
+        _cut_once(rows, pieces, path)
         (path,), rows = pieces.folders(), pieces.read()
     pace = MAX_FILES_PER_BATCH
     if not is_endless:
-        pace = min(pace, max(1, len(rows.inputFiles()) // BACKLOG_BATCHES))
+        pace = min(pace, max(1, round(len(rows.inputFiles()) / BACKLOG_BATCHES)))
     return records.spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", pace).parquet(path)
+
+
+def _cut_once(rows: DataFrame, pieces: StoredTable, path: str) -> None:
+    n_rows = rows.count()
+    if not pieces.exists():
+        pieces.replace(rows, rows_per_file=math.ceil(n_rows / BACKLOG_BATCHES))
+    elif pieces.read().count() != n_rows:
+        raise ValueError(f"{path} has changed since this stream began; a table that grows must be a folder of files")

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobtrail.functions.times import seconds
-from jobtrail.operators.ingest import fetched_lines, newest_lines, unreadable_pages
+from jobtrail.operators.alerts import ALERT_SPAN_S, alerts
+from jobtrail.operators.ingest import fetched_lines, newest_lines
 from jobtrail.operators.joins import lookup
-from jobtrail.operators.log_archive import LINE_KEY
-from jobtrail.operators.log_errors import ALERT_SPAN_S, alerts, error_lines
-from jobtrail.sources import schemas
+from jobtrail.operators.log_errors import error_lines
 from jobtrail.sources.outputs import Outputs
+from jobtrail.sources.schemas import LINE_KEY, TABLES
 from jobtrail.sources.scratch import materialize
+from jobtrail.stores.quarantine import PageQuarantine
 from jobtrail.streaming.live_table import LiveTable, bounds, second_of
 
 
@@ -21,9 +22,7 @@ class FollowedLog(LiveTable):
 
     def __init__(self, outputs: Outputs):
         super().__init__(outputs)
-        self.quarantine = outputs.keyed_table(
-            "unreadable_followed_pages", f"{schemas.TABLES['log_pages']}, problem string", ["page_id"]
-        )
+        self.quarantine = PageQuarantine(outputs, "followed_log_quarantine", "log_pages")
         self._lines = outputs.keyed_table(
             "followed_log",
             "session_id bigint, line_no bigint, line string, page_id bigint, fetched_at timestamp_ntz",
@@ -35,7 +34,7 @@ class FollowedLog(LiveTable):
         return log_pages
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.quarantine.upsert(unreadable_pages(batch, schemas.LOG_PAGE_FIELDS), batch_id)
+        self.quarantine.take_from(batch, batch_id)
         self._lines.upsert(newest_lines(fetched_lines(batch)), batch_id)
 
     def read(self) -> DataFrame:
@@ -54,7 +53,7 @@ class LogAlerts(LiveTable):
     def __init__(self, outputs: Outputs, span_s: int = ALERT_SPAN_S):
         super().__init__(outputs)
         self._span_s = span_s
-        self._errors = outputs.table("_state/error_lines", f"{schemas.TABLES['session_logs']}, second bigint")
+        self._errors = outputs.table("_state/error_lines", f"{TABLES['session_logs']}, second bigint")
         self._alerts = outputs.keyed_table(
             "log_alerts",
             "session_id bigint, line_no bigint, opened_at timestamp_ntz, line string, n_errors bigint, second bigint",

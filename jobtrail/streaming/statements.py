@@ -5,12 +5,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobtrail.functions.times import instant
-from jobtrail.operators import monitoring
+from jobtrail.functions.times import instant, slot_of
 from jobtrail.operators.joins import lookup, stack
-from jobtrail.operators.statements import STATEMENT_KEY, answer_latencies, decisive_polls, first_verdicts
-from jobtrail.sources import schemas
+from jobtrail.operators.monitoring import SLIDE_S, WINDOW_S, is_late, poll_error_windows, poll_sets
+from jobtrail.operators.statements import answer_latencies, decisive_polls, first_verdicts
 from jobtrail.sources.outputs import Outputs
+from jobtrail.sources.schemas import STATEMENT_KEY, TABLES
 from jobtrail.streaming.live_table import LiveTable, bounds, second_of
 
 STATEMENT_DEADLINE_S = 900
@@ -82,18 +82,18 @@ class StatementDeadlines(LiveTable):
 class PollErrorWindows(LiveTable):
     """Polls and errors in sliding windows. Polls that the collector got late go to ``late_polls`` instead.
 
-    A copy may arrive any time after its original. So the windows that a batch touches are counted afresh
-    from the remembered polls of just that stretch of time, rather than from state that holds every poll.
+    A copy may arrive any time after its original, so no watermark could end the search for copies. Instead
+    each poll is remembered as one bit, and the windows that a batch touches are counted afresh from those.
     """
 
     inputs = ("statement_polls",)
 
     def __init__(self, outputs: Outputs):
         super().__init__(outputs)
-        self.late_polls = outputs.keyed_table("late_polls", schemas.TABLES["statement_polls"], [*STATEMENT_KEY, "seq"])
-        self._polls = outputs.table(
-            "_state/timely_polls",
-            "session_id bigint, statement_id bigint, seq bigint, ts timestamp_ntz, http_status int, second bigint",
+        self.late_polls = outputs.keyed_table("late_polls", TABLES["statement_polls"], [*STATEMENT_KEY, "seq"])
+        self._sets = outputs.table(
+            "_state/poll_sets",
+            "session_id bigint, statement_id bigint, slide bigint, word bigint, mask bigint, failed bigint",
         )
         self._windows = outputs.keyed_table(
             "poll_error_windows",
@@ -102,16 +102,16 @@ class PollErrorWindows(LiveTable):
         )
 
     def changes(self, statement_polls: DataFrame) -> DataFrame:
-        return statement_polls.withColumn("second", second_of("ts"))
+        return statement_polls
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.late_polls.upsert(batch.where(monitoring.is_late()), batch_id)
-        timely = batch.where(~monitoring.is_late()).drop("received_at", "payload")
-        low, high = bounds(self._polls.append(timely, batch_id), "second")
-        earliest_start = low - monitoring.WINDOW_S + 1
-        nearby = self._polls.read().where(F.col("second").between(earliest_start, high + monitoring.WINDOW_S))
-        touched = monitoring.poll_error_windows(nearby).where(second_of("window_start").between(earliest_start, high))
-        self._windows.upsert(touched, batch_id)
+        self.late_polls.upsert(batch.where(is_late()), batch_id)
+        arrived = self._sets.append(poll_sets(batch.where(~is_late())), batch_id)
+        low, high = bounds(arrived, "slide")
+        overlap = WINDOW_S // SLIDE_S - 1
+        nearby = self._sets.read().where(F.col("slide").between(low - overlap, high + overlap))
+        is_touched = slot_of(F.col("window_start"), SLIDE_S).between(low - overlap, high)
+        self._windows.upsert(poll_error_windows(nearby).where(is_touched), batch_id)
 
     def read(self) -> DataFrame:
         return self._windows.read()

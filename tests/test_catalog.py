@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import AnalysisException, PySparkException
 
 from jobtrail.operators.tables import count_rows, preview
-from jobtrail.plans import tables as jobs
+from jobtrail.plans.tables import jobs
 from jobtrail.sources import catalog
 from tests.compare import run_sql, tuples
 

@@ -3,7 +3,7 @@
 import pytest
 
 from jobtrail.operators import configs
-from jobtrail.plans.configs import config_import
+from jobtrail.plans.configs.jobs import config_import
 from jobtrail.sources.stored import StoredTable
 
 pytest.importorskip("yaml")

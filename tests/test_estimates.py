@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from jobtrail.operators import log_archive
-from jobtrail.plans import logs, statements
+from jobtrail.plans.logs import jobs as logs
+from jobtrail.plans.statements import jobs as statements
 from jobtrail.sources.stored import StoredTable
 from tests.compare import assert_same, run_sql, tuples
 

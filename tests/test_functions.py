@@ -83,7 +83,7 @@ def test_scripts_name_tables_whatever_the_spacing_but_not_in_comments(check):
         "  # from db.a\nx = 1  # from db.b": ["db.b"],
         "from a.b.c from plain from .t xfrom db.a": [],
     }
-    check(lambda code: scripts.tables_with_action(scripts.script_words(code), "read"), cases)
+    check(lambda code: scripts.tables_with_action(scripts.table_references(code), "read"), cases)
 
 
 def test_time_arithmetic_ignores_the_hour_that_the_session_zone_skips(check):

@@ -6,8 +6,19 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from jobtrail.plans import cleanup, configs, ingest, logs, reuse, runs, sessions, sql_statement, tables
+from jobtrail.plans import sql_statement
+from jobtrail.plans.cleanup import jobs as cleanup
+from jobtrail.plans.configs import jobs as configs
+from jobtrail.plans.ingest import jobs as ingest
+from jobtrail.plans.logs import jobs as logs
+from jobtrail.plans.reuse import jobs as reuse
+from jobtrail.plans.runs import jobs as runs
+from jobtrail.plans.sessions import jobs as sessions
+from jobtrail.plans.tables import jobs as tables
+from jobtrail.sources.outputs import Outputs
 from jobtrail.sources.stored import StoredTable
+from jobtrail.stores.inventory import SessionInventory
+from jobtrail.stores.log_archive import LogArchive
 from tests.awkward import write_tables
 from tests.compare import assert_same, run_sql, tuples
 
@@ -65,10 +76,8 @@ def test_requests_are_exported_as_json_lines(spark, awkward_dir, tmp_path, outpu
     ("job", "pages"),
     [
         (ingest.sessions_from_json, "session_pages"),
-        (ingest.session_inventory_upsert, "session_pages"),
         (sessions.session_list_job, "session_pages"),
         (ingest.logs_from_json, "log_pages"),
-        (ingest.log_archive_merge, "log_pages"),
     ],
 )
 def test_unreadable_pages_are_quarantined_with_their_payload(spark, awkward_dir, tmp_path, output, job, pages):
@@ -78,6 +87,23 @@ def test_unreadable_pages_are_quarantined_with_their_payload(spark, awkward_dir,
     assert tuples(quarantine.select("problem").distinct()) == [("http_error",), ("malformed",), ("no_answer",)]
 
 
+@pytest.mark.parametrize(
+    ("job", "store", "pages"),
+    [
+        (ingest.session_inventory_upsert, SessionInventory, "session_pages"),
+        (ingest.log_archive_merge, LogArchive, "log_pages"),
+    ],
+)
+def test_a_store_keeps_the_unreadable_pages_of_all_its_merges_once(
+    spark, awkward_dir, awkward_rows, tmp_path, job, store, pages
+):
+    for name, delivery in {"first": awkward_rows[pages][:40], "second": awkward_rows[pages][20:]}.items():
+        job(spark, write_tables(tmp_path / name, **{pages: delivery}), tmp_path / "output")
+    quarantine = store(Outputs(spark, tmp_path / "output")).quarantine.read()
+    assert tuples(quarantine.select("page_id", "payload")) == unreadable(awkward_dir, pages)
+    assert tuples(quarantine.select("problem").distinct()) == [("http_error",), ("malformed",), ("no_answer",)]
+
+
 def test_unreadable_polls_are_quarantined_with_their_payload(spark, awkward_dir, tmp_path, output):
     ingest.statements_from_json(spark, awkward_dir, tmp_path)
     kind = "json_type(CASE WHEN json_valid(payload) THEN payload END)"

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from jobtrail.models import forecasts, templates
 from jobtrail.models.anomalies import anomaly_scores
 from jobtrail.models.failure_clusters import NO_EVIDENCE, NO_LOG, failure_clusters
-from jobtrail.plans import learning
+from jobtrail.plans.learning import jobs as learning
 from jobtrail.sources.records import Records
 from tests.awkward import arrow_table
 from tests.compare import run_sql, tuples

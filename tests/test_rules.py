@@ -144,7 +144,7 @@ def test_a_listing_is_printed_aligned(table):
     entry = {"id": 120, "state": "idle", "appId": "", "appInfo": {"applicationId": "app_77"}}
     listing = json.dumps({"sessions": [entry, None, {"proxyUser": "bo"}]})
     pages = table("session_pages", "page_id http_status payload", (1, 200, listing), (2, 200, "null"))
-    assert [line for _, _, line in tuples(listings.printed_listings(pages))] == [
+    assert [line for _, _, line in tuples(listings.as_numbered_lines(listings.printed_listings(pages)))] == [
         "ID    STATE  KIND  APPID   USER",
         "----  -----  ----  ------  ----",
         "120   idle         app_77      ",
@@ -190,12 +190,6 @@ def test_a_stack_trace_stays_with_its_header_up_to_a_hole(table):
     ]
 
 
-def test_a_long_storm_of_errors_opens_an_alert_every_ten_minutes(table):
-    storm = table("session_logs", "session_id line_no logged_at line", *[(1, n, at(n * 140), "e") for n in range(103)])
-    expected = [(1, n, at(n * 140), "e", min(5, 103 - n)) for n in range(0, 103, 5)]
-    assert tuples(log_errors.alerts(storm)) == expected
-
-
 def test_a_session_that_ends_as_another_starts_does_not_overlap_it(table):
     noon, midnight = datetime(2025, 3, 8, 12), datetime(2025, 3, 10)
     lives = [(1, 1, noon - timedelta(hours=1), noon), (2, 1, noon, midnight)]

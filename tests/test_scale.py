@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 from jobtrail.operators.joins import lookup, salted_lookup
 from jobtrail.operators.log_records import gather_records
 from jobtrail.operators.ordered import Ordering, scan, total, with_first, with_run_start, with_trailing
-from jobtrail.plans import logs, monitoring, startup, statements
+from jobtrail.plans.logs import jobs as logs
+from jobtrail.plans.monitoring import jobs as monitoring
+from jobtrail.plans.startup import jobs as startup
+from jobtrail.plans.statements import jobs as statements
 from tests.compare import plan_of
 
 N_ROWS = 600_000

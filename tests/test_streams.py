@@ -8,7 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from jobtrail.plans import sql_statement, streams
+from jobtrail.plans import sql_statement
+from jobtrail.plans.streams import jobs as streams
 from jobtrail.sources.outputs import Outputs
 from jobtrail.streaming.logs import FollowedLog, LogAlerts
 from jobtrail.streaming.runs import RunBursts
