@@ -9,60 +9,87 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobtrail.plans import Job, all_jobs
 from jobtrail.session import build_session
-from jobtrail.sources.outputs import Outputs
+from jobtrail.sources.outputs import Outputs, export
 
-
-def _options(job: Job) -> list[inspect.Parameter]:
-    return [option for option in inspect.signature(job).parameters.values() if option.kind is option.KEYWORD_ONLY]
+EXPORT_FORMATS = ("parquet", "orc", "json", "csv")
 
 
-def _setting(text: str) -> tuple[str, str]:
-    key, found, value = text.partition("=")
-    if not (key and found):
-        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, got {text!r}")
-    return key, value
+def run(spark: SparkSession, job: Job, input_dir: str, output_dir: str | None = None, **options) -> DataFrame:
+    """Run a job. If it stores nothing itself, its result goes to a table of its name under ``output_dir``."""
+    if "output_dir" in inspect.signature(job).parameters:
+        return job(spark, input_dir, output_dir, **options)
+    result = job(spark, input_dir, **options)
+    return Outputs(spark, output_dir).write(job.__name__, result) if output_dir else result
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """One subcommand per job, with an option for each of its keyword parameters."""
+    """One subcommand per job, with an option for each of its keyword parameters, and one for housekeeping."""
     parser = argparse.ArgumentParser(prog="jobtrail", description="Spark jobs over the records of gateway clients.")
-    commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in sorted(all_jobs().items()):
-        description = inspect.getdoc(job).replace("``", "'")
+    commands = parser.add_subparsers(title="commands", metavar="COMMAND", dest="command_name", required=True)
+
+    def add_command(name: str, documented: object) -> argparse.ArgumentParser:
+        text = inspect.getdoc(documented).replace("``", "'")
         command = commands.add_parser(
-            name,
-            help=description.splitlines()[0],
-            description=description,
-            formatter_class=argparse.RawDescriptionHelpFormatter,
+            name, help=text.splitlines()[0], description=text, formatter_class=argparse.RawDescriptionHelpFormatter
         )
-        command.set_defaults(job=job)
-        command.add_argument("--input", required=True, metavar="FOLDER", help="folder of the recorded tables")
-        command.add_argument("--output", metavar="FOLDER", help="folder for the job's tables")
-        command.add_argument("--show", type=int, default=20, metavar="N", help="rows to print (default: 20)")
         command.add_argument(
             "--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
         )
-        for option in _options(job):
-            flag, default = "--" + option.name.replace("_", "-"), option.default
-            parsing = {"nargs": "+"} if isinstance(default, tuple) else {"type": type(default)}
-            command.add_argument(flag, default=default, help="(default: %(default)s)", **parsing)
-    return parser
+        return command
 
-
-def run(spark: SparkSession, job: Job, input_dir: str, output_dir: str | None = None, **options) -> DataFrame:
-    """Run a job. If it stores nothing itself, its result goes to a table of its name under ``output_dir``."""
-    if "output_dir" in inspect.signature(job).parameters:
-        return job(spark, input_dir, output_dir, **options)
-    result = job(spark, input_dir, **options)
-    return Outputs(spark, output_dir).write(job.__name__, result) if output_dir else result
+    for name, job in sorted(all_jobs().items()):
+        _add_job_arguments(add_command(name, job), job)
+    housekeeping = add_command("list-obsolete", _list_obsolete)
+    housekeeping.add_argument("--output", required=True, metavar="FOLDER", help="folder that jobs have written to")
+    housekeeping.set_defaults(action=_list_obsolete)
+    return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     given = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("jobtrail").setLevel(logging.INFO)
-    spark = build_session(f"jobtrail {given.job.__name__}", dict(given.conf))
+    given.action(build_session(f"jobtrail {given.command_name}", dict(given.conf)), given)
+
+
+def _add_job_arguments(command: argparse.ArgumentParser, job: Job) -> None:
+    command.set_defaults(action=_run_job, job=job)
+    command.add_argument("--input", required=True, metavar="FOLDER", help="folder of the recorded tables")
+    command.add_argument("--output", metavar="FOLDER", help="folder for the job's tables")
+    command.add_argument("--export", metavar="FOLDER", help="a new folder for the result as plain files")
+    command.add_argument("--format", choices=EXPORT_FORMATS, default="parquet", help="of the export (default: parquet)")
+    command.add_argument("--show", type=int, default=20, metavar="N", help="rows to print (default: 20)")
+    for option in _options(job):
+        flag, default = "--" + option.name.replace("_", "-"), option.default
+        parsing = {"nargs": "+"} if isinstance(default, tuple) else {"type": type(default)}
+        command.add_argument(flag, default=default, help="(default: %(default)s)", **parsing)
+
+
+def _options(job: Job) -> list[inspect.Parameter]:
+    return [option for option in inspect.signature(job).parameters.values() if option.kind is option.KEYWORD_ONLY]
+
+
+def _setting(text: str) -> tuple[str, str]:
+    key, found, value = text.partition("=")
+    if not (key and found):
+        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, got {text!r}")
+    return key, value
+
+
+def _run_job(spark: SparkSession, given: argparse.Namespace) -> None:
     options = {option.name: getattr(given, option.name) for option in _options(given.job)}
     result = run(spark, given.job, given.input, given.output, **options)
+    if given.export:
+        export(result, given.export, given.format)
     if given.show > 0:
         result.show(given.show, truncate=60)
+
+
+def _list_obsolete(spark: SparkSession, given: argparse.Namespace) -> None:
+    """Print the subfolders of an output folder that no table needs any more.
+
+    They hold replaced or unfinished writes. Nothing is deleted, since only you know when the last reader of
+    an old version is done.
+    """
+    for folder in Outputs(spark, given.output).obsolete_folders():
+        print(folder)

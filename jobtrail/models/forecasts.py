@@ -21,6 +21,8 @@ SCORED_DAYS = 7
 
 _HASHED_FEATURES = 1 << 13
 _LEAST_RISK = 1e-6
+# Each iteration is a pass over the examples, and the held-out loss settles well before this many.
+_MAX_ITERATIONS = 25
 # A script's own mean is pulled towards the overall mean as if by this many average statements.
 _SCRIPT_PRIOR_WEIGHT = 1.0
 
@@ -66,7 +68,9 @@ def fit_startup_risk(training: DataFrame, features: list[str]) -> Scorer:
         return lambda rows: rows.withColumn("risk", F.lit((n_failed + 1) / (n_sessions + 2)))
     cells = training.groupBy(*features, F.col("failed").cast("double").alias("label")).count()
     hasher = FeatureHasher(inputCols=features, outputCol="features", numFeatures=_HASHED_FEATURES)
-    regression = LogisticRegression(weightCol="count", regParam=1 / n_sessions, standardization=False, tol=1e-4)
+    regression = LogisticRegression(
+        weightCol="count", regParam=1 / n_sessions, standardization=False, maxIter=_MAX_ITERATIONS
+    )
     model = Pipeline(stages=[hasher, regression]).fit(cells)
     risk = F.least(F.greatest(vector_to_array(F.col("probability"))[1], F.lit(_LEAST_RISK)), F.lit(1 - _LEAST_RISK))
     return lambda rows: model.transform(rows).select(*rows.columns, risk.alias("risk"))

@@ -82,7 +82,8 @@ def _with_templates(outlined: DataFrame, min_variants: int) -> DataFrame:
 
 def tag_lines(logs: DataFrame, min_variants: int = MIN_VARIANTS) -> DataFrame:
     """Every distinct log line with its ``template`` and a ``template_id`` that depends on nothing else."""
-    tagged = _with_templates(logs.select("session_id", "line_no", _outline()).distinct(), min_variants)
+    outlined = number_sets.without_copies(logs.select("session_id", "line_no", _outline()), ["session_id"], "line_no")
+    tagged = _with_templates(outlined.drop("word"), min_variants)
     return tagged.select("session_id", "line_no", F.xxhash64("template").alias("template_id"), "template")
 
 

@@ -91,7 +91,7 @@ def _candidates(instants: DataFrame, span_s: int) -> DataFrame:
     error_at = nearest(F.when(is_error, at))
     timeline = scan(
         marks,
-        Ordering.by_time(["session_id"], "marked_at", "is_error"),
+        Ordering.by_instant(["session_id"], "marked_at", "is_error"),
         before={"previous": error_at},
         after={"next": error_at},
     )

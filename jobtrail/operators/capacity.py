@@ -9,6 +9,7 @@ from jobtrail.functions.text import or_empty
 from jobtrail.functions.times import MICROS_PER_HOUR, micros_between
 from jobtrail.operators.configs import with_config
 from jobtrail.operators.joins import lookup
+from jobtrail.operators.number_sets import without_copies
 from jobtrail.operators.ordered import Ordering, highest, nearest, scan, total
 from jobtrail.operators.sessions import account
 from jobtrail.operators.statements import with_last_poll
@@ -28,9 +29,8 @@ def state_history(session_polls: DataFrame) -> DataFrame:
     in_order = Ordering.by_number(["session_id"], "seq")
     reading = F.when(F.col("http_status") == states.HTTP_NOT_FOUND, "gone").otherwise(F.lower("state"))
     readings = session_polls.select("session_id", "seq", "ts", reading.alias("state")).where(F.col("state") != "")
-    compared = scan(
-        readings.distinct(), in_order, before={"previous": nearest(F.col("state"))}, after={"n_left": total(F.lit(1))}
-    )
+    distinct = without_copies(readings, ["session_id"], "seq").drop("word")
+    compared = scan(distinct, in_order, before={"previous": nearest(F.col("state"))}, after={"n_left": total(F.lit(1))})
     starts = materialize(compared.where(~F.col("state").eqNullSafe(F.col("previous"))).drop("previous"))
     periods = scan(
         starts,
@@ -74,7 +74,7 @@ def queue_peak_load(sessions: DataFrame, configs: DataFrame) -> DataFrame:
     )
     swept = scan(
         changes,
-        Ordering.by_time(["queue", "utc_day"], "at"),
+        Ordering.by_instant(["queue", "utc_day"], "at"),
         before={"sessions_before": total(F.col("sessions")), "cores_before": total(F.col("cores"))},
     )
     n_open = F.col("sessions_before") + F.col("sessions")
@@ -122,13 +122,14 @@ def idle_time(sessions: DataFrame, statements: DataFrame, statement_polls: DataF
     created_at, seen_at, start, end = map(F.col, ("created_at", "seen_at", "start", "end"))
     lives = _with_known_life(sessions).select("session_id", created_at, seen_at)
     polled = with_last_poll(statements, statement_polls).where(F.col("ended_at").isNotNull())
-    spans = lookup(polled, lives, "session_id", "inner").select(
-        "session_id",
-        created_at,
-        F.greatest("submitted_at", created_at).alias("start"),
-        F.least("ended_at", seen_at).alias("end"),
+    spans = (
+        lookup(polled, lives, "session_id", "inner")
+        .withColumns({"start": F.greatest("submitted_at", created_at), "end": F.least("ended_at", seen_at)})
+        .where(start < end)
+        .groupBy("session_id", created_at, start)
+        .agg(F.max(end).alias("end"))
     )
-    swept = scan(spans.where(start < end), Ordering.by_time(["session_id"], "start"), before={"reached": highest(end)})
+    swept = scan(spans, Ordering.by_instant(["session_id"], "start"), before={"reached": highest(end)})
     covered_until = F.coalesce("reached", created_at)
     activity = swept.groupBy("session_id").agg(
         F.sum(F.greatest(micros_between(F.greatest(start, covered_until), end), F.lit(0))).alias("busy_us"),

@@ -139,7 +139,7 @@ def orphaned_sessions(runs: DataFrame, configs: DataFrame, session_polls: DataFr
         .where(F.col("n_ended") == 0)
     )
     removals = deletes.groupBy("session_id").agg(F.count_if(states.is_gone(status)).alias("n_removals"))
-    openers = with_config(runs.select("run_id", "workspace", "config_id"), configs, reuse_session=F.col("reuse_session"))
+    openers = with_config(runs, configs, reuse_session=F.col("reuse_session"))
     reason = (
         F.when(F.col("n_removals") > 0, None)
         .when(setting("reuse_session"), F.when(F.col("n_ready") == 0, "never_saved"))

@@ -83,7 +83,7 @@ def config_drift(configs: DataFrame) -> DataFrame:
     tracked = _as_text_map(TRACKED_SETTINGS, settings.extra_conf(), conf_prefix="extra_conf.")
     paired = scan(
         configs.select("config_id", "workspace", "saved_at", tracked.alias("settings")),
-        Ordering.by_time(["workspace"], "saved_at", "config_id"),
+        Ordering.by_time(configs, ["workspace"], "saved_at", "config_id"),
         before={"previous": nearest(F.struct("config_id", "settings"))},
     )
     changes = _differences(old_value=F.col("previous.settings"), new_value=F.col("settings"))

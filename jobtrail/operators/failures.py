@@ -50,7 +50,7 @@ def failure_streaks(runs: DataFrame, statements: DataFrame, statement_polls: Dat
     submission = F.struct("submitted_at", "run_id")
     followed = scan(
         settled,
-        Ordering.by_time(series, "submitted_at", "run_id"),
+        Ordering.by_time(settled, series, "submitted_at", "run_id"),
         after={"recovery": nearest(F.when(~F.col("is_bad"), submission))},
     )
     streaks = (

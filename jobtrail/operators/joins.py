@@ -6,11 +6,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The most rows of a few integer columns that are broadcast by hand: some tens of megabytes in memory.
+BROADCAST_ROWS = 500_000
 SALTS = 1024
 TILE_SIDE = 500
 PAIRS_PER_TASK = 2_000_000
 
 
+def fits_broadcast(numbers: DataFrame) -> bool:
+    """Count a table of a few integer columns and say whether every executor can hold it."""
+    return numbers.count() <= BROADCAST_ROWS
+
+
 def lookup(rows: DataFrame, table: DataFrame, key: str | Sequence[str], how: str = "left") -> DataFrame:
     """``rows.join(table, key, how)`` for a key that may be hot in ``rows``. ``how`` is no right or full join.
 

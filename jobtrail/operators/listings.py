@@ -75,7 +75,8 @@ def listing_changes(session_pages: DataFrame) -> DataFrame:
         .distinct()
     )
     page = F.struct("page_id", "fetched_at")
-    linked = scan(listings, Ordering.by_time(["gateway"], "fetched_at", "page_id"), after={"next": nearest(page)})
+    in_order = Ordering.by_time(listings, ["gateway"], "fetched_at", "page_id")
+    linked = scan(listings, in_order, after={"next": nearest(page)})
     sides = (
         linked.select("gateway", "sessions", F.posexplode(F.array(page, "next")).alias("pages_ago", "page"))
         .dropna(subset="page")

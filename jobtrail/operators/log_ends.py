@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from jobtrail.functions import states
 from jobtrail.operators import number_sets
-from jobtrail.operators.joins import salted_lookup
+from jobtrail.operators.joins import fits_broadcast, salted_lookup
 from jobtrail.operators.ordered import NUMBER_BLOCK_SIZE, number_block
 from jobtrail.sources.scratch import materialize
 
@@ -80,10 +80,12 @@ def session_reports(
 ) -> DataFrame:
     """Add the record and the head of the log to each ``run_id`` and ``session_id``. Either may be missing.
 
-    A report is built once per session, however many requests ask for it.
+    A report is built once per session, however many requests ask for it. If few sessions are asked for, the
+    logs of the others are dropped before the shuffle.
     """
     wanted = requests.select("session_id").dropna().distinct()
-    heads = log_heads(logs, n_lines).join(wanted, "session_id", "left_semi")
+    if fits_broadcast(wanted):
+        logs = logs.join(F.broadcast(wanted), "session_id", "left_semi")
     records = sessions.withColumn("found", F.lit(True))
-    reports = wanted.join(records, "session_id", "left").join(heads, "session_id", "left")
+    reports = wanted.join(records, "session_id", "left").join(log_heads(logs, n_lines), "session_id", "left")
     return salted_lookup(requests, reports, "session_id", spread_by="run_id").fillna(_IF_MISSING)

@@ -24,7 +24,7 @@ def error_context(logs: DataFrame, distance: int = 3) -> DataFrame:
     around = F.explode(F.sequence(line_no - distance, line_no + distance)).alias("line_no")
     wanted = number_sets.pack(error_lines(logs).select("session_id", around), ["session_id"], "line_no")
     lines = logs.select("session_id", "line_no", "line")
-    context = materialize(number_sets.members(lines, materialize(wanted), ["session_id"], "line_no").distinct())
+    context = materialize(number_sets.members(lines, wanted, ["session_id"], "line_no"))
     flagged = context.withColumn("is_error", has_level(F.col("line"), "ERROR"))
     return with_run_start(flagged, ["session_id"], "line_no", "block_start")
 
@@ -77,17 +77,18 @@ def statement_log_attribution(statements: DataFrame, logs: DataFrame) -> DataFra
 
     Of statements submitted at the same instant, the one with the highest id gets the lines.
     """
-    line, at, is_line = F.col("line"), F.col("at"), F.col("is_line")
+    line, at, is_line = F.col("line"), F.col("at"), F.col("line_no").isNotNull()
     lines = logs.select(
         *LINE_KEY,
         F.col("logged_at").alias("at"),
         has_level(line, "WARN").alias("is_warn"),
         has_level(line, "ERROR").alias("is_error"),
     )
-    submissions = statements.select("session_id", F.col("submitted_at").alias("at"))
+    events = stack(statements.select("session_id", F.col("submitted_at").alias("at")), lines)
     timeline = scan(
-        stack(submissions, lines).distinct().withColumn("is_line", F.col("line_no").isNotNull()),
-        Ordering.by_time(["session_id"], "at", "is_line"),
+        events.distinct(),
+        # A submission has no line number, so it sorts before the lines of its own instant.
+        Ordering.by_time(events, ["session_id"], "at", "line_no"),
         before={"submitted_at": highest(F.when(~is_line, at))},
     )
     submission = ["session_id", "submitted_at"]

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from jobtrail.functions import states
 from jobtrail.functions.times import SECONDS_PER_HOUR, seconds, slot_of, slot_start
 from jobtrail.operators import number_sets
-from jobtrail.operators.joins import lookup, stack
+from jobtrail.operators.joins import stack
 from jobtrail.operators.number_sets import cardinality
 from jobtrail.operators.ordered import Ordering, nearest, scan
 from jobtrail.sources.schemas import STATEMENT_KEY
@@ -33,29 +33,27 @@ def gateway_error_rates(
 ) -> DataFrame:
     """Calls, errors and 404s per kind of call and hour, with the error rate of the 24 hours before.
 
-    Copies are told apart by their keys, so no payload is read.
+    Copies are told apart by their keys, so no payload is read, and polls are shuffled as bits only.
     """
+    status = F.col("http_status")
+    subsets = {"n_errors": states.is_call_error(status), "n_not_found": status == states.HTTP_NOT_FOUND}
 
-    def calls(kind: str, rows: DataFrame, moment: str, *identity: str) -> DataFrame:
+    def calls(kind: str, rows: DataFrame, moment: str, keys: list[str], number: str) -> DataFrame:
         hour = slot_of(F.col(moment), SECONDS_PER_HOUR).alias("hour")
-        distinct = rows.select(*identity, hour, "http_status").distinct()
-        return distinct.select(F.lit(kind).alias("call_kind"), "hour", "http_status")
+        packed = number_sets.pack(rows, [*keys, hour], number, **subsets)
+        return packed.select(F.lit(kind).alias("call_kind"), "hour", "mask", *subsets)
 
-    status = F.col("http_status")
     hourly = (
         stack(
-            calls("session_pages", session_pages, "fetched_at", "page_id"),
-            calls("log_pages", log_pages, "fetched_at", "page_id"),
-            calls("session_polls", session_polls, "ts", "session_id", "seq"),
-            calls("statement_polls", statement_polls, "ts", *STATEMENT_KEY, "seq"),
-            calls("delete_responses", deletes, "ts", "run_id", "session_id", "ts", "body"),
+            calls("session_pages", session_pages, "fetched_at", [], "page_id"),
+            calls("log_pages", log_pages, "fetched_at", [], "page_id"),
+            calls("session_polls", session_polls, "ts", ["session_id"], "seq"),
+            calls("statement_polls", statement_polls, "ts", STATEMENT_KEY, "seq"),
+            # A delete has no number of its own, so all its columns are its key.
+            calls("delete_responses", deletes.withColumn("number", F.lit(0)), "ts", deletes.columns, "number"),
         )
         .groupBy("call_kind", "hour")
-        .agg(
-            F.count("*").alias("n_calls"),
-            F.count_if(states.is_call_error(status)).alias("n_errors"),
-            F.count_if(status == states.HTTP_NOT_FOUND).alias("n_not_found"),
-        )
+        .agg(cardinality().alias("n_calls"), *[cardinality(name).alias(name) for name in subsets])
     )
     baseline = Window.partitionBy("call_kind").orderBy("hour").rangeBetween(-BASELINE_HOURS, -1)
     return hourly.select(
@@ -106,8 +104,8 @@ def integrity_audit(
     known_configs = configs.select("config_id", F.lit(True).alias("is_known"))
     has_times = (F.col("created_at") <= F.col("seen_at")).eqNullSafe(True)
     return stack(
-        _checks(lookup(runs, known_configs, "config_id"), run_without_config=_unknown()),
-        _checks(lookup(statements, known_sessions, "session_id"), statement_without_session=_unknown()),
+        _reference_check("run_without_config", runs, known_configs, "config_id"),
+        _reference_check("statement_without_session", statements, known_sessions, "session_id"),
         _checks(sessions, bad_session_times=(F.count("*"), F.count_if(~has_times))),
         _session_poll_checks(session_polls),
         _statement_poll_checks(statements, statement_polls),
@@ -124,8 +122,11 @@ def _checks(rows: DataFrame, **checks: tuple[Column, Column]) -> DataFrame:
     return rows.agg(F.array(*results).alias("results")).select(F.inline("results")).fillna(0)
 
 
-def _unknown() -> tuple[Column, Column]:
-    return F.count("*"), F.count_if(F.col("is_known").isNull())
+def _reference_check(name: str, rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
+    """How many rows have a ``key`` that is not known. They are counted per key first, so none is hot in the join."""
+    references = rows.groupBy(key).count().join(known, key, "left")
+    n_dangling = F.sum(F.when(F.col("is_known").isNull(), F.col("count")))
+    return _checks(references, **{name: (F.sum("count"), n_dangling)})
 
 
 def _repeats() -> tuple[Column, Column]:
@@ -163,4 +164,5 @@ def _log_checks(logs: DataFrame, known_sessions: DataFrame) -> DataFrame:
         .agg(F.sum("n_rows").alias("n_rows"), cardinality().alias("n_distinct"))
     )
     matched = logged.join(known_sessions, "session_id", "left")
-    return _checks(matched, repeated_session_logs=_repeats(), log_without_session=_unknown())
+    unknown = F.count("*"), F.count_if(F.col("is_known").isNull())
+    return _checks(matched, repeated_session_logs=_repeats(), log_without_session=unknown)

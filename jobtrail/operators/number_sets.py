@@ -1,6 +1,8 @@
-"""Sets of line or poll numbers held as 64-bit masks.
+"""Numbered rows, such as log lines and polls, handled 64 numbers at a time.
 
-Setting a bit is idempotent, so repeated rows vanish, and dense numbers shrink 64 to 1 before the shuffle.
+A *word* is a run of 64 successive numbers, and a *mask* has one bit for each of them. Setting a bit is
+idempotent, so repeated rows vanish, and dense numbers shrink 64 to 1 before the shuffle. However large a key
+is, a word of it is small, so grouping or joining by key and word is never skewed.
 """
 
 from collections.abc import Sequence
@@ -8,6 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobtrail.operators.joins import fits_broadcast
+from jobtrail.sources.scratch import materialize
+
 WORD_SIZE = 64
 
 _WORD_BITS = 6
@@ -30,11 +35,34 @@ def pack(rows: DataFrame, keys: Sequence[Column | str], number: str, **subsets:
     )
 
 
+def without_copies(rows: DataFrame, keys: Sequence[str], number: str) -> DataFrame:
+    """The distinct rows with their ``word``, given that rows with equal keys and ``number`` are copies.
+
+    Like ``distinct()`` this drops copies before its one shuffle. Unlike it, it keeps neighbouring rows together
+    and in order, so later aggregates shrink early, files compress well and a join by word needs no shuffle.
+    """
+    entry = F.struct(number, *[name for name in rows.columns if name not in (*keys, number)])
+    words = rows.groupBy(*keys, word_of(number).alias("word")).agg(F.collect_set(entry).alias("entries"))
+    return words.select(*keys, "word", F.inline(F.sort_array("entries"))).select(*rows.columns, "word")
+
+
 def members(rows: DataFrame, packed: DataFrame, keys: Sequence[str], number: str) -> DataFrame:
-    """The rows whose ``number`` is in the packed set of their key."""
+    """The distinct rows whose ``number`` is in the packed set of their key.
+
+    Few masks are broadcast, so that only the members are shuffled. Otherwise the rows are brought to the masks.
+    """
+    sets, by_word = materialize(packed.select(*keys, "word", "mask")), [*keys, "word"]
+    if not fits_broadcast(sets):
+        return without_copies(rows, keys, number).join(sets, by_word).where(_is_member(number)).select(rows.columns)
+    found = rows.withColumn("word", word_of(number)).join(F.broadcast(sets), by_word).where(_is_member(number))
+    return without_copies(found.select(rows.columns), keys, number).drop("word")
+
+
+def non_members(rows: DataFrame, packed: DataFrame, keys: Sequence[str], number: str) -> DataFrame:
+    """Of rows without copies, those whose ``number`` is not in the packed set of their key."""
     sets = packed.select(*keys, "word", "mask")
-    is_member = F.col("mask").bitwiseAND(_bit_of(number)) != 0
-    return rows.withColumn("word", word_of(number)).join(sets, [*keys, "word"]).where(is_member).select(rows.columns)
+    matched = rows.withColumn("word", word_of(number)).join(sets, [*keys, "word"], "left")
+    return matched.where(F.col("mask").isNull() | ~_is_member(number)).select(rows.columns)
 
 
 def cardinality(mask: Column | str = "mask") -> Column:
@@ -61,6 +89,10 @@ def _set_bits(mask: Column) -> Column:
     return F.when(F.bit_count(mask) == 1, F.array(F.length(F.bin(mask)) - 1)).otherwise(searched)
 
 
+def _is_member(number: str) -> Column:
+    return F.col("mask").bitwiseAND(_bit_of(number)) != 0
+
+
 def _bit_of(number: str) -> Column:
     place = F.col(number).bitwiseAND(WORD_SIZE - 1).cast("int")
     return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)

@@ -1,8 +1,11 @@
 """Running values over ordered groups of any size.
 
-``Window.partitionBy(key)`` sorts all rows of a key in one task. Here each key's order is cut into
-blocks instead. Rows meet only the other rows of their block, and what they need to know about the rest
-of the key reaches them as one summary row per block.
+``Window.partitionBy(key)`` sorts all rows of a key in one task, which fails when one session or script
+holds a third of a table. Here each key's order is cut into blocks instead. Rows meet only the other rows of
+their block, and what they need to know about the rest of the key reaches them as one summary row per block.
+
+A running total, for example, takes three steps: sum each block; take the running total of those sums, which
+is a window over few rows; and start each block's own running total from there.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -13,7 +16,7 @@ from pyspark.sql import functions as F
 
 from jobtrail.functions.times import slot_of
 from jobtrail.operators.joins import stack
-from jobtrail.sources.scratch import shared_folder
+from jobtrail.sources.scratch import materialize, shared_folder
 
 NUMBER_BLOCK_BITS = 13
 NUMBER_BLOCK_SIZE = 1 << NUMBER_BLOCK_BITS
@@ -35,20 +38,50 @@ def opens_block(number: Column) -> Column:
 
 @dataclass(frozen=True)
 class Ordering:
-    """Rows grouped by ``keys`` and ordered by ``order``. ``block`` must never fall along that order."""
+    """Rows grouped by ``keys`` and ordered by ``order``.
+
+    ``block`` must never fall along that order. Without it, blocks are found by sorting the whole table.
+    """
 
     keys: Sequence[str]
     order: Sequence[str]
-    block: Column
+    block: Column | None = None
 
     @classmethod
     def by_number(cls, keys: Sequence[str], number: str, *tie_breakers: str) -> "Ordering":
+        """For a number that a key has only once or twice, such as a line number."""
         return cls(keys, [number, *tie_breakers], number_block(number))
 
     @classmethod
-    def by_time(cls, keys: Sequence[str], moment: str, *tie_breakers: str) -> "Ordering":
+    def by_instant(cls, keys: Sequence[str], moment: str, *tie_breakers: str) -> "Ordering":
+        """For a time that a key has only once or twice, as after grouping by it. A block is a minute."""
         return cls(keys, [moment, *tie_breakers], slot_of(F.col(moment), TIME_BLOCK_S))
 
+    @classmethod
+    def by_time(cls, rows: DataFrame, keys: Sequence[str], moment: str, *tie_breakers: str) -> "Ordering":
+        """For a time that any number of rows may share. The tie-breakers must tell those apart.
+
+        The keys and times of ``rows`` are counted at once. Minutes serve as blocks unless one holds more than
+        a task's fair share, as after a bulk import or with a clock that is stuck.
+        """
+        by_minute = cls.by_instant(keys, moment, *tie_breakers)
+        fair_share = F.sum("count") / int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        sizes = rows.groupBy(*keys, by_minute.block).count()
+        (is_crowded,) = sizes.agg(F.max("count") > F.greatest(fair_share, F.lit(NUMBER_BLOCK_SIZE))).first()
+        return cls(keys, by_minute.order) if is_crowded else by_minute
+
+    @property
+    def place(self) -> Column:
+        """One value by which the rows of a key compare in this order."""
+        return F.struct(*self.order) if len(self.order) > 1 else F.col(self.order[0])
+
+    def cut(self, rows: DataFrame) -> DataFrame:
+        """Add each row's block. Blocks found by sorting are stored, as another sort might cut elsewhere."""
+        if self.block is not None:
+            return rows.withColumn(_BLOCK, self.block)
+        in_order = rows.orderBy(*self.keys, *self.order)
+        return materialize(in_order.withColumn(_BLOCK, number_block(F.monotonically_increasing_id())))
+
 
 @dataclass(frozen=True)
 class Fold:
@@ -59,12 +92,14 @@ class Fold:
     if_none: int | None = None
 
     def of_block(self, values: Column, place: Column, looks_back: bool) -> Column:
+        """Aggregate: what a whole block gives to the rows that look back, or ahead, over it."""
         if self.aggregate:
             return self.aggregate(values)
         outermost = F.max_by if looks_back else F.min_by
         return outermost(values, F.when(values.isNotNull(), place))
 
     def so_far(self, values: Column, window: WindowSpec) -> Column:
+        """The reduction over the rows of the window before the current one."""
         reduction = self.aggregate(values) if self.aggregate else F.last(values, ignorenulls=True)
         reduced = reduction.over(window.rowsBetween(Window.unboundedPreceding, -1))
         return reduced if self.if_none is None else F.coalesce(reduced, F.lit(self.if_none))
@@ -108,12 +143,12 @@ def scan(
             for name, fold, looks_back in folds
         }
 
-    blocked = rows.withColumns({_BLOCK: ordering.block, **{name: fold.value for name, fold, _ in folds}})
-    place = F.struct(*order) if len(order) > 1 else F.col(order[0])
+    blocked = ordering.cut(rows).withColumns({name: fold.value for name, fold, _ in folds})
     summaries = blocked.groupBy(*keys, _BLOCK).agg(
-        *[fold.of_block(F.col(name), place, looks_back).alias(name) for name, fold, looks_back in folds]
+        *[fold.of_block(F.col(name), ordering.place, looks_back).alias(name) for name, fold, looks_back in folds]
     )
-    # A seed stands for all other blocks of the key and is sorted to the front of its own, either way round.
+    # Each block gets one extra row, its seed, which holds the folds over all other blocks of the key. The seed
+    # sorts first in both directions, so the windows inside the block start from its values.
     seeds = summaries.withColumns({**folded(keys, [], [_BLOCK]), _IS_ROW: F.lit(False)})
     return (
         stack(blocked.withColumn(_IS_ROW, F.lit(True)), seeds)
@@ -126,11 +161,10 @@ def scan(
 def with_first(rows: DataFrame, ordering: Ordering, name: str, value: Column) -> DataFrame:
     """Add the ``value`` of its key's first row to every row. The join is by key and block; keys are not null."""
     keys = list(ordering.keys)
-    blocked = rows.withColumn(_BLOCK, ordering.block)
-    place = F.struct(*ordering.order) if len(ordering.order) > 1 else F.col(ordering.order[0])
+    blocked = ordering.cut(rows)
     firsts = (
         blocked.groupBy(*keys, _BLOCK)
-        .agg(F.min_by(value, place).alias(name))
+        .agg(F.min_by(value, ordering.place).alias(name))
         .withColumn(name, F.first(name).over(Window.partitionBy(*keys).orderBy(_BLOCK)))
     )
     return blocked.join(firsts, [*keys, _BLOCK]).drop(_BLOCK)

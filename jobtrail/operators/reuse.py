@@ -106,16 +106,17 @@ def reuse_hit_rate(session_polls: DataFrame, statements: DataFrame) -> DataFrame
     reused = states.is_idle(state)
     gone = ~reused & ((F.col("http_status") == states.HTTP_NOT_FOUND) | states.is_terminal(state))
     attempts = attach_polls(session_polls).select("session_id", "seq", "ts", reused.alias("reused"), gone.alias("gone"))
-    submissions = statements.select("session_id", F.col("submitted_at").alias("ts"))
+    events = stack(attempts, statements.select("session_id", F.col("submitted_at").alias("ts")))
     is_attempt = F.col("seq").isNotNull()
     timeline = scan(
-        stack(attempts, submissions).distinct().withColumn("is_attempt", is_attempt),
-        Ordering.by_time(["session_id"], "ts", "is_attempt"),
+        events.distinct(),
+        # A submission has no seq, so it sorts before the attempts of its own instant.
+        Ordering.by_time(events, ["session_id"], "ts", "seq"),
         before={"last_used_at": highest(F.when(~is_attempt, F.col("ts")))},
     )
     age_hours = whole_quotient(micros_between(F.col("last_used_at"), F.col("ts")), MICROS_PER_HOUR)
     return (
-        timeline.where("is_attempt")
+        timeline.where(is_attempt)
         .groupBy(F.coalesce(age_hours, F.lit(-1)).alias("age_hours"))
         .agg(
             F.count("*").alias("n_attempts"),

@@ -9,6 +9,7 @@ from jobtrail.functions import states
 from jobtrail.functions.settings import effective_queue
 from jobtrail.functions.times import MICROS_PER_SECOND, micros_between, seconds, whole_quotient
 from jobtrail.operators.configs import with_config
+from jobtrail.operators.number_sets import without_copies
 from jobtrail.operators.ordered import Ordering, number_block, scan, total, with_first
 
 STARTUP_TIMEOUT_S = 900
@@ -30,7 +31,9 @@ def _judged(session_polls: DataFrame, ordering: Ordering, timeout_s: int) -> Dat
         .when(states.is_terminal(state), "terminal")
         .when(F.col("ts") - F.col("started_at") > seconds(timeout_s), "timeout")
     )
-    return with_first(wait_polls(session_polls), ordering, "started_at", F.col("ts")).withColumn("outcome", outcome)
+    waits = wait_polls(session_polls).select(*ordering.keys, *ordering.order, "ts", "state")
+    distinct = without_copies(waits, ["session_id"], "seq")
+    return with_first(distinct, ordering, "started_at", F.col("ts")).withColumn("outcome", outcome)
 
 
 def startup_outcomes(session_polls: DataFrame, timeout_s: int = STARTUP_TIMEOUT_S) -> DataFrame:

@@ -69,7 +69,7 @@ def slow_statements(
         .where(F.col("runtime_us") > 0)
         .select("run_id", "script_name", "submitted_at", "runtime_us")
     )
-    ordering = Ordering.by_time(["script_name"], "submitted_at", "run_id")
+    ordering = Ordering.by_time(timed, ["script_name"], "submitted_at", "run_id")
     lower_median = F.get(F.sort_array("recent"), F.shiftright(F.size("recent") - 1, 1))
     return (
         with_trailing(timed, ordering, "recent", F.col("runtime_us"), history)
@@ -103,10 +103,11 @@ def statement_contention(statements: DataFrame, statement_polls: DataFrame) -> D
         return F.struct(F.col(moment).alias("at"), F.lit(is_start).alias("is_start"), step.alias("step"))
 
     both = F.array(event("submitted_at", True, takes_time.cast("int")), event("ended_at", False, F.lit(-1)))
-    events = spans.select("*", F.inline(both)).where(F.col("is_start") | takes_time)
+    events = spans.select(*STATEMENT_KEY, "submitted_at", "ended_at", F.inline(both))
+    events = materialize(events.where(F.col("is_start") | takes_time))
     swept = scan(
         events,
-        Ordering.by_time(["session_id"], "at", "is_start", "statement_id"),
+        Ordering.by_time(events, ["session_id"], "at", "is_start", "statement_id"),
         before={"n_ahead": total(F.col("step")), "latest_end": highest(F.col("ended_at"))},
     )
     clear_at = F.when(F.col("n_ahead") > 0, F.col("latest_end")).alias("clear_at")

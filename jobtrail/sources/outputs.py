@@ -4,17 +4,24 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from jobtrail.sources.files import child
+from jobtrail.sources.files import child, names_in
 from jobtrail.sources.scratch import new_folder
 from jobtrail.sources.stored import KeyedTable, StoredTable
 
+# Subfolders of an output folder whose tables only streams need: what they remember, and their cut-up input.
+STATE_FOLDER = "_state"
+FEEDS_FOLDER = "_feeds"
+
+# CSV that other tools read back unchanged: with a header, doubled quotes and all white space.
+_CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 
 class Outputs:
     """Named stored tables under one folder. Without a folder, a new one is taken in the shared folder."""
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
-        self.folder = folder or new_folder(spark, "output")
+        self.folder = str(folder or new_folder(spark, "output"))
 
     def path(self, name: str) -> str:
         return child(self.folder, name)
@@ -25,6 +32,10 @@ class Outputs:
     def keyed_table(self, name: str, columns: str, key: Sequence[str], precedence: Sequence[Column] = ()) -> KeyedTable:
         return KeyedTable(self.spark, self.path(name), columns, key, precedence)
 
+    def state_table(self, name: str, columns: str) -> StoredTable:
+        """A table in which a stream remembers the rows that later ones may have to be matched with."""
+        return self.table(child(STATE_FOLDER, name), columns)
+
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a Parquet table and return it as stored, so that further steps do not compute it again."""
         table = self.table(name)
@@ -34,3 +45,15 @@ class Outputs:
     def write_text(self, name: str, lines: DataFrame) -> None:
         """Replace a set of text files by the one string column of ``lines``, in the order given."""
         StoredTable(self.spark, self.path(name), file_format="text").replace(lines)
+
+    def obsolete_folders(self) -> list[str]:
+        """The subfolders of replaced or unfinished writes in all tables."""
+        parents = [self.folder, self.path(STATE_FOLDER), self.path(FEEDS_FOLDER)]
+        tables = [child(parent, name) for parent in parents for name in sorted(names_in(self.spark, parent))]
+        return [folder for table in tables for folder in StoredTable(self.spark, table).obsolete_folders()]
+
+
+def export(rows: DataFrame, folder: str, file_format: str = "parquet") -> None:
+    """Write rows straight into a folder that does not exist yet, for tools that know nothing of stored tables."""
+    options = _CSV_OPTIONS if file_format == "csv" else {}
+    rows.write.save(folder, file_format, **options)

@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from jobtrail.sources import schemas
 from jobtrail.sources.files import child, exists
@@ -39,7 +40,8 @@ class Records:
         return child(self.folder, f"{name}.parquet")
 
     def read(self, name: str) -> DataFrame:
-        paths = [self.path(name)]
+        """Exactly the declared columns, also where the files lie in partition folders such as ``day=...``."""
+        paths, schema = [self.path(name)], StructType.fromDDL(schemas.TABLES[name])
         if not exists(self.spark, self.path(name)):
             paths = StoredTable(self.spark, child(self.folder, name)).folders() or paths
-        return self.spark.read.schema(schemas.TABLES[name]).parquet(*paths)
+        return self.spark.read.schema(schema).parquet(*paths).selectExpr(*schema.names)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobtrail.operators.log_archive import lines_to_add
+from jobtrail.operators.number_sets import without_copies
 from jobtrail.sources import schemas
 from jobtrail.sources.outputs import Outputs
 from jobtrail.stores.quarantine import PageQuarantine
@@ -19,7 +20,8 @@ class LogArchive:
     def start_from(self, logs: DataFrame) -> None:
         """Fill the archive, unless an earlier run has."""
         if not self._lines.exists():
-            self._lines.replace(logs.distinct().withColumn("origin", F.lit("archive")))
+            lines = without_copies(logs, ["session_id"], "line_no").drop("word")
+            self._lines.replace(lines.withColumn("origin", F.lit("archive")))
 
     def merge(self, log_pages: DataFrame) -> None:
         """Append the fetched lines that the archive lacks."""

@@ -5,8 +5,8 @@ import math
 from pyspark.sql import DataFrame
 
 from jobtrail.sources import schemas
-from jobtrail.sources.files import is_file
-from jobtrail.sources.outputs import Outputs
+from jobtrail.sources.files import child, is_file
+from jobtrail.sources.outputs import FEEDS_FOLDER, Outputs
 from jobtrail.sources.records import Records
 from jobtrail.sources.stored import StoredTable
 
@@ -22,13 +22,14 @@ def feed(records: Records, name: str, outputs: Outputs, is_endless: bool = False
     """
     path, rows = records.path(name), records.read(name)
     if is_file(records.spark, path):
-        pieces = outputs.table(f"_feeds/{name}", schemas.TABLES[name])
+        pieces = outputs.table(child(FEEDS_FOLDER, name), schemas.TABLES[name])
         _cut_once(rows, pieces, path)
         (path,), rows = pieces.folders(), pieces.read()
     pace = MAX_FILES_PER_BATCH
     if not is_endless:
         pace = min(pace, max(1, round(len(rows.inputFiles()) / BACKLOG_BATCHES)))
-    return records.spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", pace).parquet(path)
+    reader = records.spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", pace)
+    return reader.parquet(path).select(rows.columns)
 
 
 def _cut_once(rows: DataFrame, pieces: StoredTable, path: str) -> None:

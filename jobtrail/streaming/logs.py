@@ -53,7 +53,7 @@ class LogAlerts(LiveTable):
     def __init__(self, outputs: Outputs, span_s: int = ALERT_SPAN_S):
         super().__init__(outputs)
         self._span_s = span_s
-        self._errors = outputs.table("_state/error_lines", f"{TABLES['session_logs']}, second bigint")
+        self._errors = outputs.state_table("error_lines", f"{TABLES['session_logs']}, second bigint")
         self._alerts = outputs.keyed_table(
             "log_alerts",
             "session_id bigint, line_no bigint, opened_at timestamp_ntz, line string, n_errors bigint, second bigint",
@@ -64,7 +64,7 @@ class LogAlerts(LiveTable):
         return error_lines(logs).withColumn("second", second_of("logged_at"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self._errors.append(batch, batch_id)
+        arrived = self._errors.append(batch.distinct(), batch_id)
         is_recent = F.col("second") >= bounds(arrived, "second")[0] - self._span_s
         earliest = arrived.groupBy("session_id").agg(F.min("logged_at").alias("since"))
         stale = lookup(self._alerts.read().where(is_recent), earliest, "session_id", "inner").where(

@@ -50,7 +50,7 @@ class StatementDeadlines(LiveTable):
         super().__init__(outputs)
         self._deadline_s = deadline_s
         ids = "session_id bigint, statement_id bigint, run_id bigint"
-        self._events = outputs.table("_state/statement_events", f"{ids}, ts timestamp_ntz, second bigint")
+        self._events = outputs.state_table("statement_events", f"{ids}, ts timestamp_ntz, second bigint")
         self._deadlines = outputs.keyed_table(
             "statement_deadlines",
             f"{ids}, deadline timestamp_ntz, latency_us bigint",
@@ -64,7 +64,7 @@ class StatementDeadlines(LiveTable):
         return stack(submissions, answers).withColumn("second", second_of("ts"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self._events.append(batch, batch_id)
+        arrived = self._events.append(batch.distinct(), batch_id)
         low, high = bounds(arrived, "second")
         nearby = self._events.read().where(F.col("second").between(low - self._deadline_s, high + self._deadline_s))
         is_submission = F.col("run_id").isNotNull()
@@ -91,9 +91,8 @@ class PollErrorWindows(LiveTable):
     def __init__(self, outputs: Outputs):
         super().__init__(outputs)
         self.late_polls = outputs.keyed_table("late_polls", TABLES["statement_polls"], [*STATEMENT_KEY, "seq"])
-        self._sets = outputs.table(
-            "_state/poll_sets",
-            "session_id bigint, statement_id bigint, slide bigint, word bigint, mask bigint, failed bigint",
+        self._sets = outputs.state_table(
+            "poll_sets", "session_id bigint, statement_id bigint, slide bigint, word bigint, mask bigint, failed bigint"
         )
         self._windows = outputs.keyed_table(
             "poll_error_windows",

@@ -1,10 +1,15 @@
 """The command line, run inside the tests' own session."""
 
+import csv
+from pathlib import Path
+
 import pytest
+from pyspark.errors import AnalysisException
 
 from jobtrail import cli
 from jobtrail.plans import all_jobs
 from jobtrail.sources.stored import StoredTable
+from tests.compare import tuples
 
 
 @pytest.fixture(autouse=True)
@@ -29,6 +34,28 @@ def test_a_report_takes_options_and_is_stored_under_its_name(spark, sample_dir,
     assert "row_no" in capsys.readouterr().out
 
 
+def test_a_result_is_exported_as_plain_files_but_never_over_others(spark, awkward_dir, tmp_path):
+    command = ["table_preview", "--input", awkward_dir, "--export", str(tmp_path / "preview"), "--format", "csv"]
+    cli.main(command)
+    (file,) = tmp_path.glob("preview/*.csv")
+    with file.open(encoding="utf-8", newline="") as text:
+        header, *rows = csv.reader(text)
+    assert header == ["row_no", "load_id", "id", "txt"]
+    assert [(int(row_no), *cells) for row_no, *cells in rows] == tuples(all_jobs()["table_preview"](spark, awkward_dir))
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        cli.main(command)
+
+
+def test_replaced_versions_are_listed_and_left_alone(spark, awkward_dir, tmp_path, capsys):
+    count = ["count_rows", "--input", awkward_dir, "--output", str(tmp_path), "--show", "0"]
+    cli.main(count)
+    (first_version,) = StoredTable(spark, tmp_path / "count_rows").folders()
+    cli.main(count)
+    cli.main(["list-obsolete", "--output", str(tmp_path)])
+    assert capsys.readouterr().out.split() == [first_version]
+    assert Path(first_version).exists()
+
+
 def test_a_script_can_be_given_as_arguments(sample_dir, capsys):
     create = "CREATE TABLE IDENTIFIER(:table) USING PARQUET AS SELECT * FROM IDENTIFIER(:source) LIMIT 77"
     cli.main(["sql_steps", "--input", sample_dir, "--statements", create, "NOT SQL"])

@@ -3,6 +3,7 @@
 import math
 import random
 from bisect import bisect_left, bisect_right
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -37,6 +38,14 @@ def test_a_daily_sketch_stays_small_however_many_sessions_log(spark):
     assert log_archive.active_sessions(sketches).first()["sessions_1d"] == pytest.approx(500_000, rel=0.05)
 
 
+def test_any_range_of_days_is_counted_from_the_sketches(table):
+    rows = [(session_id, datetime(2025, 3, day)) for day in range(3, 9) for session_id in (0, day)]
+    sketches = log_archive.daily_session_sketches(table("session_logs", "session_id logged_at", *rows))
+    for first, last, n_sessions in [(4, 6, 4), (1, 31, 7), (20, 21, 0)]:
+        counted = log_archive.sessions_active_between(sketches, date(2025, 3, first), date(2025, 3, last))
+        assert tuples(counted) == [(n_sessions,)]
+
+
 def test_runtime_quantiles(spark, folder):
     exact = """
         SELECT coalesce(script_name, ''), list_sort(list(epoch_us(ts) - epoch_us(submitted_at)))

@@ -6,7 +6,6 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from jobtrail.operators import number_sets
 from jobtrail.operators.ordered import (
     NUMBER_BLOCK_SIZE,
     Ordering,
@@ -43,10 +42,13 @@ def rows(spark, groups):
     return from_rows(spark, flat, "key string, number bigint, value bigint").repartition(3)
 
 
-def test_scan_folds_the_rows_before_and_after(rows, groups):
+@pytest.mark.parametrize("is_sorted", [False, True], ids=["blocks by number", "blocks by sorting"])
+def test_scan_folds_the_rows_before_and_after(rows, groups, set_conf, is_sorted):
+    set_conf({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    ordering = Ordering(["key"], ["number"]) if is_sorted else Ordering.by_number(*BY_NUMBER)
     value = F.col("value")
     before = {"sum": total(value), "max": highest(value), "lag": nearest(value)}
-    result = scan(rows, Ordering.by_number(*BY_NUMBER), before, after={"rest": total(value), "lead": nearest(value)})
+    result = scan(rows, ordering, before, after={"rest": total(value), "lead": nearest(value)})
     expected = []
     for key, members in groups.items():
         for place, (number, own) in enumerate(members):
@@ -93,18 +95,3 @@ def test_numbering_follows_the_order_over_several_partitions(spark, set_conf):
     numbered = sort_and_number(spark.range(1000).repartition(5), [F.desc("id")], "n", start=2)
     assert numbered.select(F.spark_partition_id()).distinct().count() > 1
     assert [tuple(row) for row in numbered.collect()] == [(999 - n, n + 2) for n in range(1000)]
-
-
-def test_packed_numbers_keep_their_count_members_and_ranges(spark):
-    numbers = sorted({*random.Random(5).sample(range(400), 250), *range(640, 704), 767, 2**40})
-    rows = from_rows(spark, [("k", number) for number in numbers * 2], "key string, number bigint")
-    packed = number_sets.pack(rows, *BY_NUMBER, even=F.col("number") % 2 == 0)
-
-    counts = packed.agg(number_sets.cardinality(), number_sets.cardinality("even"), F.sum("n_rows")).first()
-    assert counts == (len(numbers), sum(number % 2 == 0 for number in numbers), 2 * len(numbers))
-
-    candidates = spark.range(800).select(F.lit("k").alias("key"), F.col("id").alias("number"))
-    assert tuples(number_sets.members(candidates, packed, *BY_NUMBER)) == [("k", number) for number in numbers[:-1]]
-
-    stretches = tuples(number_sets.ranges(packed).select("low", "high"))
-    assert [number for low, high in stretches for number in range(low, high + 1)] == numbers

@@ -4,6 +4,7 @@ import json
 from datetime import datetime, timedelta
 
 from jobtrail.operators import capacity, cleanup, configs, listings, log_ends, log_errors, reuse, runs, sessions
+from jobtrail.operators.failures import interrupted_statements
 from jobtrail.operators.log_records import gather_records
 from jobtrail.operators.startup import startup_outcomes, timeout_curve
 from jobtrail.operators.statements import statement_outcomes
@@ -199,3 +200,64 @@ def test_a_session_that_ends_as_another_starts_does_not_overlap_it(table):
         (1, 1, 4, datetime(2025, 3, 9)),
         (2, 1, 4, datetime(2025, 3, 8, 11)),
     ]
+
+
+def test_a_cleanup_is_complete_only_if_every_target_is_gone(table):
+    listing = json.dumps({"sessions": [{"id": 1}, {"id": 2}]})
+    pages = [(1, 1, 200, listing), (2, 2, 200, listing), (3, 3, 200, "null"), (4, 4, 503, listing)]
+    answers = [(1, 1, at(0), 200), (1, 2, at(0), 404), (2, 1, at(0), 200)]
+    summary = cleanup.cleanup_summary(
+        table("client_runs", "run_id command", *[(n, "clean") for n in range(1, 6)]),
+        table("session_pages", "page_id run_id http_status payload", *pages),
+        table("delete_responses", "run_id session_id ts http_status", *answers),
+    )
+    assert tuples(summary.select("run_id", "status", "n_listed", "n_not_attempted")) == [
+        (1, "complete", 2, 0),
+        (2, "incomplete", 2, 1),
+        (3, "nothing_listed", 0, 0),
+        (4, "blind", 0, 0),
+        (5, "blind", 0, 0),
+    ]
+
+
+def test_a_session_is_orphaned_if_it_is_neither_saved_nor_closed_nor_dead(table):
+    reusing, closing = 1, 2
+    waits = [(10, reusing, "idle"), (11, reusing, "starting"), (12, reusing, "dead")]
+    waits += [(session_id, closing, "idle") for session_id in (20, 21, 22)]
+    orphans = cleanup.orphaned_sessions(
+        table("client_runs", "run_id config_id", (reusing, None), (closing, 7)),
+        table("job_configs", "config_id reuse_session", (7, False)),
+        table("session_polls", "seq phase session_id run_id state", *[(0, "wait", *wait) for wait in waits]),
+        table("delete_responses", "session_id http_status", (20, 500), (20, 200), (21, 500)),
+    )
+    reasons = [(11, "never_saved"), (21, "close_failed"), (22, "never_closed")]
+    assert tuples(orphans.select("session_id", "reason")) == reasons
+
+
+def test_a_run_that_attaches_gets_the_settings_its_session_was_opened_with(table):
+    versions = [(1, None, "etl", None), (2, "4g", None, [("spark.yarn.queue", "etl")]), (3, "8g", "etl", [("x", "1")])]
+    stale = configs.stale_settings(
+        table("client_runs", "run_id config_id", (1, 1), (2, 2), (3, 3)),
+        table("statements", "run_id session_id", (1, 9), (2, 9), (3, 9)),
+        table("sessions", "session_id config_id", (9, 1)),
+        table("job_configs", "config_id executor_memory queue extra_conf", *versions),
+    )
+    assert tuples(stale) == [(3, "conf.x", 9, "1", None), (3, "executor_memory", 9, "8g", "4g")]
+
+
+def test_only_a_failed_poll_before_the_verdict_interrupts(table):
+    done = answer("available")
+    polls = {1: [(502, None), (200, done)], 2: [(200, done), (502, None)], 3: [(200, answer("running")), (None, None)]}
+    rows = [(0, sid, seq, *poll) for sid, answers in polls.items() for seq, poll in enumerate(answers)]
+    found = interrupted_statements(table("statement_polls", "session_id statement_id seq http_status payload", *rows))
+    assert tuples(found.select("statement_id", "seq", "later_outcome")) == [(1, 0, "succeeded"), (3, 1, "unknown")]
+
+
+def test_an_error_beyond_the_fetched_page_is_reported(table):
+    error = "d t ERROR x"
+    page = json.dumps({"log": [error]})
+    missed = log_errors.unfetched_errors(
+        table("session_logs", "session_id line_no line", (1, 0, error), (1, 2000, error), (2, 0, error), (3, 0, error)),
+        table("log_pages", "session_id first_line http_status payload", (1, 0, 200, page), (2, 0, 200, page)),
+    )
+    assert tuples(missed.drop("last_fetched_at")) == [(1, 2, 1, 2000)]

@@ -6,14 +6,17 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobtrail.operators.joins import lookup, salted_lookup
+from jobtrail.operators import joins
+from jobtrail.operators.joins import lookup, salted_lookup, tiled_join
 from jobtrail.operators.log_records import gather_records
+from jobtrail.operators.number_sets import without_copies
 from jobtrail.operators.ordered import Ordering, scan, total, with_first, with_run_start, with_trailing
+from jobtrail.plans import sql_statement
 from jobtrail.plans.logs import jobs as logs
 from jobtrail.plans.monitoring import jobs as monitoring
 from jobtrail.plans.startup import jobs as startup
 from jobtrail.plans.statements import jobs as statements
-from tests.compare import plan_of
+from tests.compare import assert_same, plan_of, run_sql, tuples
 
 N_ROWS = 600_000
 
@@ -53,6 +56,21 @@ def test_ordered_operators_spread_a_hot_key(skewed, operator):
     assert largest_share(operator(skewed, Ordering.by_number(["key"], "number"))) < 0.1
 
 
+def test_a_stuck_clock_is_spread_and_keeps_its_order(skewed):
+    stuck = skewed.withColumn("at", F.lit("1970-01-01").cast("timestamp_ntz"))
+    counted = scan(stuck, Ordering.by_time(stuck, ["key"], "at", "number"), {"n": total(F.lit(1))})
+    assert largest_share(counted) < 0.1
+    assert counted.where("key = 1 AND number = 3 * n").count() == N_ROWS / 3
+
+
+def test_copies_of_one_row_are_dropped_before_they_meet(skewed):
+    copies = skewed.withColumn("number", F.when(F.col("key") == 1, 0).otherwise(F.col("number")))
+    distinct = without_copies(copies, ["key"], "number")
+    assert distinct.count() == N_ROWS * 2 / 3 + 1
+    assert largest_share(distinct) < 0.1
+    assert "partial_collect_set" in plan_of(distinct)
+
+
 def test_log_records_spread_a_hot_session(skewed):
     lines = skewed.toDF("session_id", "line_no").withColumns({"logged_at": F.localtimestamp(), "line": F.lit("text")})
     assert largest_share(gather_records(lines)) < 0.1
@@ -73,6 +91,24 @@ def test_a_salted_lookup_spreads_a_hot_key_below_any_size_threshold(skewed):
     assert joined.where("count IS NULL").select("key").distinct().collect() == [(5,)]
 
 
+def test_a_tiled_join_spreads_the_pairs_of_a_hub_and_gives_each_once(spark, monkeypatch):
+    monkeypatch.setattr(joins, "TILE_SIDE", 20)
+    monkeypatch.setattr(joins, "PAIRS_PER_TASK", 3000)
+    via = F.when(F.col("id") < 300, 0).when(F.col("id") < 390, F.col("id") % 40).alias("via")
+    left, right = (spark.range(size).select(via, F.col("id").alias(name)) for name, size in [("a", 400), ("b", 330)])
+    plain = left.join(right, "via")
+    tiled = tiled_join(left, right, "via", plain.count())
+    assert tuples(tiled) == tuples(plain)
+    assert largest_share(tiled) < 0.1
+
+
+@pytest.mark.parametrize("job", [logs.log_error_context, logs.session_log_job])
+def test_a_side_too_large_to_broadcast_changes_no_result(spark, awkward_dir, monkeypatch, job):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    monkeypatch.delattr(F, "broadcast")
+    assert_same(job(spark, awkward_dir), run_sql(awkward_dir, sql_statement(job)))
+
+
 def scans(rows: DataFrame, detail: str) -> list[str]:
     return re.findall(rf"^{detail}: (.*)", plan_of(rows), re.MULTILINE)
 

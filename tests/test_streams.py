@@ -11,11 +11,13 @@ from pyspark.errors import StreamingQueryException
 from jobtrail.plans import sql_statement
 from jobtrail.plans.streams import jobs as streams
 from jobtrail.sources.outputs import Outputs
+from jobtrail.sources.records import Records
+from jobtrail.streaming.feeds import feed
 from jobtrail.streaming.logs import FollowedLog, LogAlerts
 from jobtrail.streaming.runs import RunBursts
 from jobtrail.streaming.sessions import LiveSessions, StartupVerdicts
 from jobtrail.streaming.statements import PollErrorWindows, StatementDeadlines, StatementVerdicts
-from tests.awkward import arrow_table
+from tests.awkward import arrow_table, write_tables
 from tests.compare import assert_same, run_sql, tuples
 
 JOBS = {
@@ -37,7 +39,9 @@ def at(seconds: float) -> datetime:
 def deliver(folder: Path, name: str, rows: list[dict]) -> None:
     table = folder / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), table / f"{len(list(table.iterdir()))}.parquet")
+    unfinished = folder / "unfinished"
+    pq.write_table(arrow_table(name, rows), unfinished)
+    unfinished.rename(table / f"{len(list(table.iterdir()))}.parquet")
 
 
 @pytest.mark.parametrize("kind", JOBS)
@@ -60,6 +64,44 @@ def test_a_stream_resumes_after_dying_between_writes_and_commit(spark, awkward_r
     assert_same(run_with_delivery(2), run_sql(folder, sql_statement(job)))
 
 
+def test_a_single_file_takes_several_batches_and_must_not_change(spark, awkward_rows, tmp_path):
+    runs, output = awkward_rows["client_runs"], tmp_path / "output"
+    folder = write_tables(tmp_path / "first", client_runs=runs[:100])
+    bursts = tuples(streams.run_bursts_stream(spark, folder, output))
+    assert tuples(streams.run_bursts_stream(spark, folder, output)) == bursts
+    assert Outputs(spark, output).table("run_bursts").write_count() == 3
+    with pytest.raises(ValueError, match="has changed"):
+        streams.run_bursts_stream(spark, write_tables(tmp_path / "second", client_runs=runs), output)
+
+
+def test_files_in_partition_folders_are_read_with_the_declared_columns_only(spark, awkward_dir, awkward_rows, tmp_path):
+    for day in (0, 1):
+        partition = tmp_path / "input" / "log_pages.parquet" / f"day={day}"
+        partition.mkdir(parents=True)
+        pq.write_table(arrow_table("log_pages", awkward_rows["log_pages"][day::2]), partition / "0.parquet")
+    assert "day" not in Records(spark, str(tmp_path / "input")).log_pages.columns
+    followed = streams.log_follow_stream(spark, str(tmp_path / "input"))
+    assert_same(followed, run_sql(awkward_dir, sql_statement(streams.log_follow_stream)))
+
+
+def test_a_running_stream_takes_up_files_that_arrive_later(spark, tmp_path):
+    def deliver_run(seconds: int) -> None:
+        deliver(tmp_path, "client_runs", [{"workspace": "w", "command": "run", "started_at": at(seconds)}])
+
+    outputs = Outputs(spark, tmp_path / "output")
+    bursts = RunBursts(outputs)
+    deliver_run(0)
+    query = bursts.start(feed(Records(spark, str(tmp_path)), "client_runs", outputs, is_endless=True), interval_s=1)
+    try:
+        query.processAllAvailable()
+        assert tuples(bursts.read().select("n_runs")) == [(1,)]
+        deliver_run(60)
+        query.processAllAvailable()
+        assert tuples(bursts.read().select("n_runs")) == [(2,)]
+    finally:
+        query.stop()
+
+
 @pytest.fixture
 def outputs(spark, tmp_path) -> Outputs:
     return Outputs(spark, tmp_path)
