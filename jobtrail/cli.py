@@ -88,7 +88,7 @@ def _run_job(spark: SparkSession, given: argparse.Namespace) -> None:
 def _list_obsolete(spark: SparkSession, given: argparse.Namespace) -> None:
     """Print the subfolders of an output folder that no table needs any more.
 
-    They hold replaced or unfinished writes. Nothing is deleted, since only you know when the last reader of
+    Later writes have superseded them. Nothing is deleted, since only you know when the last reader of
     an old version is done.
     """
     for folder in Outputs(spark, given.output).obsolete_folders():

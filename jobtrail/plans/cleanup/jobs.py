@@ -34,7 +34,7 @@ def cleanup_summary(spark: SparkSession, input_dir: str) -> DataFrame:
     it could read no listing.
     """
     records = Records(spark, input_dir)
-    return cleanup.cleanup_summary(records.client_runs, records.session_pages, records.delete_responses)
+    return cleanup.cleanup_summary(records.client_runs, records.spread("session_pages"), records.delete_responses)
 
 
 def delete_outcomes(spark: SparkSession, input_dir: str) -> DataFrame:

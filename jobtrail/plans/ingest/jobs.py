@@ -65,7 +65,7 @@ def session_inventory_upsert(spark: SparkSession, input_dir: str, output_dir: st
     """
     records, inventory = Records(spark, input_dir), SessionInventory(Outputs(spark, output_dir))
     inventory.start_from(records.sessions)
-    inventory.merge(records.session_pages)
+    inventory.merge(records.spread("session_pages"))
     shown = ["state", "kind", "app_id", "owner_name", "proxy_user", "proxy_user_name"]
     return inventory.read().select("session_id", "merge_action", *shown, "created_at", "seen_at")
 
@@ -81,5 +81,5 @@ def log_archive_merge(spark: SparkSession, input_dir: str, output_dir: str | Non
     """
     records, archive = Records(spark, input_dir), LogArchive(Outputs(spark, output_dir))
     archive.start_from(records.session_logs)
-    archive.merge(records.log_pages)
+    archive.merge(records.spread("log_pages"))
     return archive.read().drop("logged_at")

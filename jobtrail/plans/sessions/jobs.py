@@ -68,7 +68,7 @@ def listing_changes(spark: SparkSession, input_dir: str) -> DataFrame:
     appeared, vanished or changed its state. Unreadable pages are passed over, so that a failed call does not
     look like the end of all sessions.
     """
-    return listings.listing_changes(Records(spark, input_dir).session_pages)
+    return listings.listing_changes(Records(spark, input_dir).spread("session_pages"))
 
 
 def session_health(spark: SparkSession, input_dir: str) -> DataFrame:

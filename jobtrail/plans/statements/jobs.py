@@ -103,7 +103,7 @@ def script_table_usage(spark: SparkSession, input_dir: str) -> DataFrame:
     ``database.table`` and action. Scripts are searched as text, so a name that is put together at run time is
     not seen.
     """
-    return lineage.table_usage(Records(spark, input_dir).statements)
+    return lineage.table_usage(Records(spark, input_dir).spread("statements"))
 
 
 def table_lineage_reach(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -112,4 +112,4 @@ def table_lineage_reach(spark: SparkSession, input_dir: str) -> DataFrame:
     These are what a drop or a bad reload would affect. A script links each table that it reads to each that it
     writes, and there is one row per connected pair, with the fewest ``hops`` between them.
     """
-    return lineage.lineage_reach(Records(spark, input_dir).statements)
+    return lineage.lineage_reach(Records(spark, input_dir).spread("statements"))

@@ -85,6 +85,8 @@ def sql_steps(
     The ``statements`` name the scratch ``table`` as IDENTIFIER(:table) and the staged rows as
     IDENTIFIER(:source). There is one row per statement, with its status (ok, failed or skipped), the table's
     size after it and any error. The table is dropped when the job ends.
+
+    To get the rows of the last successful statement as well, call ``jobtrail.sources.catalog.run_steps``.
     """
     name = catalog.qualified(spark, table)
     report = []

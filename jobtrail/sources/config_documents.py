@@ -21,6 +21,11 @@ from pyspark.sql.types import StructType
 
 from jobtrail.sources import schemas
 
+try:
+    import yaml
+except ImportError:
+    yaml = None
+
 # The keys that each section of a document may have, and the column that each fills, if any.
 SECTIONS = {
     "gateway": {"endpoint": "endpoint", "auth": None, "ssl": None},
@@ -101,20 +106,20 @@ def _unknown_keys(section: Column, prefix: str, known: list[str]) -> Column:
 
 def _yaml_as_json(document: Column, gateway_section: str) -> Column:
     """The document as a JSON object; null if it is not YAML or not a mapping."""
+    if yaml is None:
+        raise ImportError("reading configuration documents needs PyYAML: install jobtrail[yaml]")
 
-    def convert_all(texts: pd.Series) -> pd.Series:
-        import yaml
-
-        def convert(text: str | None) -> str | None:
-            try:
-                tree = yaml.load(text or "", getattr(yaml, "CSafeLoader", yaml.SafeLoader)) or {}
-                if not isinstance(tree, dict):
-                    return None
-                renamed = {"gateway" if name == gateway_section else name: value for name, value in tree.items()}
-                return json.dumps(renamed, default=str, allow_nan=False)
-            except (yaml.YAMLError, TypeError, ValueError):
+    def convert(text: str | None) -> str | None:
+        try:
+            tree = yaml.load(text or "", getattr(yaml, "CSafeLoader", yaml.SafeLoader)) or {}
+            if not isinstance(tree, dict):
                 return None
+            renamed = {"gateway" if name == gateway_section else name: value for name, value in tree.items()}
+            return json.dumps(renamed, default=str, allow_nan=False)
+        except (yaml.YAMLError, TypeError, ValueError):
+            return None
 
+    def convert_all(texts: pd.Series) -> pd.Series:
         return texts.map(convert)
 
     # Marked as not deterministic only so that the optimizer does not repeat it inside filters on its result.

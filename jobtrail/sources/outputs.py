@@ -47,7 +47,7 @@ class Outputs:
         StoredTable(self.spark, self.path(name), file_format="text").replace(lines)
 
     def obsolete_folders(self) -> list[str]:
-        """The subfolders of replaced or unfinished writes in all tables."""
+        """The subfolders, in all tables, that later writes have superseded."""
         parents = [self.folder, self.path(STATE_FOLDER), self.path(FEEDS_FOLDER)]
         tables = [child(parent, name) for parent in parents for name in sorted(names_in(self.spark, parent))]
         return [folder for table in tables for folder in StoredTable(self.spark, table).obsolete_folders()]

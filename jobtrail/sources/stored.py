@@ -1,10 +1,12 @@
 """Lasting tables that a stopped job never leaves half changed.
 
-Every write goes to a new subfolder, which counts only once Spark has put its ``_SUCCESS`` marker there.
-Writes are numbered, and a subfolder's name says which of them it holds: ``00000003-00000003-*`` is the
-fourth write alone and ``00000000-00000004-*`` stands for all of the first five. Nothing is renamed,
-overwritten or deleted, so this works on object stores and under running readers. A table has one writer
-at a time.
+Spark's plain writes are not enough for that: an overwrite deletes the old files before the new ones exist,
+and a stopped append leaves some of its files behind. So here every write goes to a new subfolder, which counts
+only once Spark has put its ``_SUCCESS`` marker there.
+
+Writes are numbered, and a subfolder's name says which of them it holds: ``00000003-00000003-*`` is the fourth
+write alone and ``00000000-00000004-*`` stands for all of the first five. Nothing is renamed, overwritten or
+deleted, so this works on object stores and under running readers. A table has one writer at a time.
 """
 
 import logging
@@ -32,6 +34,9 @@ class _Part(NamedTuple):
     last: int
     path: str
 
+    def supersedes(self, other: "_Part") -> bool:
+        return self != other and self.first <= other.first and other.last <= self.last
+
 
 class StoredTable:
     """A table in a folder, to which rows are appended or whose rows are replaced, whole or not at all.
@@ -51,9 +56,9 @@ class StoredTable:
         return [part.path for part in self._parts()]
 
     def obsolete_folders(self) -> list[str]:
-        """Subfolders of replaced or unfinished writes, which the table's owner may remove."""
-        current, written = set(self.folders()), self.write_count()
-        return sorted(part.path for part in self._listing() if part.path not in current and part.last < written)
+        """Subfolders that a finished one has superseded. Removing them is safe even while a job writes."""
+        current = self._parts()
+        return sorted(part.path for part in self._listing() if any(newer.supersedes(part) for newer in current))
 
     def write_count(self) -> int:
         """The number that the next write gets; 0 if the table does not exist yet."""
@@ -75,10 +80,12 @@ class StoredTable:
     def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Add rows and return them, read back where possible so that they need not be computed again.
 
-        With the ``batch_id`` of a stream, a batch that is already stored is not added a second time.
+        With the ``batch_id`` of a stream, the last batch is not added a second time when it is replayed.
         """
         written = self.write_count()
         number = written if batch_id is None else batch_id
+        if number not in (written - 1, written):
+            raise ValueError(f"{self.path} expects batch {written}, not {number}; it belongs to another checkpoint")
         stored_rows = self._to_stored(rows, number)
         if number < written:
             return stored_rows

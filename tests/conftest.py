@@ -16,6 +16,8 @@ def spark(tmp_path_factory):
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
+        # A join without a key is then an error, also in the steps that a job runs before its result.
+        "spark.sql.crossJoin.enabled": "false",
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.checkpoint.dir": str(folder / "shared"),
         "spark.sql.warehouse.dir": str(folder / "warehouse"),

@@ -45,6 +45,15 @@ def test_a_payload_is_whole_only_as_exactly_one_json_value(check):
     check(lambda payload: payloads.is_whole(payloads.decode(payload, "state string")), cases)
 
 
+@pytest.mark.parametrize(
+    "value", ['"' + "x" * 21_000_000 + '"', "1" * 2000, "[" * 2000 + "]" * 2000], ids=["string", "number", "nesting"]
+)
+def test_a_payload_is_whole_however_long_its_values(spark, value):
+    field = "state" if value.startswith('"') else "unknown"
+    given = from_rows(spark, [(f'{{"{field}":{value}}}',)], "payload string")
+    assert given.select(payloads.is_whole(payloads.decode(F.col("payload"), "state string"))).first() == (True,)
+
+
 def test_a_damaged_payload_yields_no_part(check):
     cases = {'{"state":"a"}': "a", '{"state":"a","more":': None, "null": None}
     check(lambda payload: payloads.body(payloads.decode(payload, "state string"))["state"], cases)

@@ -55,6 +55,25 @@ def test_a_replayed_batch_is_not_added_again(spark, tmp_path):
     assert tuples(table.read()) == [(0,), (1,)]
 
 
+@pytest.mark.parametrize("batch_id", [0, 3], ids=["checkpoint lost", "writes lost"])
+def test_a_batch_out_of_turn_is_refused(spark, tmp_path, batch_id):
+    table = StoredTable(spark, tmp_path)
+    for stored_batch in (0, 1):
+        table.append(spark.range(1), stored_batch)
+    with pytest.raises(ValueError, match="expects batch 2"):
+        table.append(spark.range(1), batch_id)
+
+
+def test_writes_still_under_way_are_not_obsolete(spark, tmp_path):
+    table = StoredTable(spark, tmp_path)
+    table.append(spark.range(1))
+    table.append(spark.range(1))
+    given_up, compacting, appending = "00000001-00000001-a", "00000000-00000001-b", "00000002-00000002-c"
+    for name in (given_up, compacting, appending):
+        (tmp_path / name).mkdir()
+    assert table.obsolete_folders() == [str(tmp_path / given_up)]
+
+
 def test_an_unwritten_table_is_empty_if_declared_and_an_error_otherwise(spark, tmp_path):
     assert StoredTable(spark, tmp_path, PAIRS).read().dtypes == [("key", "bigint"), ("value", "string")]
     with pytest.raises(FileNotFoundError):
