@@ -25,18 +25,22 @@ def run_sql(folder: str | Path, statement: str) -> pa.Table:
 
 def tuples(table: pa.Table | DataFrame) -> list[tuple]:
     """The rows as tuples, in an order that does not depend on floating-point values."""
-    table = table.toArrow() if isinstance(table, DataFrame) else table
+    table = _as_arrow(table)
     rows = zip(*[column.to_pylist() for column in table.columns])
     return sorted(rows, key=lambda row: [(value is not None, value) for value in _exact(row, table.schema)])
 
 
+def _as_arrow(table: pa.Table | DataFrame) -> pa.Table:
+    return table.toArrow() if isinstance(table, DataFrame) else table
+
+
 def _exact(row: tuple, schema: pa.Schema) -> list:
     return [value for value, field in zip(row, schema) if not pa.types.is_floating(field.type)]
 
 
-def assert_same(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same(actual: pa.Table | DataFrame, expected: pa.Table) -> None:
     """Equal names, types and rows, in any order; floating-point values up to rounding."""
-    table = actual.toArrow()
+    table = _as_arrow(actual)
     assert table.schema.names == expected.schema.names
     assert table.schema.types == expected.schema.types
     for got, wanted in zip(tuples(table), tuples(expected)):
