@@ -49,7 +49,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     given = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("jobtrail").setLevel(logging.INFO)
-    given.action(build_session(f"jobtrail {given.command_name}", dict(given.conf)), given)
+    spark = build_session(f"jobtrail {given.command_name}", dict(given.conf))
+    try:
+        given.action(spark, given)
+    except FileNotFoundError as missing:
+        raise SystemExit(f"jobtrail: {missing}") from missing
 
 
 def _add_job_arguments(command: argparse.ArgumentParser, job: Job) -> None:

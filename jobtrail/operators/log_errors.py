@@ -75,7 +75,8 @@ def root_causes(sessions: DataFrame, logs: DataFrame) -> DataFrame:
 def statement_log_attribution(statements: DataFrame, logs: DataFrame) -> DataFrame:
     """Per statement the lines, warnings and errors that its session logged before the next submission.
 
-    Of statements submitted at the same instant, the one with the highest id gets the lines.
+    Of statements submitted at the same instant, the one with the highest id gets the lines. Lines are shuffled
+    once, without their text. Their copies vanish afterwards, in bit masks, unless they might crowd a task.
     """
     line, at, is_line = F.col("line"), F.col("at"), F.col("line_no").isNotNull()
     lines = logs.select(
@@ -85,22 +86,21 @@ def statement_log_attribution(statements: DataFrame, logs: DataFrame) -> DataFra
         has_level(line, "ERROR").alias("is_error"),
     )
     events = stack(statements.select("session_id", F.col("submitted_at").alias("at")), lines)
-    timeline = scan(
-        events.distinct(),
-        # A submission has no line number, so it sorts before the lines of its own instant.
-        Ordering.by_time(events, ["session_id"], "at", "line_no"),
-        before={"submitted_at": highest(F.when(~is_line, at))},
-    )
+    # A submission has no line number, so it sorts before the lines of its own instant.
+    in_order = Ordering.by_time(events, ["session_id"], "at", "line_no")
+    if in_order.needs_sort:
+        events = events.distinct()
+    timeline = scan(events, in_order, before={"submitted_at": highest(F.when(~is_line, at))})
     submission = ["session_id", "submitted_at"]
     counts = (
-        timeline.where(is_line)
+        number_sets.pack(timeline.where(is_line), submission, "line_no", warn=F.col("is_warn"), error=F.col("is_error"))
         .groupBy(*submission)
         .agg(
-            F.count("*").alias("n_lines"),
-            F.count_if("is_warn").alias("n_warn"),
-            F.count_if("is_error").alias("n_error"),
-            F.min("line_no").alias("first_line_no"),
-            F.max("line_no").alias("last_line_no"),
+            number_sets.cardinality().alias("n_lines"),
+            number_sets.cardinality("warn").alias("n_warn"),
+            number_sets.cardinality("error").alias("n_error"),
+            number_sets.lowest_member().alias("first_line_no"),
+            number_sets.highest_member().alias("last_line_no"),
         )
     )
     owners = statements.groupBy(*submission).agg(F.max("statement_id").alias("statement_id"))

@@ -70,6 +70,17 @@ def cardinality(mask: Column | str = "mask") -> Column:
     return F.coalesce(F.sum(F.bit_count(mask)), F.lit(0))
 
 
+def lowest_member() -> Column:
+    """Aggregate: the lowest number that the masks hold."""
+    digits = F.bin("mask")
+    return F.min(F.col("word") * WORD_SIZE + (F.length(digits) - F.length(F.rtrim(digits, F.lit("0")))))
+
+
+def highest_member() -> Column:
+    """Aggregate: the highest number that the masks hold."""
+    return F.max(F.col("word") * WORD_SIZE + (F.length(F.bin("mask")) - 1))
+
+
 def ranges(packed: DataFrame) -> DataFrame:
     """Unpack masks into rows of ``low`` and ``high``, one for each stretch of successive numbers in a word."""
     mask, base = F.col("mask"), F.col("word") * WORD_SIZE

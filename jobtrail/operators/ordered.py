@@ -70,6 +70,10 @@ class Ordering:
         (is_crowded,) = sizes.agg(F.max("count") > F.greatest(fair_share, F.lit(NUMBER_BLOCK_SIZE))).first()
         return cls(keys, by_minute.order) if is_crowded else by_minute
 
+    @property
+    def needs_sort(self) -> bool:
+        return self.block is None
+
     @property
     def place(self) -> Column:
         """One value by which the rows of a key compare in this order."""
@@ -77,7 +81,7 @@ class Ordering:
 
     def cut(self, rows: DataFrame) -> DataFrame:
         """Add each row's block. Blocks found by sorting are stored, as another sort might cut elsewhere."""
-        if self.block is not None:
+        if not self.needs_sort:
             return rows.withColumn(_BLOCK, self.block)
         in_order = rows.orderBy(*self.keys, *self.order)
         return materialize(in_order.withColumn(_BLOCK, number_block(F.monotonically_increasing_id())))

@@ -1,28 +1,36 @@
-"""The Spark session that the command line starts."""
+"""The Spark session that the command line starts. No result depends on its settings."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-RECOMMENDED_SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    # Split a hot join key even where that costs the next operator a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+# Settings that Spark reads only while it starts.
+STARTUP_SETTINGS = {
     # Recording a Python call site for every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Loops and streams run the same plans again and again; the default keeps only 100 compiled stages.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.ui.enabled": "false",
+}
+
+# Settings that apply unless the cluster or spark-submit has its own.
+RECOMMENDED_SETTINGS = {
+    # Split a hot join key even where that costs the next operator a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Keep streaming state off the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
-    "spark.ui.enabled": "false",
 }
 
 
 def build_session(app_name: str = "jobtrail", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the recommended settings, overlaid by ``settings``. No result depends on them."""
-    chosen = {**RECOMMENDED_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
+    """A session with the settings above. Those in ``settings`` win over all others."""
+    chosen = {**STARTUP_SETTINGS, **(settings or {})}
+    spark = SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
+    for key, value in RECOMMENDED_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark

@@ -43,7 +43,9 @@ class Records:
         """Exactly the declared columns, also where the files lie in partition folders such as ``day=...``."""
         paths, schema = [self.path(name)], StructType.fromDDL(schemas.TABLES[name])
         if not exists(self.spark, self.path(name)):
-            paths = StoredTable(self.spark, child(self.folder, name)).folders() or paths
+            paths = StoredTable(self.spark, child(self.folder, name)).folders()
+        if not paths:
+            raise FileNotFoundError(f"{self.folder} holds no table {name}")
         return self.spark.read.schema(schema).parquet(*paths).selectExpr(*schema.names)
 
     def spread(self, name: str) -> DataFrame:

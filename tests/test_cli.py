@@ -67,3 +67,13 @@ def test_a_malformed_setting_is_a_usage_error(capsys):
     with pytest.raises(SystemExit, match="2"):
         cli.main(["count_rows", "--input", "records", "--conf", "no_value"])
     assert "KEY=VALUE" in capsys.readouterr().err
+
+
+def test_a_missing_table_is_named(tmp_path):
+    with pytest.raises(SystemExit, match="holds no table staged_rows"):
+        cli.main(["count_rows", "--input", str(tmp_path)])
+
+
+def test_recommended_settings_apply_only_where_none_is_given(spark):
+    assert spark.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true"
+    assert spark.conf.get("spark.sql.session.timeZone") == "America/Los_Angeles"

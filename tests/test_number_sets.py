@@ -1,6 +1,7 @@
 """Packed numbers against plain Python sets."""
 
 import random
+from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
@@ -29,6 +30,12 @@ def test_repeats_count_as_rows_but_not_as_numbers(packed):
     assert counts == (len(NUMBERS), sum(number % 2 == 0 for number in NUMBERS), 2 * len(NUMBERS))
 
 
+def test_the_lowest_and_highest_member_of_each_word(packed):
+    words = {word: list(numbers) for word, numbers in groupby(NUMBERS, lambda number: number // 64)}
+    ends = packed.groupBy("word").agg(number_sets.lowest_member(), number_sets.highest_member())
+    assert tuples(ends) == [(word, numbers[0], numbers[-1]) for word, numbers in words.items()]
+
+
 @pytest.mark.parametrize("broadcast_rows", [joins.BROADCAST_ROWS, 0], ids=["broadcast", "shuffled"])
 def test_members_come_once(packed, candidates, monkeypatch, broadcast_rows):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)

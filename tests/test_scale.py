@@ -11,7 +11,7 @@ from jobtrail.operators.joins import lookup, salted_lookup, tiled_join
 from jobtrail.operators.log_records import gather_records
 from jobtrail.operators.number_sets import without_copies
 from jobtrail.operators.ordered import Ordering, scan, total, with_first, with_run_start, with_trailing
-from jobtrail.plans import sql_statement
+from jobtrail.plans import all_jobs, sql_statement
 from jobtrail.plans.logs import jobs as logs
 from jobtrail.plans.monitoring import jobs as monitoring
 from jobtrail.plans.startup import jobs as startup
@@ -109,6 +109,25 @@ def test_a_side_too_large_to_broadcast_changes_no_result(spark, awkward_dir, mon
     assert_same(job(spark, awkward_dir), run_sql(awkward_dir, sql_statement(job)))
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "config_drift",
+        "failure_streaks",
+        "listing_changes",
+        "reuse_hit_rate",
+        "slow_statements",
+        "statement_contention",
+        "statement_log_attribution",
+    ],
+)
+def test_blocks_found_by_sorting_change_no_result(spark, awkward_dir, monkeypatch, set_conf, name):
+    set_conf({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    monkeypatch.setattr(Ordering, "by_time", lambda _, keys, *order: Ordering(keys, order))
+    job = all_jobs()[name]
+    assert_same(job(spark, awkward_dir), run_sql(awkward_dir, sql_statement(job)))
+
+
 def scans(rows: DataFrame, detail: str) -> list[str]:
     return re.findall(rf"^{detail}: (.*)", plan_of(rows), re.MULTILINE)
 
