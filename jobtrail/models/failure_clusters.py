@@ -1,4 +1,9 @@
-"""Group failed sessions by what their logs say."""
+"""Group failed sessions by what their logs say.
+
+Most of a log is routine, whatever became of its session. So each log is first reduced to its *symptoms*, the
+message templates that are typical of failure; together they are its *picture*. Few different pictures occur,
+and only those are clustered, each weighted by its number of sessions.
+"""
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
@@ -14,7 +19,9 @@ MAX_CLUSTERS = 24
 NO_LOG = "(no log)"
 NO_EVIDENCE = "(nothing unusual)"
 
+# How many times more often than expected failed sessions must log a template for it to be a symptom.
 _MIN_LIFT = 2.0
+# The share of a centre's symptoms that a larger centre must show too for both to be one kind of failure.
 _SAME_KIND_OVERLAP = 0.6
 _HASHED_FEATURES = 1 << 14
 _SEED = 7

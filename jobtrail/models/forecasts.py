@@ -76,17 +76,30 @@ def fit_startup_risk(training: DataFrame, features: list[str]) -> Scorer:
     return lambda rows: model.transform(rows).select(*rows.columns, risk.alias("risk"))
 
 
+def _startups(sessions: DataFrame, configs: DataFrame, session_polls: DataFrame, **features: Column) -> DataFrame:
+    """The sessions whose start-up was seen to end, with their configuration's features and whether they ``failed``."""
+    ended = observed_waits(session_polls).select("session_id", (~F.col("ready")).alias("failed")).dropna()
+    started = sessions.select("session_id", "config_id", "created_at").dropna().join(ended, "session_id")
+    return with_config(started, configs, "inner", **features)
+
+
 def startup_risks(
     sessions: DataFrame, configs: DataFrame, session_polls: DataFrame, scored_days: int = SCORED_DAYS
 ) -> DataFrame:
     """For the newest sessions, whether they ``failed`` to start and the ``risk`` that their settings foretold."""
     features = _startup_features()
-    ended = observed_waits(session_polls).select("session_id", (~F.col("ready")).alias("failed")).dropna()
-    started = sessions.select("session_id", "config_id", "created_at").dropna().join(ended, "session_id")
-    training, scored = split_by_time(with_config(started, configs, "inner", **features), "created_at", scored_days)
+    training, scored = split_by_time(_startups(sessions, configs, session_polls, **features), "created_at", scored_days)
     return fit_startup_risk(training, list(features))(scored).select("session_id", "failed", "risk")
 
 
+def config_risks(sessions: DataFrame, configs: DataFrame, session_polls: DataFrame) -> DataFrame:
+    """For every configuration, used or not, the ``risk`` that its next session fails to start, from all history."""
+    features = _startup_features()
+    score = fit_startup_risk(materialize(_startups(sessions, configs, session_polls, **features)), list(features))
+    candidates = configs.select("config_id", "workspace", *[value.alias(name) for name, value in features.items()])
+    return score(candidates).select("config_id", "workspace", "risk")
+
+
 def fit_log_runtime(training: DataFrame, features: list[str]) -> Scorer:
     """Predict ``log_runtime`` as the script's usual value plus a ridge regression on numeric ``features``.
 

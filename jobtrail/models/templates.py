@@ -18,6 +18,7 @@ from jobtrail.sources.scratch import materialize
 WILDCARD = "<*>"
 MIN_VARIANTS = 3
 
+# These patterns apply to outlines, in which every number reads 0.
 _OUTLINED_TIME = r"\A0-0-0 0:0:0 "
 _VALUE_CHARACTER = r"[\w./\-]"
 _QUOTED = "'[^']*+'|\"[^\"]*+\""
@@ -45,30 +46,34 @@ def learn_templates(shapes: DataFrame, min_variants: int = MIN_VARIANTS) -> Data
     the family's shapes that have it in the same place. Words with at most 1/``min_variants`` of their
     shape's median support become wildcards, provided that this unites at least ``min_variants`` shapes.
     """
+    drafts = materialize(_with_supports(shapes).select("shape", _draft(min_variants).alias("draft")))
+    template = F.when(F.col("count") >= min_variants, F.col("draft")).otherwise(F.col("shape"))
+    return lookup(drafts, drafts.groupBy("draft").count(), "draft").select("shape", template.alias("template"))
+
+
+def _with_supports(shapes: DataFrame) -> DataFrame:
+    """Split each shape into its ``source`` and its ``words``, and add the ``supports`` of those words."""
     source = F.regexp_extract("shape", _LEVEL_AND_LOGGER, 0)
     message = F.split(F.ltrim(F.substr("shape", F.length(source) + 1)), " ")
-    families = shapes.select(
-        "shape", F.unhex(F.md5("shape")).alias("shape_id"), source.alias("source"), message.alias("words")
-    )
-    place = ["source", "n_words", "pos", "word"]
-    words = families.select(
+    # Each word carries a digest of its shape, since the shape itself may be very long.
+    split = shapes.withColumns({"shape_id": F.unhex(F.md5("shape")), "source": source, "words": message})
+    words = split.select(
         "shape_id", "source", F.size("words").alias("n_words"), F.posexplode("words").alias("pos", "word")
     )
-    supports = words.where(F.col("word") != WILDCARD).groupBy(*place).agg(F.count("*").alias("support"))
-    profiles = (
-        lookup(words, supports, place)
-        .groupBy("shape_id")
-        .agg(F.sort_array(F.collect_list(F.struct("pos", "support")))["support"].alias("supports"))
-    )
+    place = ["source", "n_words", "pos", "word"]
+    counts = words.where(F.col("word") != WILDCARD).groupBy(*place).agg(F.count("*").alias("support"))
+    supports = F.sort_array(F.collect_list(F.struct("pos", "support")))["support"].alias("supports")
+    return split.join(lookup(words, counts, place).groupBy("shape_id").agg(supports), "shape_id")
+
+
+def _draft(min_variants: int) -> Column:
+    """A shape from `_with_supports` with wildcards for the words that are much rarer than its median word."""
     known = F.sort_array(F.array_compact("supports"))
+    # As an array of its own the median is found once; inside the lambda it would be found again for every word.
     medians = F.array_repeat(F.get(known, F.shiftright(F.size(known), 1)), F.size("supports"))
     is_variable = F.zip_with("supports", medians, lambda support, median: support * min_variants <= median)
     masked = F.zip_with("words", is_variable, lambda word, varies: F.when(varies, WILDCARD).otherwise(word))
-    drafts = materialize(
-        families.join(profiles, "shape_id").select("shape", F.trim(F.concat_ws(" ", "source", masked)).alias("draft"))
-    )
-    template = F.when(F.col("count") >= min_variants, F.col("draft")).otherwise(F.col("shape"))
-    return lookup(drafts, drafts.groupBy("draft").count(), "draft").select("shape", template.alias("template"))
+    return F.trim(F.concat_ws(" ", "source", masked))
 
 
 def _with_templates(outlined: DataFrame, min_variants: int) -> DataFrame:

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 # The most rows of a few integer columns that are broadcast by hand: some tens of megabytes in memory.
 BROADCAST_ROWS = 500_000
+# The most tasks among which `salted_lookup` deals out one key.
 SALTS = 1024
+# For `tiled_join`: the rows along each side of a tile, and the result rows that one task should give.
 TILE_SIDE = 500
 PAIRS_PER_TASK = 2_000_000
 
@@ -19,11 +21,11 @@ def fits_broadcast(numbers: DataFrame) -> bool:
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str | Sequence[str], how: str = "left") -> DataFrame:
-    """``rows.join(table, key, how)`` for a key that may be hot in ``rows``. ``how`` is no right or full join.
+    """An inner, left, semi or anti join on a key that may be hot in ``rows``. Null keys match nothing.
 
-    Adaptive execution broadcasts ``table`` if it measures small and otherwise splits hot partitions, but
-    it splits only where both sides come straight from a shuffle. A ``table`` that was just aggregated by
-    the key does not. Comparing null-safely gives the join a partitioning, and so shuffles, of its own.
+    Adaptive execution broadcasts ``table`` if it measures small, and otherwise splits hot partitions. But it
+    splits them only if both sides come straight from a shuffle, and a ``table`` that was just aggregated by the
+    key is not shuffled again. Comparing null-safely gives the join a partitioning of its own, so that it is.
     """
     names = [key] if isinstance(key, str) else list(key)
     aliases = {name: f"_lookup_{name}" for name in names}

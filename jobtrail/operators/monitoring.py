@@ -14,6 +14,7 @@ from jobtrail.sources.schemas import STATEMENT_KEY
 LATE_AFTER_S = 600
 WINDOW_S = 900
 SLIDE_S = 300
+# A window raises an alarm from this many errors, if at least one poll in so many is one.
 ALARM_MIN_ERRORS = 2
 ALARM_ONE_IN = 20
 BASELINE_HOURS = 24

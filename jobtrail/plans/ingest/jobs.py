@@ -19,7 +19,7 @@ def sessions_from_json(spark: SparkSession, input_dir: str, output_dir: str | No
 
     Writes ``listed_sessions``, and the other pages with their payloads to ``unreadable_session_pages``.
     """
-    pages, outputs = Records(spark, input_dir).session_pages, Outputs(spark, output_dir)
+    pages, outputs = Records(spark, input_dir).spread("session_pages"), Outputs(spark, output_dir)
     outputs.write("unreadable_session_pages", ingest.unreadable_pages(pages, schemas.SESSION_PAGE_FIELDS))
     return outputs.write("listed_sessions", ingest.listed_sessions(pages.distinct())).drop("run_id")
 
@@ -49,7 +49,7 @@ def logs_from_json(spark: SparkSession, input_dir: str, output_dir: str | None =
 
     Writes ``fetched_lines``, and the other pages with their payloads to ``unreadable_log_pages``.
     """
-    pages, outputs = Records(spark, input_dir).log_pages, Outputs(spark, output_dir)
+    pages, outputs = Records(spark, input_dir).spread("log_pages"), Outputs(spark, output_dir)
     outputs.write("unreadable_log_pages", ingest.unreadable_pages(pages, schemas.LOG_PAGE_FIELDS))
     return outputs.write("fetched_lines", ingest.fetched_lines(pages.distinct())).drop("fetched_at")
 

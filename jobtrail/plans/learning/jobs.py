@@ -21,6 +21,16 @@ def startup_failure_model(
     return forecasts.startup_risks(records.sessions, records.job_configs, records.session_polls, scored_days)
 
 
+def config_startup_risks(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Estimate for every configuration how likely its next session is to die while starting.
+
+    This puts ``startup_failure_model`` to use: it learns from all start-ups so far and also scores configurations
+    that have not opened a session yet, so their owners can be warned first. There is one row per configuration.
+    """
+    records = Records(spark, input_dir)
+    return forecasts.config_risks(records.sessions, records.job_configs, records.session_polls)
+
+
 def statement_runtime_model(
     spark: SparkSession, input_dir: str, *, scored_days: int = forecasts.SCORED_DAYS
 ) -> DataFrame:

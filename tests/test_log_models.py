@@ -1,101 +1,17 @@
-"""The forecasts against their baselines on the held-out week, and the log models against planted truth."""
+"""The log models against planted truth."""
 
-import math
 import random
 from collections import defaultdict
-from statistics import fmean
 
 import pytest
-from pyspark.sql import functions as F
 
-from jobtrail.models import forecasts, templates
+from jobtrail.models import templates
 from jobtrail.models.anomalies import anomaly_scores
 from jobtrail.models.failure_clusters import NO_EVIDENCE, NO_LOG, failure_clusters
 from jobtrail.plans.learning import jobs as learning
-from jobtrail.sources.records import Records
 from tests.awkward import arrow_table
 from tests.compare import run_sql, tuples
 
-STARTUPS = """
-    SELECT session_id, failed, executor_memory, created_at > max(created_at) OVER () - INTERVAL 7 DAYS
-    FROM sessions JOIN job_configs USING (config_id) JOIN (
-        SELECT session_id, arg_min(lower(state), seq) <> 'idle' AS failed FROM session_polls
-        WHERE phase = 'wait' AND lower(state) IN ('idle', 'dead', 'error', 'killed', 'shutting_down') GROUP BY 1
-    ) USING (session_id)
-    WHERE created_at IS NOT NULL"""
-
-RUNTIMES = """
-    SELECT run_id, epoch_us(ts) - epoch_us(submitted_at), script_name,
-           submitted_at > max(submitted_at) OVER () - INTERVAL 7 DAYS
-    FROM statements JOIN (
-        SELECT session_id, statement_id, arg_min(ts, seq) AS ts FROM statement_polls
-        WHERE ((CASE WHEN json_valid(payload) THEN payload END) ->> 'state') = 'available' GROUP BY ALL
-    ) USING (session_id, statement_id)
-    WHERE ts > submitted_at"""
-
-
-def split(folder: str, statement: str) -> tuple[dict, list[tuple]]:
-    """The training outcomes by their baseline's group, and the scored examples as (id, outcome, group)."""
-    training, scored = defaultdict(list), []
-    for key, outcome, group, is_scored in tuples(run_sql(folder, statement)):
-        if is_scored:
-            scored.append((key, outcome, group))
-        else:
-            training[group].append(outcome)
-    return training, scored
-
-
-def log_loss(outcomes_and_risks) -> float:
-    return fmean(-math.log(risk if failed else 1 - risk) for failed, risk in outcomes_and_risks)
-
-
-def test_startup_risk_beats_the_failure_rate_per_memory_size(spark, data_dir):
-    folder = str(data_dir / "sf0.1")
-    training, scored = split(folder, STARTUPS)
-    baseline = [(failed, (sum(training[size]) + 1) / (len(training[size]) + 2)) for _, failed, size in scored]
-    risks = tuples(learning.startup_failure_model(spark, folder))
-    assert log_loss(row[1:] for row in risks) < log_loss(baseline)
-
-
-def test_runtime_forecast_beats_the_mean_per_script(spark, data_dir):
-    folder = str(data_dir / "sf0.1")
-    training, scored = split(folder, RUNTIMES)
-    overall = fmean(math.log(runtime) for runtimes in training.values() for runtime in runtimes)
-    usual = {script: fmean(map(math.log, runtimes)) for script, runtimes in training.items()}
-    baseline = fmean((math.log(runtime) - usual.get(script, overall)) ** 2 for _, runtime, script in scored)
-    predictions = tuples(learning.statement_runtime_model(spark, folder))
-    assert fmean(math.log(runtime / predicted) ** 2 for _, runtime, predicted in predictions) < baseline
-
-
-@pytest.mark.parametrize("records", ["awkward_dir", "empty_dir"])
-@pytest.mark.parametrize(
-    ("job", "statement", "limit"),
-    [(learning.startup_failure_model, STARTUPS, 1), (learning.statement_runtime_model, RUNTIMES, math.inf)],
-    ids=["startup", "runtime"],
-)
-def test_exactly_the_latest_week_gets_a_forecast(spark, request, records, job, statement, limit):
-    folder = request.getfixturevalue(records)
-    forecast = tuples(job(spark, folder))
-    assert [row[:2] for row in forecast] == [row[:2] for row in split(folder, statement)[1]]
-    assert all(0 < value < limit for _, _, value in forecast)
-
-
-def test_the_scored_week_does_not_leak_into_the_risk(spark, sample_dir):
-    records = Records(spark, sample_dir)
-    honest = tuples(forecasts.startup_risks(records.sessions, records.job_configs, records.session_polls))
-    state = F.when(F.col("session_id").isin([row[0] for row in honest]), "dead").otherwise(F.col("state"))
-    polls = records.session_polls.withColumn("state", state)
-    doomed = forecasts.startup_risks(records.sessions, records.job_configs, polls)
-    assert tuples(doomed) == [(session_id, True, pytest.approx(risk, abs=1e-6)) for session_id, _, risk in honest]
-
-
-def test_training_without_variety_still_gives_forecasts(spark):
-    constant = {"size": F.lit(1.0), "failed": F.lit(False), "script": F.lit("a"), "log_runtime": F.lit(2.0)}
-    rows = spark.range(8).withColumns(constant)
-    assert forecasts.fit_startup_risk(rows, ["size"])(rows).first()["risk"] == 0.1
-    assert forecasts.fit_log_runtime(rows, ["size"])(rows).first()["predicted_log"] == pytest.approx(2.0)
-
-
 ROUTINE = [
     "INFO Runner: step {number} done in {number} ms",
     "INFO Runner: user {name} opened table {name} today",

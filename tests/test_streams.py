@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from jobtrail.plans import sql_statement
 from jobtrail.plans.streams import jobs as streams
+from jobtrail.sources import stored
 from jobtrail.sources.outputs import Outputs
 from jobtrail.sources.records import Records
 from jobtrail.streaming.feeds import feed
@@ -47,6 +48,8 @@ def deliver(folder: Path, name: str, rows: list[dict]) -> None:
 @pytest.mark.parametrize("kind", JOBS)
 def test_a_stream_resumes_after_dying_between_writes_and_commit(spark, awkward_rows, tmp_path, monkeypatch, kind):
     job, folder, apply = JOBS[kind], tmp_path / "input", kind.apply
+    # The batch that dies then also folds the tables' earlier writes into one.
+    monkeypatch.setattr(stored, "COMPACTION_FAN_IN", 2)
 
     def run_with_delivery(number: int):
         for name in kind.inputs:
