@@ -2,4 +2,12 @@
 
 Records reach the collector up to a day late and some twice. None of these tables drops a row for arriving
 late, so whatever the order, the batch borders or the restarts, each ends up equal to its batch result.
+
+That rules out watermarks, and each table remembers as little as its rule allows:
+
+- nothing but its own rows, where the best row of a key wins or rows can be merged (verdicts on statements, the
+  followed log, bursts);
+- one row per key in Spark's state store, where the rule is an aggregate (live sessions);
+- the events themselves in a narrow stored table, where a late one can change what others meant (verdicts on
+  start-ups, deadlines, error windows, alerts).
 """

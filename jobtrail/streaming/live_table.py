@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from jobtrail.functions.times import slot_of
+from jobtrail.sources.files import child, names_in
 from jobtrail.sources.outputs import Outputs
 from jobtrail.sources.scratch import scratch_scope
 
@@ -15,14 +16,17 @@ class LiveTable(ABC):
     """A table under ``outputs`` that follows streams with the columns of the recorded tables in ``inputs``.
 
     The checkpoint lies beside the table, and every write carries its batch id. After a stop the last batch
-    is handed over again, and those of its writes that had finished are skipped.
+    is handed over again, and those of its writes that had finished are skipped. The checkpoint is named after
+    the ``rules`` that the table is kept by, such as a timeout, so that it is not resumed under others.
     """
 
     inputs: tuple[str, ...]
     output_mode = "append"
 
-    def __init__(self, outputs: Outputs):
-        self._checkpoint = outputs.path(f"_checkpoints/{type(self).__name__}")
+    def __init__(self, outputs: Outputs, **rules: int):
+        self._spark = outputs.spark
+        self._checkpoints = outputs.path(f"_checkpoints/{type(self).__name__}")
+        self._rules = "-".join(f"{name}-{value}" for name, value in rules.items()) or "fixed-rules"
 
     @abstractmethod
     def changes(self, *streams: DataFrame) -> DataFrame:
@@ -38,11 +42,13 @@ class LiveTable(ABC):
 
     def start(self, *streams: DataFrame, interval_s: int | None = None) -> StreamingQuery:
         """Take a batch every ``interval_s`` seconds; without that, take what has arrived and stop."""
+        if earlier := set(names_in(self._spark, self._checkpoints)) - {self._rules}:
+            raise ValueError(f"this table was begun with {min(earlier)}; {self._rules} needs a new output folder")
         trigger = {"processingTime": f"{interval_s} seconds"} if interval_s else {"availableNow": True}
         return (
             self.changes(*streams)
             .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", self._checkpoint)
+            .option("checkpointLocation", child(self._checkpoints, self._rules))
             .trigger(**trigger)
             .foreachBatch(self._apply_and_tidy)
             .start()

@@ -51,7 +51,7 @@ class LogAlerts(LiveTable):
     inputs = ("session_logs",)
 
     def __init__(self, outputs: Outputs, span_s: int = ALERT_SPAN_S):
-        super().__init__(outputs)
+        super().__init__(outputs, span_s=span_s)
         self._span_s = span_s
         self._errors = outputs.state_table("error_lines", f"{TABLES['session_logs']}, second bigint")
         self._alerts = outputs.keyed_table(

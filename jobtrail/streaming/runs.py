@@ -18,7 +18,7 @@ class RunBursts(LiveTable):
     inputs = ("client_runs",)
 
     def __init__(self, outputs: Outputs, gap_s: int = BURST_GAP_S):
-        super().__init__(outputs)
+        super().__init__(outputs, gap_s=gap_s)
         self._gap_s = gap_s
         columns = """workspace string, first_at timestamp_ntz, last_at timestamp_ntz,
             n_runs bigint, n_jobs bigint, n_cleanups bigint, second bigint"""

@@ -21,7 +21,7 @@ class StartupVerdicts(LiveTable):
     inputs = ("session_polls",)
 
     def __init__(self, outputs: Outputs, timeout_s: int = STARTUP_TIMEOUT_S):
-        super().__init__(outputs)
+        super().__init__(outputs, timeout_s=timeout_s)
         self._timeout_s = timeout_s
         self._polls = outputs.state_table(
             "wait_polls", "session_id bigint, seq bigint, phase string, ts timestamp_ntz, state string"

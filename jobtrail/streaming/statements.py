@@ -47,7 +47,7 @@ class StatementDeadlines(LiveTable):
     inputs = ("statements", "statement_polls")
 
     def __init__(self, outputs: Outputs, deadline_s: int = STATEMENT_DEADLINE_S):
-        super().__init__(outputs)
+        super().__init__(outputs, deadline_s=deadline_s)
         self._deadline_s = deadline_s
         ids = "session_id bigint, statement_id bigint, run_id bigint"
         self._events = outputs.state_table("statement_events", f"{ids}, ts timestamp_ntz, second bigint")

@@ -77,6 +77,12 @@ def test_a_single_file_takes_several_batches_and_must_not_change(spark, awkward_
         streams.run_bursts_stream(spark, write_tables(tmp_path / "second", client_runs=runs), output)
 
 
+def test_a_stream_is_not_resumed_under_other_rules(spark, empty_dir, tmp_path):
+    streams.run_bursts_stream(spark, empty_dir, tmp_path)
+    with pytest.raises(ValueError, match="begun with gap_s-600"):
+        streams.run_bursts_stream(spark, empty_dir, tmp_path, gap_s=60)
+
+
 def test_files_in_partition_folders_are_read_with_the_declared_columns_only(spark, awkward_dir, awkward_rows, tmp_path):
     for day in (0, 1):
         partition = tmp_path / "input" / "log_pages.parquet" / f"day={day}"
