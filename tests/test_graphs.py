@@ -3,6 +3,7 @@
 import random
 from collections import defaultdict, deque
 
+from jobtrail.operators import joins
 from jobtrail.operators.graphs import connected_components, forest_roots, shortest_paths
 from jobtrail.sources.catalog import from_rows
 from tests.compare import tuples
@@ -51,6 +52,14 @@ def test_shortest_paths(spark):
     assert tuples(shortest_paths(from_rows(spark, links, ["source", "target"]))) == sorted(expected)
 
 
+def test_shortest_paths_through_a_hub_too_large_for_one_task(spark, monkeypatch):
+    monkeypatch.setattr(joins, "TILE_SIDE", 7)
+    monkeypatch.setattr(joins, "PAIRS_PER_TASK", 500)
+    links = [*((spoke, 0) for spoke in range(1, 41)), *((0, spoke) for spoke in range(30, 80)), (79, 80)]
+    expected = [(start, end, hops) for start, seen in distances(links).items() for end, hops in seen.items() if hops]
+    assert tuples(shortest_paths(from_rows(spark, links, ["source", "target"]))) == sorted(expected)
+
+
 def test_shortest_paths_in_a_ring_with_shortcuts_where_all_reach_all(spark):
     links = [(node, other % 300) for node in range(300) for other in (node + 1, 7 * node, 31 * node)]
     expected = [(start, end, hops) for start, seen in distances(links).items() for end, hops in seen.items() if hops]
