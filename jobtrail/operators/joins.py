@@ -34,6 +34,11 @@ def lookup(rows: DataFrame, table: DataFrame, key: str | Sequence[str], how: str
     return rows.join(entries, matches, how).drop(*aliases.values())
 
 
+def sized_lookup(rows: DataFrame, numbers: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """A `lookup` in a table of a few integer columns. If that counts as small, ``rows`` is not shuffled at all."""
+    return lookup(rows, F.broadcast(numbers) if fits_broadcast(numbers) else numbers, key, how)
+
+
 def salted_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
     """A left join to a ``table`` whose rows are far wider than those of ``rows``.
 

@@ -49,9 +49,13 @@ class Records:
         return self.spark.read.schema(schema).parquet(*paths).selectExpr(*schema.names)
 
     def spread(self, name: str) -> DataFrame:
-        """A table whose rows are costly to parse, dealt out to all cores if it has fewer files than that.
+        return spread(self.read(name))
 
-        Payloads and scripts compress so well that one row group, which only one task can read, is much work.
-        """
-        rows, n_cores = self.read(name), self.spark.sparkContext.defaultParallelism
-        return rows.repartition(n_cores) if len(rows.inputFiles()) < n_cores else rows
+
+def spread(rows: DataFrame) -> DataFrame:
+    """A table whose rows are costly to parse, dealt out to all cores if it has fewer files than that.
+
+    Text compresses so well that one row group, which only one task can read, is much work.
+    """
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(n_cores) if len(rows.inputFiles()) < n_cores else rows
