@@ -1,0 +1,218 @@
+"""Finding secrets by what they are assigned to.
+
+Three fixed rules catch the plainest cases. Beyond them, source code and configuration are lexed into assignments,
+constants are followed from name to name, and each literal is scored by the most sensitive name that it reaches.
+"""
+
+import math
+import re
+from collections.abc import Iterator
+from dataclasses import dataclass, field
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+
+from jobtrail.llm.texts import annotate
+
+# What a fixed rule matches, the group of the match that must be long enough, and that length.
+RULES = {
+    "assign": (
+        re.compile(r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A),
+        2,
+        6,
+    ),
+    "access": (re.compile(r"AKIA[A-Z0-9]+"), 0, 20),
+    "hex": (re.compile(r"[0-9a-f][0-9a-f]{23,}"), 0, 24),
+}
+KINDS = (*RULES, "literal")
+
+# How strongly the last word of a name, or its last two, says that it holds a secret.
+_SENSITIVE_ENDINGS = (
+    (re.compile(r"(?:password|passwd|passphrase|secret|credentials?|\bpwd|\bpass)$"), 1.0),
+    (re.compile(r"(?:access|account|api|app|auth|client|encryption|master|private|secret|signing) ?key$"), 1.0),
+    (re.compile(r"(?:token|\bauth|authorization|bearer|\bjwt|\bpw)$"), 0.8),
+    (re.compile(r"\b(?:key|salt|signature|cookie)$"), 0.55),
+)
+# Words that may follow without changing what a name holds, unlike "file", "length" or "url".
+_NEUTRAL_WORDS = frozenset("b base default dev hex live new old plain prod raw str string test text val value".split())
+_PLACEHOLDER = re.compile(
+    r"(?:none|null|nil|true|false|undefined|required|optional|redacted|string|x+|\W+|<.*>|\[.*\]|%\w+%?)$"
+    r"|your[ _-]|change[ _-]?me|placeholder|example$|todo$|https?://|\.{0,2}/[a-z]+/",
+    re.IGNORECASE,
+)
+
+_NAME = r"[A-Za-z_][\w.-]{0,127}"
+_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_SYNTAX = re.compile(r"[=:(<]|#define")
+# The ways to name the target of a value. Each has one group, the name, and ends where the value starts.
+_TARGET = re.compile(
+    rf"""
+      \b(?:name|key)["']?[ ]?[:=][ ]?["']?({_NAME})["']?,?\s{{1,80}}["']?value["']?[ ]?[:=]    # name: x, value:
+    | (?<![\w.])({_NAME})[ ]?:[ ]?&?(?:str|[Ss]tring|bytes|Final(?:\[\w+\])?)[ ]?=(?!=)       # x: str =
+    | (?<![\w.])({_NAME})["']?\]?[ \t]{{0,80}}(?::=|=>|=(?!=)|:(?!//|:))                      # x = and "x":
+    | \b(?:set|with)_?({_NAME})\(                                                             # setX(
+    | \([ ]?["']({_NAME})["'][ ]?,                                                            # put("x",
+    | <({_NAME})>                                                                             # <x>
+    | \#define[ ]+({_NAME})[ ]
+    """,
+    re.VERBOSE | re.ASCII,
+)
+_OPERAND = re.compile(
+    r"""
+    [ \t]*(?:\(\s*)?
+    (?: [bfru]{0,2}(?: "{3}(?P<block>(?s:.*?))"{3} | '{3}(?P<single_block>(?s:.*?))'{3}
+                     | "(?P<double>(?:[^"\\\n]|\\.)*)" | '(?P<single>(?:[^'\\\n]|\\.)*)' | `(?P<template>[^`\n]*)` )
+      | (?P<bare>(?:\$\{\w+\}|[^\s"'`,;&<>(){}\[\]])+)(?P<call>[(\[])? )
+    """,
+    re.VERBOSE,
+)
+_CONCATENATION = re.compile(r"""[ \t]*\+\s*|[ \t]+\.[ \t]+|[ \t]+(?=["'])""")
+_INTERPOLATION = re.compile(r"\$?\{\{? ?([A-Za-z_][\w.]*) ?\}\}?|\$([A-Za-z_]\w*)")
+_CODE_NAME = re.compile(r"\$?[A-Za-z_]+(?:\.[A-Za-z_]\w*)*")
+_URL_PASSWORD = re.compile(r"://[^\s:/@]*:([^\s/@]+)@")
+
+
+class Span(NamedTuple):
+    kind: str
+    start: int
+    end: int
+    score: float
+
+
+@dataclass(eq=False)
+class _Assignment:
+    """A value: the literals written in it, the earlier values that it uses, and the characters of all of them."""
+
+    sensitivity: float
+    literals: list[tuple[int, int]] = field(default_factory=list)
+    sources: list["_Assignment"] = field(default_factory=list)
+    characters: set[str] = field(default_factory=set)
+    score: float = 0.0
+
+
+def find_secrets(documents: DataFrame, column: str = "text", threshold: float = 0.5) -> DataFrame:
+    """Add to every row the ``secrets`` of its whole text, without a shuffle.
+
+    A secret has a ``kind``, a ``start`` and an exclusive ``end`` in code points, and a ``score``. Matches of the
+    fixed `RULES` score 1 and are all reported, also where kinds overlap. A ``literal`` is added if it scores at
+    least ``threshold`` and no such match covers it. Secrets are ordered by start, then as in `KINDS`.
+
+    A null or empty text has none. Repeated rows are scanned alike; other columns than ``secrets`` pass through.
+    """
+    fields = "secrets array<struct<kind: string, start: int, end: int, score: double>>"
+    return annotate(documents, column, fields, lambda texts: ((scan(text, threshold),) for text in texts))
+
+
+def scan(text: str, threshold: float = 0.5) -> list[Span]:
+    """The secrets of one text."""
+    spans = [
+        Span(kind, *match.span(), 1.0)
+        for kind, (pattern, group, least) in RULES.items()
+        if kind != "assign" or "=" in text or ":" in text
+        for match in pattern.finditer(text)
+        if len(match[group]) >= least
+    ]
+    spans += [span for span in _scored_literals(text) if span.score >= threshold]
+    kept, covered_to = [], 0
+    for span in sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind), -span.end)):
+        if span.kind in RULES or span.end > covered_to:
+            kept.append(span)
+            covered_to = max(covered_to, span.end)
+    return kept
+
+
+def _scored_literals(text: str) -> Iterator[Span]:
+    """Score each value, and hand the score back to the constants that went into it."""
+    for assignment in reversed(list(_assignments(text))):
+        score = max(assignment.score, assignment.sensitivity * _secrecy(assignment.characters))
+        for source in assignment.sources:
+            source.score = max(source.score, score)
+        yield from (Span("literal", start, end, score) for start, end in assignment.literals)
+
+
+def _sensitivity(name: str) -> float:
+    words = [word.lower() for word in _NAME_WORD.findall(name)]
+    while words and words[-1] in _NEUTRAL_WORDS:
+        words.pop()
+    spoken = " ".join(words)
+    weights = (weight for ending, weight in _SENSITIVE_ENDINGS if ending.search(spoken) and "public" not in words)
+    return max(weights, default=0.0)
+
+
+def _secrecy(characters: set[str]) -> float:
+    """From 0 to 1, how much a value looks chosen to be hard to guess: many characters, of several classes."""
+    if len(characters) < 4:
+        return 0.0
+    tests = str.islower, str.isupper, str.isdigit, lambda character: not character.isalnum() and character not in " ._-"
+    n_classes = sum(any(map(test, characters)) for test in tests)
+    variety = min(1.0, 0.1 * math.log2(len(characters)) + 0.25 * n_classes)
+    return variety * (0.45 if " " in characters and not any(map(str.isdigit, characters)) else 1)
+
+
+def _assignments(text: str) -> Iterator[_Assignment]:
+    """The assignments in text order. A name stands for its latest value; prose before any syntax is passed over."""
+    constants: dict[str, _Assignment] = {}
+    syntax = _SYNTAX.search(text)
+    position = text.rfind("\n", 0, syntax.start()) + 1 if syntax else len(text)
+    while target := _TARGET.search(text, position):
+        name = target[target.lastindex]
+        assignment = _Assignment(_sensitivity(name))
+        position = _read_value(text, target, assignment, constants)
+        constants[name] = constants[name.rpartition(".")[2]] = assignment
+        yield assignment
+    for address in _URL_PASSWORD.finditer(text):
+        assignment = _Assignment(1.0)
+        _add_literal(text, *address.span(1), assignment, constants)
+        yield assignment
+
+
+def _read_value(text: str, target: re.Match, assignment: _Assignment, constants: dict[str, _Assignment]) -> int:
+    """Lex the operands after a target into the assignment, and say where to look for the next target.
+
+    That is inside the last string, since strings hold settings too, as in ``"Server=db;Password=..."``.
+    """
+    resume = position = target.end()
+    is_code = target[0].endswith((" =", "(", ",", ":=", "=>"))
+    while operand := _OPERAND.match(text, position):
+        form = operand.lastgroup
+        if form == "call":
+            return operand.start("call")
+        value = operand[form]
+        resume = operand.end() if form == "bare" else operand.start(form)
+        if form == "bare" and (value.endswith(":") or text.startswith(" =", operand.end())):
+            return operand.start(form)
+        names = [name.removeprefix("$").rpartition(".")[2] for name in value.split("+")] if form == "bare" else []
+        if names and all(name in constants for name in names):
+            for name in names:
+                _add_source(constants[name], assignment)
+        elif not (form == "bare" and _CODE_NAME.fullmatch(value) and (is_code or _goes_on(text, operand.end()))):
+            _add_literal(text, *operand.span(form), assignment, constants)
+        if not (joint := _CONCATENATION.match(text, operand.end())):
+            break
+        position = joint.end()
+    return resume
+
+
+def _goes_on(text: str, position: int) -> bool:
+    """Whether a bare word is followed by more of a sentence or of a call, and so is no setting."""
+    return text[position : position + 1] in (",", ")") or text[position : position + 2].lstrip(" ").isalpha()
+
+
+def _add_source(source: _Assignment, assignment: _Assignment) -> None:
+    assignment.sources.append(source)
+    assignment.characters |= source.characters
+
+
+def _add_literal(text: str, start: int, end: int, assignment: _Assignment, constants: dict[str, _Assignment]) -> None:
+    """Add a literal and the constants that it interpolates. A placeholder adds nothing."""
+
+    def resolve(reference: re.Match) -> str:
+        name = reference[reference.lastindex]
+        if name in constants:
+            _add_source(constants[name], assignment)
+        return "" if name in constants or reference[1] or reference[0] == reference.string else reference[0]
+
+    written = _INTERPOLATION.sub(resolve, text[start:end])
+    if written and not _PLACEHOLDER.match(written):
+        assignment.literals.append((start, end))
+        assignment.characters.update(written)
