@@ -50,6 +50,13 @@ _FURNITURE_WORDS = re.compile(
     r"|newsletter|notices?|pager|pagination|popup|promo\w*|recommended|related|replies|reply|respond|share|sharing"
     r"|side|sidebar|signup|social|sponsor\w*|subscribe|teasers?|toolbar|topbar|widgets?)\b"
 )
+_FURNITURE_HEADING = re.compile(
+    r"(?:\d+ )?(?:(?:reader |user )?comments?|replies|leave a (?:comment|reply)|related (?:articles|posts|stories)"
+    r"|advertisement)(?: \(\d+\))?:?",
+    re.IGNORECASE,
+)
+# Classes that tell of an element's state or topic, such as "has-sidebar", and not of what it is.
+_MODIFIER = re.compile(r"(?<!\S)(?:(?:category|has|is|layout|no|tag|with)[-_]\S*|\S*-(?:closed|enabled|open)(?!\S))")
 _CONTENT_WORDS = re.compile(r"\b(?:article|body|content|entry|main|post|story|text)\b")
 
 _MARKUP = re.compile(
@@ -80,6 +87,7 @@ class _Element:
     is_article: bool = False
     has_content_name: bool = False
     has_landmark: bool = False
+    has_content: bool = False
     n_chars: int = 0
     n_link_chars: int = 0
     points: float = 0.0
@@ -181,7 +189,8 @@ def _parse(page: str) -> tuple[list[_Element], list[_Run]]:
 
 def _new_element(tag: str, attribute_text: str, parent: _Element) -> _Element:
     attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attribute_text)}
-    names = " ".join(_NAME_WORD.findall(f"{attributes.get('class', '')} {attributes.get('id', '')}")).lower()
+    given_names = _MODIFIER.sub("", f"{attributes.get('class', '')} {attributes.get('id', '')}")
+    names = " ".join(_NAME_WORD.findall(given_names)).lower()
     role = attributes.get("role", "").lower()
     is_main = "main" in (tag, role)
     is_hidden = "hidden" in attributes or _INVISIBLE.search(attributes.get("style", ""))
@@ -213,15 +222,28 @@ def _measure(elements: list[_Element], runs: list[_Run]) -> None:
 
 
 def _without_furniture(elements: list[_Element], runs: list[_Run]) -> list[_Run]:
-    """Leave out what lies in furniture. One that holds the headline and most of the text only wraps the page."""
+    """Leave out what lies in furniture, or in an element that opens with a heading such as "Comments"."""
     _measure(elements, runs)
     for element in reversed(elements[1:]):
         element.parent.has_landmark |= element.has_landmark
+        element.parent.has_content |= element.has_content or element.is_article or element.has_content_name
+    begun = {elements[0]}
+    for run in (run for run in runs if not run.text.isspace()):
+        element = run.element
+        if element.tag in _HEADINGS and element.parent not in begun and _FURNITURE_HEADING.fullmatch(run.text.strip()):
+            element.parent.is_furniture |= not element.parent.has_landmark
+        while element not in begun:
+            begun.add(element)
+            element = element.parent
+
+    def only_wraps_page(element: _Element) -> bool:
+        is_masthead = element.tag == "header" or "header" in element.names
+        holds_article = element.has_landmark and not is_masthead or element.tag == "form" and element.has_content
+        return holds_article and 2 * element.n_chars > elements[0].n_chars
+
     dropped = set()
     for element in elements:
-        is_masthead = element.tag == "header" or "header" in element.names
-        wraps_page = element.has_landmark and not is_masthead and 2 * element.n_chars > elements[0].n_chars
-        if element.parent in dropped or element.is_furniture and not wraps_page:
+        if element.parent in dropped or element.is_furniture and not only_wraps_page(element):
             dropped.add(element)
     return [run for run in runs if run.element not in dropped]
 
@@ -266,7 +288,7 @@ def _article_parts(elements: list[_Element]) -> list[_Element]:
     def belongs(sibling: _Element) -> bool:
         if sibling.tag not in _SECTIONS:
             return sibling.tag in _BLOCKS and sibling.link_density < _LINK_LIST_DENSITY / 2
-        is_twin = bool(top.names) and (sibling.tag, sibling.names) == (top.tag, top.names)
+        is_twin = bool(top.names or top.tag == "section") and (sibling.tag, sibling.names) == (top.tag, top.names)
         is_prose = highest[sibling] >= max(_LEAST_SIBLING_SCORE, _SIBLING_SHARE * best.score)
         return (is_twin or is_prose) and sibling.link_density < _LINK_LIST_DENSITY
 
