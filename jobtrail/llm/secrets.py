@@ -28,9 +28,9 @@ KINDS = (*RULES, "literal")
 
 # How strongly the last word of a name, or its last two, says that it holds a secret.
 _SENSITIVE_ENDINGS = (
-    (re.compile(r"(?:password|passwd|passphrase|secret|credentials?|\bpwd|\bpass)$"), 1.0),
+    (re.compile(r"(?:password|passwd|passphrase|secret|credentials?|\bpwd)$"), 1.0),
     (re.compile(r"(?:access|account|api|app|auth|client|encryption|master|private|secret|signing) ?key$"), 1.0),
-    (re.compile(r"(?:token|\bauth|authorization|bearer|\bjwt|\bpw)$"), 0.8),
+    (re.compile(r"(?:token|\bauth|authorization|bearer|\bjwt|\bpass|\bpw)$"), 0.8),
     (re.compile(r"\b(?:key|salt|signature|cookie)$"), 0.55),
 )
 # Words that may follow without changing what a name holds, unlike "file", "length" or "url".
