@@ -32,9 +32,8 @@ from jobtrail.operators.graphs import connected_components
 from jobtrail.operators.joins import lookup, sized_lookup, stack
 from jobtrail.sources.scratch import materialize
 
-# A child is named by this many tokens, and a document goes to this many children. Pairs more similar than 0.69 then
-# share ever more nodes on the way down, and all others ever fewer.
-TOKENS_PER_STEP, FAN_OUT = 3, 3
+# A child is named by this many tokens.
+TOKENS_PER_STEP = 3
 # Nodes at this depth are compared in tiles whatever their size.
 MAX_DEPTH = 8
 # The weight of the documents that are compared at once. A document weighs its shingles and this much more.
@@ -105,13 +104,18 @@ def trees_for(recall: float, threshold: float) -> int:
     chances = ways * threshold**agreeing * (1 - threshold) ** (N_MINWISE - agreeing)
     same_child, survival = (agreeing / N_MINWISE) ** TOKENS_PER_STEP, 1.0
     for _ in range(MAX_DEPTH - 1):
-        survival = 1 - (1 - same_child * survival) ** FAN_OUT
+        survival = 1 - (1 - same_child * survival) ** _fan_out(threshold)
     for n_trees in range(1, _MAX_TREES):
         if chances @ (1 - same_child * survival) ** n_trees <= 1 - recall:
             return n_trees
     raise ValueError(f"a recall of {recall} is out of reach at a threshold of {threshold}")
 
 
+def _fan_out(threshold: float) -> int:
+    """To how many children a document goes: just so many that a pair at the threshold tends to stay together."""
+    return math.ceil(1.25 / threshold**TOKENS_PER_STEP)
+
+
 def _children(members: DataFrame, n_children: int) -> DataFrame:
     """Move rows with a ``node`` and ``tokens`` one level down."""
     path = F.col("path")
@@ -190,7 +194,7 @@ class _Join:
             inner = members.where(~is_leaf).drop("largest", "outside")
             if inner.isEmpty():
                 return
-            members = _children(inner.join(self.sets.select("doc_id", "tokens"), "doc_id"), FAN_OUT)
+            members = _children(inner.join(self.sets.select("doc_id", "tokens"), "doc_id"), _fan_out(self.threshold))
 
     def _tiles(self, leaves: DataFrame) -> DataFrame:
         """Pair blocks of half a tile, such that every document outside a leaf's largest group meets all the others.
