@@ -15,4 +15,4 @@ def best_threshold(cases: Sequence[tuple[float, int, int]], miss_cost: float = 1
         errors = (n - n_positive if score >= threshold else miss_cost * n_positive for score, n_positive, n in cases)
         return sum(errors) + 10 * abs(threshold - 0.5)
 
-    return min((step / STEPS for step in range(1, STEPS)), key=cost)
+    return min((step / STEPS for step in range(1, STEPS + 1)), key=cost)
