@@ -45,7 +45,10 @@ SECTIONS = {
     "runner": {"reuse_session": "reuse_session", "session_file": None},
 }
 
+_MAPPINGS = (*SECTIONS, "spark.extra_conf")
 _TEXT_MAP = "map<string, string>"
+# As JSON, the values other than null that a client takes for no value.
+_BLANKS = ("false", "0", "0.0", '""', "[]", "{}")
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,22 +73,23 @@ def parse_documents(documents: DataFrame, gateway_section: str = "gateway") -> D
     given = {column: _section(path)[key] for path, keys in SECTIONS.items() for key, column in keys.items() if column}
     typed = {column: text.try_cast(schema[column].dataType) for column, text in given.items()}
     is_mistyped = F.greatest(*[given[column].isNotNull() & typed[column].isNull() for column in given])
-    extra_conf = F.map_entries(F.from_json(_section("spark")["extra_conf"], _TEXT_MAP))
+    is_misshapen = F.greatest(*[_is_set(path) & _section(path).isNull() for path in _MAPPINGS])
     other_keys = [_unknown_keys(_section(path), f"{path}.", list(keys)) for path, keys in SECTIONS.items()]
     derived = {
-        "has_password": _section("gateway.auth")["password"] != "",
-        "extra_conf": extra_conf.cast(schema["extra_conf"].dataType),
+        "has_password": _is_set("gateway.auth.password"),
+        "extra_conf": F.map_entries(_section("spark.extra_conf")).cast(schema["extra_conf"].dataType),
         "other_keys": F.concat(_unknown_keys(_section(""), "", list(SECTIONS)), *other_keys),
-        "problem": F.when(_section("").isNull(), "malformed").when(is_mistyped, "bad_value"),
+        "problem": F.when(_section("").isNull(), "malformed").when(is_mistyped | is_misshapen, "bad_value"),
     }
     return _with_sections(documents, gateway_section).withColumns({**typed, **derived}).select(*schema.names, "problem")
 
 
 def _with_sections(documents: DataFrame, gateway_section: str) -> DataFrame:
     """Add the top level and each section as a map of text. A nested value stays JSON until its own turn."""
-    top_level = F.from_json(_yaml_as_json(F.col("document"), gateway_section), _TEXT_MAP)
-    parsed = documents.withColumn(_section_name(""), top_level)
-    for path in SECTIONS:
+    converted = documents.withColumn("_json", _yaml_as_json(F.col("document"), gateway_section))
+    top_level = F.from_json("_json", _TEXT_MAP)
+    parsed = converted.withColumns({_section_name(""): top_level, "_tree": F.try_parse_json("_json")})
+    for path in _MAPPINGS:
         parent, _, name = path.rpartition(".")
         parsed = parsed.withColumn(_section_name(path), F.from_json(_section(parent)[name], _TEXT_MAP))
     return parsed
@@ -99,6 +103,11 @@ def _section(path: str) -> Column:
     return F.col(_section_name(path))
 
 
+def _is_set(path: str) -> Column:
+    """Whether a key has a value that is not blank; null if it is absent or null."""
+    return ~F.nullif(F.to_json(F.try_variant_get("_tree", f"$.{path}", "variant")), F.lit("null")).isin(*_BLANKS)
+
+
 def _unknown_keys(section: Column, prefix: str, known: list[str]) -> Column:
     unknown = F.array_except(F.coalesce(F.map_keys(section), F.array()), F.lit(known))
     return F.transform(unknown, lambda key: F.concat(F.lit(prefix), key))

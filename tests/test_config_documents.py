@@ -31,6 +31,12 @@ runner: {reuse_session: false, session_file: .session}
     "cut/config.yaml": "server: {auth: {password: not-a-real-one",
     "list/config.yaml": "- a\n- b",
     "words/config.yaml": "spark: {executor_cores: four}",
+    "number/config.yaml": "spark: 5",
+    "items/config.yaml": "spark: [a]",
+    "phrase/config.yaml": "runner: off_please",
+    "extras/config.yaml": "spark: {extra_conf: many}",
+    "blank/config.yaml": "spark: []\nserver: {endpoint: 'http://g.invalid', auth: {username: ana, password: false}}",
+    "quoted/config.yaml": "server: {endpoint: 'http://g.invalid', auth: {username: ana, password: 'false'}}",
     "full/other.yaml": "is: ignored",
 }
 
@@ -51,9 +57,13 @@ def by_workspace(rows) -> dict:
 
 def test_documents_become_configurations(imported):
     rows = by_workspace(configs.with_verdict(imported[0]))
-    verdicts = {name: row.verdict for name, row in rows.items()}
-    assert verdicts == {"full": "valid", "empty": "bad_endpoint", "typo": "unknown_key"}
-    assert {name: row.has_password for name, row in rows.items()} == {"full": True, "empty": None, "typo": False}
+    assert {name: (row.verdict, row.has_password) for name, row in rows.items()} == {
+        "full": ("valid", True),
+        "empty": ("bad_endpoint", None),
+        "typo": ("unknown_key", False),
+        "blank": ("missing_credentials", False),
+        "quoted": ("valid", True),
+    }
     full = rows["full"]
     assert (full.master, full.dynamic_allocation, full.executor_instances, full.reuse_session) == (None, True, 0, False)
     assert full.extra_conf == [
@@ -66,5 +76,6 @@ def test_documents_become_configurations(imported):
 
 def test_unreadable_documents_are_listed_and_no_password_is_stored(imported):
     problems = {name: row.problem for name, row in by_workspace(imported[1]).items()}
-    assert problems == {"cut": "malformed", "list": "malformed", "words": "bad_value"}
+    misshapen = dict.fromkeys(["words", "number", "items", "phrase", "extras"], "bad_value")
+    assert problems == {"cut": "malformed", "list": "malformed", **misshapen}
     assert all("not-a-real-one" not in str(rows.collect()) for rows in imported)
