@@ -1,25 +1,21 @@
-"""Comparing a DataFrame with rows from DuckDB."""
+"""Comparing a DataFrame with rows from DuckDB, and looking at plans."""
 
-from contextlib import redirect_stdout
-from io import StringIO
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame
-
-from jobtrail.sources.schemas import TABLES
+from pyspark.sql import DataFrame, DataFrameWriter
 
 
 def run_sql(folder: str | Path, statement: str) -> pa.Table:
     """The result of a statement over the recorded tables in a folder."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            path = Path(folder) / f"{name}.parquet"
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+        for path in Path(folder).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
         return pa.table(connection.sql(statement))
 
 
@@ -51,6 +47,22 @@ def assert_same(actual: pa.Table | DataFrame, expected: pa.Table) -> None:
 
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text; the final one if the DataFrame has been collected."""
-    with redirect_stdout(StringIO()) as text:
-        rows.explain("formatted")
-    return text.getvalue()
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+
+
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """Collect the physical plan of everything that is written inside the block, to scratch or to an output."""
+    plans = []
+
+    def noting(write):
+        def note_and_write(writer, *arguments, **options):
+            plans.append(writer._df._jdf.queryExecution().sparkPlan().toString())
+            return write(writer, *arguments, **options)
+
+        return note_and_write
+
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("save", "parquet"):
+            patch.setattr(DataFrameWriter, name, noting(getattr(DataFrameWriter, name)))
+        yield plans
