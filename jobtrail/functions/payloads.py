@@ -16,29 +16,38 @@ _STRICT_JSON = {
 }
 _END_MARK = "_end_of_payload"
 
+# The parser also refuses a key of more bytes than this, and has no option for that.
+_LONGEST_KEY = 50_000
+_VALID_CHARACTER = r'[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u\p{XDigit}{4}'
+# Every string in turn. Group 1 is its content, unless it is a long and valid key, and group 2 its closing quote.
+_STRING = rf'(?s)"(?:(?:{_VALID_CHARACTER}){{1000,}}+(?="[ \t\r\n]*+:)|((?:[^"\\]++|\\.)*+))("?)'
+
 
 def decode(payload: Column, fields: str) -> Column:
     """Parse a payload whose object has the declared ``fields``. Read it with `is_whole` and `body`.
 
     ``from_json`` alone ignores whatever follows the first value and takes JSON ``null`` for damage. So
     the payload is parsed as the first element of an array that ends in a mark: the mark comes out as
-    the second element only if the payload was exactly one value.
+    the second element only if the payload was exactly one value. Being the payload's hash, it cannot be
+    a part of the payload. Overlong keys are never declared ones, and are emptied beforehand.
     """
-    enveloped = F.concat(F.lit('{"items":['), payload, F.lit(f',{{"{_END_MARK}":true}}]}}'))
-    schema = f"items array<struct<{fields}, {_END_MARK} boolean>>, corrupt string"
-    return F.from_json(enveloped, schema, _STRICT_JSON)
+    mark, shortened = F.xxhash64(payload), F.regexp_replace(payload, _STRING, '"$1$2')
+    text = F.when(F.octet_length(payload) > _LONGEST_KEY, shortened).otherwise(payload)
+    enveloped = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_END_MARK}":'), mark.cast("string"), F.lit("}]}"))
+    schema = f"items array<struct<{fields}, {_END_MARK} bigint>>, corrupt string"
+    return F.struct(F.from_json(enveloped, schema, _STRICT_JSON).alias("envelope"), mark.alias("mark"))
 
 
 def is_whole(decoded: Column) -> Column:
     """Whether the payload was a valid JSON object or JSON null from its first to its last character."""
-    items = decoded["items"]
-    ends_in_mark = (F.size(items) == 2) & F.get(items, 1)[_END_MARK]
-    return F.coalesce(decoded["corrupt"].isNull() & ends_in_mark, F.lit(False))
+    items = decoded["envelope"]["items"]
+    ends_in_mark = (F.size(items) == 2) & (F.get(items, 1)[_END_MARK] == decoded["mark"])
+    return F.coalesce(decoded["envelope"]["corrupt"].isNull() & ends_in_mark, F.lit(False))
 
 
 def body(decoded: Column) -> Column:
     """The payload's object. Null for JSON null and for damaged text, which never yields a part."""
-    return F.when(is_whole(decoded), F.get(decoded["items"], 0))
+    return F.when(is_whole(decoded), F.get(decoded["envelope"]["items"], 0))
 
 
 def may_hold(payload: Column, words: Iterable[str]) -> Column:

@@ -22,9 +22,9 @@ def table_references(code: Column) -> Column:
     actions = F.map_from_arrays(F.lit(list(_ACTIONS)), F.lit(list(_ACTIONS.values())))
 
     def parsed(reference: Column) -> Column:
-        text = F.lower(reference)
-        action = actions[F.regexp_extract(text, r"\w+", 0)]
-        return F.struct(F.regexp_extract(text, _LAST_WORD, 1).alias("table_name"), action.alias("action"))
+        # Words are cut out first: some characters between them have an ASCII letter as their lower case.
+        action = actions[F.lower(F.regexp_extract(reference, r"\w+", 0))]
+        return F.struct(F.lower(F.regexp_extract(reference, _LAST_WORD, 1)).alias("table_name"), action.alias("action"))
 
     live_code = F.regexp_replace(code, _COMMENT_LINE, "")
     return F.array_distinct(F.transform(F.regexp_extract_all(live_code, F.lit(_REFERENCE), 0), parsed))

@@ -41,6 +41,7 @@ def test_a_payload_is_whole_only_as_exactly_one_json_value(check):
     # Deliberately damaged, made up for the test.
     damaged = ['{"state":"a"', '{"state":"a"} x', '{"state":"a"}}', "{},{}", "{}]}", '{"state":"a",}', "{'state':'a'}"]
     damaged += ['{"x":NaN}', '{"state":"a\nb"}', "<html>", " ", "", None]
+    damaged += ['{"state":"a"},{"_end_of_payload":%s}]} junk' % mark for mark in ("true", "0")]
     cases = {**dict.fromkeys(whole, True), **dict.fromkeys(damaged, False)}
     check(lambda payload: payloads.is_whole(payloads.decode(payload, "state string")), cases)
 
@@ -54,6 +55,18 @@ def test_a_payload_is_whole_however_long_its_values(spark, value):
     assert given.select(payloads.is_whole(payloads.decode(F.col("payload"), "state string"))).first() == (True,)
 
 
+def test_an_overlong_key_is_passed_over_unless_it_is_damaged(check):
+    long = "k" * 60_000
+    cases = {
+        f'{{"{long}" : 1, "state": "a"}}': "a",
+        f'{{"x": {{"\\"{long}\\u00e9": "\\\\"}}, "state": "{long}"}}': long,
+        f'{{"state": "\\"{long}\\":"}}': f'"{long}":',
+        f'{{"{long}\\q": 1, "state": "a"}}': None,
+        f'{{"state": "a", "{long}': None,
+    }
+    check(lambda payload: payloads.body(payloads.decode(payload, "state string"))["state"], cases)
+
+
 def test_a_damaged_payload_yields_no_part(check):
     cases = {'{"state":"a"}': "a", '{"state":"a","more":': None, "null": None}
     check(lambda payload: payloads.body(payloads.decode(payload, "state string"))["state"], cases)
@@ -91,6 +104,8 @@ def test_scripts_name_tables_whatever_the_spacing_but_not_in_comments(check):
         'sql("SELECT * FROM\r\n\tDB.A join `db.b` JOIN db.a")': ["db.a", "db.b"],
         "  # from db.a\nx = 1  # from db.b": ["db.b"],
         "from a.b.c from plain from .t xfrom db.a": [],
+        "from \N{KELVIN SIGN}a.b": ["a.b"],
+        "from\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}a.b": ["a.b"],
     }
     check(lambda code: scripts.tables_with_action(scripts.table_references(code), "read"), cases)
 
