@@ -1,10 +1,11 @@
 """A lasting table that takes rows in loads, each exactly once."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructField, StructType
 
 from jobtrail.operators.joins import lookup
+from jobtrail.operators.tables import fits
 from jobtrail.sources.scratch import materialize
 from jobtrail.sources.stored import StoredTable
 
@@ -21,18 +22,34 @@ class LoadTable:
     def append(self, rows: DataFrame) -> None:
         """Add whole loads by column position, all or none, skipping those that are already stored.
 
-        Input with another number of columns, or with values that do not fit their types, is refused.
+        Every column must have its declared type, or be an integer whose values fit. Other input is refused.
         """
-        if len(rows.columns) != len(self.schema):
-            raise ValueError(f"the table has the columns {self.schema.names}, but got {rows.columns}")
-        offered = rows.toDF(*self.schema.names).to(self.schema)
-        stored_loads = self.read().select("load_id").distinct()
-        new_loads = materialize(offered.select("load_id").distinct().join(stored_loads, "load_id", "left_anti"))
-        n_new, n_named = new_loads.agg(F.count("*"), F.count("load_id")).first()
-        if n_named < n_new:
+        offered = self._conformed(rows)
+        loads = materialize(offered.select("load_id").distinct())
+        low, high, n_unnamed = loads.agg(F.min("load_id"), F.max("load_id"), F.count_if(F.isnull("load_id"))).first()
+        if n_unnamed:
             raise ValueError("every row needs a load_id")
-        if n_new:
+        # The range reaches the files' statistics, so stored loads far from the offered ones are not read.
+        nearby = self.read().select("load_id").where(F.col("load_id").between(low, high)).distinct()
+        new_loads = materialize(loads.join(nearby, "load_id", "left_anti"))
+        if not new_loads.isEmpty():
             self._table.append(lookup(offered, new_loads, "load_id", "left_semi"))
 
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        if len(rows.columns) != len(self.schema):
+            raise ValueError(f"the table has the columns {self.schema.names}, but got {rows.columns}")
+        return rows.toDF(*self.schema.names).select(*map(_as_declared, rows.schema, self.schema))
+
     def read(self) -> DataFrame:
         return self._table.read()
+
+
+def _as_declared(given: StructField, declared: StructField) -> Column:
+    """The column in its declared type. A value that does not fit fails the write, in or out of ANSI mode."""
+    value, wanted = F.col(declared.name), declared.dataType.simpleString()
+    if given.dataType.simpleString() in (wanted, "void"):
+        return value.cast(wanted)
+    if not (isinstance(given.dataType, IntegralType) and isinstance(declared.dataType, IntegralType)):
+        raise ValueError(f"{declared.name} is {wanted}, but got {given.dataType.simpleString()}")
+    refusal = F.raise_error(f"a value of {declared.name} does not fit {wanted}")
+    return F.when(fits(value, wanted), value.try_cast(wanted)).otherwise(refusal).alias(declared.name)

@@ -14,7 +14,7 @@ from jobtrail.sources.catalog import from_rows
 from jobtrail.sources.scratch import materialize, scratch_scope, shared_folder
 from jobtrail.sources.stored import KeyedTable, StoredTable
 from jobtrail.stores.loads import LoadTable
-from tests.compare import plan_of, tuples
+from tests.compare import plan_of, tuples, written_plans
 
 PAIRS = "key bigint, value string"
 
@@ -124,16 +124,27 @@ def test_loads_go_in_by_position_and_once(spark, tmp_path):
         ([(1, "7")], "a int, b string"),
         ([(1, 2**40)], "a int, b bigint"),
         ([(None, 1)], "a int, b int"),
+        ([(1.2, 1.9), (1.7, -0.5)], "a double, b double"),
+        ([(1, True)], "a int, b boolean"),
     ],
-    ids=["too few columns", "text for a number", "overflow", "no load id"],
+    ids=["too few columns", "text for a number", "overflow", "no load id", "fractions", "truth for a number"],
 )
-def test_a_load_that_does_not_fit_is_refused(spark, tmp_path, rows, columns):
+def test_a_load_that_does_not_fit_is_refused(spark, tmp_path, set_conf, rows, columns):
+    set_conf({"spark.sql.ansi.enabled": "false"})
     table = LoadTable(spark, tmp_path, "load_id bigint, id int")
     with pytest.raises((ValueError, PySparkException)):
         table.append(from_rows(spark, rows, columns))
     assert table.read().isEmpty()
 
 
+def test_a_delivery_looks_only_at_stored_loads_in_its_own_range(spark, tmp_path):
+    table = LoadTable(spark, tmp_path, "load_id bigint")
+    table.append(spark.range(3))
+    with written_plans() as plans:
+        table.append(spark.range(70, 72))
+    assert "GreaterThanOrEqual(load_id,70), LessThanOrEqual(load_id,71)" in "".join(plans)
+
+
 def test_instalments_hold_every_row_once_and_keep_equal_values_together(spark):
     rows = from_rows(spark, [(value,) for value in [None, 1, 2, 2, 2, 2, 3, 4, 5]], "value bigint")
     parts = [[value for (value,) in tuples(part)] for part in instalments(rows, "value", 3)]
