@@ -1,6 +1,10 @@
-"""Jobs that put staged rows through tables, views and SQL scripts."""
+"""Jobs that put staged rows through tables, views and SQL scripts.
+
+A job replaces the ``table`` that it is given. Without one it takes a new name, so that runs can overlap.
+"""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +18,8 @@ from jobtrail.sources.records import Records
 from jobtrail.sources.scratch import materialize
 from jobtrail.stores.loads import LoadTable
 
+_STAGED_COLUMNS = schemas.TABLES["staged_rows"]
+
 # The session states that end a wait, numbered.
 DECISIVE_STATES = [(1, "idle"), (2, "dead"), (3, "error"), (4, "killed"), (5, "shutting_down")]
 
@@ -30,7 +36,7 @@ REHEARSAL_SCRIPT = (
 
 
 def parquet_table_job(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, table: str = "round_trip"
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, table: str = ""
 ) -> DataFrame:
     """Replace a managed Parquet table, load the staged rows, read them back and drop the table.
 
@@ -43,7 +49,7 @@ def parquet_table_job(
     outputs = Outputs(spark, output_dir)
     id_fits = tables.fits(F.col("id"), "int")
     outputs.write("rejected_rows", staged.where(~id_fits))
-    with catalog.temporary_table(spark, table, "id int, txt string") as name:
+    with catalog.temporary_table(spark, table or catalog.own_name("round_trip"), "id int, txt string") as name:
         catalog.insert_into(spark, name, staged.where(id_fits).select("id", "txt"))
         return outputs.write("rows_read_back", catalog.scan(spark, name))
 
@@ -71,14 +77,19 @@ def table_insert(spark: SparkSession, input_dir: str, output_dir: str | None = N
     Keeps ``loaded_rows``.
     """
     staged = Records(spark, input_dir).staged_rows
-    loaded = LoadTable(spark, Outputs(spark, output_dir).path("loaded_rows"), schemas.TABLES["staged_rows"])
+    loaded = LoadTable(spark, Outputs(spark, output_dir).path("loaded_rows"), _STAGED_COLUMNS)
     for delivery in [*tables.instalments(staged, "load_id", appends), staged]:
         loaded.append(delivery)
     return tables.load_summary(loaded.read())
 
 
 def sql_steps(
-    spark: SparkSession, input_dir: str, *, table: str = "rehearsal", statements: Sequence[str] = REHEARSAL_SCRIPT
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    table: str = "",
+    statements: Sequence[str] = REHEARSAL_SCRIPT,
 ) -> DataFrame:
     """Rehearse a SQL script on the staged rows, stopping at its first error.
 
@@ -86,18 +97,22 @@ def sql_steps(
     IDENTIFIER(:source). There is one row per statement, with its status (ok, failed or skipped), the table's
     size after it and any error. The table is dropped when the job ends.
 
-    To get the rows of the last successful statement as well, call ``jobtrail.sources.catalog.run_steps``.
+    Writes ``last_result``: the rows of the last successful statement, or none if that was no query.
     """
-    name = catalog.qualified(spark, table)
-    report = []
-    with catalog.temporary_view(Records(spark, input_dir).staged_rows, "rehearsal_source") as source:
+    name = catalog.qualified(spark, table or catalog.own_name("rehearsal"))
+    store = partial(Outputs(spark, output_dir).write, "last_result")
+    report, result = [], None
+    with catalog.temporary_view(Records(spark, input_dir).staged_rows, catalog.own_name("source")) as source:
         try:
-            for step in catalog.run_steps(spark, statements, {"table": name, "source": source}):
+            for step in catalog.run_steps(spark, statements, {"table": name, "source": source}, store):
                 is_countable = step.status != "skipped" and spark.catalog.tableExists(name)
                 size = catalog.scan(spark, name).count() if is_countable else None
                 report.append((step.number, step.status, size, step.error))
+                result = step.result
         finally:
             catalog.drop_table(spark, name, if_exists=True)
+    if result is None or not result.columns:
+        store(catalog.from_rows(spark, [], "nothing string"))
     return catalog.from_rows(spark, report, "step_no int, status string, table_rows bigint, error_text string")
 
 
@@ -147,34 +162,34 @@ def temp_view_drop(spark: SparkSession, input_dir: str, *, view: str = "view_to_
     return tables.count_rows(staged, "source_rows").withColumns({name: F.lit(seen) for name, seen in observed.items()})
 
 
-def table_create_parquet(spark: SparkSession, input_dir: str, *, table: str = "staged_copy") -> DataFrame:
+def table_create_parquet(spark: SparkSession, input_dir: str, *, table: str = "") -> DataFrame:
     """Create a managed Parquet table for the staged rows and report how they fill it.
 
     It shows whether a delivery fits the declared columns. There is one row per column, with its type and its
     number of values. The table is dropped when the job ends.
     """
-    with catalog.temporary_table(spark, table, schemas.TABLES["staged_rows"]) as name:
+    with catalog.temporary_table(spark, table or catalog.own_name("staged"), _STAGED_COLUMNS) as name:
         catalog.insert_into(spark, name, Records(spark, input_dir).staged_rows)
         return materialize(tables.column_profile(catalog.scan(spark, name)))
 
 
-def table_scan(spark: SparkSession, input_dir: str, *, table: str = "staged_files") -> DataFrame:
+def table_scan(spark: SparkSession, input_dir: str, *, table: str = "") -> DataFrame:
     """Declare an external table over the staged rows' files and read all of it by its name.
 
     Nothing is copied, and dropping the name afterwards leaves the files alone.
     """
     path = Records(spark, input_dir).path("staged_rows")
-    with catalog.temporary_table(spark, table, schemas.TABLES["staged_rows"], path) as name:
+    with catalog.temporary_table(spark, table or catalog.own_name("staged"), _STAGED_COLUMNS, path) as name:
         return catalog.scan(spark, name)
 
 
-def table_drop(spark: SparkSession, input_dir: str, *, table: str = "table_to_drop") -> DataFrame:
+def table_drop(spark: SparkSession, input_dir: str, *, table: str = "") -> DataFrame:
     """Fill a managed table with the staged rows, drop it and report whether anything is left.
 
     A catalog that forgets the name but keeps the files makes the next CREATE fail, and this finds that out
     beforehand.
     """
-    with catalog.temporary_table(spark, table, schemas.TABLES["staged_rows"]) as name:
+    with catalog.temporary_table(spark, table or catalog.own_name("staged"), _STAGED_COLUMNS) as name:
         catalog.insert_into(spark, name, Records(spark, input_dir).staged_rows)
         rows_dropped, folder = catalog.scan(spark, name).count(), catalog.location(spark, name)
         catalog.drop_table(spark, name)

@@ -1,7 +1,8 @@
 """Managed Parquet tables, temporary views and SQL scripts. A name is always bound, never spliced into SQL."""
 
 import json
-from collections.abc import Iterator, Mapping, Sequence
+import uuid
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -50,6 +51,11 @@ def temporary_view(rows: DataFrame, name: str) -> Iterator[str]:
         drop_view(rows.sparkSession, name)
 
 
+def own_name(stem: str) -> str:
+    """A table name that no other run uses, also on a shared catalog."""
+    return f"{stem}_{uuid.uuid4().hex[:12]}"
+
+
 def qualified(spark: SparkSession, name: str) -> str:
     """``database.table`` as it is; a bare name placed in the work database.
 
@@ -117,11 +123,17 @@ class Step:
     error: str | None = None
 
 
-def run_steps(spark: SparkSession, statements: Sequence[str], arguments: Mapping | None = None) -> Iterator[Step]:
+def run_steps(
+    spark: SparkSession,
+    statements: Sequence[str],
+    arguments: Mapping | None = None,
+    store: Callable[[DataFrame], DataFrame] = materialize,
+) -> Iterator[Step]:
     """Run SQL statements in order, yielding each as ok, failed or, after the first error, skipped.
 
     ``arguments`` are bound to the ``:name`` markers; write ``IDENTIFIER(:name)`` for a table. A query is run
     at its turn, so its errors belong to its own step and its rows outlive later changes to its tables.
+    ``store`` writes those rows and reads them back; it gets a repeated column name with underscores added.
     """
     result, stopped = None, False
     for number, statement in enumerate(statements, start=1):
@@ -129,7 +141,8 @@ def run_steps(spark: SparkSession, statements: Sequence[str], arguments: Mapping
             yield Step(number, "skipped", result)
             continue
         try:
-            result = _executed(spark.sql(statement, dict(arguments or {})))
+            rows = spark.sql(statement, dict(arguments or {}))
+            result = store(rows.toDF(*_told_apart(rows.columns))).toDF(*rows.columns) if rows.columns else rows
         except (PySparkException, Py4JJavaError) as error:
             stopped = True
             yield Step(number, "failed", result, str(error))
@@ -137,8 +150,10 @@ def run_steps(spark: SparkSession, statements: Sequence[str], arguments: Mapping
             yield Step(number, "ok", result)
 
 
-def _executed(result: DataFrame) -> DataFrame:
-    if not result.columns:
-        return result
-    unique_names = [f"c{place}" for place in range(len(result.columns))]
-    return materialize(result.toDF(*unique_names)).toDF(*result.columns)
+def _told_apart(names: Sequence[str]) -> Iterator[str]:
+    taken = set()
+    for name in names:
+        while name.lower() in taken:
+            name += "_"
+        taken.add(name.lower())
+        yield name

@@ -1,11 +1,15 @@
 """Tables, views and SQL scripts, checked by their effect on the catalog."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
 
 from jobtrail.operators.tables import count_rows, preview
+from jobtrail.plans import sql_statement
 from jobtrail.plans.tables import jobs
 from jobtrail.sources import catalog
+from jobtrail.sources.outputs import Outputs
 from tests.compare import run_sql, tuples
 
 
@@ -62,14 +66,30 @@ def test_the_last_result_outlives_its_table_and_a_later_error(spark):
 
 
 @pytest.mark.parametrize("records", ["awkward_dir", "awkward_dir", "empty_dir"])
-def test_the_rehearsal_stops_at_its_second_create(spark, request, records):
+def test_the_rehearsal_stops_at_its_second_create(spark, request, tmp_path, records):
     folder = request.getfixturevalue(records)
     ((once, twice),) = tuples(run_sql(folder, "SELECT count(*), count(*) + count(txt) FROM staged_rows"))
-    report = tuples(jobs.sql_steps(spark, folder))
+    report = tuples(jobs.sql_steps(spark, folder, tmp_path, table="rehearsal"))
     assert [status for _, status, _, _ in report] == ["ok"] * 5 + ["failed", "skipped"]
     assert [size for _, _, size, _ in report] == [None, 0, once, twice, twice, twice, None]
     assert [number for number, _, _, error in report if error] == [6]
     assert not spark.catalog.tableExists(catalog.qualified(spark, "rehearsal"))
+    selected = "SELECT id, txt FROM staged_rows UNION ALL SELECT id, txt FROM staged_rows WHERE txt IS NOT NULL"
+    last_result = Outputs(spark, tmp_path).table("last_result")
+    assert tuples(last_result.read()) == tuples(run_sql(folder, selected))
+    assert last_result.write_count() == 1
+
+
+def test_a_script_that_ends_in_a_command_leaves_no_earlier_rows_as_its_result(spark, empty_dir, tmp_path):
+    jobs.sql_steps(spark, empty_dir, tmp_path, statements=["SELECT 1 + 1", "DROP TABLE IF EXISTS IDENTIFIER(:table)"])
+    assert Outputs(spark, tmp_path).table("last_result").read().isEmpty()
+
+
+def test_runs_at_the_same_time_do_not_share_a_table(spark, awkward_dir):
+    catalog.qualified(spark, "makes_the_work_database")
+    with ThreadPoolExecutor(2) as pool:
+        first, second = pool.map(lambda _: tuples(jobs.parquet_table_job(spark, awkward_dir)), range(2))
+    assert first == second == tuples(run_sql(awkward_dir, sql_statement(jobs.parquet_table_job)))
 
 
 def test_the_round_trip_replaces_a_table_left_by_a_stopped_run(spark, empty_dir):
