@@ -114,8 +114,6 @@ def fit_log_runtime(training: DataFrame, features: list[str]) -> Scorer:
     def with_usual(rows: DataFrame) -> DataFrame:
         return lookup(rows, means, "script").fillna(overall, ["usual"])
 
-    if size <= len(features):
-        return lambda rows: with_usual(rows).withColumnRenamed("usual", "predicted_log")
     regression = LinearRegression(solver="normal", regParam=10 * len(features) / size)
     residuals = with_usual(training).withColumn("label", F.col("log_runtime") - F.col("usual"))
     model = Pipeline(stages=[VectorAssembler(inputCols=features, outputCol="features"), regression]).fit(residuals)

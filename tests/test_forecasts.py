@@ -90,6 +90,31 @@ def test_the_scored_week_does_not_leak_into_the_risk(spark, sample_dir):
     assert tuples(doomed) == [(session_id, True, pytest.approx(risk, abs=1e-6)) for session_id, _, risk in honest]
 
 
+def test_the_scored_week_does_not_leak_into_the_run_time(spark, sample_dir):
+    records = Records(spark, sample_dir)
+
+    def forecast(polls):
+        return tuples(forecasts.runtime_forecasts(records.statements, polls, records.client_runs, records.job_configs))
+
+    honest = forecast(records.statement_polls)
+    scored = records.statements.where(F.col("run_id").isin([row[0] for row in honest]))
+    delayed = records.statement_polls.join(scored, ["session_id", "statement_id"], "left").withColumn(
+        "ts", F.expr("if(run_id IS NULL, ts, ts + INTERVAL 1000 SECONDS)")
+    )
+    assert forecast(delayed.select(records.statement_polls.columns)) == [
+        (run_id, runtime_us + 10**9, pytest.approx(predicted_us)) for run_id, runtime_us, predicted_us in honest
+    ]
+
+
+def test_even_two_statements_are_enough_for_the_regression(spark):
+    columns = ["script", "size", "other", "log_runtime"]
+    rows = from_rows(spark, [("a", 1.0, 0.0, 1.0), ("a", 2.0, 0.0, 3.0)], columns)
+    predicted = dict(forecasts.fit_log_runtime(rows, ["size", "other"])(rows).select("size", "predicted_log").collect())
+    assert 1 < predicted[1] < 2 < predicted[2] < 3
+    alone = rows.where("size = 1")
+    assert forecasts.fit_log_runtime(alone, ["size", "other"])(rows).first()["predicted_log"] == pytest.approx(1.0)
+
+
 def test_training_without_variety_still_gives_forecasts(spark):
     rows = from_rows(spark, [(1.0, False, "a", 2.0)] * 8, ["size", "failed", "script", "log_runtime"])
     assert forecasts.fit_startup_risk(rows, ["size"])(rows).first()["risk"] == 0.1
