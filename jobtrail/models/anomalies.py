@@ -1,6 +1,6 @@
 """Score how unlike the logs of healthy sessions each log is."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobtrail.functions import states
@@ -8,31 +8,40 @@ from jobtrail.operators.joins import lookup
 from jobtrail.operators.ordered import sort_and_number
 from jobtrail.sources.scratch import materialize
 
+# How much a log's largest surprise counts, and the next two.
+_WEIGHTS = (1.0, 0.25, 0.0625)
+
 
 def anomaly_scores(sessions: DataFrame, bags: DataFrame) -> DataFrame:
     """Every session, known or only logged, ranked by how surprising its `session_templates` are.
 
-    A template's surprise is minus the logarithm of the share of healthy sessions that log it. A healthy
-    session is left out of the shares it is judged by, so it cannot vouch for itself. The ``score`` is the
-    root mean square surprise of a log's templates, which a few rare messages raise and sheer length does
-    not; ``rarest_template`` says where to look. A session without a log scores 0.
+    A template's surprise is its rarity among healthy sessions times its rarity among all, each as minus the
+    logarithm of the share that log it. So a message that nobody has seen outranks those of a well-known failure.
+    A session is left out of the shares it is judged by, so it cannot vouch for itself. The ``score`` adds up
+    the three largest surprises, which routine messages cannot dilute and sheer length hardly raises;
+    ``rarest_template`` says where to look. A session without a log scores 0.
     """
     is_healthy = states.is_healthy(F.col("state"))
     sizes = bags.groupBy("session_id").agg(F.sum("n_lines").alias("n_lines"))
     known = sessions.select("session_id", "state")
     subjects = materialize(known.join(sizes, "session_id", "full").fillna(0, ["n_lines"]))
-    n_healthy = subjects.where(is_healthy & (F.col("n_lines") > 0)).count()
+    n_healthy, n_logged = subjects.where(F.col("n_lines") > 0).agg(F.count_if(is_healthy), F.count("*")).first()
     own_vote = F.col("own_vote")
     votes = subjects.select("session_id", is_healthy.cast("int").alias("own_vote"))
     sightings = lookup(bags.select("session_id", "template"), votes, "session_id")
-    familiarity = sightings.groupBy("template").agg(F.sum(own_vote).alias("n_votes"))
-    surprise = -F.log((F.col("n_votes") - own_vote + 0.5) / (n_healthy - own_vote + 1))
+    familiarity = sightings.groupBy("template").agg(F.sum(own_vote).alias("n_votes"), F.count("*").alias("n_seen"))
+    among_healthy = F.log((n_healthy - own_vote + 1) / (F.col("n_votes") - own_vote + 0.5))
+    among_all = F.log(n_logged / (F.col("n_seen") - 0.5))
+    largest_first = Window.partitionBy("session_id").orderBy(F.desc("surprise"), F.desc("template"))
     scores = (
         lookup(sightings, familiarity, "template")
+        .withColumn("surprise", among_healthy * among_all)
+        .withColumn("place", F.row_number().over(largest_first))
+        .where(F.col("place") <= len(_WEIGHTS))
         .groupBy("session_id")
         .agg(
-            F.round(F.sqrt(F.avg(surprise * surprise)), 9).alias("score"),
-            F.max_by("template", F.struct(surprise, "template")).alias("rarest_template"),
+            F.round(F.sum(F.col("surprise") * F.lit(list(_WEIGHTS))[F.col("place") - 1]), 9).alias("score"),
+            F.min_by("template", "place").alias("rarest_template"),
         )
     )
     scored = subjects.join(scores, "session_id", "left").fillna(0.0, ["score"])

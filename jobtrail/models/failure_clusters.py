@@ -2,31 +2,25 @@
 
 Most of a log is routine, whatever became of its session. So each log is first reduced to its *symptoms*, the
 message templates that are typical of failure; together they are its *picture*. Few different pictures occur,
-and only those are clustered, each weighted by its number of sessions.
+and only those are clustered: each joins a commoner one that shows most of its symptoms, or founds a kind.
 """
 
-import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobtrail.functions import states
+from jobtrail.operators.graphs import forest_roots
 from jobtrail.operators.joins import lookup
 from jobtrail.sources.scratch import materialize
 
-MAX_CLUSTERS = 24
 NO_LOG = "(no log)"
 NO_EVIDENCE = "(nothing unusual)"
 
 # How many times more often than expected failed sessions must log a template for it to be a symptom.
 _MIN_LIFT = 2.0
-# The share of a centre's symptoms that a larger centre must show too for both to be one kind of failure.
+# The share of a picture's weight that a commoner picture must show too for both to be one kind of failure.
 _SAME_KIND_OVERLAP = 0.6
-_HASHED_FEATURES = 1 << 14
-_SEED = 7
-_KIND_NO_EVIDENCE = -1
-_KIND_NO_LOG = -2
+_UNCLEAR = "unclear"
 
 
 def symptoms(sessions: DataFrame, bags: DataFrame) -> DataFrame:
@@ -48,46 +42,56 @@ def symptoms(sessions: DataFrame, bags: DataFrame) -> DataFrame:
     return lookup(marked.where("failed"), telling, "template", "left_semi").select("session_id", "template")
 
 
-def _kinds(pictures: DataFrame, max_clusters: int) -> DataFrame:
-    """The ``kind`` of each distinct ``picture``, a set of symptoms, by k-means over their unit vectors.
+def _parents(traits: DataFrame) -> DataFrame:
+    """Link a picture, as ``node``, to the commoner one that explains most of it, as ``parent``.
 
-    More centres than kinds are fitted and those with the same symptoms are then united, so the number of
-    kinds need not be known.
+    Each symptom nominates the commonest picture that has it, so pictures are never compared in all pairs.
     """
-    distinct = materialize(pictures.groupBy("picture").count())
-    n_centres = min(distinct.count(), max_clusters)
-    if n_centres < 2:
-        return distinct.select("picture", F.lit(0).alias("kind"))
-    hashed = HashingTF(inputCol="picture", outputCol="present", numFeatures=_HASHED_FEATURES, binary=True)
-    vectors = Normalizer(inputCol="present", outputCol="features").transform(hashed.transform(distinct))
-    model = KMeans(k=n_centres, weightCol="count", seed=_SEED).fit(vectors)
-    placed = model.transform(vectors)
-    sizes = dict(placed.groupBy("prediction").sum("count").collect())
-    kind_of_centre = F.lit(_unite(np.array(model.clusterCenters()), sizes))
-    return placed.select("picture", kind_of_centre[F.col("prediction")].alias("kind"))
-
-
-def _unite(centres: np.ndarray, sizes: dict[int, int]) -> list[int]:
-    """For each centre, the one larger centre that shows most of its symptoms too, or else itself.
-
-    A log with holes shows part of a picture. A part that fits several pictures, such as a bare stack trace,
-    is evidence for none of them, and all such parts stay together.
-    """
-    profiles = centres / centres.max(axis=1, keepdims=True)
-    leaders: list[int] = []
+    nominees = traits.groupBy("symptom").agg(F.max_by("picture", "standing").alias("parent"))
+    candidates = (
+        lookup(traits, nominees, "symptom")
+        .where(F.col("parent") != F.col("picture"))
+        .groupBy("picture", "parent")
+        .agg(F.round(F.sum("weight"), 9).alias("support"))
+        .groupBy("picture")
+        .agg(F.max_by("parent", F.struct("support", "parent")).alias("parent"))
+    )
+    shown_by_parent = traits.select(F.col("picture").alias("parent"), "symptom", F.col("weight").alias("shared"))
+    return (
+        lookup(lookup(traits, candidates, "picture", "inner"), shown_by_parent, ["parent", "symptom"])
+        .groupBy(F.col("picture").alias("node"), "parent")
+        .agg((F.sum("shared") >= _SAME_KIND_OVERLAP * F.sum("weight")).alias("is_explained"))
+        .where("is_explained")
+    )
 
-    def fitting_leaders(centre: int) -> list[int]:
-        enough = _SAME_KIND_OVERLAP * profiles[centre].sum()
-        return [leader for leader in leaders if np.minimum(profiles[centre], profiles[leader]).sum() >= enough]
 
-    for centre in sorted(range(len(centres)), key=lambda centre: -sizes.get(centre, 0)):
-        if not fitting_leaders(centre):
-            leaders.append(centre)
-    choices = [[centre] if centre in leaders else fitting_leaders(centre) for centre in range(len(centres))]
-    return [fitting[0] if len(fitting) == 1 else len(centres) for fitting in choices]
+def _kinds(traits: DataFrame) -> DataFrame:
+    """The ``kind`` of each ``picture``. There are as many kinds as pictures that no commoner one explains.
+
+    A log with holes shows part of a picture. A part whose symptoms all belong to several kinds, such as a bare
+    stack trace, is evidence for none of them, and all such parts stay together.
+    """
+    placed = lookup(traits, forest_roots(materialize(_parents(traits))).withColumnRenamed("node", "picture"), "picture")
+    leads = F.col("root").isNull()
+    n_kinds = placed.groupBy("symptom").agg(F.count_if(leads).alias("n_kinds"))
+    is_unclear = ~leads & (F.min("n_kinds") > 1)
+    kind = F.when(is_unclear, _UNCLEAR).otherwise(F.coalesce("root", "picture").cast("string"))
+    return lookup(placed, n_kinds, "symptom").groupBy("picture", "root").agg(kind.alias("kind")).drop("root")
+
+
+def _traits(shown: DataFrame, pictures: DataFrame) -> DataFrame:
+    """The symptoms of each distinct picture. A symptom weighs the more, the fewer failed sessions show it."""
+    counted = (
+        lookup(shown, pictures, "session_id")
+        .groupBy("picture", "n_symptoms", F.xxhash64("template").alias("symptom"))
+        .agg(F.count("*").alias("n_sessions"))
+    )
+    weights = counted.groupBy("symptom").agg(F.pow(F.sum("n_sessions"), -0.5).alias("weight"))
+    standing = F.struct("n_sessions", "n_symptoms", "picture").alias("standing")
+    return materialize(lookup(counted, weights, "symptom").select("picture", standing, "symptom", "weight"))
 
 
-def failure_clusters(sessions: DataFrame, bags: DataFrame, max_clusters: int = MAX_CLUSTERS) -> DataFrame:
+def failure_clusters(sessions: DataFrame, bags: DataFrame) -> DataFrame:
     """Each failed session with its cluster, numbered from the largest, given its `session_templates`.
 
     ``label`` is the symptom that best sets the cluster apart. ``is_example`` marks one session per cluster, with
@@ -95,14 +99,14 @@ def failure_clusters(sessions: DataFrame, bags: DataFrame, max_clusters: int = M
     """
     failed = sessions.where(states.has_failed(F.col("state"))).select("session_id", "state")
     shown = materialize(symptoms(sessions, bags))
-    # Hashing first bounds the size of a picture, however many different messages a session logs.
-    bucket = F.pmod(F.xxhash64("template"), F.lit(_HASHED_FEATURES))
-    pictures = shown.groupBy("session_id").agg(F.sort_array(F.collect_set(bucket)).alias("picture"))
-    logged = bags.select("session_id", F.lit(_KIND_NO_EVIDENCE).alias("quiet_kind")).distinct()
+    # A picture is named by a digest of its symptoms, so that they are never gathered in one row.
+    digest = F.bit_xor(F.xxhash64("template")).alias("picture")
+    pictures = shown.groupBy("session_id").agg(digest, F.count("*").alias("n_symptoms"))
+    logged = bags.select("session_id", F.lit(NO_EVIDENCE).alias("quiet_kind")).distinct()
     members = materialize(
-        failed.join(lookup(pictures, _kinds(pictures, max_clusters), "picture"), "session_id", "left")
+        failed.join(lookup(pictures, _kinds(_traits(shown, pictures)), "picture"), "session_id", "left")
         .join(logged, "session_id", "left")
-        .select("session_id", "state", "picture", F.coalesce("kind", "quiet_kind", F.lit(_KIND_NO_LOG)).alias("kind"))
+        .select("session_id", "state", "picture", F.coalesce("kind", "quiet_kind", F.lit(NO_LOG)).alias("kind"))
     )
     return lookup(members, _describe(members, shown), "kind").select(
         "session_id",
@@ -130,6 +134,6 @@ def _describe(members: DataFrame, shown: DataFrame) -> DataFrame:
         .groupBy("kind")
         .agg(F.sum("n").alias("cluster_size"), F.max_by("newest", F.struct("n", "newest")).alias("example_id"))
     )
-    label = F.coalesce("symptom", F.when(F.col("kind") == _KIND_NO_EVIDENCE, NO_EVIDENCE).otherwise(NO_LOG))
+    label = F.coalesce("symptom", "kind")
     cluster_id = F.row_number().over(Window.orderBy(F.desc("cluster_size"), "example_id"))
     return clusters.join(labels, "kind", "left").withColumns({"label": label, "cluster_id": cluster_id})

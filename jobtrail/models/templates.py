@@ -76,19 +76,25 @@ def _draft(min_variants: int) -> Column:
     return F.trim(F.concat_ws(" ", "source", masked))
 
 
-def _with_templates(outlined: DataFrame, min_variants: int) -> DataFrame:
-    """Learn from the rows' outlines, and give each row its ``template`` in their place."""
-    outlined = materialize(outlined)
-    shapes = materialize(outlined.select("outline").distinct().withColumn("shape", _shape(F.col("outline"))))
+def _outline_id() -> Column:
+    return F.xxhash64(_outline()).alias("outline_id")
+
+
+def _learned_outlines(logs: DataFrame, min_variants: int) -> DataFrame:
+    """The ``template`` of each ``outline_id``. Only distinct outlines are shuffled as text; lines carry the id."""
+    shapes = materialize(
+        logs.select(_outline())
+        .distinct()
+        .select(F.xxhash64("outline").alias("outline_id"), _shape(F.col("outline")).alias("shape"))
+    )
     learned = learn_templates(shapes.select("shape").distinct(), min_variants)
-    templates = materialize(lookup(shapes, learned, "shape").drop("shape"))
-    return lookup(outlined, templates, "outline").drop("outline")
+    return materialize(lookup(shapes, learned, "shape").drop("shape"))
 
 
 def tag_lines(logs: DataFrame, min_variants: int = MIN_VARIANTS) -> DataFrame:
     """Every distinct log line with its ``template`` and a ``template_id`` that depends on nothing else."""
-    outlined = number_sets.without_copies(logs.select("session_id", "line_no", _outline()), ["session_id"], "line_no")
-    tagged = _with_templates(outlined.drop("word"), min_variants)
+    lines = number_sets.without_copies(logs.select("session_id", "line_no", _outline_id()), ["session_id"], "line_no")
+    tagged = lookup(lines, _learned_outlines(logs, min_variants), "outline_id")
     return tagged.select("session_id", "line_no", F.xxhash64("template").alias("template_id"), "template")
 
 
@@ -101,8 +107,11 @@ def template_catalog(tagged: DataFrame) -> DataFrame:
 
 def session_templates(logs: DataFrame, min_variants: int = MIN_VARIANTS) -> DataFrame:
     """Per session and template its ``n_lines``: a log as a bag of messages."""
-    outlined = number_sets.pack(logs, ["session_id", _outline()], "line_no").select(
-        "session_id", "outline", F.bit_count("mask").alias("n_lines")
-    )
-    tagged = _with_templates(outlined, min_variants)
-    return materialize(tagged.groupBy("session_id", "template").agg(F.sum("n_lines").alias("n_lines")))
+    words = number_sets.pack(logs, ["session_id", _outline_id()], "line_no")
+    tagged = lookup(words, _learned_outlines(logs, min_variants), "outline_id")
+    return materialize(tagged.groupBy("session_id", "template").agg(number_sets.cardinality().alias("n_lines")))
+
+
+def tagged_session_templates(tagged: DataFrame) -> DataFrame:
+    """The `session_templates` of lines that `tag_lines` has tagged already."""
+    return materialize(tagged.groupBy("session_id", "template").agg(F.count("*").alias("n_lines")))

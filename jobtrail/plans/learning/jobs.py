@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobtrail.models import forecasts, templates
 from jobtrail.models.anomalies import anomaly_scores
-from jobtrail.models.failure_clusters import MAX_CLUSTERS, failure_clusters
+from jobtrail.models.failure_clusters import failure_clusters
 from jobtrail.sources.outputs import Outputs
 from jobtrail.sources.records import Records
 
@@ -63,23 +63,33 @@ def log_template_mining(
     return tagged
 
 
-def failure_log_clusters(spark: SparkSession, input_dir: str, *, max_clusters: int = MAX_CLUSTERS) -> DataFrame:
+def failure_log_clusters(spark: SparkSession, input_dir: str, *, templates_dir: str = "") -> DataFrame:
     """Group failed sessions by what their logs say.
 
     Thousands of failures have a handful of causes, so it is enough to read the one session per cluster that
-    ``is_example``. There is one row per dead, failed or killed session. Clusters are numbered from the largest
-    and labelled with their most telling message. ``max_clusters`` is the most kinds of failure to look for.
+    ``is_example``. There is one row per dead, failed or killed session, and as many clusters as the logs show
+    kinds of failure. They are numbered from the largest and labelled with their most telling message.
+
+    ``templates_dir`` is an output folder of ``log_template_mining``, which spares learning the templates again.
     """
     records = Records(spark, input_dir)
-    return failure_clusters(records.sessions, templates.session_templates(records.session_logs), max_clusters)
+    return failure_clusters(records.sessions, _bags(records, templates_dir))
 
 
-def log_anomaly_scores(spark: SparkSession, input_dir: str) -> DataFrame:
+def log_anomaly_scores(spark: SparkSession, input_dir: str, *, templates_dir: str = "") -> DataFrame:
     """Rank all sessions by how unlike the logs of healthy sessions theirs are.
 
     This finds trouble for which nobody has written a rule, also in sessions that still look fine. There is one
     row per known or logged session, with its ``score``, its ``rank_no`` from the strangest down, and the
     ``rarest_template`` to look for in its log.
+
+    ``templates_dir`` is an output folder of ``log_template_mining``, which spares learning the templates again.
     """
     records = Records(spark, input_dir)
-    return anomaly_scores(records.sessions, templates.session_templates(records.session_logs))
+    return anomaly_scores(records.sessions, _bags(records, templates_dir))
+
+
+def _bags(records: Records, templates_dir: str) -> DataFrame:
+    if templates_dir:
+        return templates.tagged_session_templates(Outputs(records.spark, templates_dir).table("tagged_lines").read())
+    return templates.session_templates(records.session_logs)

@@ -4,11 +4,14 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from jobtrail.models import templates
 from jobtrail.models.anomalies import anomaly_scores
 from jobtrail.models.failure_clusters import NO_EVIDENCE, NO_LOG, failure_clusters
 from jobtrail.plans.learning import jobs as learning
+from jobtrail.sources.catalog import from_rows
+from jobtrail.sources.records import Records
 from tests.awkward import arrow_table
 from tests.compare import run_sql, tuples
 
@@ -88,15 +91,50 @@ def test_the_planted_kinds_of_failure_are_recovered_exactly(planted, bags):
     assert sorted(examples) == [1, 2, 3, 4, 5]
 
 
-def test_failures_and_a_strange_healthy_log_outrank_a_merely_long_one(planted, bags):
-    ranked = anomaly_scores(planted[0], bags).collect()
+def test_a_new_message_outranks_known_failures_and_those_a_merely_long_log(planted, bags):
+    strange, *others = ranked = anomaly_scores(planted[0], bags).collect()
     assert [row.rank_no for row in ranked] == list(range(1, planted[0].count() + 1))
-    assert {row.session_id for row in ranked[: len(FAILED_SESSIONS)]} == FAILED_SESSIONS.keys()
-    strange = ranked[len(FAILED_SESSIONS)]
     assert (strange.session_id, strange.rarest_template) == (ODD_ONE_OUT, "WARN Disk: strange noise")
+    assert {row.session_id for row in others[: len(FAILED_SESSIONS)]} == FAILED_SESSIONS.keys()
     assert (ranked[-1].session_id, ranked[-1].score) == (UNLOGGED_FAILURE, 0)
 
 
+def test_one_new_error_in_a_healthy_log_ranks_in_the_top_percent_however_much_routine_surrounds_it(spark, data_dir):
+    folder = str(data_dir / "sf0.1")
+    by_length = """SELECT session_id FROM session_logs JOIN sessions USING (session_id) WHERE state = 'idle'
+        GROUP BY ALL ORDER BY abs(count(*) - 60), session_id LIMIT 1"""
+    ((subject,),), records = tuples(run_sql(folder, by_length)), Records(spark, folder)
+    error = {"session_id": subject, "line_no": 10**6, "line": "2025-03-04 10:22:31 ERROR Disk: the platter has melted"}
+    logs = records.session_logs.union(spark.createDataFrame(arrow_table("session_logs", [error])))
+    bags, is_subject = templates.session_templates(logs), F.col("session_id") == subject
+    routine = bags.groupBy("template").count().orderBy(F.desc("count"), "template").limit(15)
+    added = routine.join(bags.where(is_subject), "template", "left_anti")
+    padded = bags.union(added.select(F.lit(subject), "template", F.lit(100)))
+    plain, longer = (anomaly_scores(records.sessions, b).where(is_subject).first() for b in (bags, padded))
+    assert plain.rarest_template == "ERROR Disk: the platter has melted"
+    assert plain.rank_no <= records.sessions.count() / 100
+    assert longer.score >= plain.score
+
+
+def test_forty_kinds_of_failure_give_forty_examples_despite_shared_and_missing_symptoms(spark):
+    shared = ["routine", "ERROR Driver: exiting", "at <*>", "Caused by: Failure"]
+    logs = {n: shared[:1] for n in range(50)}
+    for kind in range(1, 41):
+        picture = [*shared, f"WARN kind {kind}", f"ERROR kind {kind}"]
+        logs |= {1000 * kind + n: picture for n in range(2 + 60 // kind)} | {1000 * kind + 999: picture[2:-1]}
+    sessions = from_rows(spark, [(n, "idle" if n < 1000 else "dead") for n in logs], ["session_id", "state"])
+    bags = from_rows(spark, [(n, template) for n in logs for template in logs[n]], ["session_id", "template"])
+    clusters = failure_clusters(sessions, bags).collect()
+    assert len({(row.session_id // 1000, row.cluster_id) for row in clusters}) == 40
+    assert sorted(row.session_id // 1000 for row in clusters if row.is_example) == list(range(1, 41))
+
+
+def test_stored_templates_give_the_same_scores(spark, awkward_dir, tmp_path):
+    learning.log_template_mining(spark, awkward_dir, tmp_path)
+    reusing = learning.log_anomaly_scores(spark, awkward_dir, templates_dir=str(tmp_path))
+    assert tuples(reusing) == tuples(learning.log_anomaly_scores(spark, awkward_dir))
+
+
 @pytest.mark.parametrize("records", ["awkward_dir", "empty_dir"])
 @pytest.mark.parametrize(
     ("job", "subjects"),
