@@ -1,5 +1,7 @@
 """Questions about paths, put to whichever Hadoop file system holds them."""
 
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -37,3 +39,16 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     if not file_system.exists(location):
         return []
     return [status.getPath().getName() for status in file_system.listStatus(location)]
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that a pattern with wildcards stands for."""
+    file_system, location = locate(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Put a short text into a file, in place of what it held."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.create(location, True)) as stream:
+        stream.write(bytearray(text.encode()))

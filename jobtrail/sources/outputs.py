@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from jobtrail.sources.files import child, names_in
+from jobtrail.sources.files import child, matching, names_in
 from jobtrail.sources.scratch import new_folder
 from jobtrail.sources.stored import KeyedTable, StoredTable
 
@@ -50,6 +50,7 @@ class Outputs:
         """The subfolders, in all tables, that later writes have superseded."""
         parents = [self.folder, self.path(STATE_FOLDER), self.path(FEEDS_FOLDER)]
         tables = [child(parent, name) for parent in parents for name in sorted(names_in(self.spark, parent))]
+        tables += matching(self.spark, self.path(child(STATE_FOLDER, "*/bucket=*")))
         return [folder for table in tables for folder in StoredTable(self.spark, table).obsolete_folders()]
 
 

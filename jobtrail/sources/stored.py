@@ -5,10 +5,13 @@ and a stopped append leaves some of its files behind. So here every write goes t
 only once Spark has put its ``_SUCCESS`` marker there.
 
 Writes are numbered, and a subfolder's name says which of them it holds: ``00000003-00000003-*`` is the fourth
-write alone and ``00000000-00000004-*`` stands for all of the first five. Nothing is renamed, overwritten or
+write alone and ``00000000-00000004-*`` stands for all of the first five. No data is renamed, overwritten or
 deleted, so this works on object stores and under running readers. A table has one writer at a time.
+
+For other tools, ``_current.json`` in the table's folder lists the subfolders that make up the table.
 """
 
+import json
 import logging
 import re
 import uuid
@@ -19,22 +22,23 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from jobtrail.sources.files import child, is_file, names_in
+from jobtrail.sources.files import child, is_file, names_in, write_note
 
 COMPACTION_FAN_IN = 16
+MANIFEST = "_current.json"
 
 _log = logging.getLogger(__name__)
-_PART_NAME = re.compile(r"(\d+)-(\d+)-[0-9a-f]+")
+_PART_NAME = re.compile(r"(?:writes=)?(\d+)-(\d+)-[0-9a-f]+")
 _WRITE_NO = "_write_no"
 _DELETED = "_deleted"
 
 
-class _Part(NamedTuple):
+class Part(NamedTuple):
     first: int
     last: int
     path: str
 
-    def supersedes(self, other: "_Part") -> bool:
+    def supersedes(self, other: "Part") -> bool:
         return self != other and self.first <= other.first and other.last <= self.last
 
 
@@ -76,6 +80,7 @@ class StoredTable:
         """Make ``rows`` the whole table."""
         number = self.write_count()
         self._save(self._to_stored(rows, number), 0, number, rows_per_file)
+        self._publish()
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Add rows and return them, read back where possible so that they need not be computed again.
@@ -91,8 +96,14 @@ class StoredTable:
             return stored_rows
         part = self._save(stored_rows, number, number)
         self._compact(number)
+        self._publish()
         return self._load([part])
 
+    def _publish(self) -> None:
+        """Update the manifest. After a stop just before this, it still names the complete earlier version."""
+        names = [folder.rpartition("/")[2] for folder in self.folders()]
+        write_note(self.spark, child(self.path, MANIFEST), json.dumps({"format": self._format, "folders": names}))
+
     def _compact(self, last: int) -> None:
         """Fold every 16 writes into one folder, every 16 of those again, and so on.
 
@@ -102,8 +113,10 @@ class StoredTable:
         while (last + 1) % (span * COMPACTION_FAN_IN) == 0:
             span *= COMPACTION_FAN_IN
         if span > 1:
-            parts = [part for part in self._parts() if part.first > last - span]
-            self._save(self._condense(self._load(parts)), parts[0].first, last)
+            self._fold([part for part in self._parts() if part.first > last - span])
+
+    def _fold(self, parts: Sequence[Part]) -> None:
+        self._save(self._condense(self._load(parts)), parts[0].first, parts[-1].last)
 
     def _condense(self, stored_rows: DataFrame) -> DataFrame:
         return stored_rows
@@ -111,8 +124,8 @@ class StoredTable:
     def _to_stored(self, rows: DataFrame, number: int) -> DataFrame:
         return rows
 
-    def _save(self, stored_rows: DataFrame, first: int, last: int, rows_per_file: int | None = None) -> _Part:
-        part = _Part(first, last, child(self.path, f"{first:08d}-{last:08d}-{uuid.uuid4().hex[:12]}"))
+    def _save(self, stored_rows: DataFrame, first: int, last: int, rows_per_file: int | None = None) -> Part:
+        part = Part(first, last, child(self.path, f"{first:08d}-{last:08d}-{uuid.uuid4().hex[:12]}"))
         writer = stored_rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         if rows_per_file:
             writer = writer.option("maxRecordsPerFile", rows_per_file)
@@ -122,7 +135,7 @@ class StoredTable:
             self._schema = stored_rows.schema
         return part
 
-    def _load(self, parts: Sequence[_Part]) -> DataFrame:
+    def _load(self, parts: Sequence[Part]) -> DataFrame:
         if parts:
             return self.spark.read.load([part.path for part in parts], self._format, self._schema)
         if self._schema is None:
@@ -130,19 +143,22 @@ class StoredTable:
         nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema]
         return self.spark.range(0).select(nulls).where(F.lit(False))
 
-    def _listing(self) -> list[_Part]:
+    def _listing(self) -> list[Part]:
         matches = filter(None, map(_PART_NAME.fullmatch, names_in(self.spark, self.path)))
-        return [_Part(int(match[1]), int(match[2]), child(self.path, match[0])) for match in matches]
+        return [Part(int(match[1]), int(match[2]), child(self.path, match[0])) for match in matches]
 
-    def _parts(self) -> list[_Part]:
+    def _parts(self) -> list[Part]:
         """Walking back from the newest write, the widest finished subfolder for each stretch of writes."""
-        parts: list[_Part] = []
+        parts: list[Part] = []
         for part in sorted(self._listing(), key=lambda part: (-part.last, part.first, part.path)):
             is_covered = bool(parts) and part.last >= parts[-1].first
-            if not is_covered and is_file(self.spark, child(part.path, "_SUCCESS")):
+            if not is_covered and self._is_finished(part):
                 parts.append(part)
         return parts[::-1]
 
+    def _is_finished(self, part: Part) -> bool:
+        return is_file(self.spark, child(part.path, "_SUCCESS"))
+
 
 class KeyedTable(StoredTable):
     """A stored table with one row per key. An upsert costs as much as its own rows, not the table's.
@@ -174,6 +190,9 @@ class KeyedTable(StoredTable):
         upserts = new_rows.withColumn(_DELETED, F.lit(False))
         self.append(upserts.unionByName(deletions.select(upserts.columns)), batch_id)
 
+    def _publish(self) -> None:
+        """There is no manifest, since the files hold changes that a plain reader would take for rows."""
+
     def _to_stored(self, rows: DataFrame, number: int) -> DataFrame:
         if _DELETED not in rows.columns:
             rows = rows.withColumn(_DELETED, F.lit(False))

@@ -3,6 +3,7 @@
 import json
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -171,3 +172,12 @@ def test_older_runs_applied_later_do_not_revive_a_saved_session(spark, awkward_d
         folder = write_tables(tmp_path / name, **{**awkward_rows, "client_runs": part})
         store = reuse.saved_session_store(spark, folder, tmp_path / "output")
     assert_same(store, run_sql(awkward_dir, sql_statement(reuse.saved_session_store)))
+
+
+def test_another_tool_finds_the_current_report_after_a_rerun(spark, awkward_dir, tmp_path):
+    for _ in range(2):
+        runs.job_run_report(spark, awkward_dir, tmp_path)
+    table = tmp_path / "run_report"
+    current = json.loads((table / "_current.json").read_text())["folders"]
+    stored_ids = [run_id for name in current for run_id in pq.read_table(table / name)["run_id"].to_pylist()]
+    assert sorted(stored_ids) == sorted(run_sql(awkward_dir, sql_statement(runs.job_run_report))["run_id"].to_pylist())
