@@ -7,11 +7,12 @@ from jobtrail.functions import states
 from jobtrail.functions.settings import setting
 from jobtrail.functions.times import micros_between
 from jobtrail.operators.configs import with_config
-from jobtrail.operators.ingest import listed_sessions, readable_pages, unreadable_pages
+from jobtrail.operators.ingest import parse_pages, readable_pages
 from jobtrail.operators.joins import lookup
 from jobtrail.operators.runs import of_command
 from jobtrail.operators.statements import with_last_poll
-from jobtrail.sources.schemas import SESSION_PAGE_FIELDS, STATEMENT_KEY
+from jobtrail.sources.schemas import STATEMENT_KEY
+from jobtrail.sources.scratch import materialize
 
 OUTCOMES_TO_RESUME = ("failed", "not_attempted")
 LEDGER_OUTCOMES = ("deleted", "not_found", *OUTCOMES_TO_RESUME)
@@ -36,14 +37,19 @@ def sessions_remaining(sessions: DataFrame, deletes: DataFrame) -> DataFrame:
     return remaining.drop("is_gone").fillna(0, ["n_failed_deletes"])
 
 
-def cleanup_ledger(runs: DataFrame, session_pages: DataFrame, deletes: DataFrame) -> DataFrame:
-    """For each session that a cleanup listed: deleted, not_found, failed or not_attempted.
+def cleanup_listings(runs: DataFrame, session_pages: DataFrame) -> DataFrame:
+    """The listings that cleanups fetched, with their ``workspace``, as `parse_pages` reads the ids in them."""
+    pages = lookup(session_pages, of_command(runs, "clean").select("run_id", "workspace"), "run_id", "inner")
+    return materialize(parse_pages(pages, "sessions array<struct<id bigint>>"))
+
+
+def cleanup_ledger(listings: DataFrame, deletes: DataFrame) -> DataFrame:
+    """For each session in the `cleanup_listings`: deleted, not_found, failed or not_attempted.
 
     The best of the answers counts, and a failure keeps the body of the last one.
     """
     target = ["run_id", "session_id"]
-    pages = lookup(session_pages, of_command(runs, "clean").select("run_id"), "run_id", "left_semi")
-    targets = listed_sessions(pages).select(*target).dropna().distinct()
+    targets = listings.select("run_id", F.explode("body.sessions.id").alias("session_id")).dropna().distinct()
     outcome = F.col("outcome")
     best = (
         F.when(F.bool_or(outcome == "deleted"), "deleted")
@@ -64,14 +70,10 @@ def cleanup_summary(runs: DataFrame, session_pages: DataFrame, deletes: DataFram
 
     That is blind (no listing could be read), nothing_listed, incomplete (targets are left) or complete.
     """
-    outcome = F.col("outcome")
+    outcome, listings = F.col("outcome"), cleanup_listings(runs, session_pages)
     counts = {"n_listed": F.count("*"), **{f"n_{name}": F.count_if(outcome == name) for name in LEDGER_OUTCOMES}}
-    tallies = (
-        cleanup_ledger(runs, session_pages, deletes)
-        .groupBy("run_id")
-        .agg(*[count.alias(name) for name, count in counts.items()])
-    )
-    sighted = readable_pages(session_pages, SESSION_PAGE_FIELDS).select("run_id", F.lit(True).alias("saw")).distinct()
+    tallies = cleanup_ledger(listings, deletes).groupBy("run_id").agg(*[n.alias(name) for name, n in counts.items()])
+    sighted = readable_pages(listings).select("run_id", F.lit(True).alias("saw")).distinct()
     status = (
         F.when(F.col("saw").isNull(), "blind")
         .when(F.col("n_listed") == 0, "nothing_listed")
@@ -87,12 +89,6 @@ def cleanup_summary(runs: DataFrame, session_pages: DataFrame, deletes: DataFram
     )
 
 
-def blind_cleanups(runs: DataFrame, session_pages: DataFrame) -> DataFrame:
-    """The unreadable listings of cleanups, which therefore did not know what to delete."""
-    pages = lookup(session_pages, of_command(runs, "clean").select("run_id", "workspace"), "run_id", "inner")
-    return unreadable_pages(pages, SESSION_PAGE_FIELDS)
-
-
 def cleanup_casualties(
     runs: DataFrame, deletes: DataFrame, statements: DataFrame, statement_polls: DataFrame
 ) -> DataFrame:

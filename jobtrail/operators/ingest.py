@@ -38,35 +38,48 @@ def _with_body(answers: DataFrame, payload: Column, fields: str) -> DataFrame:
     )
 
 
-def readable_pages(pages: DataFrame, fields: str) -> DataFrame:
-    """The pages with status 200 and wholly valid JSON, with the parsed ``body`` in place of the payload."""
-    answered = pages.where(F.col("http_status") == states.HTTP_OK)
-    return _with_body(answered, F.col("payload"), fields).where("is_whole").drop("payload", "is_whole")
+def parse_pages(pages: DataFrame, fields: str) -> DataFrame:
+    """Give each page either its parsed ``body``, or its ``payload`` and a ``problem``.
 
-
-def unreadable_pages(pages: DataFrame, fields: str) -> DataFrame:
-    """Every other page, once, with its payload and a ``problem``: no_answer, http_error or malformed."""
-    status = F.col("http_status")
-    problem = (
-        F.when(status.isNull(), "no_answer").when(status != states.HTTP_OK, "http_error").otherwise("malformed")
-    )
+    A page needs status 200 and wholly valid JSON; the problem is no_answer, http_error or malformed. A job that
+    needs both the readable and the unreadable pages stores this result, so that it parses once.
+    """
+    status, is_whole = F.col("http_status"), F.col("is_whole")
+    problem = F.when(status.isNull(), "no_answer").when(status != states.HTTP_OK, "http_error")
+    verdict = {"payload": F.when(~is_whole, F.col("payload")), "problem": problem.when(~is_whole, "malformed")}
     parsed = _with_body(pages, F.when(status == states.HTTP_OK, F.col("payload")), fields)
-    return parsed.where(~F.col("is_whole")).select(*pages.columns, problem.alias("problem")).distinct()
+    return parsed.withColumns(verdict).drop("is_whole")
+
+
+def parse_session_pages(session_pages: DataFrame) -> DataFrame:
+    return parse_pages(session_pages, SESSION_PAGE_FIELDS)
+
 
+def parse_log_pages(log_pages: DataFrame) -> DataFrame:
+    return parse_pages(log_pages, LOG_PAGE_FIELDS)
 
-def listed_sessions(session_pages: DataFrame) -> DataFrame:
-    """One row per non-null entry of each readable listing; ``pos`` is its place from 0."""
+
+def readable_pages(parsed: DataFrame) -> DataFrame:
+    """Of `parse_pages`, those with a ``body``."""
+    return parsed.where(F.col("problem").isNull()).drop("payload", "problem")
+
+
+def unreadable_pages(parsed: DataFrame) -> DataFrame:
+    """Of `parse_pages`, those with a ``problem``, each once."""
+    return parsed.where(F.col("problem").isNotNull()).drop("body").dropDuplicates(["page_id"])
+
+
+def listed_sessions(parsed: DataFrame) -> DataFrame:
+    """Of `parse_session_pages`, one row per non-null entry of each readable one; ``pos`` is its place from 0."""
     page = ["run_id", "gateway", "fetched_at"]
-    entries = readable_pages(session_pages, SESSION_PAGE_FIELDS).select(
-        "page_id", *page, F.posexplode("body.sessions").alias("pos", "entry")
-    )
+    entries = readable_pages(parsed).select("page_id", *page, F.posexplode("body.sessions").alias("pos", "entry"))
     fields = [F.col(f"entry.{path}").alias(name) for name, path in SESSION_FIELDS.items()]
     return entries.where(F.col("entry").isNotNull()).select("page_id", "pos", *page, *fields)
 
 
-def fetched_lines(log_pages: DataFrame) -> DataFrame:
-    """One numbered row per line of each readable log page. Overlapping pages each give their own."""
-    lines = readable_pages(log_pages, LOG_PAGE_FIELDS).select(
+def fetched_lines(parsed: DataFrame) -> DataFrame:
+    """Of `parse_log_pages`, one numbered row per line of each readable one. Overlapping pages each give their own."""
+    lines = readable_pages(parsed).select(
         "page_id", "session_id", "first_line", "fetched_at", F.posexplode("body.log").alias("pos", "line")
     )
     line_no = (F.col("first_line") + F.col("pos")).alias("line_no")

@@ -20,6 +20,11 @@ def fits_broadcast(numbers: DataFrame) -> bool:
     return numbers.count() <= BROADCAST_ROWS
 
 
+def broadcast_if_small(numbers: DataFrame) -> DataFrame:
+    """A table of a few integer columns, marked for broadcast if `fits_broadcast` allows."""
+    return F.broadcast(numbers) if fits_broadcast(numbers) else numbers
+
+
 def lookup(rows: DataFrame, table: DataFrame, key: str | Sequence[str], how: str = "left") -> DataFrame:
     """An inner, left, semi or anti join on a key that may be hot in ``rows``. Null keys match nothing.
 
@@ -36,7 +41,7 @@ def lookup(rows: DataFrame, table: DataFrame, key: str | Sequence[str], how: str
 
 def sized_lookup(rows: DataFrame, numbers: DataFrame, key: str, how: str = "left") -> DataFrame:
     """A `lookup` in a table of a few integer columns. If that counts as small, ``rows`` is not shuffled at all."""
-    return lookup(rows, F.broadcast(numbers) if fits_broadcast(numbers) else numbers, key, how)
+    return lookup(rows, broadcast_if_small(numbers), key, how)
 
 
 def salted_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:

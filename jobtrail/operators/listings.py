@@ -4,10 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobtrail.functions.text import first_non_empty, or_empty
-from jobtrail.operators.ingest import readable_pages
+from jobtrail.operators.ingest import parse_pages, readable_pages
 from jobtrail.operators.ordered import Ordering, nearest, scan
 from jobtrail.operators.text_tables import aligned_table_per_row
-from jobtrail.sources.schemas import SESSION_PAGE_FIELDS
 from jobtrail.sources.scratch import materialize
 
 # The wording of a printed listing: its column headers, an empty listing, and an entry without an id.
@@ -38,17 +37,15 @@ def session_listing(sessions: DataFrame) -> DataFrame:
     return sessions.select("session_id", cells.alias("cells")).select("session_id", "cells.*")
 
 
-def printed_listings(session_pages: DataFrame) -> DataFrame:
-    """One row per readable page, with the ``lines`` of its own aligned table."""
+def printed_listings(readable: DataFrame) -> DataFrame:
+    """One row for each of the `readable_pages`, with the ``lines`` of its own aligned table."""
 
     def cells(entry: Column) -> Column:
         app_ids = [entry["appId"], entry["appInfo"]["applicationId"]]
         return _cells(entry["id"], entry["state"], entry["kind"], app_ids, [entry["owner"], entry["proxyUser"]])
 
-    pages = session_pages.select("page_id", "http_status", "payload").distinct()
     entries = F.transform(F.array_compact("body.sessions"), cells).alias("entries")
-    listings = readable_pages(pages, SESSION_PAGE_FIELDS).select("page_id", entries)
-    return aligned_table_per_row(listings, "entries", HEADERS, NO_SESSIONS)
+    return aligned_table_per_row(readable.select("page_id", entries), "entries", HEADERS, NO_SESSIONS)
 
 
 def as_document(printed: DataFrame) -> DataFrame:
@@ -69,7 +66,7 @@ def listing_changes(session_pages: DataFrame) -> DataFrame:
     one aggregation compares them all.
     """
     listings = materialize(
-        readable_pages(session_pages, "sessions array<struct<id bigint, state string>>")
+        readable_pages(parse_pages(session_pages, "sessions array<struct<id bigint, state string>>"))
         .select("page_id", "gateway", "fetched_at", "body.sessions")
         .dropna(subset="sessions")
         .distinct()

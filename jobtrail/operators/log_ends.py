@@ -1,12 +1,12 @@
 """The first and last lines of session logs, and the reports built on them."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobtrail.functions import states
 from jobtrail.operators import number_sets
-from jobtrail.operators.joins import fits_broadcast, salted_lookup
-from jobtrail.operators.ordered import NUMBER_BLOCK_SIZE, number_block
+from jobtrail.operators.joins import broadcast_if_small, salted_lookup, sized_lookup
+from jobtrail.operators.ordered import number_block
 from jobtrail.sources.scratch import materialize
 
 LOG_PAGE_LINES = 2000
@@ -14,65 +14,74 @@ LOG_PAGE_LINES = 2000
 _IF_MISSING = {"found": False, "n_lines": 0, "log_text": ""}
 
 
-def _without_middles(logs: DataFrame, n_head: int, n_tail: int) -> DataFrame:
-    """The log rows less the blocks of line numbers that hold neither head nor tail of their session.
+def _with_cut_offs(logs: DataFrame, **places: Column) -> DataFrame:
+    """Add to each line the number of its session's line at each of the ``places``; null if there is none.
 
-    Blocks are counted from line numbers alone, so the text in the middle of a long log is never shuffled
-    by session, and what is left of a session is bounded. The first block needs no count and is kept.
+    A place counts the existing lines from 0 and may refer to their number, ``n_lines``. It is found from line
+    numbers alone: first its block, by the blocks' sizes, and then inside that block.
     """
-    block = number_block("line_no").alias("block")
-    sizes = (
-        number_sets.pack(logs, ["session_id", block], "line_no")
-        .groupBy("session_id", "block")
+    words = number_sets.pack(logs, ["session_id", number_block("line_no").alias("block")], "line_no")
+    session, size, place = Window.partitionBy("session_id"), F.col("size"), F.col("place")
+    named = F.array(*[F.struct(F.lit(name).alias("name"), at.alias("place")) for name, at in places.items()])
+    in_blocks = (
+        words.groupBy("session_id", "block")
         .agg(number_sets.cardinality().alias("size"))
+        .withColumns({"n_lines": F.sum(size).over(session), "n_through": F.sum(size).over(session.orderBy("block"))})
+        .select("*", F.inline(named))
+        .withColumn("place", place - F.col("n_through") + size)
+        .where(place.between(0, size - 1))
     )
-    session = Window.partitionBy("session_id")
-    n_through = F.sum("size").over(session.orderBy("block"))
-    is_outer = (n_through - F.col("size") < n_head) | (F.sum("size").over(session) - n_through < n_tail)
-    flagged = sizes.withColumn("is_wanted", is_outer & (F.col("block") > 0))
-    outer_blocks = materialize(flagged.where("is_wanted").select("session_id", "block"))
-    lines = logs.select("session_id", "line_no", "line")
-    in_first_block = F.col("line_no") < NUMBER_BLOCK_SIZE
-    further = lines.where(~in_first_block).select("*", block).join(outer_blocks, ["session_id", "block"], "left_semi")
-    return lines.where(in_first_block).unionByName(further.drop("block"))
+    cut_offs = materialize(
+        words.join(in_blocks, ["session_id", "block"])
+        .groupBy("session_id", "name", "place")
+        .agg(number_sets.ordered_members()[place.cast("int")].alias("line_no"))
+        .groupBy("session_id")
+        .agg(*[F.max(F.when(F.col("name") == name, F.col("line_no"))).alias(name) for name in places])
+    )
+    return sized_lookup(logs.select("session_id", "line_no", "line"), cut_offs, "session_id")
 
 
-def _ends_in_order(logs: DataFrame, n_head: int, n_tail: int) -> DataFrame:
-    """Per session the distinct ``lines`` that `_without_middles` leaves, as one ordered array."""
-    lines = F.sort_array(F.collect_set(F.struct("line_no", "line")))
-    return _without_middles(logs, n_head, n_tail).groupBy("session_id").agg(lines.alias("lines"))
+def _in_head() -> Column:
+    return F.col("after_head").isNull() | (F.col("line_no") < F.col("after_head"))
 
 
 def log_slice(logs: DataFrame, n_head: int = LOG_PAGE_LINES, n_tail: int = LOG_PAGE_LINES) -> DataFrame:
     """Each session's first ``n_head`` and last ``n_tail`` existing lines, flagged as which they are."""
-    in_head, in_tail = F.col("place") < n_head, F.col("place") >= F.col("n_lines") - n_tail
-    return (
-        _ends_in_order(logs, n_head, n_tail)
-        .withColumn("n_lines", F.size("lines"))
-        .select("session_id", "n_lines", F.posexplode("lines").alias("place", "entry"))
-        .where(in_head | in_tail)
-        .select("session_id", "entry.*", in_head.alias("in_head"), in_tail.alias("in_tail"))
+    in_tail = F.col("before_tail").isNull() | (F.col("line_no") > F.col("before_tail"))
+    ends = (
+        _with_cut_offs(logs, after_head=F.lit(n_head), before_tail=F.col("n_lines") - n_tail - 1)
+        .select("session_id", "line_no", "line", _in_head().alias("in_head"), in_tail.alias("in_tail"))
+        .where("in_head OR in_tail")
     )
+    return number_sets.without_copies(ends, ["session_id"], "line_no").drop("word")
+
+
+def head_lines(logs: DataFrame, n_lines: int = LOG_PAGE_LINES) -> DataFrame:
+    """The rows of each session's first ``n_lines`` existing lines."""
+    return _with_cut_offs(logs, after_head=F.lit(n_lines)).where(_in_head()).drop("after_head")
 
 
-def log_heads(logs: DataFrame, n_lines: int = LOG_PAGE_LINES) -> DataFrame:
-    """Per session its first ``n_lines`` existing lines as one ``log_text``, and how many they are."""
-    head = F.slice("lines", 1, n_lines)
-    return _ends_in_order(logs, n_lines, 0).select(
-        "session_id",
-        F.size(head).cast("bigint").alias("n_lines"),
-        F.array_join(head["line"], "\n", null_replacement="").alias("log_text"),
+def log_texts(heads: DataFrame) -> DataFrame:
+    """Per session its distinct `head_lines` as one ``log_text``, and how many they are."""
+    lines = F.sort_array(F.collect_set(F.struct("line_no", "line"))).alias("lines")
+    return (
+        heads.groupBy("session_id")
+        .agg(lines)
+        .select(
+            "session_id",
+            F.size("lines").cast("bigint").alias("n_lines"),
+            F.array_join("lines.line", "\n", null_replacement="").alias("log_text"),
+        )
     )
 
 
 def failure_report(sessions: DataFrame, logs: DataFrame, n_lines: int = LOG_PAGE_LINES) -> DataFrame:
     """The record and the head of the log of each session not known to be idle. Either may be missing."""
-    return (
-        sessions.withColumn("found", F.lit(True))
-        .join(log_heads(logs, n_lines), "session_id", "full")
-        .where(~states.is_idle(F.col("state")))
-        .fillna(_IF_MISSING)
-    )
+    is_idle = states.is_idle(F.col("state"))
+    idle = broadcast_if_small(sessions.where(is_idle).select("session_id"))
+    texts = log_texts(head_lines(logs, n_lines).join(idle, "session_id", "left_anti"))
+    records = sessions.where(~is_idle).withColumn("found", F.lit(True))
+    return records.join(texts, "session_id", "full").fillna(_IF_MISSING)
 
 
 def session_reports(
@@ -80,12 +89,10 @@ def session_reports(
 ) -> DataFrame:
     """Add the record and the head of the log to each ``run_id`` and ``session_id``. Either may be missing.
 
-    A report is built once per session, however many requests ask for it. If few sessions are asked for, the
-    logs of the others are dropped before the shuffle.
+    A report is built once per session that is asked for, however many requests ask for it.
     """
     wanted = requests.select("session_id").dropna().distinct()
-    if fits_broadcast(wanted):
-        logs = logs.join(F.broadcast(wanted), "session_id", "left_semi")
+    texts = log_texts(head_lines(logs, n_lines).join(broadcast_if_small(wanted), "session_id", "left_semi"))
     records = sessions.withColumn("found", F.lit(True))
-    reports = wanted.join(records, "session_id", "left").join(log_heads(logs, n_lines), "session_id", "left")
+    reports = wanted.join(records, "session_id", "left").join(texts, "session_id", "left")
     return salted_lookup(requests, reports, "session_id", spread_by="run_id").fillna(_IF_MISSING)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from jobtrail.functions import states
 from jobtrail.functions.log_lines import CAUSE_PREFIX, cause_name, has_level
 from jobtrail.operators import number_sets
-from jobtrail.operators.ingest import fetched_lines
+from jobtrail.operators.ingest import fetched_lines, parse_log_pages
 from jobtrail.operators.joins import stack
 from jobtrail.operators.ordered import Ordering, highest, scan, with_run_start
 from jobtrail.sources.schemas import LINE_KEY, STATEMENT_KEY
@@ -32,7 +32,8 @@ def error_context(logs: DataFrame, distance: int = 3) -> DataFrame:
 def unfetched_errors(logs: DataFrame, log_pages: DataFrame) -> DataFrame:
     """The sessions whose log was asked for, yet has error lines that no readable page showed as such."""
     errors = error_lines(logs).select(*LINE_KEY).distinct()
-    shown = error_lines(fetched_lines(log_pages)).select(*LINE_KEY).distinct().withColumn("shown", F.lit(True))
+    fetched = fetched_lines(parse_log_pages(log_pages))
+    shown = error_lines(fetched).select(*LINE_KEY).distinct().withColumn("shown", F.lit(True))
     unfetched_line_no = F.when(F.col("shown").isNull(), F.col("line_no"))
     requests = log_pages.groupBy("session_id").agg(F.max("fetched_at").alias("last_fetched_at"))
     return (

@@ -81,6 +81,12 @@ def highest_member() -> Column:
     return F.max(F.col("word") * WORD_SIZE + (F.length(F.bin("mask")) - 1))
 
 
+def ordered_members() -> Column:
+    """Aggregate: the numbers that the masks hold, in rising order. For groups of few words."""
+    words = F.sort_array(F.collect_list(F.struct("word", "mask")))
+    return F.flatten(F.transform(words, lambda w: F.transform(_set_bits(w.mask), lambda bit: w.word * WORD_SIZE + bit)))
+
+
 def ranges(packed: DataFrame) -> DataFrame:
     """Unpack masks into rows of ``low`` and ``high``, one for each stretch of successive numbers in a word."""
     mask, base = F.col("mask"), F.col("word") * WORD_SIZE

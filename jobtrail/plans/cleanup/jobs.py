@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtrail.operators import cleanup
+from jobtrail.operators.ingest import unreadable_pages
 from jobtrail.sources.outputs import Outputs
 from jobtrail.sources.records import Records
 
@@ -19,10 +20,10 @@ def session_cleanup_job(spark: SparkSession, input_dir: str, output_dir: str | N
     ``blind_cleanups`` whose listing could not be read.
     """
     records, outputs = Records(spark, input_dir), Outputs(spark, output_dir)
-    runs, pages = records.client_runs, records.session_pages
-    ledger = outputs.write("cleanup_ledger", cleanup.cleanup_ledger(runs, pages, records.delete_responses))
+    listings = cleanup.cleanup_listings(records.client_runs, records.session_pages)
+    ledger = outputs.write("cleanup_ledger", cleanup.cleanup_ledger(listings, records.delete_responses))
     outputs.write("targets_to_resume", ledger.where(F.col("outcome").isin(*cleanup.OUTCOMES_TO_RESUME)))
-    outputs.write("blind_cleanups", cleanup.blind_cleanups(runs, pages))
+    outputs.write("blind_cleanups", unreadable_pages(listings))
     return ledger
 
 

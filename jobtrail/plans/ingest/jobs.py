@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtrail.operators import ingest
-from jobtrail.sources import schemas
 from jobtrail.sources.outputs import Outputs
 from jobtrail.sources.records import Records
+from jobtrail.sources.scratch import materialize
 from jobtrail.stores.inventory import SessionInventory
 from jobtrail.stores.log_archive import LogArchive
 
@@ -19,9 +19,10 @@ def sessions_from_json(spark: SparkSession, input_dir: str, output_dir: str | No
 
     Writes ``listed_sessions``, and the other pages with their payloads to ``unreadable_session_pages``.
     """
-    pages, outputs = Records(spark, input_dir).spread("session_pages"), Outputs(spark, output_dir)
-    outputs.write("unreadable_session_pages", ingest.unreadable_pages(pages, schemas.SESSION_PAGE_FIELDS))
-    return outputs.write("listed_sessions", ingest.listed_sessions(pages.distinct())).drop("run_id")
+    pages, outputs = Records(spark, input_dir).session_pages, Outputs(spark, output_dir)
+    parsed = materialize(ingest.parse_session_pages(pages.dropDuplicates(["page_id"])))
+    outputs.write("unreadable_session_pages", ingest.unreadable_pages(parsed))
+    return outputs.write("listed_sessions", ingest.listed_sessions(parsed)).drop("run_id")
 
 
 def statements_from_json(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -49,9 +50,10 @@ def logs_from_json(spark: SparkSession, input_dir: str, output_dir: str | None =
 
     Writes ``fetched_lines``, and the other pages with their payloads to ``unreadable_log_pages``.
     """
-    pages, outputs = Records(spark, input_dir).spread("log_pages"), Outputs(spark, output_dir)
-    outputs.write("unreadable_log_pages", ingest.unreadable_pages(pages, schemas.LOG_PAGE_FIELDS))
-    return outputs.write("fetched_lines", ingest.fetched_lines(pages.distinct())).drop("fetched_at")
+    pages, outputs = Records(spark, input_dir).log_pages, Outputs(spark, output_dir)
+    parsed = materialize(ingest.parse_log_pages(pages.dropDuplicates(["page_id"])))
+    outputs.write("unreadable_log_pages", ingest.unreadable_pages(parsed))
+    return outputs.write("fetched_lines", ingest.fetched_lines(parsed)).drop("fetched_at")
 
 
 def session_inventory_upsert(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from jobtrail.operators import listings, sessions, text_tables
-from jobtrail.operators.ingest import unreadable_pages
+from jobtrail.operators.ingest import parse_session_pages, readable_pages, unreadable_pages
 from jobtrail.operators.runs import of_command
 from jobtrail.sources.outputs import Outputs
 from jobtrail.sources.records import Records
-from jobtrail.sources.schemas import SESSION_PAGE_FIELDS
 from jobtrail.sources.scratch import materialize
 
 
@@ -21,8 +20,9 @@ def session_list_job(spark: SparkSession, input_dir: str, output_dir: str | None
     ``unreadable_session_pages``.
     """
     pages, outputs = Records(spark, input_dir).session_pages, Outputs(spark, output_dir)
-    printed = materialize(listings.printed_listings(pages))
-    outputs.write("unreadable_session_pages", unreadable_pages(pages, SESSION_PAGE_FIELDS))
+    parsed = materialize(parse_session_pages(pages.dropDuplicates(["page_id"])))
+    outputs.write("unreadable_session_pages", unreadable_pages(parsed))
+    printed = materialize(listings.printed_listings(readable_pages(parsed)))
     outputs.write_text("printed_listings", listings.as_document(printed))
     return listings.as_numbered_lines(printed)
 

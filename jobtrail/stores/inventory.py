@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobtrail.operators.ingest import listed_sessions
+from jobtrail.operators.ingest import listed_sessions, parse_session_pages
 from jobtrail.operators.sessions import inventory_changes
 from jobtrail.sources import schemas
 from jobtrail.sources.outputs import Outputs
+from jobtrail.sources.scratch import materialize
 from jobtrail.stores.quarantine import PageQuarantine
 
 
@@ -25,8 +26,9 @@ class SessionInventory:
 
     def merge(self, session_pages: DataFrame) -> None:
         """Insert new sessions and update those seen later, in one write of only the changed rows."""
-        self.quarantine.take_from(session_pages)
-        self._sessions.upsert(inventory_changes(self.read(), listed_sessions(session_pages)))
+        parsed = materialize(parse_session_pages(session_pages))
+        self.quarantine.take_from(parsed)
+        self._sessions.upsert(inventory_changes(self.read(), listed_sessions(parsed)))
 
     def read(self) -> DataFrame:
         return self._sessions.read()

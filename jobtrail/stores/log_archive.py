@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobtrail.operators.ingest import fetched_lines, parse_log_pages
 from jobtrail.operators.log_archive import lines_to_add
 from jobtrail.operators.number_sets import without_copies
 from jobtrail.sources import schemas
 from jobtrail.sources.outputs import Outputs
+from jobtrail.sources.scratch import materialize
 from jobtrail.stores.quarantine import PageQuarantine
 
 
@@ -25,8 +27,9 @@ class LogArchive:
 
     def merge(self, log_pages: DataFrame) -> None:
         """Append the fetched lines that the archive lacks."""
-        self.quarantine.take_from(log_pages)
-        self._lines.append(lines_to_add(self.read(), log_pages).withColumn("origin", F.lit("page")))
+        parsed = materialize(parse_log_pages(log_pages))
+        self.quarantine.take_from(parsed)
+        self._lines.append(lines_to_add(self.read(), fetched_lines(parsed)).withColumn("origin", F.lit("page")))
 
     def read(self) -> DataFrame:
         return self._lines.read()

@@ -6,19 +6,16 @@ from jobtrail.operators.ingest import unreadable_pages
 from jobtrail.sources import schemas
 from jobtrail.sources.outputs import Outputs
 
-_PAYLOAD_FIELDS = {"session_pages": schemas.SESSION_PAGE_FIELDS, "log_pages": schemas.LOG_PAGE_FIELDS}
-
 
 class PageQuarantine:
     """Every unreadable page of the table ``source`` that was ever offered, once, with its payload and problem."""
 
     def __init__(self, outputs: Outputs, name: str, source: str):
-        self._fields = _PAYLOAD_FIELDS[source]
         self._pages = outputs.keyed_table(name, f"{schemas.TABLES[source]}, problem string", ["page_id"])
 
-    def take_from(self, pages: DataFrame, batch_id: int | None = None) -> None:
-        """Add the unreadable ones among ``pages``."""
-        self._pages.upsert(unreadable_pages(pages, self._fields), batch_id)
+    def take_from(self, parsed: DataFrame, batch_id: int | None = None) -> None:
+        """Add the unreadable ones among the result of `parse_pages`."""
+        self._pages.upsert(unreadable_pages(parsed), batch_id)
 
     def read(self) -> DataFrame:
         return self._pages.read()

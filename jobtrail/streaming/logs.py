@@ -1,18 +1,21 @@
 """Streamed tables about logs."""
 
+import sys
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobtrail.functions.times import seconds
 from jobtrail.operators.alerts import ALERT_SPAN_S, alerts
-from jobtrail.operators.ingest import fetched_lines, newest_lines
+from jobtrail.operators.ingest import fetched_lines, newest_lines, parse_log_pages
 from jobtrail.operators.joins import lookup
 from jobtrail.operators.log_errors import error_lines
 from jobtrail.sources.outputs import Outputs
 from jobtrail.sources.schemas import LINE_KEY, TABLES
 from jobtrail.sources.scratch import materialize
 from jobtrail.stores.quarantine import PageQuarantine
-from jobtrail.streaming.live_table import LiveTable, bounds, second_of
+from jobtrail.streaming.history import History, reach_of
+from jobtrail.streaming.live_table import LiveTable, second_of
 
 
 class FollowedLog(LiveTable):
@@ -34,8 +37,9 @@ class FollowedLog(LiveTable):
         return log_pages
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.quarantine.take_from(batch, batch_id)
-        self._lines.upsert(newest_lines(fetched_lines(batch)), batch_id)
+        parsed = materialize(parse_log_pages(batch))
+        self.quarantine.take_from(parsed, batch_id)
+        self._lines.upsert(newest_lines(fetched_lines(parsed)), batch_id)
 
     def read(self) -> DataFrame:
         return self._lines.read().drop("fetched_at")
@@ -51,9 +55,9 @@ class LogAlerts(LiveTable):
     inputs = ("session_logs",)
 
     def __init__(self, outputs: Outputs, span_s: int = ALERT_SPAN_S):
-        super().__init__(outputs, span_s=span_s)
+        super().__init__(outputs, span_s=span_s, **History.layout)
         self._span_s = span_s
-        self._errors = outputs.state_table("error_lines", f"{TABLES['session_logs']}, second bigint")
+        self._errors = History(outputs, "error_lines", f"{TABLES['session_logs']}, second bigint")
         self._alerts = outputs.keyed_table(
             "log_alerts",
             "session_id bigint, line_no bigint, opened_at timestamp_ntz, line string, n_errors bigint, second bigint",
@@ -64,15 +68,15 @@ class LogAlerts(LiveTable):
         return error_lines(logs).withColumn("second", second_of("logged_at"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self._errors.append(batch.distinct(), batch_id)
-        is_recent = F.col("second") >= bounds(arrived, "second")[0] - self._span_s
+        arrived = self._errors.add(batch.distinct(), batch_id)
+        reach = reach_of(arrived, second=(F.col("second") - self._span_s, F.lit(sys.maxsize)))
         earliest = arrived.groupBy("session_id").agg(F.min("logged_at").alias("since"))
-        stale = lookup(self._alerts.read().where(is_recent), earliest, "session_id", "inner").where(
+        stale = lookup(self._alerts.read().where(reach.condition), earliest, "session_id", "inner").where(
             F.col("opened_at") + seconds(self._span_s) > F.col("since")
         )
         starts = earliest.union(stale.select("session_id", "opened_at"))
         restarts = starts.groupBy("session_id").agg(F.min("since").alias("since"))
-        errors = lookup(self._errors.read().where(is_recent), restarts, "session_id", "inner")
+        errors = lookup(self._errors.read(reach), restarts, "session_id", "inner")
         fresh = alerts(materialize(errors.where(F.col("logged_at") >= F.col("since"))), self._span_s)
         self._alerts.exchange(stale, fresh.withColumn("second", second_of("opened_at")), batch_id)
 

@@ -8,7 +8,8 @@ from jobtrail.operators.joins import lookup, stack
 from jobtrail.operators.number_sets import without_copies
 from jobtrail.operators.startup import STARTUP_TIMEOUT_S, startup_outcomes, wait_polls
 from jobtrail.sources.outputs import Outputs
-from jobtrail.streaming.live_table import LiveTable, bounds
+from jobtrail.streaming.history import History, reach_of
+from jobtrail.streaming.live_table import LiveTable
 
 
 class StartupVerdicts(LiveTable):
@@ -21,10 +22,10 @@ class StartupVerdicts(LiveTable):
     inputs = ("session_polls",)
 
     def __init__(self, outputs: Outputs, timeout_s: int = STARTUP_TIMEOUT_S):
-        super().__init__(outputs, timeout_s=timeout_s)
+        super().__init__(outputs, timeout_s=timeout_s, **History.layout)
         self._timeout_s = timeout_s
-        self._polls = outputs.state_table(
-            "wait_polls", "session_id bigint, seq bigint, phase string, ts timestamp_ntz, state string"
+        self._polls = History(
+            outputs, "wait_polls", "session_id bigint, seq bigint, phase string, ts timestamp_ntz, state string"
         )
         self._verdicts = outputs.keyed_table(
             "startup_verdicts", "session_id bigint, outcome string, seq bigint, elapsed_us bigint", ["session_id"]
@@ -34,8 +35,8 @@ class StartupVerdicts(LiveTable):
         return wait_polls(session_polls).select("session_id", "seq", "phase", "ts", "state")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self._polls.append(without_copies(batch, ["session_id"], "seq").drop("word"), batch_id)
-        nearby = self._polls.read().where(F.col("session_id").between(*bounds(arrived, "session_id")))
+        arrived = self._polls.add(without_copies(batch, ["session_id"], "seq").drop("word"), batch_id)
+        nearby = self._polls.read(reach_of(arrived))
         touched = lookup(nearby, arrived.select("session_id").distinct(), "session_id", "left_semi")
         outcomes = startup_outcomes(touched, self._timeout_s)
         self._verdicts.upsert(outcomes, batch_id, delete_where=F.col("outcome") == "pending")

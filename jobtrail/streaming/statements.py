@@ -11,6 +11,7 @@ from jobtrail.operators.monitoring import SLIDE_S, WINDOW_S, is_late, poll_error
 from jobtrail.operators.statements import answer_latencies, decisive_polls, first_verdicts
 from jobtrail.sources.outputs import Outputs
 from jobtrail.sources.schemas import STATEMENT_KEY, TABLES
+from jobtrail.streaming.history import History, reach_of
 from jobtrail.streaming.live_table import LiveTable, bounds, second_of
 
 STATEMENT_DEADLINE_S = 900
@@ -41,16 +42,16 @@ class StatementDeadlines(LiveTable):
     """Every submitted statement with the time to its verdict, if one came within ``deadline_s`` seconds.
 
     Submissions and decisive polls are both remembered, since either may arrive first. A batch is matched
-    only against what lies within one deadline of its own times.
+    only against what its own sessions did within one deadline of its times.
     """
 
     inputs = ("statements", "statement_polls")
 
     def __init__(self, outputs: Outputs, deadline_s: int = STATEMENT_DEADLINE_S):
-        super().__init__(outputs, deadline_s=deadline_s)
+        super().__init__(outputs, deadline_s=deadline_s, **History.layout)
         self._deadline_s = deadline_s
         ids = "session_id bigint, statement_id bigint, run_id bigint"
-        self._events = outputs.state_table("statement_events", f"{ids}, ts timestamp_ntz, second bigint")
+        self._events = History(outputs, "statement_events", f"{ids}, ts timestamp_ntz, second bigint")
         self._deadlines = outputs.keyed_table(
             "statement_deadlines",
             f"{ids}, deadline timestamp_ntz, latency_us bigint",
@@ -64,9 +65,9 @@ class StatementDeadlines(LiveTable):
         return stack(submissions, answers).withColumn("second", second_of("ts"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self._events.append(batch.distinct(), batch_id)
-        low, high = bounds(arrived, "second")
-        nearby = self._events.read().where(F.col("second").between(low - self._deadline_s, high + self._deadline_s))
+        arrived = self._events.add(batch.distinct(), batch_id)
+        second = F.col("second")
+        nearby = self._events.read(reach_of(arrived, second=(second - self._deadline_s, second + self._deadline_s)))
         is_submission = F.col("run_id").isNotNull()
         submissions = nearby.where(is_submission).select(*STATEMENT_KEY, "run_id", F.col("ts").alias("submitted_at"))
         touched = lookup(submissions, arrived.select(*STATEMENT_KEY).distinct(), STATEMENT_KEY, "left_semi")

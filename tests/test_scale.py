@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobtrail.operators import joins
+from jobtrail.operators import joins, log_archive, log_ends, number_sets
 from jobtrail.operators.joins import lookup, salted_lookup, tiled_join
 from jobtrail.operators.log_records import gather_records
 from jobtrail.operators.number_sets import without_copies
@@ -16,7 +16,7 @@ from jobtrail.plans.logs import jobs as logs
 from jobtrail.plans.monitoring import jobs as monitoring
 from jobtrail.plans.startup import jobs as startup
 from jobtrail.plans.statements import jobs as statements
-from tests.compare import assert_same, plan_of, run_sql, tuples
+from tests.compare import assert_same, plan_of, run_sql, tuples, written_plans
 
 N_ROWS = 600_000
 
@@ -102,7 +102,7 @@ def test_a_tiled_join_spreads_the_pairs_of_a_hub_and_gives_each_once(spark, monk
     assert largest_share(tiled) < 0.1
 
 
-@pytest.mark.parametrize("job", [logs.log_error_context, logs.session_log_job])
+@pytest.mark.parametrize("job", [logs.log_error_context, logs.session_log_job, logs.failure_report, logs.log_slice])
 def test_a_side_too_large_to_broadcast_changes_no_result(spark, awkward_dir, monkeypatch, job):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
     monkeypatch.delattr(F, "broadcast")
@@ -153,6 +153,48 @@ def test_a_payload_is_parsed_in_one_place(spark, sample_dir):
     assert plan_of(statements.printed_tables_parse(spark, sample_dir)).count("from_json") == 1
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "sessions_from_json",
+        "logs_from_json",
+        "session_inventory_upsert",
+        "log_archive_merge",
+        "session_list_job",
+        "session_cleanup_job",
+        "cleanup_summary",
+        "log_follow_stream",
+    ],
+)
+def test_rows_and_quarantine_come_from_one_parse(spark, empty_dir, name):
+    with written_plans() as plans:
+        result = all_jobs()[name](spark, empty_dir)
+    assert "".join([*plans, plan_of(result)]).count("from_json") == 1
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, joins.BROADCAST_ROWS])
+def test_only_wanted_lines_reach_the_gathering_of_text(table, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
+    numbers = (3, 3, 63, 64, 8191, 8192, 90_000)
+    lines = table("session_logs", "session_id line_no line", *[(key, n, "text") for key in (1, 2) for n in numbers])
+    sessions = table("sessions", "session_id state", (1, "dead"), (2, "idle"))
+    first = sessions.where("session_id = 1").select("session_id", F.lit(7).alias("run_id"))
+
+    def reaching(module, name: str, run) -> list[tuple]:
+        gather, given = getattr(module, name), []
+        monkeypatch.setattr(module, name, lambda rows, *more: given.append(rows) or gather(rows, *more))
+        run()
+        return tuples(given[0].select("session_id", "line_no"))
+
+    head = [(1, n) for n in numbers[:4]]
+    assert reaching(log_ends, "log_texts", lambda: log_ends.failure_report(sessions, lines, 3)) == head
+    assert reaching(log_ends, "log_texts", lambda: log_ends.session_reports(first, sessions, lines, 3)) == head
+    ends = reaching(number_sets, "without_copies", lambda: log_ends.log_slice(lines, 1, 2))
+    assert ends == [(key, n) for key in (1, 2) for n in (3, 3, 8192, 90_000)]
+    retained = reaching(number_sets, "without_copies", lambda: log_archive.retained_lines(lines, first))
+    assert retained == [(1, n) for n in numbers]
+
+
 def test_log_text_is_shuffled_once_for_records(spark, awkward_dir):
     records = logs.log_records(spark, awkward_dir)
     records.collect()

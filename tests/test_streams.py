@@ -1,25 +1,29 @@
 """Streamed tables under late arrivals, restarts and replayed batches."""
 
 import json
+from collections import Counter
 from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from jobtrail.plans import sql_statement
 from jobtrail.plans.streams import jobs as streams
 from jobtrail.sources import stored
+from jobtrail.sources.catalog import from_rows
 from jobtrail.sources.outputs import Outputs
 from jobtrail.sources.records import Records
 from jobtrail.streaming.feeds import feed
+from jobtrail.streaming.history import BUCKET_SESSIONS, History, reach_of
 from jobtrail.streaming.logs import FollowedLog, LogAlerts
 from jobtrail.streaming.runs import RunBursts
 from jobtrail.streaming.sessions import LiveSessions, StartupVerdicts
 from jobtrail.streaming.statements import PollErrorWindows, StatementDeadlines, StatementVerdicts
 from tests.awkward import arrow_table, write_tables
-from tests.compare import assert_same, run_sql, tuples
+from tests.compare import assert_same, plan_of, run_sql, tuples
 
 JOBS = {
     StatementVerdicts: streams.statement_outcomes_stream,
@@ -125,6 +129,26 @@ def after_each(live, *batches) -> list[list[tuple]]:
     return states
 
 
+def test_a_late_row_and_a_stray_id_make_a_batch_read_only_their_own_buckets(spark, outputs):
+    columns, hour = "session_id bigint, second bigint", 3600
+    history = History(outputs, "events", columns)
+
+    def add(batch_id: int, *rows: tuple):
+        arrived = history.add(from_rows(spark, rows, columns), batch_id)
+        return history.read(reach_of(arrived, second=(F.col("second") - 60, F.col("second") + 60)))
+
+    # Session 1 is busy all day. Each hour brings another session, in a bucket of its own.
+    for n in range(24):
+        add(n, (1, n * hour), ((n + 1) * BUCKET_SESSIONS, n * hour))
+    current, late, stray = (24 * BUCKET_SESSIONS, 23 * hour + 5), (BUCKET_SESSIONS, 5), (1, 23 * hour + 5)
+    nearby = add(24, current, late, stray)
+    folders = {Path(file).parent for file in nearby.inputFiles()}
+    assert Counter(folder.parent.name for folder in folders) == {"bucket=0": 10, "bucket=1": 2, "bucket=24": 2}
+    assert tuples(nearby) == sorted((key, second - back) for key, second in (current, late, stray) for back in (0, 5))
+    assert "GreaterThanOrEqual(second," in plan_of(nearby)
+    assert len(outputs.obsolete_folders()) == stored.COMPACTION_FAN_IN
+
+
 def test_a_late_first_poll_withdraws_a_timeout(table, outputs):
     def polls(*rows):
         waits = [(1, "wait", "starting", *row) for row in rows]
