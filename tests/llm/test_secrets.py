@@ -1,0 +1,74 @@
+"""Secret scans against the plain rules and hand-marked code. Every credential is made up for the test."""
+
+import hashlib
+import random
+import re
+
+import pytest
+from pyspark.sql import functions as F
+
+from jobtrail.llm import jobs
+from jobtrail.llm.secrets import find_secrets, scan
+from tests.compare import tuples
+from tests.llm.corpus import ODD_TEXTS, frame, write_corpus
+
+PLAIN_RULES = [
+    ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    ("access", "AKIA[A-Z0-9]+", 0, 20),
+    ("hex", "[0-9a-f]+", 0, 24),
+]
+
+LITERALS = {
+    'db_pass = "f@ke!Value1"': ["f@ke!Value1"],
+    '{"clientSecretValue": "f@ke!Value1", "user": "n0t-Secret"}': ["f@ke!Value1"],
+    "auth:\n  private_key: f@ke!Value1\n  key_file: f@ke!Value2": ["f@ke!Value1"],
+    "export ACCESS_KEY=fakeValue1": ["fakeValue1"],
+    'PASSPHRASE: str = """two Fake\nlines 1"""': ["two Fake\nlines 1"],
+    "$conf['pwd'] = 'f@ke!Value1'; $a = ['credentials' => 'f@ke!Value2'];": ["f@ke!Value1", "f@ke!Value2"],
+    "<password>f@ke!Value1</password><add key='ApiKey' value='f@ke!Value2'/>": ["f@ke!Value1", "f@ke!Value2"],
+    "- name: DB_PASSWORD\n  value: f@ke!Value1": ["f@ke!Value1"],
+    'c.setPassword("f@ke!Value1"); m.put("auth.token", "f@ke!Value2")': ["f@ke!Value1", "f@ke!Value2"],
+    '#define WIFI_PASS "f@ke!Value1"': ["f@ke!Value1"],
+    'url = "db://ana:fake!Value1@host.invalid"; c = "Server=db;Pwd=f@ke!Value2;"': ["fake!Value1", "f@ke!Value2"],
+    'a = "f@ke"\nother = "n0t-Secret"\nb = a + "Value1"\nself.pwd = b': ["f@ke", "Value1"],
+    'PART=f@ke!Value1\nDB_PASS="${PART}"': ["f@ke!Value1"],
+    'a = "f@ke!Value1"\na = "f@ke!Value2"\nlogin(pwd=a)': ["f@ke!Value2"],
+    'pwd = read_pwd()\npwd = os.environ["PWD"]\npwd = args.givenPwd\nif pwd == "f@ke!Value1": pass': [],
+    'pwd = "<your password>"\npwd = "${FROM_VAULT}"\npwd = "********"\npublic_key = "f@ke!Value1"': [],
+    "The key: Nobody knows it. Mountain pass: closed": [],
+    'token = "fakeValue1"': [],
+}
+
+
+@pytest.mark.parametrize("code", LITERALS)
+def test_literals_are_found_by_the_names_that_they_reach(code):
+    assert [code[span.start : span.end] for span in scan(code) if span.kind == "literal"] == LITERALS[code]
+
+
+@pytest.mark.parametrize("unit", ["a=", "a = a + a\n", 'a = a + "x"\n', "z", "a-", '="', "a=`", "://a:", "(", "a:("])
+def test_endless_repetition_takes_no_quadratic_time(unit):
+    assert scan("x=1\n" + unit * 30_000) == []
+
+
+def test_the_report_holds_exactly_the_spans_of_the_plain_rules(spark, tmp_path):
+    lot = random.Random(7)
+    parts = [*" \"':=\n\U0001f600", "Token", "API_key=", "\N{LATIN SMALL LETTER LONG S}ecret="]
+    parts += ["AKIA", "0" * 9, "af" * 6]
+    texts = ["".join(lot.choices(parts, k=60)) for _ in range(400)] + ODD_TEXTS
+    report = jobs.secret_report(spark, write_corpus(tmp_path, documents=enumerate(texts)))
+    for text, (_, *counts, digest, listed) in zip(texts, tuples(report), strict=True):
+        found = sorted(
+            (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
+            for order, (kind, pattern, group, least) in enumerate(PLAIN_RULES)
+            for match in re.finditer(pattern, text or "")
+            if len(match[group]) >= least
+        )
+        expected = [span for _, _, span in found]
+        assert counts == [sum(order == wanted for _, order, _ in found) for wanted in range(3)]
+        assert digest == hashlib.sha256(",".join(expected).encode()).hexdigest()
+        assert [span for span in listed.split(",") if span in expected] == expected
+
+
+def test_repeated_rows_and_clashing_columns(spark):
+    documents = frame(spark, "documents", [(None, "token=fake12")] * 2).withColumn("secrets", F.lit(0))
+    assert [row.secrets for row in find_secrets(documents).collect()] == [[("assign", 0, 12, 1.0)]] * 2
