@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,7 +22,7 @@ def run(spark: SparkSession, job: Job, input_dir: str, output_dir: str | None =
     return Outputs(spark, output_dir).write(job.__name__, result) if output_dir else result
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each of its keyword parameters, and one for housekeeping."""
     parser = argparse.ArgumentParser(prog="jobtrail", description="Spark jobs over the records of gateway clients.")
     commands = parser.add_subparsers(title="commands", metavar="COMMAND", dest="command_name", required=True)
@@ -37,7 +37,7 @@ def build_parser() -> argparse.ArgumentParser:
         )
         return command
 
-    for name, job in sorted(all_jobs().items()):
+    for name, job in sorted((jobs or all_jobs()).items()):
         _add_job_arguments(add_command(name, job), job)
     housekeeping = add_command("list-obsolete", _list_obsolete)
     housekeeping.add_argument("--output", required=True, metavar="FOLDER", help="folder that jobs have written to")
@@ -45,8 +45,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    given = build_parser().parse_args(arguments)
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    """Run the one of ``jobs`` that the arguments name; by default one of the jobs over recorded tables."""
+    given = build_parser(jobs).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("jobtrail").setLevel(logging.INFO)
     spark = build_session(f"jobtrail {given.command_name}", dict(given.conf))

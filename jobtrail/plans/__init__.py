@@ -12,6 +12,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from importlib import resources
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -21,9 +22,13 @@ Job = Callable[..., DataFrame]
 def all_jobs() -> dict[str, Job]:
     """Every job by its name: the public functions of each subpackage's ``jobs`` module."""
     modules = [importlib.import_module(f"{__name__}.{area.name}.jobs") for area in pkgutil.iter_modules(__path__)]
+    return {name: job for module in modules for name, job in jobs_of(module).items()}
+
+
+def jobs_of(module: ModuleType) -> dict[str, Job]:
+    """The public functions that a module defines, by name."""
     return {
         name: function
-        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }
