@@ -79,7 +79,8 @@ class StoredTable:
     def replace(self, rows: DataFrame, rows_per_file: int | None = None) -> None:
         """Make ``rows`` the whole table."""
         number = self.write_count()
-        self._save(self._to_stored(rows, number), 0, number, rows_per_file)
+        stored_rows = self._to_stored(rows, number)
+        self._save(self._condense(stored_rows) if number else stored_rows, 0, number, rows_per_file)
         self._publish()
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
@@ -119,6 +120,7 @@ class StoredTable:
         self._save(self._condense(self._load(parts)), parts[0].first, parts[-1].last)
 
     def _condense(self, stored_rows: DataFrame) -> DataFrame:
+        """What a subfolder keeps of its rows if it stands for more than one write."""
         return stored_rows
 
     def _to_stored(self, rows: DataFrame, number: int) -> DataFrame:
@@ -176,7 +178,10 @@ class KeyedTable(StoredTable):
 
     def read(self) -> DataFrame:
         """The rows as of now. A filter on key columns reaches the files."""
-        return self._condense(super().read()).where(~F.col(_DELETED)).drop(_WRITE_NO, _DELETED)
+        parts = self._parts()
+        is_settled = len(parts) == 1 and parts[0].first < parts[0].last
+        rows = self._load(parts) if is_settled else self._condense(self._load(parts))
+        return rows.where(~F.col(_DELETED)).drop(_WRITE_NO, _DELETED)
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None, delete_where: Column | None = None) -> None:
         """Insert or replace rows by key. Those that match ``delete_where`` delete their key instead."""
