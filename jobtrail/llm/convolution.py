@@ -12,7 +12,7 @@ import numpy as np
 from jobtrail.llm.hashing import AT_PUNCTUATION, Words, distinct, run_starts
 from jobtrail.llm.texts import portions
 
-STEM_BYTES = (4, 6)
+STEM_BYTES = (5, 7)
 WIDTHS = (1, 2, 3)
 N_FILTERS = 8
 N_DIMENSIONS = 8
@@ -78,7 +78,9 @@ def train_network(
         for rows, bounds in map(network.embedding_rows, portions(texts))
         for example in np.split(rows, bounds[1:-1], axis=1)
     ]
-    network.embeddings[:, 0] = _blame(examples, targets, len(network.keys))
+    # Words take turns at the dimensions, so that several weak signs in a text reach different filters and add up.
+    words = np.arange(len(network.keys))
+    network.embeddings[words, words % N_DIMENSIONS] = _blame(examples, targets, len(words))
 
     parameters = [network.embeddings, *network.filters, network.filter_biases, network.output, network.output_bias]
     squares = [np.ones_like(parameter) for parameter in parameters]
@@ -135,7 +137,7 @@ def _text_counts(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _untrained(texts: Sequence[str], targets: np.ndarray, random: np.random.Generator) -> Network:
-    """Give embeddings to the hashes that lean most to label 1, and let every filter respond to dimension 0."""
+    """Give embeddings to the hashes that lean most to label 1, and let each filter respond to one dimension."""
     keys, n_texts = _text_counts(texts)
     positive_keys, counts = _text_counts([text for text, target in zip(texts, targets) if target])
     n_positive = np.zeros(len(keys))
@@ -149,9 +151,8 @@ def _untrained(texts: Sequence[str], targets: np.ndarray, random: np.random.Gene
     def noise(spread: float, *shape: int) -> np.ndarray:
         return random.normal(0, spread, shape).astype(np.float32)
 
-    filters = [noise(0.3 / width, width, N_FILTERS, N_DIMENSIONS) for width in WIDTHS]
-    for weights in filters:
-        weights[:, :, 0] = 1
+    one_each = np.eye(N_FILTERS, N_DIMENSIONS, dtype=np.float32)
+    filters = [one_each + noise(0.05 / width, width, N_FILTERS, N_DIMENSIONS) for width in WIDTHS]
     n_pooled = len(WIDTHS) * N_FILTERS
     return Network(
         slots,
@@ -159,7 +160,7 @@ def _untrained(texts: Sequence[str], targets: np.ndarray, random: np.random.Gene
         noise(0.01, len(keys), N_DIMENSIONS) * (keys != 0)[:, None],
         filters,
         np.zeros(n_pooled, np.float32),
-        np.full(n_pooled, 16 / n_pooled, np.float32),
+        np.full(n_pooled, 12 / len(WIDTHS), np.float32),
         np.full(1, -4, np.float32),
     )
 

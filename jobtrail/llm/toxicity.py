@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,18 +35,17 @@ def learn_toxicity(
     """
     known = labels.select("doc_id", F.col("toxic").cast("int")).where(F.col("toxic").isin(0, 1))
     known = materialize(known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
-    labelled = sized_lookup(documents.select("doc_id", "lang", whole_text().alias("text")), known, "doc_id", "inner")
+    texts = documents.select("doc_id", F.col("lang").cast("string"), whole_text().alias("text"))
+    labelled = sized_lookup(texts, known, "doc_id", "inner")
     sample = _sample(labelled, texts_per_label, bytes_per_label)
     network = train_network([text for text, _ in sample], [toxic for _, toxic in sample])
     histograms = (
         _scored(labelled, network)
         .groupBy("lang", (F.floor(F.col("score") * STEPS) / STEPS).alias("score"))
         .agg(F.sum("toxic").alias("n_toxic"), F.count("*").alias("n"))
-        .groupBy("lang")
-        .agg(F.collect_list(F.struct("score", "n_toxic", "n")).alias("cases"))
     )
-    threshold = F.udf(best_threshold, "double", useArrow=False)("cases")
-    return ToxicityModel(network, materialize(histograms.select("lang", threshold.alias("threshold"))))
+    thresholds = histograms.groupBy("lang").applyInArrow(_calibrate, "lang string, threshold double")
+    return ToxicityModel(network, materialize(thresholds))
 
 
 def judge_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -80,6 +80,11 @@ def _scored(documents: DataFrame, network: Network) -> DataFrame:
     return annotate(documents, "text", "score double", score)
 
 
+def _calibrate(histogram: pa.Table) -> pa.Table:
+    cases = list(zip(*histogram.select(["score", "n_toxic", "n"]).to_pydict().values()))
+    return pa.table({"lang": histogram["lang"][:1], "threshold": [best_threshold(cases)]})
+
+
 def _sample(labelled: DataFrame, max_texts: int, max_bytes: int) -> list[tuple[str, int]]:
     """Texts are measured first, so that no more than the bounds allow is ever collected."""
     drawn = labelled.select("text", "toxic", F.xxhash64("text").alias("draw"), F.octet_length("text").alias("n_bytes"))
