@@ -25,6 +25,8 @@ UNDETERMINED = "und"
 ORDERS = (1, 3, 4, 5)
 PROBES = 3
 MAX_LANGUAGES = 1024
+# All filters together are broadcast. At this size they grow fuller instead of larger, which the scores allow for.
+_MAX_FILTER_BYTES = 1 << 27
 # A task hands on its n-gram counts whenever it holds this many, and sums them up at every quarter of that.
 _HELD_COUNTS = 1 << 20
 _SPACE = 32
@@ -70,8 +72,9 @@ def learn_languages(
     sizes = dict(contained.groupBy("lang").count().take(MAX_LANGUAGES + 1))
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} different values")
-    n_slots = 1 << math.ceil(math.log2(max([64, *sizes.values()]) * slots_per_gram))
-    return _fill_filters(contained, tuple(sorted(sizes)), n_slots)
+    wanted_bits = math.ceil(math.log2(max([64, *sizes.values()]) * slots_per_gram))
+    allowed_bits = math.floor(math.log2(_MAX_FILTER_BYTES / (1 + len(sizes) // 8)))
+    return _fill_filters(contained, tuple(sorted(sizes)), 1 << min(wanted_bits, allowed_bits))
 
 
 def identify_languages(documents: DataFrame, filters: LanguageFilters, column: str = "text") -> DataFrame:

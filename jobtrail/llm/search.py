@@ -10,7 +10,7 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from jobtrail.llm.hashing import run_starts
@@ -41,13 +41,14 @@ def top_k(queries: DataFrame, rows: DataFrame, k: int = 10, block_components: in
     Nothing is broadcast, so the queries may be as many as the rows.
     """
     (queries, n_query_blocks), (rows, n_row_blocks) = (_measured(side, block_components) for side in (queries, rows))
+    n_tasks = min(n_query_blocks * n_row_blocks, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
-    def tiled(side: DataFrame, own: str, n_own: int, other: str, n_other: int):
+    def tiled(side: DataFrame, own: str, n_own: int, other: str, n_other: int) -> GroupedData:
         blocks = {own: F.pmod(F.xxhash64("vec_id"), F.lit(n_own)).cast("int")}
         return (
             side.withColumns(blocks | {other: F.explode(F.sequence(F.lit(0), F.lit(n_other - 1)))})
             .select("query_block", "row_block", "vec_id", "weights")
-            .repartition(n_query_blocks * n_row_blocks, "query_block", "row_block")
+            .repartition(n_tasks, "query_block", "row_block")
             .groupBy("query_block", "row_block")
         )
 
