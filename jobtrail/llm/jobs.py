@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobtrail.llm import personal_data, secrets
+from jobtrail.llm import credentials, personal_data
 from jobtrail.llm.decontamination import find_benchmark_passages
 from jobtrail.llm.languages import identify_languages, learn_languages
 from jobtrail.llm.main_text import extract_main_text
@@ -30,7 +30,7 @@ def document_languages(spark: SparkSession, input_dir: str) -> DataFrame:
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "margin")
 
 
-def document_token_counts(spark: SparkSession, input_dir: str, vocabulary: str = WORD_PIECES) -> DataFrame:
+def document_token_counts(spark: SparkSession, input_dir: str, *, vocabulary: str = WORD_PIECES) -> DataFrame:
     """How many words every document has, how many greedy word pieces, and how many words the pieces cannot spell."""
     counted = count_tokens(_documents(spark, input_dir), read_vocabulary(tokenizer_path(vocabulary)))
     return counted.select("doc_id", "n_words", "n_tokens", "n_unknown")
@@ -67,9 +67,9 @@ def contamination_report(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def secret_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """For every document the counts and a digest of the secrets that the fixed rules find, and all its secrets."""
-    by_rule = F.filter("secrets", lambda span: span.kind.isin(*secrets.RULES))
-    report = _span_report(F.col("secrets"), by_rule, tuple(secrets.RULES))
-    return secrets.find_secrets(_documents(spark, input_dir)).select("doc_id", *report)
+    by_rule = F.filter("secrets", lambda span: span.kind.isin(*credentials.RULES))
+    report = _span_report(F.col("secrets"), by_rule, tuple(credentials.RULES))
+    return credentials.find_secrets(_documents(spark, input_dir)).select("doc_id", *report)
 
 
 def toxicity_scores(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -90,13 +90,13 @@ def near_duplicate_report(spark: SparkSession, input_dir: str) -> DataFrame:
     return near_duplicate_groups(_documents(spark, input_dir))
 
 
-def packing_manifest(spark: SparkSession, input_dir: str, tokenizer: str = PACKING_TOKENIZER) -> DataFrame:
+def packing_manifest(spark: SparkSession, input_dir: str, *, tokenizer: str = PACKING_TOKENIZER) -> DataFrame:
     """Where every piece of every document goes in sequences of 1024 tokens, with a checksum in place of its ids."""
     pieces = cut_documents(_documents(spark, input_dir), tokenizer_path(tokenizer))
     return place_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
 
 
-def nearest_vectors(spark: SparkSession, input_dir: str, k: int = 10, query_step: int = 100) -> DataFrame:
+def nearest_vectors(spark: SparkSession, input_dir: str, *, k: int = 10, query_step: int = 100) -> DataFrame:
     """The ``k`` best matches among all embeddings for those whose id is a multiple of ``query_step``."""
     vectors = read_table(spark, input_dir, "embeddings").withColumn("weights", quantized(F.col("embedding")))
     return top_k(vectors.where(F.col("vec_id") % query_step == 0), vectors, k)

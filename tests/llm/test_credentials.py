@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from jobtrail.llm import jobs
-from jobtrail.llm.secrets import find_secrets, scan
+from jobtrail.llm.credentials import find_secrets, scan
 from tests.compare import tuples
 from tests.llm.corpus import ODD_TEXTS, frame, write_corpus
 

@@ -1,6 +1,5 @@
 """The pipeline on a corpus with planted faults, and every job on empty tables."""
 
-import inspect
 import random
 
 import pytest
@@ -9,12 +8,11 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from jobtrail.llm import jobs
 from jobtrail.llm.tables import read_table
+from jobtrail.plans import jobs_of
 from jobtrail.sources.scratch import materialize
 from tests.compare import tuples
 from tests.llm.corpus import ODD_TEXTS, words, write_corpus
 
-JOBS = [job for name, job in vars(jobs).items() if inspect.getmodule(job) is jobs and not name.startswith("_")]
-
 
 def test_each_stage_takes_out_what_was_planted_for_it_and_nothing_else(spark, tmp_path):
     lot = random.Random(1)
@@ -44,6 +42,6 @@ def test_each_stage_takes_out_what_was_planted_for_it_and_nothing_else(spark, tm
     assert {piece.doc_id for piece in pack(spark, docs, folder).collect()} == left
 
 
-@pytest.mark.parametrize("job", [*JOBS, corpus_pipeline.run])
+@pytest.mark.parametrize("job", [*jobs_of(jobs).values(), corpus_pipeline.run])
 def test_empty_tables_give_no_rows(spark, tmp_path, job):
     assert job(spark, write_corpus(tmp_path)).collect() == []
