@@ -7,10 +7,11 @@ but the last return the columns that they were given. The operators' docstrings
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobtrail.cli import main
 from jobtrail.llm.decontamination import drop_contaminated
 from jobtrail.llm.jobs import PACKING_TOKENIZER, TOXICITY_TEST_FOLD
 from jobtrail.llm.near_duplicates import drop_near_duplicates
-from jobtrail.llm.packing import cut_documents, place_pieces
+from jobtrail.llm.packing import assemble_sequences, cut_documents, place_pieces
 from jobtrail.llm.personal_data import learn_spans, redact_personal_data
 from jobtrail.llm.span_examples import made_up_examples
 from jobtrail.llm.tables import in_fold, read_table, tokenizer_path
@@ -62,3 +63,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, spread(docs), sf_dir))
     return docs
+
+
+def training_sequences(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Clean the documents and pack them: one row per padded sequence of token ids."""
+    return assemble_sequences(run(spark, input_dir))
+
+
+if __name__ == "__main__":
+    main(jobs={"training_sequences": training_sequences})
