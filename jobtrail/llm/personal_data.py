@@ -5,7 +5,7 @@ and are often wrong; boosted trees judge each by its format and by the words aro
 an expression, so that all of this is one projection. Every pattern takes linear time and no stack on any text.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -186,16 +186,32 @@ def _place(span: Column) -> Column:
     return F.concat_ws(":", span.kind, span.start, span.end)
 
 
-def _matches(text: Column, generator: Generator) -> Column:
+def _cuts(text: Column, generators: Collection[Generator]) -> Column:
+    """For each generator that matches, its ``kind``, the matched ``values`` and the ``gaps`` around them."""
+
+    def cut(generator: Generator) -> Column:
+        values, gaps = F.regexp_extract_all(text, F.lit(generator.pattern), 0), F.split(text, generator.pattern)
+        parts = F.struct(F.lit(generator.kind).alias("kind"), values.alias("values"), gaps.alias("gaps"))
+        return F.when(text.rlike(generator.pattern), parts)
+
+    def if_signed(signs: tuple[str, ...]) -> Column:
+        own = [cut(generator) for generator in generators if generator.signs == signs]
+        return F.when(F.exists(F.lit(list(signs)), lambda sign: text.contains(sign)), F.array(*own))
+
+    by_signs = map(if_signed, dict.fromkeys(generator.signs for generator in generators))
+    return F.array_compact(F.flatten(F.array_compact(F.array(*by_signs))))
+
+
+def _matches(text: Column, generators: Collection[Generator]) -> Column:
     """Each match with its place and the text on either side. Places are sums of the lengths of gaps and matches."""
-    pattern = F.lit(generator.pattern)
 
-    def placed(values: Column, gaps: Column) -> Column:
+    def placed(cut: Column) -> Column:
+        values, gaps = cut["values"], cut["gaps"]
         steps = F.transform(values, lambda value, index: F.length(gaps[index]) + F.length(value))
         return F.transform(
             running(steps, lambda left, right: left + right),
             lambda end, index: F.struct(
-                F.lit(generator.kind).alias("kind"),
+                cut["kind"].alias("kind"),
                 (end - F.length(values[index])).alias("start"),
                 end.alias("end"),
                 values[index].alias("value"),
@@ -204,23 +220,7 @@ def _matches(text: Column, generator: Generator) -> Column:
             ),
         )
 
-    return bind(
-        F.regexp_extract_all(text, pattern, 0),
-        lambda values: F.when(F.size(values) > 0, bind(F.split(text, pattern), lambda gaps: placed(values, gaps))),
-    )
-
-
-def _gathered(text: Column, proposals: Mapping[Generator, Column]) -> Column:
-    """The proposals of all generators in one array. Those with the same signs look for them once."""
-
-    def joined(arrays: list[Column]) -> Column:
-        return F.flatten(F.array_compact(F.array(*arrays)))
-
-    def if_signed(signs: tuple[str, ...]) -> Column:
-        own = [found for generator, found in proposals.items() if generator.signs == signs]
-        return F.when(F.exists(F.lit(list(signs)), lambda sign: text.contains(sign)), joined(own))
-
-    return joined([if_signed(signs) for signs in dict.fromkeys(generator.signs for generator in proposals)])
+    return F.flatten(F.transform(_cuts(text, generators), placed))
 
 
 def _each(function: str, candidates: Column, sql: str) -> Column:
@@ -231,7 +231,7 @@ def _each(function: str, candidates: Column, sql: str) -> Column:
 def _candidates(text: Column) -> Column:
     """What the loose generators propose, with ``features``."""
     proposed = F.transform(
-        _gathered(text, {generator: _matches(text, generator) for generator in _GENERATORS}),
+        _matches(text, _GENERATORS),
         lambda match: match.withField("passes_luhn", luhn_remainder(_digits(match.value)) == 0),
     )
     features = ", ".join(f"coalesce(int({feature}), 0)" for feature in _FEATURES.values())
@@ -239,10 +239,10 @@ def _candidates(text: Column) -> Column:
 
 
 def _rule_spans(text: Column) -> Column:
-    def passing(rule: Generator) -> Column:
-        return F.filter(_matches(text, rule), lambda match: _RULES[rule](match.value))
+    def passes(match: Column) -> Column:
+        return F.coalesce(*[F.when(match.kind == rule.kind, test(match.value)) for rule, test in _RULES.items()])
 
-    matches = _gathered(text, {rule: passing(rule) for rule in _RULES})
+    matches = F.filter(_matches(text, _RULES), passes)
     return _each("transform", matches, "struct(c.kind, c.start, c.end, 1D as score, true as by_rule)")
 
 
