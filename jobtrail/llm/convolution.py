@@ -18,6 +18,8 @@ N_FILTERS = 8
 N_DIMENSIONS = 8
 MAX_EMBEDDINGS = 1 << 17
 _N_SLOTS = 1 << 21
+# The slope of the activation below zero, which lets a filter that has fallen silent learn again.
+_LEAK = 0.1
 # Blank words after each text, so that no filter reaches into the next and an empty text has a position too.
 _GAP = max(WIDTHS)
 
@@ -63,7 +65,8 @@ class Network:
 
     def decide(self, pooled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The filters' activations and the probability, for each text."""
-        active = np.maximum(pooled + self.filter_biases, 0)
+        raw = pooled + self.filter_biases
+        active = np.maximum(raw, _LEAK * raw)
         return active, 0.5 + 0.5 * np.tanh((active.astype(float) @ self.output + self.output_bias) / 2)
 
 
@@ -105,7 +108,7 @@ def gradients_of(network: Network, examples: list[np.ndarray], targets: np.ndarr
     peaks = np.array([start + responses[:, start:end].argmax(axis=1) for start, end in zip(bounds, bounds[1:])])
     active, probabilities = network.decide(responses[np.arange(len(responses)), peaks])
     errors = (probabilities - targets).astype(np.float32)
-    by_peak = np.outer(errors, network.output) * (active > 0)
+    by_peak = np.outer(errors, network.output) * np.where(active > 0, 1, _LEAK)
 
     by_filters, positions, by_position = [], [], []
     for filters, places, slopes in zip(network.filters, np.hsplit(peaks, len(WIDTHS)), np.hsplit(by_peak, len(WIDTHS))):
