@@ -15,9 +15,11 @@ from jobtrail.llm.packing import assemble_sequences, cut_documents, place_pieces
 from jobtrail.llm.personal_data import learn_spans, redact_personal_data
 from jobtrail.llm.span_examples import made_up_examples
 from jobtrail.llm.tables import in_fold, read_table, tokenizer_path
+from jobtrail.llm.texts import unused_name
 from jobtrail.llm.toxicity import drop_toxic, learn_toxicity
+from jobtrail.sources.outputs import Outputs
 from jobtrail.sources.records import spread
-from jobtrail.sources.scratch import materialize
+from jobtrail.sources.scratch import scratch_scope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,9 +39,11 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by marks and count ``n_chars`` anew. Every row stays, and so does a null text."""
-    redacted = redact_personal_data(docs, learn_spans(made_up_examples(spark)))
-    return redacted.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars"))
+    """Replace personal data by marks and count ``n_chars`` anew. Every row stays; one without any stays as it is."""
+    original = unused_name(docs)
+    redacted = redact_personal_data(docs.withColumn(original, F.col("text")), learn_spans(made_up_examples(spark)))
+    n_chars = F.when(F.col("text") != F.col(original), F.length("text")).otherwise(F.col("n_chars"))
+    return redacted.withColumn("n_chars", n_chars).drop(original)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,17 +61,25 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each one's result is written to the shared folder and read from there."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, spread(docs), sf_dir))
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``, each to the stored result of the one before.
+
+    These results are Parquet tables named after the stages, in ``output_dir`` or else in the shared folder.
+    """
+    docs, outputs = read_table(spark, sf_dir, "documents"), Outputs(spark, output_dir)
+    for name, stage in STAGES:
+        with scratch_scope():
+            docs = outputs.write(name, stage(spark, spread(docs), sf_dir))
     return docs
 
 
-def training_sequences(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Clean the documents and pack them: one row per padded sequence of token ids."""
-    return assemble_sequences(run(spark, input_dir))
+def training_sequences(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Clean the documents and pack them: one row per padded sequence of token ids.
+
+    Writes ``training_sequences``, and what each stage kept under the stage's name.
+    """
+    sequences = assemble_sequences(run(spark, input_dir, output_dir))
+    return Outputs(spark, output_dir).write("training_sequences", sequences)
 
 
 if __name__ == "__main__":
