@@ -84,7 +84,8 @@ def latency_by_queue(
 ) -> DataFrame:
     """Exact nearest-rank percentiles of the time to become ready, per queue.
 
-    Ranks come from running counts over the distinct latencies, so no task holds a queue's values.
+    Ranks come from running counts over the distinct latencies, in blocks of one second. No task holds more of a
+    queue than the different microseconds of one second, or one row for each second.
     """
     waits = observed_waits(session_polls).join(sessions.select("session_id", "config_id"), "session_id")
     histogram = (
@@ -95,7 +96,7 @@ def latency_by_queue(
     n_here = F.when(F.col("latency").isNotNull(), F.col("n")).otherwise(0)
     ranked = scan(
         histogram,
-        Ordering.by_number(["queue"], "latency"),
+        Ordering(["queue"], ["latency"], whole_quotient(F.col("latency"), MICROS_PER_SECOND)),
         before={"n_faster": total(n_here)},
         after={"n_slower": total(n_here)},
     )
