@@ -112,8 +112,11 @@ def trees_for(recall: float, threshold: float) -> int:
 
 
 def _fan_out(threshold: float) -> int:
-    """To how many children a document goes: just so many that a pair at the threshold tends to stay together."""
-    return math.ceil(1.25 / threshold**TOKENS_PER_STEP)
+    """To how many children a document goes: so many that a pair at the threshold is seldom parted for good.
+
+    Few documents ever leave the first level, so spare children cost far less than further trees for all.
+    """
+    return math.ceil(1.6 / threshold**TOKENS_PER_STEP)
 
 
 def _children(members: DataFrame, n_children: int) -> DataFrame:
@@ -159,7 +162,8 @@ class _Join:
         pooled = members.select("pool", "doc_id", "weight").distinct()
         sizes = pooled.groupBy("pool").agg(F.ceil(F.sum("weight") / self.tile_weight).alias("n_blocks"))
         pooled = materialize(lookup(pooled, sizes, "pool", "inner"))
-        texts = materialize(sized_lookup(texts, pooled.select("doc_id"), "doc_id", "left_semi"))
+        needed = sized_lookup(texts, pooled.select("doc_id"), "doc_id", "left_semi")
+        texts = materialize(needed.groupBy("doc_id").agg(F.min(whole_text()).alias("text")))
 
         merges = self._compared(self._overlapping_blocks(pooled), texts)
         yield merges
@@ -240,7 +244,7 @@ class _Join:
             return (pa.record_batch(list(zip(*portion)), ["a", "b"]) for portion in portions(links(batches)))
 
         found = (
-            lookup(tiles, texts.groupBy("doc_id").agg(F.min(whole_text()).alias("text")), "doc_id", "inner")
+            sized_lookup(texts, materialize(tiles), "doc_id", "inner")
             .select("tile", "group", "text")
             .repartition("tile")
             .sortWithinPartitions("tile", "group")
