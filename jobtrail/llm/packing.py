@@ -7,6 +7,7 @@ and the n-th piece of each length then takes the n-th place that the patterns ho
 
 import heapq
 import math
+import os
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from itertools import accumulate
@@ -22,7 +23,7 @@ from jobtrail.sources.scratch import materialize
 
 SEQUENCE_TOKENS = 1024
 # Words repeat enough in this much text to spare most calls of the tokenizer.
-_TOKENIZED_CHARS = 12 << 20
+_TOKENIZED_CHARS = 9 << 20
 _PLACE_COLUMNS = ("length", "first_rank", "end_rank", "first_sequence", "offset")
 
 
@@ -43,7 +44,11 @@ def cut_documents(
     ending, step = end_id.to_bytes(width, "little"), capacity * width
 
     def cut(texts: list[str]) -> Iterator[tuple[int, list[bytes]]]:
-        for ids in encode_texts(*shared.value, texts):
+        # A task has one core; the tokenizer's own threads would only add their memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        encoded = encode_texts(*shared.value, texts)
+        pa.default_memory_pool().release_unused()
+        for ids in encoded:
             ids += ending
             yield len(ids) // width, [ids[start : start + step] for start in range(0, len(ids), step)]
 
