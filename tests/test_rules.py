@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 
 from jobtrail.operators import capacity, cleanup, configs, listings, log_ends, log_errors, reuse, runs, sessions
 from jobtrail.operators.failures import interrupted_statements
+from jobtrail.operators.ingest import parse_session_pages, readable_pages
 from jobtrail.operators.log_records import gather_records
 from jobtrail.operators.startup import startup_outcomes, timeout_curve
 from jobtrail.operators.statements import statement_outcomes
@@ -145,7 +146,8 @@ def test_a_listing_is_printed_aligned(table):
     entry = {"id": 120, "state": "idle", "appId": "", "appInfo": {"applicationId": "app_77"}}
     listing = json.dumps({"sessions": [entry, None, {"proxyUser": "bo"}]})
     pages = table("session_pages", "page_id http_status payload", (1, 200, listing), (2, 200, "null"))
-    assert [line for _, _, line in tuples(listings.as_numbered_lines(listings.printed_listings(pages)))] == [
+    printed = listings.printed_listings(readable_pages(parse_session_pages(pages)))
+    assert [line for _, _, line in tuples(listings.as_numbered_lines(printed))] == [
         "ID    STATE  KIND  APPID   USER",
         "----  -----  ----  ------  ----",
         "120   idle         app_77      ",
@@ -158,9 +160,9 @@ def test_a_cleanup_goes_on_after_a_refusal(table):
     listing = json.dumps({"sessions": [{"id": n} for n in (1, 2, 3, 4, None)]})
     answers = [(1, 0, 203, "first"), (1, 1, None, "last"), (2, 2, 500, "retry"), (2, 3, 204, ""), (3, 4, 404, "")]
     responses = [(7, session_id, at(seconds), *rest) for session_id, seconds, *rest in answers]
+    pages = table("session_pages", "page_id run_id http_status payload", (1, 7, 200, listing))
     ledger = cleanup.cleanup_ledger(
-        table("client_runs", "run_id command", (7, "clean")),
-        table("session_pages", "page_id run_id http_status payload", (1, 7, 200, listing)),
+        cleanup.cleanup_listings(table("client_runs", "run_id command", (7, "clean")), pages),
         table("delete_responses", "run_id session_id ts http_status body", *responses),
     )
     assert tuples(ledger.drop("run_id")) == [
