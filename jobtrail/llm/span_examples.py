@@ -31,9 +31,11 @@ _FAMILIES = (
     ("email", f"{_ANY}|write to ", "????? at ???? dot com|??? AT ????? DOT org|?? dot ??? at ??? dot fr"),
     ("email", f"{_ANY}|e-mail: ", "???é?@?????.fr|?ü???.???@???.de|????## @ ?????.net|???@?ñ?.es|??.##@???#.com"),
     ("", _ANY, "???? at ?????.com|???? at www.????.org|????? at %.##|??? @ %#.##|???? at ????.##|?? at ???.?????"),
+    ("", _ANY, "????? at %.#.###.9##|???? at %##.###.9##.%#"),
     ("ip", f"{_ANY}|host |IP ", "2001:db8::****:***|fe80::*:****:***:****|2001:db8:****:***:*:****:***:****"),
-    ("ip", f"{_ANY}|server ", "1##[.]%#[.]#[.]%#|%#.1##.%#[.]%|1## dot %# dot # dot 1##|1##.%#.#.%#"),
+    ("ip", f"{_ANY}|server |seen at ", "1##[.]%#[.]#[.]%#|%#.1##.%#[.]%|1## dot %# dot # dot 1##|1##.%#.#.%#"),
     ("", f"{_ANY}|version ", "1#:2#:3#|%:0#:4#|0#:1#:2#:##|a::b|%#:%:%|%#.#.9##.%|%.#.7##.%#|%.8##.###.###"),
+    ("card", "555-0143 |room 12 |192.0.2.1 ", "%##############!"),
     ("card", f"{_ANY}|{_CARD}", "4##############!|5### #### #### ###!|4###.####.####.###!"),
     ("card", f"{_ANY}|{_CARD}", "37############!|34## ###### ####!"),
     ("card", f"{_ANY}|{_CARD}", "%###############|%### #### #### ####|%###-####-####-####"),

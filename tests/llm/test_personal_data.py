@@ -42,6 +42,8 @@ REDACTIONS = {
     "blocked 192[.]0[.]2[.]17 and 2001:db8::8a2e:370:7334 today": "blocked [IP] and [IP] today",
     "pay with 3782 822463 10005 or 4111 1111 1111 1111": "pay with [CARD] or [CARD]",
     "IBAN DE00 1234 5678 9012 3456 78, SSN 900-12-3456": "IBAN [IBAN], SSN [NATIONAL_ID]",
+    "a host at 192.0.2.17 answered": "a host at [IP] answered",
+    "see +1 (202) 555-0143 4111111111111111 and more": "see [PHONE] [CARD] and more",
     "x +1 192.168.100.200 y": "x [PHONE] y",
 }
 HARMLESS = [
