@@ -181,9 +181,12 @@ def _parse(page: str) -> tuple[list[_Element], list[_Run]]:
             own_kind, shields = _SELF_ENDING.get(tag, ((), ()))
             if own_kind and innermost(own_kind) > innermost(shields):
                 close_from(innermost(own_kind))
+            element = _new_element(tag, attributes, stack[-1])
+            # An article within an article is, by the HTML standard, a comment on it or a related piece.
+            element.is_furniture |= tag == "article" and bool(depths.get(tag))
             depths.setdefault(tag, []).append(len(stack))
-            stack.append(_new_element(tag, attributes, stack[-1]))
-            elements.append(stack[-1])
+            stack.append(element)
+            elements.append(element)
     return elements, runs
 
 
@@ -286,10 +289,11 @@ def _article_parts(elements: list[_Element]) -> list[_Element]:
         highest[element.parent] = max(highest[element.parent], highest[element])
 
     def belongs(sibling: _Element) -> bool:
-        if sibling.tag not in _SECTIONS:
-            return sibling.tag in _BLOCKS and sibling.link_density < _LINK_LIST_DENSITY / 2
-        is_twin = bool(top.names or top.tag == "section") and (sibling.tag, sibling.names) == (top.tag, top.names)
+        """A container with the headline is continued only by its like; any other also by what reads as prose."""
+        if (top.names or top.tag == "section") and (sibling.tag, sibling.names) == (top.tag, top.names):
+            return sibling.link_density < _LINK_LIST_DENSITY
         is_prose = highest[sibling] >= max(_LEAST_SIBLING_SCORE, _SIBLING_SHARE * best.score)
-        return (is_twin or is_prose) and sibling.link_density < _LINK_LIST_DENSITY
+        is_loose_block = sibling.tag in _PARAGRAPHS or sibling.tag in _GROUPS
+        return not top.has_landmark and (is_prose or is_loose_block) and sibling.link_density < _LINK_LIST_DENSITY / 2
 
     return [element for element in elements if element is top or element.parent is top.parent and belongs(element)]

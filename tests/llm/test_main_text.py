@@ -25,6 +25,8 @@ LAYOUTS = {
     "nameless": f"<div><ul>{LINKS}</ul></div><div><div>{ALL}</div></div><div>Printed today</div>",
     "longer comments": f'<div class="post">{ALL}</div><div id="userComments"><article>{CHATTER}</article></div>',
     "comments by their heading": f"<div>{ALL}</div><div><h3>12 Comments</h3><div>{CHATTER}</div></div>",
+    "nested comments": f"<article>{ALL}<section><article>{CHATTER}</article></section></article>",
+    "nameless neighbours": f"<p>We use cookies.</p><div><h1>{ARTICLE[0]}</h1>{B}{C}{D}</div><div>{A}{B}</div>",
     "furniture inside": f'<article>{A}<div class="ad-slot">Buy</div>{B}<aside>{CHATTER}</aside>{C}<ul>{LINKS}</ul>'
     f'<form><p>Sign up</p></form><p hidden>x</p><p style="display: none">x</p>{D}</article>',
     "split by an advert": f'<div class="part">{A}{B}{C}</div><div class="promo">Buy</div><div class="part">{D}</div>',
