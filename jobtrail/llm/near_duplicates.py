@@ -9,7 +9,8 @@ tokens under them. Similar documents tend to stay together, and independent tree
    compared exhaustively, which settles its nodes. A larger one is compared in overlapping blocks, which joins up a
    mass of near copies at linear cost.
 3. Nodes that still hold several groups branch on, until little lies outside their largest group. Only that rest
-   is compared exhaustively, tile by tile, so the members of a large group are never paired with each other.
+   is compared exhaustively, tile by tile, so the members of a large group are never paired with each other. A node
+   stops early if its documents are so alike that branching would add work.
 
 Trees hold ids only. Texts travel just to the tasks that compare them, which return spanning trees instead of pairs.
 """
@@ -39,6 +40,7 @@ MAX_DEPTH = 8
 # The weight of the documents that are compared at once. A document weighs its shingles and this much more.
 TILE_WEIGHT, _OWN_WEIGHT = 1 << 19, 256
 _MAX_TREES = 10_000
+_N_PROBES = 8
 
 
 def near_duplicate_groups(
@@ -119,11 +121,15 @@ def _fan_out(threshold: float) -> int:
     return math.ceil(1.6 / threshold**TOKENS_PER_STEP)
 
 
+def _token(tokens: Column, place: Column) -> Column:
+    return F.substring(tokens, place * TOKEN_BYTES + 1, TOKEN_BYTES)
+
+
 def _children(members: DataFrame, n_children: int) -> DataFrame:
     """Move rows with a ``node`` and ``tokens`` one level down."""
     path = F.col("path")
     places = [F.pmod(F.xxhash64(path, F.lit(draw)), F.lit(N_MINWISE)).cast("int") for draw in range(TOKENS_PER_STEP)]
-    chosen = [F.substring("tokens", place * TOKEN_BYTES + 1, TOKEN_BYTES) for place in places]
+    chosen = [_token(F.col("tokens"), place) for place in places]
     return (
         members.withColumn("branch", F.explode(F.lit(list(range(n_children)))))
         .withColumn("path", F.xxhash64("node", "branch"))
@@ -183,33 +189,52 @@ class _Join:
         return blocks.select(F.xxhash64(pool, "block").alias("tile"), "doc_id", F.col("doc_id").alias("group"))
 
     def _leaves(self, members: DataFrame) -> Iterator[DataFrame]:
-        """Branch nodes until what lies outside their ``largest`` group fits a tile, dropping those of one group."""
+        """Branch nodes until what lies outside their ``largest`` group fits a tile, dropping those of one group.
+
+        Leaves that are bound to overlap, and begin with the same document, get the same ``pool``.
+        """
+        largest, outside = F.col("largest"), F.col("outside")
         for depth in range(1, MAX_DEPTH + 1):
             nodes = (
                 members.groupBy("node", "group")
                 .agg(F.sum("weight").alias("weight"), F.min("doc_id").alias("first_id"))
                 .groupBy("node")
                 .agg(F.max(F.struct("weight", "group", "first_id")).alias("largest"), F.sum("weight").alias("total"))
-                .select("node", "largest", (F.col("total") - F.col("largest.weight")).alias("outside"))
+                .select("node", largest, (F.col("total") - largest.weight).alias("outside"))
             )
-            members = materialize(lookup(members, nodes.where(F.col("outside") > 0), "node", "inner"))
-            is_leaf = (F.col("outside") <= self.tile_weight) | F.lit(depth == MAX_DEPTH)
-            yield members.where(is_leaf)
-            inner = members.where(~is_leaf).drop("largest", "outside")
-            if inner.isEmpty():
+            members = materialize(lookup(members, nodes.where(outside > 0), "node", "inner"))
+            is_leaf = (outside <= self.tile_weight) | F.lit(depth == MAX_DEPTH)
+            pool = F.when(largest.weight > outside, largest.first_id).otherwise(F.col("node"))
+            yield members.where(is_leaf).withColumn("pool", pool)
+            if members.where(~is_leaf).isEmpty():
                 return
-            members = _children(inner.join(self.sets.select("doc_id", "tokens"), "doc_id"), _fan_out(self.threshold))
+            large = members.where(~is_leaf).join(self.sets.select("doc_id", "tokens"), "doc_id")
+            dense = materialize(self._dense_nodes(large))
+            yield lookup(members, dense, "node", "inner")
+            sparse = lookup(large, dense, "node", "left_anti").drop("largest", "outside")
+            members = _children(sparse, _fan_out(self.threshold))
 
-    def _tiles(self, leaves: DataFrame) -> DataFrame:
-        """Pair blocks of half a tile, such that every document outside a leaf's largest group meets all the others.
+    def _dense_nodes(self, members: DataFrame) -> DataFrame:
+        """The nodes whose members are so alike that their children would hold more pairs than they do themselves.
 
-        Leaves that consist mostly of that group, and begin with the same member of it, are pooled first.
+        A few random pairs tell. They decide only how a node is searched, since a leaf is compared exhaustively.
         """
-        largest = F.col("largest")
-        pool = F.when(largest.weight > F.col("outside"), F.xxhash64(largest.first_id)).otherwise(F.col("node"))
-        pooled = leaves.select(
-            pool.alias("pool"), "doc_id", "group", "weight", (F.col("group") == largest.group).alias("is_inside")
-        ).distinct()
+        places = F.sequence(F.lit(0), F.lit(N_MINWISE - 1))
+
+        def chance_of_same_child(probe: int) -> Column:
+            outsider_lot = F.when(F.col("group") != F.col("largest.group"), F.xxhash64("doc_id", F.lit(probe)))
+            one, other = F.min_by("tokens", outsider_lot), F.min_by("tokens", F.xxhash64(F.lit(probe), "doc_id"))
+            agreeing = F.filter(places, lambda place: _token(one, place) == _token(other, place))
+            return (F.size(agreeing) / N_MINWISE) ** TOKENS_PER_STEP
+
+        growth = sum(map(chance_of_same_child, range(_N_PROBES))) / _N_PROBES * _fan_out(self.threshold)
+        nodes = members.groupBy("node").agg(F.min("doc_id").alias("pool"), growth.alias("growth"))
+        return nodes.where(F.col("growth") >= 1).drop("growth")
+
+    def _tiles(self, leaves: DataFrame) -> DataFrame:
+        """Pair blocks of half a tile, such that every document outside a leaf's largest group meets all the others."""
+        in_largest = (F.col("group") == F.col("largest.group")).alias("is_inside")
+        pooled = leaves.select("pool", "doc_id", "group", "weight", in_largest).distinct()
         is_inside, block, n_outer, n_inner = map(F.col, ("is_inside", "block", "n_outer", "n_inner"))
         sizes = pooled.groupBy("pool").agg(
             F.ceil(2 * F.sum(F.when(~is_inside, F.col("weight"))) / self.tile_weight).alias("n_outer"),

@@ -45,14 +45,28 @@ def test_no_borderline_link_is_lost_or_invented(spark, tmp_path, tile_weight):
     assert_same(groups, run_sql(folder, statements.NEAR_DUPLICATE_REPORT))
 
 
-def test_a_mass_of_near_copies_is_compared_in_bounded_tiles_at_linear_cost(spark, monkeypatch):
-    compared, tiles = near_duplicates._Join._compared, []
+@pytest.fixture
+def tiles(monkeypatch) -> list[int]:
+    """Gets the size of every tile that is compared."""
+    compared, sizes = near_duplicates._Join._compared, []
 
     def noting(join, members, texts):
-        tiles.extend(size for _, size in members.groupBy("tile").count().collect())
+        sizes.extend(size for _, size in members.groupBy("tile").count().collect())
         return compared(join, members, texts)
 
     monkeypatch.setattr(near_duplicates._Join, "_compared", noting)
+    return sizes
+
+
+def test_documents_just_short_of_the_threshold_are_not_multiplied_by_branching(spark, tiles):
+    lot = random.Random(3)
+    passage = words(lot, 54)
+    documents = frame(spark, "documents", [(n, " ".join([*passage, str(n), *words(lot, 9)])) for n in range(400)])
+    assert near_duplicate_groups(documents, tile_weight=20_000).where("NOT kept").isEmpty()
+    assert sum(tiles) < 100 * 400
+
+
+def test_a_mass_of_near_copies_is_compared_in_bounded_tiles_at_linear_cost(spark, tiles):
     text = " ".join(words(random.Random(1), 50))
     documents = frame(spark, "documents", [(n, f"{text} {n}") for n in range(3000)])
     assert tuples(near_duplicate_groups(documents, tile_weight=30_000).select("component_id").distinct()) == [(0,)]
