@@ -117,7 +117,7 @@ def test_one_new_error_in_a_healthy_log_ranks_in_the_top_percent_however_much_ro
 
 
 def test_forty_kinds_of_failure_give_forty_examples_despite_shared_and_missing_symptoms(spark):
-    shared = ["routine", "ERROR Driver: exiting", "at <*>", "Caused by: Failure"]
+    shared = ["routine", "ERROR Runner: exiting", "at <*>", "Caused by: Failure"]
     logs = {n: shared[:1] for n in range(50)}
     for kind in range(1, 41):
         picture = [*shared, f"WARN kind {kind}", f"ERROR kind {kind}"]
