@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobtrail.llm.hashing import distinct, run_hashes
-from jobtrail.llm.texts import annotate, arrow_rows, portions, whole_text
+from jobtrail.llm.texts import annotate, arrow_rows, portions, use_small_batches, whole_text
 from jobtrail.operators.joins import lookup
 from jobtrail.sources.scratch import materialize
 
@@ -54,6 +54,7 @@ def learn_languages(
     of the rate that it has in the language that uses it most. The first rule bounds a filter at any corpus size.
     The second keeps quotations and wrong labels from putting every n-gram into every language.
     """
+    use_small_batches(labelled.sparkSession)
     texts = labelled.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), whole_text().alias("text"))
     counts = materialize(
         texts.mapInArrow(_count_grams, "lang string, gram bigint, n bigint")

@@ -17,13 +17,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from jobtrail.llm.texts import annotate
+from jobtrail.llm.texts import BATCH_BYTES, PORTION_CHARS, annotate
 from jobtrail.llm.tokenizing import ID_TYPE, encode_texts, token_sizes
 from jobtrail.sources.scratch import materialize
 
 SEQUENCE_TOKENS = 1024
-# Words repeat enough in this much text to spare most calls of the tokenizer.
-_TOKENIZED_CHARS = 9 << 20
+# A whole batch, in which words repeat enough to spare most calls of the tokenizer.
+_TOKENIZED_CHARS = BATCH_BYTES + PORTION_CHARS
 _PLACE_COLUMNS = ("length", "first_rank", "end_rank", "first_sequence", "offset")
 
 

@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterable, Iterator
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -13,6 +13,17 @@ T = TypeVar("T")
 
 # Arrays derived from this much text still fit in a processor's cache.
 PORTION_CHARS = 1 << 18
+BATCH_BYTES = 9 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Send Python `BATCH_BYTES` at a time, unless the session has its own limit. No result depends on it.
+
+    A batch is held several times over outside the heap, and Spark's default is sized for short rows.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
 
 
 def whole_text(column: str = "text") -> Column:
@@ -51,6 +62,7 @@ def annotate(
 
     ``compute`` gets a portion of whole texts and gives one tuple for each. Only the text goes to Python.
     """
+    use_small_batches(rows.sparkSession)
     schema = StructType.fromDDL(fields)
     arrow_type = to_arrow_type(schema)
 
