@@ -41,7 +41,11 @@ def lookup(rows: DataFrame, table: DataFrame, key: str | Sequence[str], how: str
 
 def sized_lookup(rows: DataFrame, numbers: DataFrame, key: str, how: str = "left") -> DataFrame:
     """A `lookup` in a table of a few integer columns. If that counts as small, ``rows`` is not shuffled at all."""
-    return lookup(rows, broadcast_if_small(numbers), key, how)
+    if not fits_broadcast(numbers):
+        return lookup(rows, numbers, key, how)
+    # On a plain integer key the broadcast table takes a fraction of the memory that it takes on a null-safe one.
+    alias = f"_lookup_{key}"
+    return rows.join(F.broadcast(numbers.withColumnRenamed(key, alias)), F.col(key) == F.col(alias), how).drop(alias)
 
 
 def salted_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
