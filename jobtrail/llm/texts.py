@@ -44,9 +44,18 @@ def portions(items: Iterable[T], size: Callable[[T], int] = len, budget: int = P
         yield portion
 
 
+def _tidily(batches: Iterable[T]) -> Iterator[T]:
+    """Hand freed memory back to the system after each batch. A Python worker outlives its task and would keep it."""
+    pa.default_memory_pool().release_unused()
+    pa.set_memory_pool(pa.system_memory_pool())
+    for batch in batches:
+        yield batch
+        pa.default_memory_pool().release_unused()
+
+
 def arrow_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     """The rows of a task as tuples, turned into Python values only as they are needed."""
-    for batch in batches:
+    for batch in _tidily(batches):
         for row in zip(*batch.columns):
             yield tuple(value.as_py() for value in row)
 
@@ -68,7 +77,7 @@ def annotate(
 
     @F.arrow_udf(schema)
     def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
+        for batch in _tidily(batches):
             texts = portions((text.as_py() for text in batch), budget=portion_chars)
             yield pa.concat_arrays([pa.array(list(compute(portion)), arrow_type) for portion in texts])
 

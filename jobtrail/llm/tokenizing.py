@@ -5,13 +5,13 @@ spaces, and the parts tokenized in any order, without changing an id.
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from jobtrail.llm.texts import portions
+from jobtrail.llm.texts import PORTION_CHARS, portions
 
 ID_TYPE = np.dtype("<u4")
 _WHITE_SPACE = [chr(point).encode() for point in range(0x3001) if chr(point).isspace()]
@@ -45,7 +45,7 @@ def encode_texts(tokenizer: Tokenizer, sizes: np.ndarray | None, texts: Sequence
     _, offsets, data = column.buffers()
     bounds, content = np.frombuffer(offsets, np.int32, len(texts) + 1), memoryview(data)
     cuts = _cuts(np.frombuffer(data, np.uint8, bounds[-1]))
-    ids_before, inner_ids = _encode_words(tokenizer, sizes, data, cuts)
+    ids_between = _encode_words(tokenizer, sizes, data, cuts)
 
     # What lies before a text's first cut and after its last is no complete word, and is tokenized on its own.
     edges, middles = [], []
@@ -53,7 +53,7 @@ def encode_texts(tokenizer: Tokenizer, sizes: np.ndarray | None, texts: Sequence
     for start, end, first, last in zip(bounds, bounds[1:], firsts, lasts):
         has_cut = first <= last
         edges += [content[start : cuts[first]], content[cuts[last] : end]] if has_cut else [content[start:end], b""]
-        middles.append(inner_ids[ids_before[first] : ids_before[last]] if has_cut else b"")
+        middles.append(ids_between(first, last) if first < last else b"")
     outer = _encode_plainly(tokenizer, [str(edge, "utf-8") for edge in edges])
     return [b"".join(parts) for parts in zip(outer[::2], middles, outer[1::2])]
 
@@ -71,16 +71,19 @@ def _cuts(data: np.ndarray) -> np.ndarray:
     may_be_white = np.zeros((256, 256), bool)
     for character in _WHITE_SPACE:
         may_be_white[character[-2] if len(character) > 1 else slice(None), character[-1]] = True
-    before = np.flatnonzero(data[2:] == 32)
-    return (before[~may_be_white[data[before], data[1:][before]]] + 2).astype(np.int32)
+    cuts = []
+    for start in range(0, len(data) + 1, PORTION_CHARS):
+        before = start + np.flatnonzero(data[2:][start : start + PORTION_CHARS] == 32).astype(np.int32)
+        cuts.append(before[~may_be_white[data[before], data[before + 1]]] + 2)
+    return np.concatenate(cuts)
 
 
 def _encode_words(
     tokenizer: Tokenizer, sizes: np.ndarray, data: pa.Buffer, cuts: np.ndarray
-) -> tuple[np.ndarray, memoryview]:
-    """The ids of the text between the first cut and the last, and how many bytes of them come before each cut."""
+) -> Callable[[int, int], bytes] | None:
+    """Tokenize the different words, if there are any, and give a function for the ids between any two cuts."""
     if len(cuts) < 2:
-        return np.zeros(1, np.int64), memoryview(b"")
+        return None
     words = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), data]).dictionary_encode()
     _, offsets, spellings = words.dictionary.buffers()
     bounds = np.frombuffer(offsets, np.int32, len(words.dictionary) + 1)
@@ -89,5 +92,4 @@ def _encode_words(
     ids = b"".join(_encode_plainly(tokenizer, lines))
     id_bounds = np.searchsorted(np.cumsum(sizes[np.frombuffer(ids, ID_TYPE)]), bounds, "right") * ID_TYPE.itemsize
     by_word = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, *map(pa.py_buffer, (id_bounds, ids))])
-    _, offsets, in_order = by_word.take(words.indices).buffers()
-    return np.frombuffer(offsets, np.int64, len(cuts)), memoryview(in_order)
+    return lambda first, last: by_word.take(words.indices[first:last]).buffers()[-1].to_pybytes()
