@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from jobtrail.llm.hashing import AT_PUNCTUATION, Words, distinct, run_starts
+from jobtrail.llm.hashing import AT_PUNCTUATION, Words, distinct
 from jobtrail.llm.texts import portions
 
 STEM_BYTES = (5, 7)
@@ -130,13 +130,16 @@ def _hashes(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
 
 def _text_counts(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     """The different hashes in rising order, and in how many of the texts each occurs."""
-    present = [np.zeros(1, np.uint64)]
-    for hashes, bounds in map(_hashes, portions(texts)):
-        present.append(np.concatenate([distinct(own.ravel()) for own in np.split(hashes, bounds[1:-1], axis=1)]))
-    present = np.concatenate(present)
-    present.sort()
-    starts = run_starts(present)
-    return present[starts], np.diff(starts, append=len(present))
+    keys, n_texts = np.zeros(1, np.uint64), np.ones(1, np.int32)
+    for hashes, bounds in map(_hashes, portions(texts, budget=1 << 20)):
+        present = np.concatenate([distinct(own.ravel()) for own in np.split(hashes, bounds[1:-1], axis=1)])
+        seen, counts = np.unique(present, return_counts=True)
+        places = np.searchsorted(keys, seen)
+        is_new = keys.take(places, mode="clip") != seen
+        n_texts[places[~is_new]] += counts[~is_new]
+        keys = np.insert(keys, places[is_new], seen[is_new])
+        n_texts = np.insert(n_texts, places[is_new], counts[is_new])
+    return keys, n_texts
 
 
 def _untrained(texts: Sequence[str], targets: np.ndarray, random: np.random.Generator) -> Network:
@@ -177,14 +180,14 @@ def _blame(
     starts from this estimate, a noisy-or model fitted by expectation maximisation: the words of a positive text
     share the blame for it, and each word counts as seen in ``doubt`` more negative texts.
     """
-    present = [distinct(example.ravel()) for example in examples]
+    positives = [distinct(example.ravel()) for example, target in zip(examples, targets) if target]
     n_texts = np.full(n_rows, float(doubt))
-    for rows in present:
-        n_texts[rows] += 1
+    for example in examples:
+        n_texts[distinct(example.ravel())] += 1
     chances = np.full(n_rows, 1e-3) * (np.arange(n_rows) > 0)
     for _ in range(n_steps):
         blamed = np.zeros(n_rows)
-        for rows in (rows for rows, target in zip(present, targets) if target):
+        for rows in positives:
             own = chances[rows]
             blamed[rows] += own / max(1 - np.prod(1 - own), 1e-12)
         chances = blamed / n_texts

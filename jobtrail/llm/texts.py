@@ -44,13 +44,19 @@ def portions(items: Iterable[T], size: Callable[[T], int] = len, budget: int = P
         yield portion
 
 
-def _tidily(batches: Iterable[T]) -> Iterator[T]:
-    """Hand freed memory back to the system after each batch. A Python worker outlives its task and would keep it."""
+def release_memory() -> None:
+    """Hand freed memory back to the system. From now on Arrow allocates where numpy does, so one call frees both."""
     pa.default_memory_pool().release_unused()
     pa.set_memory_pool(pa.system_memory_pool())
+    pa.default_memory_pool().release_unused()
+
+
+def _tidily(batches: Iterable[T]) -> Iterator[T]:
+    """Release memory after each batch. A Python worker outlives its task and would keep it."""
+    release_memory()
     for batch in batches:
         yield batch
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
 
 def arrow_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobtrail.llm.convolution import Network, train_network
-from jobtrail.llm.texts import annotate, unused_name, whole_text
+from jobtrail.llm.texts import annotate, release_memory, unused_name, whole_text
 from jobtrail.llm.thresholds import STEPS, best_threshold
 from jobtrail.operators.joins import lookup, sized_lookup
 from jobtrail.sources.scratch import materialize
@@ -37,8 +37,9 @@ def learn_toxicity(
     known = materialize(known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
     texts = documents.select("doc_id", F.col("lang").cast("string"), whole_text().alias("text"))
     labelled = sized_lookup(texts, known, "doc_id", "inner")
-    sample = _sample(labelled, texts_per_label, bytes_per_label)
-    network = train_network([text for text, _ in sample], [toxic for _, toxic in sample])
+    network = train_network(*_sample(labelled, texts_per_label, bytes_per_label))
+    # This process would otherwise hold on to the memory of training for the rest of the application.
+    release_memory()
     histograms = (
         _scored(labelled, network)
         .groupBy("lang", (F.floor(F.col("score") * STEPS) / STEPS).alias("score"))
@@ -85,8 +86,8 @@ def _calibrate(histogram: pa.Table) -> pa.Table:
     return pa.table({"lang": histogram["lang"][:1], "threshold": [best_threshold(cases)]})
 
 
-def _sample(labelled: DataFrame, max_texts: int, max_bytes: int) -> list[tuple[str, int]]:
-    """Texts are measured first, so that no more than the bounds allow is ever collected."""
+def _sample(labelled: DataFrame, max_texts: int, max_bytes: int) -> tuple[list[str], list[int]]:
+    """Texts and their labels. Texts are measured first, so that no more than the bounds allow is ever collected."""
     drawn = labelled.select("text", "toxic", F.xxhash64("text").alias("draw"), F.octet_length("text").alias("n_bytes"))
     drawn = drawn.where(F.col("n_bytes") <= max_bytes)
     sizes, is_taken = materialize(drawn.drop("text").distinct()), F.lit(False)
@@ -95,4 +96,5 @@ def _sample(labelled: DataFrame, max_texts: int, max_bytes: int) -> list[tuple[s
         fitting = [row for row, total in zip(first, accumulate(row.n_bytes for row in first)) if total <= max_bytes]
         if fitting:
             is_taken |= has_label & (F.col("draw") <= fitting[-1].draw)
-    return sorted(drawn.where(is_taken).select("text", "toxic").distinct().collect())
+    rows = sorted(drawn.where(is_taken).select("text", "toxic").distinct().collect())
+    return [row.text for row in rows], [row.toxic for row in rows]
