@@ -1,10 +1,13 @@
-"""The tables that submitted scripts touch, and which tables feed which."""
+"""The tables that submitted scripts touch, which tables feed which, and where scripts collide on one."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobtrail.functions.scripts import table_references, tables_with_action
 from jobtrail.operators.graphs import shortest_paths
+from jobtrail.operators.intervals import overlapping_writers
+from jobtrail.operators.statements import with_last_poll
+from jobtrail.sources.schemas import STATEMENT_KEY
 
 
 def table_usage(statements: DataFrame) -> DataFrame:
@@ -40,3 +43,23 @@ def lineage_reach(statements: DataFrame) -> DataFrame:
     """Every table fed from each table, through any number of scripts, with the fewest ``hops``."""
     paths = shortest_paths(table_links(statements))
     return paths.withColumnsRenamed({"source": "source_table", "target": "target_table"})
+
+
+def write_conflicts(statements: DataFrame, statement_polls: DataFrame) -> DataFrame:
+    """Per statement and table, the other statements that changed the table while both were being polled."""
+    uses = statements.select("run_id", *STATEMENT_KEY, "submitted_at", F.inline(table_references(F.col("code"))))
+    spans = (
+        with_last_poll(uses, statement_polls)
+        .where(F.col("ended_at") > F.col("submitted_at"))
+        .withColumnsRenamed({"table_name": "resource", "run_id": "id", "submitted_at": "start", "ended_at": "end"})
+        .groupBy(*STATEMENT_KEY, "resource", "id", "start", "end")
+        .agg(F.bool_or(F.col("action") != "read").alias("is_writer"))
+    )
+    return overlapping_writers(spans).select(
+        F.col("id").alias("run_id"),
+        F.col("resource").alias("table_name"),
+        F.col("is_writer").alias("changes_table"),
+        "n_rivals",
+        F.col("lowest_rival").alias("rival_run_id"),
+        "exposed_us",
+    )

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobtrail.operators import cleanup
+from jobtrail.operators import cleanup, listing_coverage
 from jobtrail.operators.ingest import unreadable_pages
 from jobtrail.sources.outputs import Outputs
 from jobtrail.sources.records import Records
+from jobtrail.sources.scratch import materialize
 
 
 def session_cleanup_job(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -87,3 +88,27 @@ def orphaned_sessions(spark: SparkSession, input_dir: str) -> DataFrame:
     return cleanup.orphaned_sessions(
         records.client_runs, records.job_configs, records.session_polls, records.delete_responses
     )
+
+
+def truncated_listings(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    page_size: int = listing_coverage.CLIENT_PAGE_SIZE,
+) -> DataFrame:
+    """Find listings that name fewer sessions than their gateway has, so that a cleanup leaves some running.
+
+    There is one row per such page, with the number ``n_unreached``. The ``reason`` is unusable_entries if there
+    were entries enough but some lack an id or repeat one, client_limit if the page holds the ``page_size`` that
+    clients ask for, and otherwise short_page.
+
+    Writes ``truncated_listings``, and the pages that are unreadable or state no total to ``unjudged_listings``.
+    """
+    records, outputs = Records(spark, input_dir), Outputs(spark, output_dir)
+    measured = materialize(
+        listing_coverage.measured_listings(session_pages=records.session_pages, crowded_pages=records.crowded_pages)
+    )
+    outputs.write("unjudged_listings", listing_coverage.unjudged_listings(measured))
+    truncated = listing_coverage.short_listings(measured, records.client_runs, page_size)
+    return outputs.write("truncated_listings", truncated)

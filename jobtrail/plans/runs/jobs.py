@@ -1,8 +1,8 @@
-"""The report on job runs."""
+"""Reports on the runs of client commands."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobtrail.operators import runs
+from jobtrail.operators import runs, traces
 from jobtrail.operators.startup import STARTUP_TIMEOUT_S
 from jobtrail.sources.outputs import Outputs
 from jobtrail.sources.records import Records
@@ -34,3 +34,22 @@ def job_run_report(
     outputs.write("sessions_to_diagnose", runs.sessions_to_diagnose(report))
     outputs.write("sessions_to_close", runs.sessions_to_close(report))
     return report.drop("reuse_session")
+
+
+def run_time_breakdown(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Show where the time of every client command went.
+
+    There is one row per run and stage in which it called a gateway: attach, wait, debug, statement, list, log or
+    delete. ``spent_us`` is the time that led up to the stage's calls, so a run's stages add up to the time from its
+    start to its last call even where they alternate. A clock jump can make it negative.
+    """
+    records = Records(spark, input_dir)
+    calls = traces.run_calls(
+        records.session_polls,
+        records.statements,
+        records.statement_polls,
+        records.session_pages,
+        records.log_pages,
+        records.delete_responses,
+    )
+    return traces.time_by_stage(records.client_runs, calls)

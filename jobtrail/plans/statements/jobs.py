@@ -113,3 +113,14 @@ def table_lineage_reach(spark: SparkSession, input_dir: str) -> DataFrame:
     writes, and there is one row per connected pair, with the fewest ``hops`` between them.
     """
     return lineage.lineage_reach(Records(spark, input_dir).spread("statements"))
+
+
+def table_write_conflicts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Find statements that used a table while another statement was dropping, creating or filling it.
+
+    Such a statement may have read half a table or lost what it wrote. It counts as active from its submission to
+    its last poll. There is one row per statement and table, with the number of rivals, the lowest of their run ids
+    and the microseconds in which any of them was active too.
+    """
+    records = Records(spark, input_dir)
+    return lineage.write_conflicts(records.spread("statements"), records.statement_polls)

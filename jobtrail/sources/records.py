@@ -35,6 +35,7 @@ class Records:
     log_pages = _table("log_pages")
     delete_responses = _table("delete_responses")
     staged_rows = _table("staged_rows")
+    crowded_pages = _table("crowded_pages")
 
     def path(self, name: str) -> str:
         return child(self.folder, f"{name}.parquet")

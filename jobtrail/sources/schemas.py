@@ -45,6 +45,10 @@ TABLES = {
     "delete_responses": "run_id bigint, session_id bigint, ts timestamp_ntz, http_status int, body string",
     # Rows waiting to be put into a table or view, by the delivery they came in. There is no key.
     "staged_rows": "load_id bigint, id bigint, txt string",
+    # One row per answer to "list sessions" on gateways that left no other records. Rows with one page_id are copies.
+    "crowded_pages": """
+        page_id bigint, command string, gateway string, fetched_at timestamp_ntz,
+        http_status int, payload string""",
 }
 
 STATEMENT_KEY = ["session_id", "statement_id"]
@@ -55,6 +59,8 @@ SESSION_PAGE_FIELDS = """
         id bigint, state string, kind string, appId string, appInfo struct<applicationId string>,
         owner string, proxyUser string, proxyUserName string>>"""
 
+LISTING_SIZE_FIELDS = "total bigint, sessions array<struct<id bigint>>"
+
 STATEMENT_FIELDS = "state string, output struct<data struct<`text/plain` string>, ename string, evalue string>"
 
 LOG_PAGE_FIELDS = "total bigint, log array<string>"

@@ -311,3 +311,23 @@ class AwkwardRecords(random.Random):
             for _ in range(60)
         ]
         return self.with_copies([*rows, {"load_id": 9}])
+
+    def crowded_pages(self) -> list[dict]:
+        def listing() -> str | None:
+            size = self.choice([0, 3, 998, 1000])
+            entries = [*({"id": key} for key in range(size)), *self.some([None, {}, {"id": None}, {"id": 0}], 3)]
+            total = self.choice([size, size + 1, len(entries), 5000, 2**63 - 1] * 2 + [0, -1, 2**63, 7e3, "7000", None])
+            return self.payload(total=total, sessions=self.choice([entries] * 9 + [None]))
+
+        pages = [
+            {
+                "page_id": page_id,
+                "command": self.choice(["clean", "Clean", "list"]),
+                "gateway": "c.invalid",
+                "fetched_at": self.moment(),
+                "http_status": self.choice(STATUSES),
+                "payload": listing(),
+            }
+            for page_id in range(120)
+        ]
+        return self.with_copies(pages)
