@@ -8,7 +8,7 @@ from jobtrail.llm.decontamination import find_benchmark_passages
 from jobtrail.llm.languages import identify_languages, learn_languages
 from jobtrail.llm.main_text import extract_main_text
 from jobtrail.llm.near_duplicates import near_duplicate_groups
-from jobtrail.llm.packing import cut_documents, place_pieces
+from jobtrail.llm.packing import pack_documents
 from jobtrail.llm.search import quantized, top_k
 from jobtrail.llm.span_examples import made_up_examples
 from jobtrail.llm.tables import in_fold, read_table, tokenizer_path
@@ -92,8 +92,7 @@ def near_duplicate_report(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def packing_manifest(spark: SparkSession, input_dir: str, *, tokenizer: str = PACKING_TOKENIZER) -> DataFrame:
     """Where every piece of every document goes in sequences of 1024 tokens, with a checksum in place of its ids."""
-    pieces = cut_documents(_documents(spark, input_dir), tokenizer_path(tokenizer))
-    return place_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+    return pack_documents(_documents(spark, input_dir), tokenizer_path(tokenizer), keep_ids=False)
 
 
 def nearest_vectors(spark: SparkSession, input_dir: str, *, k: int = 10, query_step: int = 100) -> DataFrame:

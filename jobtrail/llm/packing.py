@@ -6,6 +6,7 @@ and the n-th piece of each length then takes the n-th place that the patterns ho
 """
 
 import heapq
+import json
 import math
 import os
 from collections import Counter
@@ -22,11 +23,39 @@ from jobtrail.llm.tokenizing import ID_TYPE, encode_texts, token_sizes
 from jobtrail.sources.scratch import materialize
 
 SEQUENCE_TOKENS = 1024
+# The padding, as a share of all tokens, beyond which pieces are cut further.
+MAX_PADDING = 0.02
 # A whole batch, in which words repeat enough to spare most calls of the tokenizer.
 _TOKENIZED_CHARS = BATCH_BYTES + PORTION_CHARS
 _PLACE_COLUMNS = ("length", "first_rank", "end_rank", "first_sequence", "offset")
 
 
+def pack_documents(
+    documents: DataFrame,
+    tokenizer_file: str,
+    capacity: int = SEQUENCE_TOKENS,
+    end_id: int = 0,
+    max_padding: float = MAX_PADDING,
+    keep_ids: bool = True,
+) -> DataFrame:
+    """The pieces of `cut_documents` with the ``ids_crc32`` of their ids, placed as by `place_pieces`.
+
+    A document that fits a sequence stays whole, unless lengths combine so badly that more than ``max_padding`` would
+    be wasted, as with many copies of a text that just exceeds half a sequence. The pieces of the lengths to blame
+    are then cut further, which takes a second pass over the texts. Without ``keep_ids`` no ids are shuffled.
+    """
+
+    def stored(pieces: DataFrame) -> tuple[DataFrame, dict[int, int]]:
+        checked = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "ids")
+        return _stored_with_histogram(checked if keep_ids else checked.drop("ids"), capacity)
+
+    whole = cut_documents(documents, tokenizer_file, capacity, end_id)
+    pieces, histogram = stored(whole)
+    if cuts := plan_cuts(histogram, capacity, max_padding):
+        pieces, histogram = stored(_cut_further(whole, cuts))
+    return _placed(pieces, histogram, capacity)
+
+
 def cut_documents(
     documents: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_TOKENS, end_id: int = 0
 ) -> DataFrame:
@@ -94,24 +123,44 @@ def plan_packs(histogram: Mapping[int, int], capacity: int = SEQUENCE_TOKENS) ->
     return patterns
 
 
+def plan_cuts(
+    histogram: Mapping[int, int], capacity: int = SEQUENCE_TOKENS, max_padding: float = MAX_PADDING
+) -> dict[int, list[int]]:
+    """Into which parts to cut the pieces of some lengths, so that the packs but one pad at most ``max_padding``.
+
+    Halves, quarters, eighths and so on of the capacity fill packs without a gap. The longest other piece of a pack
+    is blamed for its padding, and those with most blame give up the largest such part, until the plan is tight.
+    """
+    even_parts = [capacity >> halvings for halvings in range(capacity.bit_length())]
+    n_allowed = sum(length * count for length, count in histogram.items()) * (1 + max_padding) + capacity
+    parts, counts = {length: [length] for length in histogram}, Counter(histogram)
+    while True:
+        patterns, blame = plan_packs(counts, capacity), Counter()
+        for pattern, n_packs in patterns.items():
+            if uneven := set(pattern).difference(even_parts):
+                blame[max(uneven)] += n_packs * (capacity - sum(pattern))
+        excess = capacity * sum(patterns.values()) - n_allowed
+        if excess <= 0 or not blame:
+            return {length: own for length, own in parts.items() if len(own) > 1}
+
+        splits, counts = {}, Counter()
+        for length, padding in blame.most_common():
+            if excess > 0:
+                head = next(part for part in even_parts if part < length)
+                splits[length], excess = (head, length - head), excess - padding
+        for length, count in histogram.items():
+            parts[length] = [new for part in parts[length] for new in splits.get(part, (part,))]
+            for part in parts[length]:
+                counts[part] += count
+
+
 def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Add to each piece of `cut_documents` its ``sequence_id`` and its ``offset`` there, both gapless from 0.
 
     Only ``doc_id``, ``start`` and ``length`` are read. Other columns pass through unless they have one of the two
     names, and cost one shuffle. Only the histogram reaches the planner; no pieces give no rows.
     """
-    carried = pieces.drop("sequence_id", "offset")
-    stored = materialize(carried.select("doc_id", "start", "length", F.struct("*").alias("piece")))
-    histogram = dict(stored.groupBy("length").count().take(capacity + 1))
-    places = pieces.sparkSession.createDataFrame(_places(plan_packs(histogram, capacity)))
-    sequence_id = F.col("first_sequence") + F.col("rank") - F.col("first_rank")
-    return (
-        _ranked_by_length(stored, histogram)
-        # Each length adds at most three patterns, so the places are bounded by the capacity alone.
-        .join(F.broadcast(places), "length")
-        .where((F.col("rank") >= F.col("first_rank")) & (F.col("rank") < F.col("end_rank")))
-        .select("piece.*", sequence_id.alias("sequence_id"), "offset")
-    )
+    return _placed(*_stored_with_histogram(pieces, capacity), capacity)
 
 
 def assemble_sequences(placed: DataFrame, capacity: int = SEQUENCE_TOKENS, pad_id: int = 0) -> DataFrame:
@@ -137,6 +186,40 @@ def assemble_sequences(placed: DataFrame, capacity: int = SEQUENCE_TOKENS, pad_i
     )
 
 
+def _cut_further(pieces: DataFrame, cuts: Mapping[int, list[int]]) -> DataFrame:
+    """Apply `plan_cuts` to the pieces of `cut_documents`, without a shuffle."""
+    listed = json.dumps({length: list(accumulate(parts, initial=0)) for length, parts in cuts.items()})
+    planned = F.try_element_at(F.from_json(F.lit(listed), "map<string, array<int>>"), F.col("length").cast("string"))
+    bounds = F.coalesce(planned, F.array(F.lit(0), F.col("length").cast("int")))
+    first, length = F.col("first"), F.col("bounds")[F.col("number") + 1] - F.col("first")
+    ids = F.substring("ids", first * ID_TYPE.itemsize + 1, length * ID_TYPE.itemsize)
+    return (
+        pieces.withColumn("bounds", bounds)
+        .select("*", F.posexplode("bounds").alias("number", "first"))
+        .where(first < F.col("length"))
+        .withColumns({"start": F.col("start") + first, "length": length.cast("bigint"), "ids": ids})
+        .select(pieces.columns)
+    )
+
+
+def _stored_with_histogram(pieces: DataFrame, capacity: int) -> tuple[DataFrame, dict[int, int]]:
+    carried = pieces.drop("sequence_id", "offset")
+    stored = materialize(carried.select("doc_id", "start", "length", F.struct("*").alias("piece")))
+    return stored, dict(stored.groupBy("length").count().take(capacity + 1))
+
+
+def _placed(stored: DataFrame, histogram: Mapping[int, int], capacity: int) -> DataFrame:
+    places = stored.sparkSession.createDataFrame(_places(plan_packs(histogram, capacity)))
+    sequence_id = F.col("first_sequence") + F.col("rank") - F.col("first_rank")
+    return (
+        _ranked_by_length(stored, histogram)
+        # Each length adds at most three patterns, so the places are bounded by the capacity alone.
+        .join(F.broadcast(places), "length")
+        .where((F.col("rank") >= F.col("first_rank")) & (F.col("rank") < F.col("end_rank")))
+        .select("piece.*", sequence_id.alias("sequence_id"), "offset")
+    )
+
+
 def _places(patterns: Mapping[tuple[int, ...], int]) -> pa.Table:
     """For each place in each pattern, the range of ranks among the pieces of its length that go there."""
     rows, n_sequences, n_taken = [], 0, Counter()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from jobtrail.llm import jobs
-from jobtrail.llm.packing import assemble_sequences, cut_documents, place_pieces, plan_packs
+from jobtrail.llm.packing import assemble_sequences, cut_documents, pack_documents, place_pieces, plan_cuts, plan_packs
 from jobtrail.llm.tables import read_table, tokenizer_path
 from jobtrail.llm.tokenizing import encode_texts, token_sizes
 from tests.llm.corpus import ODD_TEXTS, frame, words
@@ -97,3 +97,33 @@ def test_odd_and_repeated_documents_come_back_from_their_sequences(spark, tokeni
             found[doc_id].append((start, sequence.ids[4 * offset : 4 * (offset + length)]))
     expected = {doc_id: plain_ids(tokenizer, text, 7) * rows.count((doc_id, text)) for doc_id, text in rows}
     assert {doc_id: b"".join(ids for _, ids in sorted(own)) for doc_id, own in found.items()} == expected
+
+
+@settings(deadline=None, database=None)
+@given(st.dictionaries(st.integers(1, 256), st.integers(1, 10**9)))
+def test_further_cuts_bound_the_padding_of_any_histogram(histogram):
+    cuts, counts = plan_cuts(histogram, 256, 0.02), Counter()
+    for length, count in histogram.items():
+        for part in cuts.get(length, [length]):
+            counts[part] += count
+    assert all(sum(parts) == length for length, parts in cuts.items())
+    n_tokens = sum(length * count for length, count in histogram.items())
+    assert 256 * (sum(plan_packs(counts, 256).values()) - 1) <= 1.02 * n_tokens
+
+
+def test_only_the_lengths_that_pack_badly_are_cut_further():
+    assert plan_cuts({600: 500, 424: 500, 1024: 9}) == {}
+    assert plan_cuts({600: 500, 424: 50, 1024: 9}) == {600: [512, 88]}
+
+
+def test_copies_of_just_over_half_a_sequence_are_packed_tightly(spark, tokenizer):
+    texts = [" the" * 520] * 200 + [" the" * (1024 + 520), None, "short"]
+    placed = pack_documents(frame(spark, "documents", enumerate(texts)), tokenizer_path(jobs.PACKING_TOKENIZER))
+    found, filled = defaultdict(bytes), Counter()
+    for piece in sorted(placed.collect()):
+        assert (4 * piece.start, 4 * piece.length) == (len(found[piece.doc_id]), len(piece.ids))
+        assert piece.ids_crc32 == zlib.crc32(piece.ids)
+        found[piece.doc_id] += piece.ids
+        filled[piece.sequence_id] += piece.length
+    assert found == {doc_id: plain_ids(tokenizer, text, 0) for doc_id, text in enumerate(texts)}
+    assert max(filled.values()) <= 1024 and filled.total() / (1024 * len(filled)) > 0.98
