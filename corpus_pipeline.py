@@ -11,7 +11,7 @@ from jobtrail.cli import main
 from jobtrail.llm.decontamination import drop_contaminated
 from jobtrail.llm.jobs import PACKING_TOKENIZER, TOXICITY_TEST_FOLD
 from jobtrail.llm.near_duplicates import drop_near_duplicates
-from jobtrail.llm.packing import assemble_sequences, cut_documents, place_pieces
+from jobtrail.llm.packing import assemble_sequences, pack_documents
 from jobtrail.llm.personal_data import learn_spans, redact_personal_data
 from jobtrail.llm.span_examples import made_up_examples
 from jobtrail.llm.tables import in_fold, read_table, tokenizer_path
@@ -48,8 +48,7 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its token ids, their checksum and its place in a sequence."""
-    pieces = cut_documents(docs, tokenizer_path(PACKING_TOKENIZER))
-    return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")))
+    return pack_documents(docs, tokenizer_path(PACKING_TOKENIZER))
 
 
 STAGES = [
