@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from jobtrail.llm.arrays import bind, running
 from jobtrail.llm.hashing import AT_PUNCTUATION
 from jobtrail.llm.texts import annotate, unused_name, whole_text
+from jobtrail.operators.joins import lookup, stack
 from jobtrail.sources.scratch import materialize
 
 WINDOW_WORDS = 10
@@ -51,7 +52,7 @@ def find_benchmark_passages(
     Repeated documents are judged alike, and other columns pass through unless they have one of these names.
 
     The items are measured before they are broadcast. Beyond ``automaton_bytes`` they are dealt out to several
-    automata, each with a scan of its own; the result is the same.
+    automata, each with a scan of its own whose hits are joined back; the result is the same.
     """
     texts = items.select(
         F.col("item_id").cast("string"), F.explode(F.array(*map(whole_text, item_columns))).alias("text")
@@ -65,14 +66,8 @@ def find_benchmark_passages(
         return annotate(rows, "text", _FIELDS, lambda portion: (_search(automaton.value, text) for text in portion))
 
     found = scan(documents, 0)
-    for number in range(1, n_scans):
-        earlier = unused_name(found)
-        found = scan(materialize(found).withColumn(earlier, F.struct("item_ids", "passages")), number)
-        joint = {
-            "item_ids": F.array_sort(F.array_union("item_ids", F.col(earlier).item_ids)),
-            "passages": _merged(F.concat("passages", F.col(earlier).passages)),
-        }
-        found = found.withColumns(joint).drop(earlier)
+    if n_scans > 1:
+        found = _with_further_hits(found, (scan(documents.select("text"), number) for number in range(1, n_scans)))
     n_hit = F.aggregate("passages", F.lit(0).cast("bigint"), lambda total, run: total + run.end_word - run.first_word)
     return found.withColumn("n_hit", n_hit)
 
@@ -129,6 +124,24 @@ def _search(automaton: ahocorasick.Automaton | None, text: str) -> tuple[int, li
     return len(words), sorted(frozenset().union(*owners)), passages
 
 
+def _with_further_hits(found: DataFrame, scans: Iterable[DataFrame]) -> DataFrame:
+    """Add what other scans of the same texts found. Only hits are stored, once per scan and different text."""
+    key = unused_name(found)
+    further, digest = f"{key}_", F.sha2(whole_text(), 256)
+    hits = [
+        materialize(scan.where(F.size("passages") > 0).select(digest.alias(key), "item_ids", "passages").distinct())
+        for scan in scans
+    ]
+    gathered = F.struct(*[F.flatten(F.collect_list(name)).alias(name) for name in ("item_ids", "passages")])
+    by_text = materialize(stack(*hits).groupBy(key).agg(gathered.alias(further)))
+
+    def joint(name: str) -> Column:
+        return F.coalesce(F.concat(name, F.col(further)[name]), name)
+
+    columns = {"item_ids": F.array_sort(F.array_distinct(joint("item_ids"))), "passages": _merged(joint("passages"))}
+    return lookup(found.withColumn(key, digest), by_text, key).withColumns(columns).drop(key, further)
+
+
 def _merged(passages: Column) -> Column:
     """Join the passages that overlap or touch."""
 

@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from jobtrail.llm import jobs, statements
+from jobtrail.llm import decontamination, jobs, statements
 from jobtrail.llm.decontamination import drop_contaminated, find_benchmark_passages
 from tests.compare import assert_same, plan_of, run_sql, tuples
 from tests.llm.corpus import ODD_TEXTS, frame, write_corpus
@@ -47,6 +47,16 @@ def test_items_too_large_for_one_automaton_give_the_same_result(spark):
     assert in_parts.collect() == find_benchmark_passages(documents, items).orderBy("doc_id").collect()
 
 
+def test_further_scans_store_no_text_and_copies_only_once(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(decontamination, "materialize", lambda rows: stored.append(rows) or rows)
+    items = frame(spark, "benchmark", enumerate("abcdefgh"))
+    documents = frame(spark, "documents", [(1, "a b c d e f g h")] * 50 + [(2, "clean"), (3, None)])
+    found = find_benchmark_passages(documents, items, automaton_bytes=12)
+    assert tuples(found.groupBy("doc_id", "n_hit").count()) == [(1, 8, 50), (2, 0, 1), (3, 0, 1)]
+    assert [("text" in rows.columns, rows.count()) for rows in stored] == [(False, 1)] * 2
+
+
 def test_dropping_keeps_clean_rows_with_their_own_columns(spark):
     rows = [(1, "clean"), (1, "clean"), (None, None), (2, "a leak")]
     documents = frame(spark, "documents", rows).select("doc_id", "text", F.lit(9).alias("n_hit"))
