@@ -8,18 +8,17 @@ and the n-th piece of each length then takes the n-th place that the patterns ho
 import heapq
 import json
 import math
-import os
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from itertools import accumulate
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from jobtrail.llm.texts import BATCH_BYTES, PORTION_CHARS, annotate
-from jobtrail.llm.tokenizing import ID_TYPE, encode_texts, token_sizes
+from jobtrail.llm.tokenizing import ID_TYPE, encode_texts, load_tokenizer
 from jobtrail.sources.scratch import materialize
 
 SEQUENCE_TOKENS = 1024
@@ -65,17 +64,15 @@ def cut_documents(
     numbers) and the document's ``doc_tokens``. A null or empty text is the end id alone. Every row is cut, also a
     repeated one or one without an id, and other columns are ignored.
     """
-    tokenizer = Tokenizer.from_file(tokenizer_file)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    shared = documents.sparkSession.sparkContext.broadcast((tokenizer, token_sizes(tokenizer)))
+    shared = documents.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_file).read_bytes()})
     width = ID_TYPE.itemsize
     ending, step = end_id.to_bytes(width, "little"), capacity * width
 
     def cut(texts: list[str]) -> Iterator[tuple[int, list[bytes]]]:
-        # A task has one core; the tokenizer's own threads would only add their memory.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        for ids in encode_texts(*shared.value, texts):
+        # Only workers build the tokenizer. Each keeps it in its copy of the broadcast, for its later tasks.
+        if "loaded" not in shared.value:
+            shared.value["loaded"] = load_tokenizer(shared.value["definition"])
+        for ids in encode_texts(*shared.value["loaded"], texts):
             ids += ending
             yield len(ids) // width, [ids[start : start + step] for start in range(0, len(ids), step)]
 

@@ -5,6 +5,7 @@ spaces, and the parts tokenized in any order, without changing an id.
 """
 
 import json
+import os
 from collections.abc import Callable, Sequence
 
 import numpy as np
@@ -18,6 +19,16 @@ _WHITE_SPACE = [chr(point).encode() for point in range(0x3001) if chr(point).iss
 _WORDS_PER_CALL = 256
 
 
+def load_tokenizer(definition: bytes) -> tuple[Tokenizer, np.ndarray | None]:
+    """The tokenizer that a JSON file defines, set to neither truncate nor pad, and its `token_sizes`."""
+    # A task has one core; the tokenizer's own threads would only add their memory.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = Tokenizer.from_buffer(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer, token_sizes(tokenizer)
+
+
 def token_sizes(tokenizer: Tokenizer) -> np.ndarray | None:
     """The bytes of text that each id stands for, or None if this tokenizer's texts may not be cut at spaces."""
     setup = json.loads(tokenizer.to_str())
