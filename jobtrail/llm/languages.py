@@ -13,10 +13,11 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobtrail.llm.hashing import distinct, run_hashes
+from jobtrail.llm.hashing import distinct, run_hashes, run_starts
 from jobtrail.llm.texts import annotate, arrow_rows, portions, use_small_batches, whole_text
 from jobtrail.operators.joins import lookup
 from jobtrail.sources.scratch import materialize
@@ -29,7 +30,9 @@ MAX_LANGUAGES = 1024
 _MAX_FILTER_BYTES = 1 << 27
 # A task hands on its n-gram counts whenever it holds this many, and sums them up at every quarter of that.
 _HELD_COUNTS = 1 << 20
-_SPACE = 32
+_WINDOW = max(ORDERS)
+# The places of the end mark and of the space in every alphabet. Letters follow them.
+_END, _SPACE = 0, 1
 
 
 @dataclass(frozen=True)
@@ -102,28 +105,42 @@ def identify_languages(documents: DataFrame, filters: LanguageFilters, column: s
 
 
 def _letters(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The code points of the lower-cased texts with one space around each word, and the text of each point."""
-    padded = [f" {text.lower()} " for text in texts]
+    """The alphabet of the lower-cased texts as code points, and the texts end to end as places in that alphabet.
+
+    There is one space around each word and an end mark after each text.
+    """
+    padded = [f" {text.lower()} \0" for text in texts]
     points = np.frombuffer("".join(padded).encode("utf-32-le"), "<u4")
-    owners = np.repeat(np.arange(len(texts), dtype=np.int32), [len(text) for text in padded])
-    alphabet = distinct(points)
-    folded = np.full(alphabet[-1] + 1, _SPACE, np.uint32)
-    letters = [point for point in alphabet.tolist() if unicodedata.category(chr(point))[0] in "LM"]
-    folded[letters] = letters
-    points = folded.take(points)
-    keep = np.ones(len(points), bool)
-    keep[1:] = (points[1:] != _SPACE) | (points[:-1] != _SPACE) | (owners[1:] != owners[:-1])
-    return points[keep].astype(np.uint64), owners[keep]
-
-
-def _grams(texts: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    seen = distinct(points).tolist()
+    alphabet = [0, ord(" "), *(point for point in seen if unicodedata.category(chr(point))[0] in "LM")]
+    folded = np.full(seen[-1] + 1, _SPACE, np.min_scalar_type(len(alphabet)))
+    folded[alphabet[_SPACE:]] = np.arange(_SPACE, len(alphabet))
+    letters = folded.take(points)
+    letters[np.cumsum([len(text) for text in padded]) - 1] = _END
+    keep = np.ones(len(letters), bool)
+    keep[1:] = (letters[1:] != _SPACE) | (letters[:-1] != _SPACE)
+    return np.array(alphabet, np.uint64), letters[keep]
+
+
+def _grams(alphabet: np.ndarray, letters: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each order, the hash of every n-gram and the text that it lies in."""
-    points, owners = _letters(texts)
+    points, lengths = alphabet.take(letters), np.diff(np.flatnonzero(letters == _END), prepend=-1)
+    owners = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
+    windows = _windows(letters)
     for order in ORDERS:
         hashes = run_hashes(points, order)
-        first = owners[: len(hashes)]
-        whole = points != _SPACE if order == 1 else first == owners[order - 1 :]
-        yield hashes[whole], first[whole]
+        whole = _is_gram(windows[:order, : len(hashes)])
+        yield hashes[whole], owners[: len(hashes)][whole]
+
+
+def _windows(letters: np.ndarray) -> np.ndarray:
+    """One column for each place, with as many letters from there on as the longest n-gram has."""
+    return sliding_window_view(np.pad(letters, (0, _WINDOW - 1), constant_values=_END), _WINDOW).T
+
+
+def _is_gram(runs: np.ndarray) -> np.ndarray:
+    """Which columns of letters are n-grams: those that lie within one text, but for a space alone."""
+    return runs[0] > _SPACE if len(runs) == 1 else reduce(np.logical_and, (row != _END for row in runs))
 
 
 def _slots(grams: np.ndarray, n_slots: int) -> Iterator[np.ndarray]:
@@ -139,7 +156,7 @@ def _hit_rates(texts: Sequence[str], planes: np.ndarray) -> np.ndarray:
     """
     bits = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(float)
     hits, n_grams = np.zeros((len(texts), len(planes), 8)), np.zeros((len(texts), len(planes), 1))
-    for grams, owners in _grams(texts):
+    for grams, owners in _grams(*_letters(texts)):
         slots = list(_slots(grams, planes.shape[1]))
         for index, plane in enumerate(planes):
             masks = reduce(np.bitwise_and, map(plane.take, slots))
@@ -149,6 +166,30 @@ def _hit_rates(texts: Sequence[str], planes: np.ndarray) -> np.ndarray:
     return (hits / np.maximum(n_grams, 1)).reshape(len(texts), 8 * len(planes))
 
 
+def _gram_counts(texts: Sequence[str]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each order, the hashes of the different n-grams and how often each occurs.
+
+    Every n-gram is the start of a window, and text repeats its windows. So they are counted in one sort, which also
+    puts those that start alike side by side, and only the different n-grams are hashed.
+    """
+    alphabet, letters = _letters(texts)
+    shape = (len(alphabet),) * _WINDOW
+    if math.prod(shape) > np.iinfo(np.intp).max:
+        # Over 6,000 different letters allow more windows than an integer can number.
+        return [np.unique(grams, return_counts=True) for grams, _ in _grams(alphabet, letters)]
+    windows = np.ravel_multi_index(_windows(letters), shape).astype(np.min_scalar_type(-math.prod(shape)))
+    windows, counts = np.unique(windows, return_counts=True)
+
+    def counted(order: int) -> tuple[np.ndarray, np.ndarray]:
+        grams = windows // math.prod(shape[order:])
+        starts = run_starts(grams)
+        runs = np.array(np.unravel_index(grams[starts], shape[:order]), letters.dtype)
+        whole = _is_gram(runs)
+        return run_hashes(alphabet[runs], order)[0][whole], np.add.reduceat(counts, starts)[whole]
+
+    return [counted(order) for order in ORDERS]
+
+
 def _portion_counts(rows: Iterable[tuple[str, str]]) -> Iterator[pa.Table]:
     """How often each n-gram occurs, for one language and one portion of its texts at a time."""
     for mixed in portions(rows, lambda row: len(row[1]), 1 << 22):
@@ -156,9 +197,9 @@ def _portion_counts(rows: Iterable[tuple[str, str]]) -> Iterator[pa.Table]:
         for language, text in mixed:
             by_language[language].append(text)
         for language, texts in by_language.items():
-            for grams, _ in (order for portion in portions(texts, budget=1 << 20) for order in _grams(portion)):
-                values, counts = np.unique(grams.view(np.int64), return_counts=True)
-                yield pa.table({"lang": pa.repeat(language, len(values)), "gram": values, "n": counts})
+            for portion in portions(texts, budget=1 << 20):
+                for grams, counts in _gram_counts(portion):
+                    yield pa.table({"lang": pa.repeat(language, len(grams)), "gram": grams.view(np.int64), "n": counts})
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
