document_languages: hash and look up each different n-gram once

Symptom: Language identification took 363 CPU seconds a GB on 0.51 GB of documents, 299 of them in Python; the scoring stage took 147 of the task seconds and counting 58.
Evidence: A profile of scoring put most of its time in hashing four n-grams at every character and probing the filters three times for each, though only about a quarter as many different n-grams as characters occur in a portion.
Fix: Scoring now sorts a portion's windows, with the same helpers as counting, and looks up each different n-gram once. Portions that hardly repeat, or have too many letters to number, are still looked up place by place; the former pay for one unused sort.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 495 -> 312 s, shuffle 1.26 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.22 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 50 -> 50 MB; at 6 GB of input CPU 3131 -> 1598 s, shuffle 0.29 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 12.10 -> 12.10 GB, longest task 40 -> 24 s, peak JVM execution memory of a task 50 -> 50 MB; with hot keys, at 0.6 GB of input CPU 241 -> 278 s, shuffle 0.41 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 50 -> 50 MB.

@@ -33,6 +33,8 @@ _HELD_COUNTS = 1 << 20
 _WINDOW = max(ORDERS)
 # The places of the end mark and of the space in every alphabet. Letters follow them.
 _END, _SPACE = 0, 1
+# Stands for a mask at a place where no n-gram starts. It follows the 256 masks of eight languages.
+_NO_GRAM = np.uint16(256)
 
 
 @dataclass(frozen=True)
@@ -124,15 +126,19 @@ def _letters(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
 
 def _grams(alphabet: np.ndarray, letters: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each order, the hash of every n-gram and the text that it lies in."""
-    points, lengths = alphabet.take(letters), np.diff(np.flatnonzero(letters == _END), prepend=-1)
-    owners = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
-    windows = _windows(letters)
+    points, owners, windows = alphabet.take(letters), _owners(letters), _windows(letters)
     for order in ORDERS:
         hashes = run_hashes(points, order)
         whole = _is_gram(windows[:order, : len(hashes)])
         yield hashes[whole], owners[: len(hashes)][whole]
 
 
+def _owners(letters: np.ndarray) -> np.ndarray:
+    """For each place, the number of the text that it lies in."""
+    lengths = np.diff(np.flatnonzero(letters == _END), prepend=-1)
+    return np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
+
+
 def _windows(letters: np.ndarray) -> np.ndarray:
     """One column for each place, with as many letters from there on as the longest n-gram has."""
     return sliding_window_view(np.pad(letters, (0, _WINDOW - 1), constant_values=_END), _WINDOW).T
@@ -143,12 +149,85 @@ def _is_gram(runs: np.ndarray) -> np.ndarray:
     return runs[0] > _SPACE if len(runs) == 1 else reduce(np.logical_and, (row != _END for row in runs))
 
 
+def _numbered_windows(alphabet: np.ndarray, letters: np.ndarray) -> np.ndarray:
+    """Each window as a number with its letters for digits, like ``np.ravel_multi_index`` but several times faster."""
+    numbers = np.zeros(len(letters), np.min_scalar_type(-(len(alphabet) ** _WINDOW)))
+    for row in _windows(letters):
+        numbers *= len(alphabet)
+        numbers += row
+    return numbers
+
+
+def _spelled(alphabet: np.ndarray, numbers: np.ndarray, length: int) -> np.ndarray:
+    """Numbered runs of letters turned back into columns of letters."""
+    runs = np.empty((length, len(numbers)), np.min_scalar_type(len(alphabet)))
+    for row in runs[::-1]:
+        shorter = numbers // len(alphabet)
+        row[:] = numbers - shorter * len(alphabet)
+        numbers = shorter
+    return runs
+
+
+def _openings(alphabet: np.ndarray, windows: np.ndarray, counts: np.ndarray, order: int) -> tuple[np.ndarray, ...]:
+    """The different runs of ``order`` letters that windows start with: their hashes, counts, and which are n-grams.
+
+    Every n-gram is the start of a window. The windows come numbered and in rising order, so those that start alike
+    lie side by side, and each n-gram is hashed once.
+    """
+    grams = windows // len(alphabet) ** (_WINDOW - order)
+    starts = run_starts(grams)
+    runs = _spelled(alphabet, grams[starts], order)
+    return run_hashes(alphabet[runs], order)[0], np.add.reduceat(counts, starts), _is_gram(runs)
+
+
 def _slots(grams: np.ndarray, n_slots: int) -> Iterator[np.ndarray]:
     """The slots of each n-gram, by double hashing. ``n_slots`` is a power of two."""
     first, stride = grams.astype(np.uint32), (grams >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
     return ((first + np.uint32(probe) * stride) & np.uint32(n_slots - 1) for probe in range(PROBES))
 
 
+def _look_up(grams: np.ndarray, planes: np.ndarray) -> Iterator[np.ndarray]:
+    """For each plane, a mask for each n-gram: which of the plane's eight languages claim it."""
+    slots = list(_slots(grams, planes.shape[1]))
+    return (reduce(np.bitwise_and, map(plane.take, slots)) for plane in planes)
+
+
+def _repeated_windows(alphabet: np.ndarray, letters: np.ndarray, n_texts: int) -> tuple[np.ndarray, ...] | None:
+    """The different windows in rising order, their counts, and in that order the text of each occurrence.
+
+    None if there are too many letters to number the windows, or if most differ, so that grouping them saves nothing.
+    """
+    if len(alphabet) ** _WINDOW * n_texts > np.iinfo(np.int64).max:
+        return None
+    # With the text as a last digit a plain sort will do, which is several times faster than an argsort.
+    numbers = _numbered_windows(alphabet, letters) * np.int64(n_texts)
+    numbers += _owners(letters)
+    numbers.sort()
+    windows = numbers // n_texts
+    starts = run_starts(windows)
+    if len(starts) > len(windows) / 2:
+        return None
+    return windows[starts], np.diff(starts, append=len(windows)), numbers - windows * n_texts
+
+
+def _masks(texts: Sequence[str], planes: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each order and plane: the plane's index, the mask of every n-gram, and the text that it lies in.
+
+    Most text repeats its n-grams, and then each is looked up once for all its occurrences.
+    """
+    alphabet, letters = _letters(texts)
+    if repeated := _repeated_windows(alphabet, letters, len(texts)):
+        windows, window_counts, owners = repeated
+        for order in ORDERS:
+            grams, counts, whole = _openings(alphabet, windows, window_counts, order)
+            for index, masks in enumerate(_look_up(grams, planes)):
+                yield index, np.repeat(np.where(whole, masks, _NO_GRAM), counts), owners
+    else:
+        for grams, owners in _grams(alphabet, letters):
+            for index, masks in enumerate(_look_up(grams, planes)):
+                yield index, masks, owners
+
+
 def _hit_rates(texts: Sequence[str], planes: np.ndarray) -> np.ndarray:
     """For each text and language, the share of n-grams that the language's filter claims.
 
@@ -156,36 +235,26 @@ def _hit_rates(texts: Sequence[str], planes: np.ndarray) -> np.ndarray:
     """
     bits = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(float)
     hits, n_grams = np.zeros((len(texts), len(planes), 8)), np.zeros((len(texts), len(planes), 1))
-    for grams, owners in _grams(*_letters(texts)):
-        slots = list(_slots(grams, planes.shape[1]))
-        for index, plane in enumerate(planes):
-            masks = reduce(np.bitwise_and, map(plane.take, slots))
-            tally = np.bincount(owners * 256 + masks, minlength=len(texts) * 256).reshape(-1, 256)
-            hits[:, index] += tally @ bits
-            n_grams[:, index, 0] += tally.sum(axis=1)
+    n_values = int(_NO_GRAM) + 1
+    for index, masks, owners in _masks(texts, planes):
+        tally = np.bincount(owners * n_values + masks, minlength=len(texts) * n_values)
+        tally = tally.reshape(-1, n_values)[:, :_NO_GRAM]
+        hits[:, index] += tally @ bits
+        n_grams[:, index, 0] += tally.sum(axis=1)
     return (hits / np.maximum(n_grams, 1)).reshape(len(texts), 8 * len(planes))
 
 
 def _gram_counts(texts: Sequence[str]) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each order, the hashes of the different n-grams and how often each occurs.
-
-    Every n-gram is the start of a window, and text repeats its windows. So they are counted in one sort, which also
-    puts those that start alike side by side, and only the different n-grams are hashed.
-    """
+    """For each order, the hashes of the different n-grams and how often each occurs."""
     alphabet, letters = _letters(texts)
-    shape = (len(alphabet),) * _WINDOW
-    if math.prod(shape) > np.iinfo(np.intp).max:
+    if len(alphabet) ** _WINDOW > np.iinfo(np.int64).max:
         # Over 6,000 different letters allow more windows than an integer can number.
         return [np.unique(grams, return_counts=True) for grams, _ in _grams(alphabet, letters)]
-    windows = np.ravel_multi_index(_windows(letters), shape).astype(np.min_scalar_type(-math.prod(shape)))
-    windows, counts = np.unique(windows, return_counts=True)
+    windows, window_counts = np.unique(_numbered_windows(alphabet, letters), return_counts=True)
 
     def counted(order: int) -> tuple[np.ndarray, np.ndarray]:
-        grams = windows // math.prod(shape[order:])
-        starts = run_starts(grams)
-        runs = np.array(np.unravel_index(grams[starts], shape[:order]), letters.dtype)
-        whole = _is_gram(runs)
-        return run_hashes(alphabet[runs], order)[0][whole], np.add.reduceat(counts, starts)[whole]
+        grams, counts, whole = _openings(alphabet, windows, window_counts, order)
+        return grams[whole], counts[whole]
 
     return [counted(order) for order in ORDERS]
 

@@ -1,12 +1,15 @@
 """Language identification against held-out labels and exact sets of n-grams."""
 
 import random
+import unicodedata
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from jobtrail.llm import jobs
+from jobtrail.llm import jobs, languages
+from jobtrail.llm.hashing import run_hashes
 from jobtrail.llm.languages import identify_languages, learn_languages
 from jobtrail.llm.tables import read_table
 from tests.compare import tuples
@@ -15,6 +18,35 @@ from tests.llm.corpus import ODD_TEXTS, frame, words, write_corpus
 # Eleven made-up languages, more than fit one byte of a mask, with an alphabet each.
 ALPHABETS = {f"l{n:02}": "".join(map(chr, range(0x4E00 + 6 * n, 0x4E06 + 6 * n))) for n in range(11)}
 
+# Made-up portions of text: with windows that repeat, that do not, and with too many letters to number them.
+PROSE = [" ".join(words(random.Random(n), 400, "abcé")) for n in range(20)]
+PORTIONS = {
+    "repetitive": PROSE,
+    "odd and repeated": [(text or "")[:500] for text in ODD_TEXTS] * 2 + PROSE[:3],
+    "without letters": ["", "12 34", "\0"],
+    "one letter": ["a" * 40],
+    "many letters": ["".join(map(chr, range(0x4E00, 0x4F40))), *PROSE],
+    "varied": [" ".join(words(random.Random(n), 100, "abcdefghijklmnopqrstuvwxyz")) for n in range(5)],
+    "too many letters": ["".join(map(chr, range(0x4E00, 0x6800))), *PROSE],
+}
+
+
+def plain_grams(text: str) -> np.ndarray:
+    """The hash of every n-gram of a text, cut out one by one."""
+    kept = "".join(letter if unicodedata.category(letter)[0] in "LM" else " " for letter in text.lower())
+    spaced = " ".join(["", *kept.split(), ""])
+    hashes = []
+    for order in languages.ORDERS:
+        cut = [spaced[start : start + order] for start in range(len(spaced) - order + 1)]
+        points = np.array([list(map(ord, gram)) for gram in cut if gram != " "], np.uint64).reshape(-1, order)
+        hashes.append(run_hashes(points.T, order)[0])
+    return np.concatenate(hashes)
+
+
+@pytest.fixture(scope="module")
+def planes():
+    return np.random.default_rng(3).integers(0, 256, (2, 1 << 10), np.uint8)
+
 
 @pytest.fixture(scope="module")
 def training(spark):
@@ -56,3 +88,34 @@ def test_held_out_and_null_labels_teach_nothing_and_ties_go_to_the_first_languag
 def test_without_labels_everything_is_undetermined(spark, tmp_path):
     found = jobs.document_languages(spark, write_corpus(tmp_path, documents=[(0, "words")]))
     assert tuples(found) == [(0, False, "und", 0.0, 0.0)]
+
+
+@pytest.mark.parametrize("texts", PORTIONS.values(), ids=PORTIONS)
+def test_hit_rates_are_those_of_looking_up_every_occurrence(texts, planes):
+    for text, found in zip(texts, languages._hit_rates(texts, planes), strict=True):
+        grams = plain_grams(text)
+        masks = np.bitwise_and.reduce([planes[:, slots] for slots in languages._slots(grams, planes.shape[1])])
+        hits = np.unpackbits(masks, axis=0, bitorder="little").sum(axis=1)
+        assert found.tolist() == (hits / max(len(grams), 1)).tolist()
+
+
+@pytest.mark.parametrize("texts", PORTIONS.values(), ids=PORTIONS)
+def test_gram_counts_are_those_of_counting_every_occurrence(texts):
+    found = [pair for grams, counts in languages._gram_counts(texts) for pair in zip(grams.tolist(), counts.tolist())]
+    assert sorted(found) == sorted(Counter(np.concatenate([plain_grams(text) for text in texts]).tolist()).items())
+
+
+def test_a_repeated_gram_is_looked_up_once(monkeypatch, planes):
+    slots, looked_up = languages._slots, []
+    monkeypatch.setattr(languages, "_slots", lambda grams, n_slots: looked_up.extend(grams) or slots(grams, n_slots))
+    languages._hit_rates(PROSE, planes)
+    assert len(looked_up) == len(set(looked_up)) > 0
+
+
+def test_null_empty_and_repeated_rows_are_judged_as_if_alone(spark, training):
+    texts = [None, "", ALPHABETS["l00"] * 50, "12 34", ALPHABETS["l10"] * 50, ALPHABETS["l00"] * 50]
+    documents, filters = frame(spark, "documents", [(7, text) for text in texts]), learn_languages(training)
+    together = identify_languages(documents.coalesce(1), filters).collect()
+    alone = [identify_languages(frame(spark, "documents", [(7, text)]), filters).first() for text in texts]
+    assert together == alone
+    assert [row.lang_pred for row in together] == ["und", "und", "l00", "und", "l10", "l00"]
