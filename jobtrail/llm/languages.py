document_languages: sum n-gram counts language by language

Symptom: Learning the languages still took 46 task seconds in its counting stage on 0.51 GB of documents; the whole job took 228 CPU seconds a GB, 161 of them in Python.
Evidence: A third of the counting profile was Arrow grouping partial counts by language name and n-gram, at about twice the cost per row of sorting the n-grams alone.
Fix: Partial counts stay apart by language and are summed in one sort each. They are handed on to Spark at the same bounds and in batches of the same size.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 495 -> 312 s, shuffle 1.26 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.22 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 50 -> 50 MB; at 6 GB of input CPU 3131 -> 1598 s, shuffle 0.29 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 12.10 -> 12.10 GB, longest task 40 -> 24 s, peak JVM execution memory of a task 50 -> 50 MB; with hot keys, at 0.6 GB of input CPU 241 -> 278 s, shuffle 0.41 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 50 -> 50 MB.

@@ -10,6 +10,8 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +32,8 @@ MAX_LANGUAGES = 1024
 _MAX_FILTER_BYTES = 1 << 27
 # A task hands on its n-gram counts whenever it holds this many, and sums them up at every quarter of that.
 _HELD_COUNTS = 1 << 20
+# Spark holds a whole batch outside the heap, so counts go back to it this many at a time.
+_BATCH_ROWS = 1 << 15
 _WINDOW = max(ORDERS)
 # The places of the end mark and of the space in every alphabet. Letters follow them.
 _END, _SPACE = 0, 1
@@ -50,6 +54,14 @@ class LanguageFilters:
         return (np.array(n_set) / (self.planes.shape[1] + 1)) ** PROBES
 
 
+class _Counts(NamedTuple):
+    """How often some different n-grams occur in one language."""
+
+    language: str
+    grams: np.ndarray
+    counts: np.ndarray
+
+
 def learn_languages(
     labelled: DataFrame, min_rate: float = 1e-6, min_share: float = 0.25, slots_per_gram: float = 8
 ) -> LanguageFilters:
@@ -259,7 +271,7 @@ def _gram_counts(texts: Sequence[str]) -> list[tuple[np.ndarray, np.ndarray]]:
     return [counted(order) for order in ORDERS]
 
 
-def _portion_counts(rows: Iterable[tuple[str, str]]) -> Iterator[pa.Table]:
+def _portion_counts(rows: Iterable[tuple[str, str]]) -> Iterator[_Counts]:
     """How often each n-gram occurs, for one language and one portion of its texts at a time."""
     for mixed in portions(rows, lambda row: len(row[1]), 1 << 22):
         by_language = defaultdict(list)
@@ -268,19 +280,34 @@ def _portion_counts(rows: Iterable[tuple[str, str]]) -> Iterator[pa.Table]:
         for language, texts in by_language.items():
             for portion in portions(texts, budget=1 << 20):
                 for grams, counts in _gram_counts(portion):
-                    yield pa.table({"lang": pa.repeat(language, len(grams)), "gram": grams.view(np.int64), "n": counts})
+                    yield _Counts(language, grams.view(np.int64), counts)
+
+
+def _summed(parts: Iterable[_Counts]) -> list[_Counts]:
+    """One sum for each language. Sorting its n-grams is over twice as fast as Arrow's grouping by name and n-gram."""
+    by_language, sums = defaultdict(list), []
+    for part in parts:
+        by_language[part.language].append(part)
+    for language, own in by_language.items():
+        grams = np.concatenate([part.grams for part in own])
+        order = grams.argsort()
+        grams, counts = grams[order], np.concatenate([part.counts for part in own])[order]
+        starts = run_starts(grams)
+        sums.append(_Counts(language, grams[starts], np.add.reduceat(counts, starts)))
+    return sums
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A task's n-gram counts per language, summed up as far as bounded memory allows."""
 
-    def summed(tables: list[pa.Table]) -> pa.Table:
-        sums = pa.concat_tables(tables).group_by(["lang", "gram"], use_threads=False).aggregate([("n", "sum")])
-        return sums.select(["lang", "gram", "n_sum"]).rename_columns(["lang", "gram", "n"])
+    def size(part: _Counts) -> int:
+        return len(part.grams)
 
-    partial_sums = map(summed, portions(_portion_counts(arrow_rows(batches)), budget=_HELD_COUNTS // 4))
-    for held in portions(partial_sums, budget=_HELD_COUNTS):
-        yield from summed(held).to_batches()
+    partial_sums = map(_summed, portions(_portion_counts(arrow_rows(batches)), size, _HELD_COUNTS // 4))
+    for held in portions(partial_sums, lambda parts: sum(map(size, parts)), _HELD_COUNTS):
+        for language, grams, counts in _summed(chain.from_iterable(held)):
+            sums = pa.table({"lang": pa.repeat(language, len(grams)), "gram": grams, "n": counts})
+            yield from sums.to_batches(_BATCH_ROWS)
 
 
 def _fill_filters(contained: DataFrame, languages: tuple[str, ...], n_slots: int) -> LanguageFilters:

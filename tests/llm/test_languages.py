@@ -5,6 +5,7 @@ import unicodedata
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -105,6 +106,23 @@ def test_gram_counts_are_those_of_counting_every_occurrence(texts):
     assert sorted(found) == sorted(Counter(np.concatenate([plain_grams(text) for text in texts]).tolist()).items())
 
 
+@pytest.mark.parametrize(("held", "summed_whole"), [(1 << 20, True), (1000, False)])
+def test_a_task_sums_each_language_apart_however_often_it_hands_on(monkeypatch, held, summed_whole):
+    monkeypatch.setattr(languages, "_HELD_COUNTS", held)
+    # The first row comes often enough to fill several portions.
+    times = {("a", PROSE[0]): 1000, ("b", PROSE[0]): 1, ("a", PROSE[1]): 2, ("", "x"): 1, ("a", ""): 1, ("c", "12"): 1}
+    batch = pa.record_batch([list(column) for column in zip(*Counter(times).elements())], ["lang", "text"])
+    handed_on, found, expected = list(languages._count_grams(iter([batch]))), Counter(), Counter()
+    for row in pa.Table.from_batches(handed_on).to_pylist():
+        found[row["lang"], row["gram"]] += row["n"]
+    for (lang, text), n in times.items():
+        for gram in plain_grams(text).view(np.int64).tolist():
+            expected[lang, gram] += n
+    assert found == expected
+    assert (sum(map(len, handed_on)) == len(found)) == summed_whole
+    assert all(len(counts["lang"].unique()) <= 1 for counts in handed_on)
+
+
 def test_a_repeated_gram_is_looked_up_once(monkeypatch, planes):
     slots, looked_up = languages._slots, []
     monkeypatch.setattr(languages, "_slots", lambda grams, n_slots: looked_up.extend(grams) or slots(grams, n_slots))
